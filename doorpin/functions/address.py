@@ -33,10 +33,17 @@ def _capture_short_form(long: str, short: str) -> str:
     return pattern.replace(")(", "")
 
 
-# All suffixes are shortened in one pass: the groups of the alternatives that did not match are empty.
+# Cleaning is the costliest step of most jobs, so one pass does it all. It matches separators followed by a long
+# suffix, or separators that are not just one space. The groups of the suffixes that did not match are empty, and the
+# lookahead only serves to turn most words away early.
+_SEPARATORS = f"{ASCII_SPACE_CLASS},."
 _LONG_FORMS = "|".join(_capture_short_form(long, short) for long, short in SUFFIXES.items())
-_LONG_SUFFIX = f" (?:{_LONG_FORMS})(?![^ ])"
-_SHORT_SUFFIX = " " + "".join(f"${group + 1}" for group in range(_LONG_FORMS.count("(")))
+_LONG_FORM_START = "".join(f"[{''.join(letters)}]" for letters in zip(*SUFFIXES))
+_UNTIDY = (
+    f"[{_SEPARATORS}](?:[{_SEPARATORS}]*(?={_LONG_FORM_START})(?:{_LONG_FORMS})(?![^{_SEPARATORS}])"
+    f"|[{_SEPARATORS}]+|(?<! ))"
+)
+_TIDY = " " + "".join(f"${group + 1}" for group in range(_LONG_FORMS.count("(")))
 
 _STREET_LINE = (
     r"(?s)^(?:([0-9]{1,9}[A-Z]?) )?+"
@@ -65,21 +72,19 @@ def match_key(text: Column | str) -> Column:
     the ends are trimmed and the ``SUFFIXES`` are shortened wherever they stand as a whole word.
     Accents and other punctuation stay.
     """
-    spaced = F.regexp_replace(F.upper(F.concat_ws(" ", F.lit(""), text)), f"[{ASCII_SPACE_CLASS},.]++", " ")
-    return F.trim(F.regexp_replace(spaced, _LONG_SUFFIX, _SHORT_SUFFIX))
-
+    return F.trim(F.regexp_replace(F.upper(F.concat_ws(" ", F.lit(""), text)), _UNTIDY, _TIDY))
 
-def address_key(with_city: bool = True) -> Column:
-    """The match key of a row that has the location fields."""
-    return match_key(F.concat_ws(" ", *(field for field in LOCATION_FIELDS if with_city or field != "city")))
 
+def padded_keys(*texts: Column | str) -> Column:
+    """An array of the ``match_key`` of each text, with a space before and after each word, at the cost of one."""
+    # No lower-case letter survives upper-casing, so one can mark where the texts meet.
+    marked = F.concat(F.lit(" "), F.concat_ws(" x ", *(F.upper(or_empty(text)) for text in texts)), F.lit(" "))
+    return F.split(F.regexp_replace(marked, _UNTIDY, _TIDY), "x")
 
-def answering_keys() -> Column:
-    """The distinct non-empty keys that a place answers to.
 
-    It also answers without its city, because people leave that out or type it into the second address line.
-    """
-    return F.array_remove(F.array_distinct(F.array(address_key(), address_key(with_city=False))), "")
+def address_key() -> Column:
+    """The match key of a row that has the location fields."""
+    return match_key(F.concat_ws(" ", *LOCATION_FIELDS))
 
 
 def street_pieces(address1: Column | str) -> Column:

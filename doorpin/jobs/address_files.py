@@ -19,10 +19,10 @@ from doorpin.sources.together import run_together
 class GeocodedFiles:
     """What the runs over a set of address files leave in their output folder.
 
-    ``csv/file_id=<name>/``  the nine-field output of each input that has geocoded rows, as parts in line order
-    ``rows``                 the same rows as a table, with file, line number and run
-    ``quarantine``           the failed lines, with their raw text and reason
-    ``progress``             per file, the line and reason at which it stopped; both null once it is finished
+    ``csv``         in ``run_no=<n>/file_id=<name>``, the nine-field rows that a run made of an input, in line order
+    ``rows``        the same rows as a table, with file, line number and run
+    ``quarantine``  the failed lines, with their raw text and reason
+    ``progress``    per file, the line and reason at which it stopped; both null once it is finished
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -86,7 +86,7 @@ class GeocodedFiles:
         rows = project_geocoded(lines.filter("lat IS NOT NULL"), ["file_id", "line_no", "run_no"])
         run_together(
             self.spark,
-            lambda: write_records(rows, geocoded_record(), self.csv_path, "line_no", ["file_id", "run_no"], keep_earlier),
+            lambda: write_records(rows, geocoded_record(), self.csv_path, "line_no", ["run_no", "file_id"], keep_earlier),
             lambda: replacing(rows, self.rows_path, ["run_no"], keep_earlier).parquet(self.rows_path),
             write_quarantine,
         )

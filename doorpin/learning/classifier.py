@@ -3,7 +3,7 @@
 import re
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,21 +11,23 @@ from doorpin.sources import filesystem
 
 _MARKER = "_COMMITTED"
 
-# Declared so that examples which all have the same label still give a two-class model.
-_TWO_CLASSES = {"ml_attr": {"type": "binary"}}
-
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
     return [int(name[1:]) for name in filesystem.child_names(spark, path) if re.fullmatch(r"v\d{6}", name)]
 
 
-def train(featured: DataFrame, label: str, path: str, regularization: float) -> LogisticRegressionModel:
-    """Fit ``features`` to the boolean column ``label`` where it is not null, and add the model to those at ``path``."""
+def train(
+    featured: DataFrame, feature_count: int, label: str, path: str, regularization: float
+) -> LogisticRegressionModel:
+    """Fit ``features`` to the boolean column ``label`` where it is not null, and add the model to those at ``path``.
+
+    One featureless example of each label is added, so that there is a model even if the rows lack a label.
+    """
     spark = featured.sparkSession
-    examples = featured.dropna(subset=[label]).select("features", F.col(label).cast("double").alias("label", metadata=_TWO_CLASSES))
-    if examples.isEmpty():
-        raise ValueError(f"there is no row with a value for {label} to learn from")
-    model = LogisticRegression(regParam=regularization, standardization=False, tol=1e-4).fit(examples)
+    nothing = array_to_vector(F.array_repeat(F.lit(0.0), feature_count))
+    examples = featured.dropna(subset=[label]).select("features", F.col(label).cast("double").alias("label"))
+    priors = spark.range(2, numPartitions=1).select(nothing, F.col("id").cast("double"))
+    model = LogisticRegression(regParam=regularization, tol=1e-4).fit(examples.union(priors))
     folder = f"{path}/v{max(_versions(spark, path), default=0) + 1:06d}"
     model.save(folder)
     filesystem.create_marker(spark, f"{folder}/{_MARKER}")

@@ -8,7 +8,7 @@ one aggregation and tagging a few joins.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpin.functions.address import match_key
+from doorpin.functions.address import padded_keys
 from doorpin.functions.evaluation import once
 from doorpin.functions.text import shape, words
 from doorpin.schemas import LOCATION_FIELDS
@@ -17,12 +17,11 @@ from doorpin.sources.keyed_table import KeyedTable
 # Contexts are hashed into this many rules, which bounds the model however large the vocabulary grows.
 _MAX_RULES = 2**22
 _SMOOTHING = 0.1
+_FIELDS = range(len(LOCATION_FIELDS))
 
 # Each context is a list of (array, offset) pairs: the words or shapes at those distances from the word.
 _CONTEXTS = (
     (("words", 0),),
-    (("words", 0), ("shapes", 1), ("shapes", 2), ("shapes", 3)),
-    (("shapes", 0), ("words", 1), ("shapes", 2), ("shapes", 3)),
     (("words", -1), ("shapes", 0), ("shapes", 1), ("shapes", 2), ("shapes", 3)),
     (("shapes", -1), ("shapes", 0), ("shapes", 1), ("shapes", 2), ("shapes", 3), ("shapes", 4)),
 )
@@ -35,8 +34,10 @@ def model_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def examples_from(records: DataFrame) -> DataFrame:
     """Swap the location fields for their cleaned ``words`` in order, and the position of each word's field in ``fields``."""
-    split = records.withColumn("_split", once(F.array(*(words(match_key(field)) for field in LOCATION_FIELDS))))
-    fields = [F.array_repeat(F.lit(field), F.size(F.col("_split")[field])) for field in range(len(LOCATION_FIELDS))]
+    split = records.withColumn("_split", once(padded_keys(*LOCATION_FIELDS))).withColumn(
+        "_split", once(F.array(*(words(F.col("_split")[field]) for field in _FIELDS)))
+    )
+    fields = [F.array_repeat(F.lit(field), F.size(F.col("_split")[field])) for field in _FIELDS]
     kept = [name for name in records.columns if name not in LOCATION_FIELDS]
     return split.select(*kept, F.flatten("_split").alias("words"), F.concat(*fields).alias("fields"))
 
@@ -64,7 +65,7 @@ def _word_rules(locations: DataFrame) -> DataFrame:
 def train(examples: DataFrame) -> DataFrame:
     """The rows of ``model_table`` for examples with ``words`` and ``fields``."""
     seen = _word_rules(examples).selectExpr("explode(rules) AS rule", "fields[word_no - 1] AS field")
-    counts = F.array(*(F.count_if(F.col("field") == field) for field in range(len(LOCATION_FIELDS))))
+    counts = F.array(*(F.count_if(F.col("field") == field) for field in _FIELDS))
     tallies = seen.groupBy("rule").agg(counts.alias("counts"), F.count("*").alias("total"))
     best = F.array_max("counts")
     return tallies.select(

@@ -28,7 +28,7 @@ def with_features(locations: DataFrame) -> DataFrame:
 
 def train(featured: DataFrame, path: str) -> LogisticRegressionModel:
     """Learn from locations with the label ``missed``, and store the model at ``path``."""
-    return classifier.train(featured, "missed", path, regularization=0.003)
+    return classifier.train(featured, _HASH_BUCKETS, "missed", path, regularization=0.3)
 
 
 def score(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:

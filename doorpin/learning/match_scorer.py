@@ -11,12 +11,15 @@ from doorpin.learning import classifier
 from doorpin.operators.joins import lookup
 from doorpin.schemas import LOCATION_FIELDS
 
+_LOCALITIES = ("city", "state", "zip")
+_PARTS = (*STREET_PIECES, *_LOCALITIES)
+
 
 def candidate_pairs(reviews: DataFrame, records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """The reviews whose record and place exist, with their location fields as the structs ``typed`` and ``listed``."""
     fields = F.struct(*LOCATION_FIELDS)
     typed = lookup(reviews, records.select("record_id", fields.alias("typed")), "record_id", "inner")
-    return lookup(typed, gazetteer.select("place_id", fields.alias("listed")), "place_id", "inner")
+    return lookup(typed, gazetteer.select("place_id", fields.alias("listed")), "place_id", "inner").hint("rebalance")
 
 
 def _likeness(left: Column, right: Column) -> Column:
@@ -24,19 +27,16 @@ def _likeness(left: Column, right: Column) -> Column:
     return 1 - F.levenshtein(left, right) / F.greatest(F.length(left), F.length(right), F.lit(1))
 
 
-def with_features(pairs: DataFrame) -> DataFrame:
-    """Swap ``typed`` and ``listed`` for ``features`` that say how their pieces agree. Nothing else enters a score."""
-    parts = [*STREET_PIECES, "city", "state", "zip"]
-    for side in ("typed", "listed"):
-        localities = F.array(*(match_key(f"{side}.{field}") for field in parts[len(STREET_PIECES) :]))
-        pairs = pairs.withColumn(side, once(F.concat(street_pieces(f"{side}.address1"), localities)))
-    typed, listed = ({part: F.col(side)[position] for position, part in enumerate(parts)} for side in ("typed", "listed"))
-
+def _agreements() -> list[Column]:
+    """How well the arrays of ``_PARTS`` in the columns ``typed`` and ``listed`` agree, in a number of ways."""
+    typed, listed = (
+        {part: F.col(side)[position] for position, part in enumerate(_PARTS)} for side in ("typed", "listed")
+    )
     same_number = (typed["house_number"] == listed["house_number"]).cast("double")
     no_number = ((typed["house_number"] == "") | (listed["house_number"] == "")).cast("double")
     street, city = (_likeness(typed[part], listed[part]) for part in ("street_name", "city"))
     same_suffix = typed["suffix"] == listed["suffix"]
-    features = [
+    return [
         same_number,
         no_number,
         _likeness(typed["house_number"], listed["house_number"]),
@@ -50,13 +50,20 @@ def with_features(pairs: DataFrame) -> DataFrame:
         typed["state"] == listed["state"],
         _likeness(typed["zip"], listed["zip"]),
     ]
-    vector = array_to_vector(F.array(*(feature.cast("double") for feature in features)))
+
+
+def with_features(pairs: DataFrame) -> DataFrame:
+    """Swap ``typed`` and ``listed`` for ``features`` that say how their pieces agree. Nothing else enters a score."""
+    for side in ("typed", "listed"):
+        localities = F.array(*(match_key(f"{side}.{field}") for field in _LOCALITIES))
+        pairs = pairs.withColumn(side, once(F.concat(street_pieces(f"{side}.address1"), localities)))
+    vector = array_to_vector(F.array(*(agreement.cast("double") for agreement in _agreements())))
     return pairs.withColumn("features", vector).drop("typed", "listed")
 
 
 def train(featured: DataFrame, path: str) -> LogisticRegressionModel:
     """Learn from the pairs that have a verdict ``is_match``, and store the model at ``path``."""
-    return classifier.train(featured, "is_match", path, regularization=0.001)
+    return classifier.train(featured, len(_agreements()), "is_match", path, regularization=0.01)
 
 
 def score(featured: DataFrame, model: LogisticRegressionModel) -> DataFrame:

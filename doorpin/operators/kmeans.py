@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY_CELLS_PER_AXIS = 128
+_FINE_CELLS_PER_AXIS = 192
+_COARSE_CELLS_PER_AXIS = 32
 
 
 def find_centers(sites: DataFrame, k: int, tolerance: float, seed: int = 0) -> np.ndarray:
@@ -51,14 +52,21 @@ def _farthest_sites(sites: DataFrame, centers: np.ndarray, count: int) -> list:
 
 
 def _starting_centers(sites: DataFrame, k: int, seed: int) -> np.ndarray:
-    """Cluster a summary of the sites on a grid of fixed size, which leaves few passes over the sites themselves."""
-    south, north, west, east = sites.agg(F.min("lat"), F.max("lat"), F.min("lng"), F.max("lng")).first()
-    if south is None:
+    """Cluster a summary of the sites on a grid of fixed size, which leaves few passes over the sites themselves.
+
+    The grid is fine where 98% of the sites lie, and coarse over the strays beyond.
+    """
+    spans = sites.agg(*(F.percentile_approx(axis, [0.0, 0.01, 0.99, 1.0], 1_000) for axis in ("lat", "lng"))).first()
+    if spans[0] is None:
         return np.empty((0, 2))
-    side = max(north - south, east - west) / _SUMMARY_CELLS_PER_AXIS or 1.0
-    grid = sites.groupBy(F.floor((F.col("lat") - south) / side), F.floor((F.col("lng") - west) / side))
-    cells = np.array(sorted(grid.agg(*_weighted_means(), F.sum("weight")).collect()))
-    points, weights = cells[:, 2:4], cells[:, 4]
+    grid = [
+        F.width_bucket(axis, F.lit(low), F.lit(high), count)
+        for axis, (least, first, last, greatest) in zip(("lat", "lng"), spans)
+        for low, high, count in ((first, last, _FINE_CELLS_PER_AXIS), (least, greatest, _COARSE_CELLS_PER_AXIS))
+    ]
+    summary = sites.groupBy(*grid).agg(*_weighted_means(), F.sum("weight")).collect()
+    cells = np.array(sorted(cell[len(grid) :] for cell in summary))
+    points, weights = cells[:, :2], cells[:, 2]
 
     random = np.random.default_rng(seed)
     centers, odds = np.empty((0, 2)), weights

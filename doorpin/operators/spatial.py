@@ -124,6 +124,8 @@ class PointIndex:
             frontier = frontier.withColumn(f"step_{axis}", F.explode(F.sequence(first, last)))
         query = ["query", "query_lat", "query_lng", "reach", *position]
         frontier = frontier.select(*query, F.xxhash64(*self._by, *(f"step_{axis}" for axis in _AXES)).alias("parent"))
+        if len(self._levels) == 1:
+            return frontier.selectExpr(*query, "parent AS cell", "NULL AS label", "NULL AS weight", "false AS whole")
 
         settled = []
         for depth, cells in enumerate(self._levels):
@@ -142,9 +144,13 @@ class PointIndex:
         """``query``, ``label`` and ``weight`` of cubes and points that together hold each point in reach once."""
         reach = chord_m(radius_m)
         cells = self._descend(queries, reach, may_be_whole & (_farthest_in_cell() <= reach))
-        points = lookup(cells.filter("NOT whole").drop("label", "weight"), self._points, "cell", "inner")
-        columns = ["query", "label", "weight"]
-        return points.filter(_to_point() <= reach).select(*columns).union(cells.filter("whole").select(*columns))
+        points = self._points.withColumn("whole", F.lit(False))
+        cells = cells.withColumnsRenamed({"label": "cell_label", "weight": "cell_weight"})
+        return (
+            lookup(cells, points, ["cell", "whole"])
+            .filter(F.col("whole") | (_to_point() <= reach))
+            .selectExpr("query", "coalesce(label, cell_label) AS label", "coalesce(weight, cell_weight) AS weight")
+        )
 
 
 def with_hubs(rows: DataFrame, label: str, radius_m: float, by: Sequence[str] = ()) -> DataFrame:

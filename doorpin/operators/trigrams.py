@@ -1,5 +1,7 @@
 """An approximate search for the text that shares the most three-character substrings with a query."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -7,7 +9,11 @@ from pyspark.sql import functions as F
 
 from doorpin.functions.evaluation import once
 from doorpin.operators.joins import lookup
-from doorpin.sources.scratch import checkpoint
+from doorpin.sources.scratch import checkpoint, materialize
+
+_BITMAP_WORDS = 8
+_OUTLINE = ("size", *(f"bits_{word}" for word in range(_BITMAP_WORDS)))
+_SIGHTINGS_OF_FULL_BUCKET = 16
 
 
 def trigrams(text: Column | str) -> Column:
@@ -19,9 +25,9 @@ def closest_text(
     queries: DataFrame,
     items: DataFrame,
     threshold: float,
-    trees: int = 12,
-    depths: tuple[int, ...] = (5, 9, 15, 24),
-    bucket_size: int = 128,
+    trees: int = 6,
+    depths: tuple[int, ...] = (3, 6, 11, 20),
+    bucket_size: int = 1024,
 ) -> DataFrame:
     """For each distinct query ``text``, the most similar of the items (``item``, ``text``) that hashing finds.
 
@@ -29,65 +35,99 @@ def closest_text(
     either text, that both have. Pairs below the ``threshold`` are left out.
 
     Texts meet in buckets of equal minimum hashes, in several independent ``trees``. A bucket with more than
-    ``bucket_size`` items is divided by further hashes, at each of the ``depths`` in turn (Bawa, Condie and
-    Ganesan, "LSH Forest", 2005), so a large town does not become one bucket. No item is dropped from any.
+    about ``bucket_size`` items is divided by further hashes, at each of the ``depths`` in turn (Bawa, Condie
+    and Ganesan, "LSH Forest", 2005), so a large town does not become one bucket. No item is dropped from any.
+
+    Among the items that a query meets, the best is found exactly. Bitmaps of the trigrams put a cheap ceiling
+    on each similarity. The item with the highest ceiling is checked first, then all that might still beat it.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
-    texts = checkpoint(
-        both.filter(F.length("text") >= 3).select(
-            "*",
-            F.monotonically_increasing_id().alias("query"),
-            F.transform(trigrams("text"), lambda gram: F.xxhash64(gram)).alias("grams"),
-            _bucket_paths(trees, depths)("text").alias("paths"),
-        )
+    sketched = both.filter(F.length("text") >= 3).withColumn("sketch", _sketcher(trees, depths)("text"))
+    texts = checkpoint(sketched.select("text", "item", F.monotonically_increasing_id().alias("query"), "sketch.*"))
+    queries, items = texts.filter("item IS NULL").drop("item"), texts.filter("item IS NOT NULL").drop("query")
+
+    crowded = materialize(_crowded_buckets(items, bucket_size))
+    placed = checkpoint(_in_buckets(texts, crowded, len(depths)).select("bucket", "item", "query", *_OUTLINE))
+    probes = placed.filter("item IS NULL").drop("item")
+    shelved = placed.filter("item IS NOT NULL").selectExpr("bucket", "item", *(f"{name} AS item_{name}" for name in _OUTLINE))
+
+    def meetings(asking: DataFrame) -> DataFrame:
+        met = lookup(asking, shelved, "bucket", "inner").withColumn("ceiling", _similarity_ceiling())
+        return met.filter(F.col("ceiling") >= threshold)
+
+    favourites = (
+        meetings(probes)
+        .groupBy("query", "ceiling")
+        .agg(F.min("item").alias("item"))
+        .groupBy("query")
+        .agg(F.max("ceiling").alias("ceiling"), F.max_by("item", "ceiling").alias("item"))
     )
-    is_query = F.col("item").isNull()
+    checked = materialize(_with_similarity(favourites, queries, items))
+    doubtful = probes.join(checked.filter("similarity < ceiling").select("query", "similarity"), "query")
+    rivals = meetings(doubtful).filter("ceiling > similarity").select("query", "item").distinct()
+
+    scored = checked.drop("ceiling").unionByName(_with_similarity(rivals, queries, items))
+    best = (
+        scored.filter(F.col("similarity") >= threshold)
+        .groupBy("text")
+        .agg(F.min(F.struct(-F.col("similarity"), "item", "similarity")).alias("best"))
+    )
+    return best.select("text", "best.item", "best.similarity")
 
-    all_buckets = texts.filter(~is_query).select(F.explode(F.flatten("paths")).alias("bucket"))
-    crowded = checkpoint(all_buckets.groupBy("bucket").count().filter(F.col("count") > bucket_size))
-    placed = texts.select("query", "item", F.explode("paths").alias("path")).withColumn("bucket", F.col("path")[0])
-    for level in range(1, len(depths)):
-        deeper = F.when(F.col("count").isNull(), F.col("bucket")).otherwise(F.col("path")[level])
+
+def _crowded_buckets(items: DataFrame, bucket_size: int) -> DataFrame:
+    """The buckets that need dividing. Their sizes need only be roughly right, so they are estimated."""
+    share = min(1.0, _SIGHTINGS_OF_FULL_BUCKET / bucket_size)
+    sightings = items.sample(share, seed=0).select(F.explode(F.flatten("paths")).alias("bucket"))
+    return sightings.groupBy("bucket").count().filter(F.col("count") > share * bucket_size)
+
+
+def _in_buckets(texts: DataFrame, crowded: DataFrame, levels: int) -> DataFrame:
+    """Each text once per tree, in the first ``bucket`` on its path that is not crowded, or else the last."""
+    placed = texts.withColumn("path", F.explode("paths")).drop("paths").withColumn("bucket", F.col("path")[0])
+    for level in range(1, levels):
+        deeper = F.expr(f"IF(count IS NULL, bucket, path[{level}])")
         placed = lookup(placed, crowded, "bucket").withColumn("bucket", deeper).drop("count")
+    return placed
 
-    meetings = lookup(
-        placed.filter(is_query).select("query", "bucket"), placed.filter(~is_query).select("item", "bucket"), "bucket", "inner"
-    )
-    pairs = lookup(
-        meetings.select("query", "item").distinct(),
-        texts.filter(~is_query).select("item", F.col("grams").alias("item_grams")),
-        "item",
-    )
-    scored = (
-        lookup(pairs, texts.filter(is_query).select("query", "text", "grams"), "query")
-        .withColumn("shared", once(F.size(F.array_intersect("grams", "item_grams"))))
-        .selectExpr("text", "item", "shared / (size(grams) + size(item_grams) - shared) AS similarity")
-        .filter(F.col("similarity") >= threshold)
+
+def _similarity_ceiling() -> Column:
+    """Every bit in which two bitmaps differ stands for at least one trigram that only one of the texts has."""
+    unshared = " + ".join(f"bit_count({word} ^ item_{word})" for word in _OUTLINE[1:])
+    return F.expr(f"(size + item_size - ({unshared})) / (size + item_size + {unshared})")
+
+
+def _with_similarity(pairs: DataFrame, queries: DataFrame, items: DataFrame) -> DataFrame:
+    texts = lookup(lookup(pairs, queries.select("query", "text"), "query"), items.selectExpr("item", "text AS other"), "item")
+    return (
+        texts.withColumn("grams", once(F.array(trigrams("text"), trigrams("other"))))
+        .withColumn("shared", once(F.expr("size(array_intersect(grams[0], grams[1]))")))
+        .selectExpr(*pairs.columns, "text", "shared / (size(grams[0]) + size(grams[1]) - shared) AS similarity")
     )
-    best = scored.groupBy("text").agg(F.min(F.struct(-F.col("similarity"), "item", "similarity")).alias("best"))
-    return best.select("text", "best.item", "best.similarity")
 
 
-def _bucket_paths(trees: int, depths: tuple[int, ...]):
-    """A vectorized function from texts of three or more characters to their bucket per tree and depth."""
+def _sketcher(trees: int, depths: tuple[int, ...]) -> Callable[[str], Column]:
+    """A vectorized function of texts of three or more characters.
+
+    It gives their bucket ``paths`` by tree and depth, the ``size`` of their trigram set, and a bitmap of that set.
+    """
     multipliers = np.random.default_rng(0).integers(0, 2**32, (trees, depths[-1]), dtype=np.uint32) | np.uint32(1)
 
     def mix(values: np.ndarray) -> np.ndarray:
-        values = (values ^ (values >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
-        return values ^ (values >> np.uint64(32))
+        values = (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
+        return values ^ (values >> 32)
 
-    @F.arrow_udf("array<array<bigint>>")
-    def bucket_paths(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        ends = np.cumsum([len(text) for text in strings])
+    def hashed_trigrams(strings: list[str], counts: np.ndarray) -> np.ndarray:
+        ends = np.cumsum(counts + 2)
         codes = np.frombuffer(("".join(strings) + "  ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        packed = codes[:-2] << np.uint64(42) | codes[1:-1] << np.uint64(21) | codes[2:]
-        grams = mix(mix(np.delete(packed, np.concatenate([ends - 2, ends - 1])))).astype(np.uint32)
-        starts = np.concatenate([[0], ends[:-1]]) - 2 * np.arange(len(strings))
+        packed = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
+        return mix(mix(np.delete(packed, np.concatenate([ends - 2, ends - 1])))).astype(np.uint32)
 
-        buckets = np.zeros((len(strings), trees, len(depths)), dtype=np.uint64)
+    def paths(grams: np.ndarray, counts: np.ndarray) -> pa.Array:
+        starts = np.cumsum(counts) - counts
+        buckets = np.zeros((len(counts), trees, len(depths)), dtype=np.uint64)
         for tree in range(trees):
-            path = np.full(len(strings), tree << 32, dtype=np.uint64)
+            path = np.full(len(counts), tree << 32, dtype=np.uint64)
             for depth, multiplier in enumerate(multipliers[tree], start=1):
                 path = mix(path ^ np.minimum.reduceat(grams * multiplier, starts))
                 if depth in depths:
@@ -97,4 +137,18 @@ def _bucket_paths(trees: int, depths: tuple[int, ...]):
             nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, width, dtype=np.int32), nested)
         return nested
 
-    return bucket_paths
+    def outlines(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        tagged = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | grams)
+        distinct = tagged[np.diff(tagged, prepend=-1) != 0]
+        bitmaps = np.zeros((_BITMAP_WORDS, len(counts)), dtype=np.int64)
+        np.bitwise_or.at(bitmaps, ((distinct >> 6) % _BITMAP_WORDS, distinct >> 32), 1 << (distinct & 63))
+        return [np.bincount(distinct >> 32), *bitmaps]
+
+    @F.arrow_udf("paths array<array<bigint>>, " + ", ".join(f"{name} bigint" for name in _OUTLINE))
+    def sketch(texts: pa.Array) -> pa.Array:
+        strings = texts.to_pylist()
+        counts = np.array([len(text) - 2 for text in strings], dtype=np.int64)
+        grams = hashed_trigrams(strings, counts)
+        return pa.StructArray.from_arrays([paths(grams, counts), *outlines(grams, counts)], ["paths", *_OUTLINE])
+
+    return sketch

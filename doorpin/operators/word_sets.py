@@ -26,7 +26,7 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
     queries = checkpoint(_with_words(queries.select("text")))
     items = checkpoint(_with_words(items.select("item", "text")).drop("text"))
 
-    longest_short = math.ceil((_MAX_DROPPED + 1) / (1 - threshold)) - 1
+    longest_short = math.ceil((_MAX_DROPPED + 1) / max(1 - threshold, Fraction(1, 10))) - 1
     is_short = F.col("size") <= longest_short
     candidates = _sharing_a_subset(queries.filter(is_short), items.filter(is_short), threshold, k)
     if not queries.select("size").union(items.select("size")).filter(~is_short).isEmpty():

@@ -15,6 +15,7 @@ from doorpin.functions.text import or_empty
 from doorpin.operators.joins import lookup
 from doorpin.plans.geocoding import NO_MATCH, SHORT_RECORD, lookup_coordinates, with_first_failure
 from doorpin.schemas import RECORD_FIELDS
+from doorpin.sources.scratch import checkpoint, materialize
 from doorpin.sources.text_files import read_lines
 
 
@@ -47,14 +48,16 @@ def parse_multiline(lines: DataFrame, block_lines: int = 65_536) -> DataFrame:
 
     A quoted field that is open at the end of a line continues on the file's next line, after a line feed.
     """
-    records = (
-        _with_record_start(lines, block_lines)
+    placed = _with_record_start(lines, block_lines)
+    joined = (
+        placed.filter("NOT alone")
         .groupBy("file_id", "first_line_no")
         .agg(
             F.max("line_no").alias("last_line_no"),
             F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"),
         )
     )
+    records = joined.union(placed.filter("alone").select("file_id", "first_line_no", "line_no", "line"))
     return project_address(drop_blank_records(records)).drop("line")
 
 
@@ -81,7 +84,7 @@ def _chain_quote_states(window: WindowSpec) -> dict[str, Column]:
 
 
 def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
-    """Add ``first_line_no``, the line on which each line's record begins.
+    """Add ``first_line_no``, the line on which each line's record begins, and whether the line is one ``alone``.
 
     That depends on all earlier lines of the file. To keep a large file out of one task, every block of
     lines is worked out for both cases, entered outside and inside quotes, and only the blocks are chained.
@@ -100,9 +103,8 @@ def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
         ends_in_quotes(F.col("line"), False).alias("if_closed"),
         ends_in_quotes(F.col("line"), True).alias("if_open"),
     )
-    local = steps.withColumns(_chain_quote_states(in_block)).withColumns(
-        {"start_if_closed": start("if_closed", False), "start_if_open": start("if_open", True)}
-    )
+    starts = {"start_if_closed": start("if_closed", False), "start_if_open": start("if_open", True)}
+    local = checkpoint(steps.withColumns(_chain_quote_states(in_block)).withColumns(starts))
 
     in_file = Window.partitionBy("file_id").orderBy("block")
     local_start = F.expr("IF(entered_open, start_if_open, start_if_closed)")
@@ -114,8 +116,10 @@ def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
         .withColumn("earlier_start", F.max(local_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
         .select("file_id", "block", "entered_open", "earlier_start")
     )
-    return lookup(local, blocks, ["file_id", "block"]).select(
-        "file_id", "line_no", "line", F.coalesce(local_start, "earlier_start").alias("first_line_no")
+    return (
+        lookup(local, materialize(blocks), ["file_id", "block"])
+        .withColumn("first_line_no", F.coalesce(local_start, "earlier_start"))
+        .withColumn("alone", F.expr("first_line_no = line_no AND NOT IF(entered_open, if_open, if_closed)"))
     )
 
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.functions.address import address_key, answering_keys
+from doorpin.functions.address import address_key, padded_keys
 from doorpin.functions.evaluation import once
 from doorpin.functions.geo import is_usable
 from doorpin.functions.text import or_empty
@@ -34,9 +34,20 @@ def usable_places(gazetteer: DataFrame) -> DataFrame:
     return gazetteer.filter(is_usable())
 
 
+def with_answering_keys(places: DataFrame) -> DataFrame:
+    """Add ``keys``, the distinct non-empty keys that a place answers to.
+
+    It also answers without its city, because people leave that out or type it into the second address line.
+    """
+    parts = padded_keys("address1", "city", F.concat_ws(" ", "state", "zip", "country"))
+    both = "array(trim(rtrim(keys[0]) || rtrim(keys[1]) || keys[2]), trim(rtrim(keys[0]) || keys[2]))"
+    return places.withColumn("keys", once(parts)).withColumn("keys", F.expr(f"array_remove(array_distinct({both}), '')"))
+
+
 def place_keys(gazetteer: DataFrame) -> DataFrame:
     """Each usable place once per ``match_key`` that it answers to."""
-    return usable_places(gazetteer).withColumn("match_key", F.explode(answering_keys()))
+    keyed = with_answering_keys(usable_places(gazetteer)).withColumn("match_key", F.explode_outer("keys"))
+    return keyed.drop("keys").filter("match_key IS NOT NULL")
 
 
 def index_keys(keyed_places: DataFrame) -> DataFrame:

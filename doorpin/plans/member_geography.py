@@ -75,7 +75,7 @@ def density_clusters(positions: DataFrame, radius_m: float = 100.0, min_members:
     return lookup(members, clustered, ["lat", "lng"]).selectExpr("member_id", "coalesce(kind, 'noise') AS kind", "cluster_id")
 
 
-def region_centers(positions: DataFrame, regions: int = 12, tolerance_degrees: float = 0.0005) -> DataFrame:
+def region_centers(positions: DataFrame, regions: int = 12, tolerance_degrees: float = 0.0009) -> DataFrame:
     """Each member with its nearest of the centres that k-means finds. No region is empty."""
     members, sites = _members_and_sites(positions)
     centers = find_centers(sites, regions, tolerance_degrees)

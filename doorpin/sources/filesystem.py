@@ -1,4 +1,6 @@
-"""Questions about paths, asked of whichever file system Spark itself would use for them."""
+"""Paths and folders, on whichever file system Spark itself would use for them."""
+
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(hadoop_path, False).close()
 
 
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a folder with a fresh random name below ``parent``. Only that folder goes when the application ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    filesystem, hadoop_path = _resolve(spark, path)
+    filesystem.mkdirs(hadoop_path)
+    filesystem.deleteOnExit(hadoop_path)
+    return path
+
+
 def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of row groups and of rows in one Parquet file, from its footer."""
     parquet = spark._jvm.org.apache.parquet.hadoop

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from doorpin.sources.filesystem import new_temporary_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -23,9 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/doorpin-{spark.sparkContext.applicationId}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder, below the name of this application."""
-    return f"{shared_folder(spark)}/doorpin-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex[:12]}"
+    """An unused path in the shared folder, for an output that the caller has named no location for."""
+    return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -35,11 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once, as a Parquet table.
+    """Compute rows once, as a Parquet table that lasts until the application ends.
 
     Unlike a checkpoint, the table tells Spark its true size. Use it where that size decides between a
     broadcast and a shuffle, and in loops, where estimated sizes would multiply from pass to pass.
     """
-    path = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    spark = rows.sparkSession
+    path = new_temporary_folder(spark, _application_folder(spark))
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

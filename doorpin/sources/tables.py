@@ -24,7 +24,8 @@ def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = Tru
     layouts = [parquet_layout(spark, file) for file in files]
     if 2 * sum(groups for groups, _ in layouts) > cores or sum(count for _, count in layouts) < _ROWS_WORTH_SPREADING:
         return rows
-    return rows.repartition(cores)
+    leading_ids = [name for name, kind in rows.dtypes[:2] if kind == "bigint"]
+    return rows.repartition(cores, *leading_ids)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:

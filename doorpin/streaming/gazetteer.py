@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from doorpin.functions.address import answering_keys
 from doorpin.functions.geo import is_usable
 from doorpin.jobs.gazetteer import index_table
 from doorpin.operators.joins import lookup, newer_than
 from doorpin.plans.gazetteer_changes import CHANGE_ORDER, as_first_changes, is_upsert, last_changes
-from doorpin.plans.geocoding import index_keys
+from doorpin.plans.geocoding import index_keys, with_answering_keys
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.streaming.batches import cached, start
 
@@ -18,8 +17,8 @@ _PLACE_STATE = "place_id bigint, changed_at timestamp, change_id bigint, lat dou
 
 def _place_states(latest: DataFrame) -> DataFrame:
     """Each place's last change, reduced to the keys that it answers to: none if it is removed or unusable."""
-    keys = F.when(is_upsert() & is_usable(), answering_keys()).otherwise(F.array().cast("array<string>"))
-    return latest.select("place_id", *CHANGE_ORDER, "lat", "lng", keys.alias("keys"))
+    keys = F.when(is_upsert() & is_usable(), F.col("keys")).otherwise(F.array().cast("array<string>"))
+    return with_answering_keys(latest).select("place_id", *CHANGE_ORDER, "lat", "lng", keys.alias("keys"))
 
 
 def _by_key(states: DataFrame) -> DataFrame:

@@ -1,11 +1,13 @@
 """Helpers for building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -44,11 +46,22 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, selected.collect()), key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def text_of(folder: Path | str) -> str:
     """The parts below a folder, joined in the order of their paths."""
     return "".join(part.read_bytes().decode() for part in sorted(Path(folder).rglob("part-*")))
 
 
+def snapshot(folder: Path) -> dict[Path, int]:
+    """Every file below a folder with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     along, across = math.radians(b[0] - a[0]) / 2, math.radians(b[1] - a[1]) / 2
     haversine = math.sin(along) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(across) ** 2
@@ -99,3 +112,21 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     for found, wanted in zip(_comparable(actual), _comparable(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
+
+
+class Interrupted(Exception):
+    """Stands for the end of the application in the middle of a job."""
+
+
+@contextmanager
+def interrupted(owner: object, name: str, applies: Callable[..., bool]) -> Iterator[None]:
+    """Make a function raise ``Interrupted`` instead of running whenever ``applies`` holds for its arguments."""
+    original = getattr(owner, name)
+
+    def replacement(*arguments, **keywords):
+        if applies(*arguments):
+            raise Interrupted(name)
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, replacement):
+        yield
