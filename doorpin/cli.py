@@ -23,17 +23,18 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _summarize(result: GeocodedFiles) -> int:
-    stopped = result.stops().count()
-    print(f"{result.rows().count()} rows geocoded, {result.quarantine.read().count()} quarantined, {stopped} files stopped")
+    geocoded, quarantined, stopped = result.rows().count(), result.quarantine.read().count(), result.stops().count()
+    print(f"{geocoded} rows geocoded, {quarantined} quarantined, {stopped} files stopped")
     return 1 if stopped else 0
 
 
 def _geocode(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _summarize(geocode_files(spark, options.input, options.gazetteer, options.output, options.on_failure))
+    locations = options.input, options.gazetteer, options.output
+    return _summarize(geocode_files(spark, *locations, options.on_failure, options.multiline))
 
 
 def _resume(spark: SparkSession, options: argparse.Namespace) -> int:
-    return _summarize(resume_files(spark, options.input, options.gazetteer, options.output))
+    return _summarize(resume_files(spark, options.input, options.gazetteer, options.output, options.multiline))
 
 
 def _generate(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -56,7 +57,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="doorpin", description="Geocode addresses and generate test members on Spark.")
+    parser = argparse.ArgumentParser(
+        prog="doorpin", description="Geocode addresses and generate test members on Spark."
+    )
     commands = parser.add_subparsers(required=True)
 
     def command(name: str, run: Callable, summary: str) -> argparse.ArgumentParser:
@@ -69,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     for subparser in (geocode, resume):
         subparser.add_argument("input", help="an address file, or a folder of them")
         subparser.add_argument("--gazetteer", required=True, help="the Parquet table of known places")
+        subparser.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
 
     generate = command("generate", _generate, "write test members and their addresses")
     generate.add_argument("-x", "--count", type=int, required=True, help="the number of members")

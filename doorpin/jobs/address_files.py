@@ -1,10 +1,12 @@
 """The main job: address CSV files in, the same rows with coordinates out."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpin.operators.joins import lookup
-from doorpin.plans.address_files import match_lines
+from doorpin.plans.address_files import join_quoted_lines, match_lines
 from doorpin.plans.geocoding import build_index, project_geocoded, stops_on_failure, with_first_failure
 from doorpin.schemas import RECORD_COLUMNS, TABLES
 from doorpin.sources.filesystem import check_locations
@@ -12,7 +14,7 @@ from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import checkpoint, materialize
 from doorpin.sources.sinks import geocoded_record, replacing, write_records
 from doorpin.sources.tables import read_parquet
-from doorpin.sources.text_files import entry_name, number_lines, scan_lines
+from doorpin.sources.text_files import entry_name, number_lines, read_lines, scan_lines
 from doorpin.sources.together import run_together
 
 
@@ -30,9 +32,14 @@ class GeocodedFiles:
         self.csv_path = f"{folder}/csv"
         self.rows_path = f"{folder}/rows"
         self.quarantine = KeyedTable(
-            spark, f"{folder}/quarantine", ["file_id", "line_no"], "file_id string, line_no bigint, line string, error string"
+            spark,
+            f"{folder}/quarantine",
+            ["file_id", "line_no"],
+            "file_id string, line_no bigint, line string, error string",
+        )
+        self.progress = KeyedTable(
+            spark, f"{folder}/progress", ["file_id"], "file_id string, stopped_at bigint, error string"
         )
-        self.progress = KeyedTable(spark, f"{folder}/progress", ["file_id"], "file_id string, stopped_at bigint, error string")
 
     def rows(self) -> DataFrame:
         schema = f"file_id string, line_no bigint, {RECORD_COLUMNS}, lat double, lng double, run_no int"
@@ -42,16 +49,22 @@ class GeocodedFiles:
         """The files that are not finished, with the line and the reason at which each stopped."""
         return self.progress.read().filter("stopped_at IS NOT NULL")
 
-    def start(self, input_path: str, index: DataFrame, on_failure: str = "skip") -> None:
+    def start(self, input_path: str, index: DataFrame, on_failure: str = "skip", multiline: bool = False) -> None:
         """Geocode the files at ``input_path`` as run 1, in place of all earlier output."""
         stop = stops_on_failure(on_failure)
-        scanned = match_lines(scan_lines(self.spark, input_path), index).withColumns(
-            {"line": F.when(F.col("error").isNotNull(), F.col("line")), "run_no": F.lit(1)}
-        )
-        lines = number_lines(scanned, entry_name(self.spark, input_path))
+        if multiline:
+            lines = checkpoint(_match(join_quoted_lines(read_lines(self.spark, input_path)), index, run_no=1))
+        else:
+            # Matching before numbering lets one stored copy of the lines serve both.
+            scanned = scan_lines(self.spark, input_path)
+            lines = number_lines(_match(scanned, index, run_no=1), entry_name(self.spark, input_path))
         if stop:
-            lines = with_first_failure(lines, "line_no", ["file_id"]).filter("first_failure IS NULL OR line_no <= first_failure")
-        stopped = F.when(F.lit(stop) & F.col("error").isNotNull(), F.struct(F.col("line_no").alias("stopped_at"), "error"))
+            lines = with_first_failure(lines, "line_no", ["file_id"]).filter(
+                "first_failure IS NULL OR line_no <= first_failure"
+            )
+        stopped = F.when(
+            F.lit(stop) & F.col("error").isNotNull(), F.struct(F.col("line_no").alias("stopped_at"), "error")
+        )
         progress = lines.groupBy("file_id").agg(F.min(stopped).alias("stop")).select("file_id", "stop.*")
 
         # Progress is emptied first and written last, so a run that broke off is never taken for one to resume.
@@ -60,7 +73,7 @@ class GeocodedFiles:
         self._deliver(lines, lambda: self.quarantine.replace(lines.filter("error IS NOT NULL")), keep_earlier=False)
         self.progress.replace(progress)
 
-    def resume(self, input_path: str, index: DataFrame) -> None:
+    def resume(self, input_path: str, index: DataFrame, multiline: bool = False) -> None:
         """Finish each stopped file as run 2: retry its failed line, then go on past any failure.
 
         Rows of run 1 are neither looked up nor written again. Once every file is finished this does nothing.
@@ -73,47 +86,70 @@ class GeocodedFiles:
         name = entry_name(self.spark, input_path)
         unfinished = lookup(scan_lines(self.spark, input_path).withColumn("file_id", name), stops, "file_id", "inner")
         remaining = number_lines(unfinished.drop("file_id"), name).filter("line_no >= stopped_at")
-        lines = checkpoint(match_lines(remaining, index).withColumn("run_no", F.lit(2)))
+        lines = checkpoint(_match(join_quoted_lines(remaining) if multiline else remaining, index, run_no=2))
+        lines = lookup(lines.drop("stopped_at"), stops, "file_id")
 
         missing = stops.join(lines.filter("line_no = stopped_at"), "file_id", "left_anti").first()
         if missing:
-            raise FileNotFoundError(f"{missing.file_id} stopped at line {missing.stopped_at}, which {input_path} no longer has")
-        failures = lines.filter("error IS NOT NULL OR line_no = stopped_at").withColumn("cured", F.col("error").isNull())
+            raise FileNotFoundError(
+                f"{missing.file_id} stopped at line {missing.stopped_at}, which {input_path} no longer has"
+            )
+        failures = lines.filter("error IS NOT NULL OR line_no = stopped_at").withColumn(
+            "cured", F.col("error").isNull()
+        )
         self._deliver(lines, lambda: self.quarantine.upsert(failures, removed="cured"), keep_earlier=True)
         self.progress.upsert(stops.withColumns({"stopped_at": F.lit(None), "error": F.lit(None)}))
 
-    def _deliver(self, lines: DataFrame, write_quarantine, keep_earlier: bool) -> None:
+    def _deliver(self, lines: DataFrame, write_quarantine: Callable[[], None], keep_earlier: bool) -> None:
         rows = project_geocoded(lines.filter("lat IS NOT NULL"), ["file_id", "line_no", "run_no"])
         run_together(
             self.spark,
-            lambda: write_records(rows, geocoded_record(), self.csv_path, "line_no", ["run_no", "file_id"], keep_earlier),
+            lambda: write_records(
+                rows, geocoded_record(), self.csv_path, "line_no", ["run_no", "file_id"], keep_earlier
+            ),
             lambda: replacing(rows, self.rows_path, ["run_no"], keep_earlier).parquet(self.rows_path),
             write_quarantine,
         )
 
 
+def _match(lines: DataFrame, index: DataFrame, run_no: int) -> DataFrame:
+    """Match the lines of a run, keeping the raw text of only those that fail."""
+    raw_text = F.when(F.col("error").isNotNull(), F.col("line"))
+    return match_lines(lines, index).withColumns({"line": raw_text, "run_no": F.lit(run_no)})
+
+
 def read_index(spark: SparkSession, gazetteer_path: str) -> DataFrame:
     """The lookup index of the Parquet gazetteer at a path."""
     return build_index(read_parquet(spark, gazetteer_path, TABLES["gazetteer"]))
 
 
 def geocode_files(
-    spark: SparkSession, input_path: str, gazetteer_path: str, output: str, on_failure: str = "skip"
+    spark: SparkSession,
+    input_path: str,
+    gazetteer_path: str,
+    output: str,
+    on_failure: str = "skip",
+    multiline: bool = False,
 ) -> GeocodedFiles:
     """Append coordinates to every row of the address files at ``input_path``, replacing an earlier ``output``.
 
     Empty lines are skipped. A line fails if it has fewer than seven fields or no match. With
     ``on_failure='skip'`` it is quarantined and the file goes on; with ``'stop'`` its file ends there.
+
+    With ``multiline`` a quoted field may span lines. That costs a shuffle of all lines, and lets one stray quote
+    swallow the lines after it.
     """
     check_locations(spark, [input_path, gazetteer_path], output)
     result = GeocodedFiles(spark, output)
-    result.start(input_path, read_index(spark, gazetteer_path), on_failure)
+    result.start(input_path, read_index(spark, gazetteer_path), on_failure, multiline)
     return result
 
 
-def resume_files(spark: SparkSession, input_path: str, gazetteer_path: str, output: str) -> GeocodedFiles:
+def resume_files(
+    spark: SparkSession, input_path: str, gazetteer_path: str, output: str, multiline: bool = False
+) -> GeocodedFiles:
     """Finish the files at which ``geocode_files(..., on_failure='stop')`` stopped, from its stored positions."""
     check_locations(spark, [input_path, gazetteer_path], output)
     result = GeocodedFiles(spark, output)
-    result.resume(input_path, read_index(spark, gazetteer_path))
+    result.resume(input_path, read_index(spark, gazetteer_path), multiline)
     return result

@@ -18,14 +18,18 @@ class GeocodedRecords:
     def __init__(self, spark: SparkSession, folder: str):
         record = f"record_id bigint, {RECORD_COLUMNS}, match_key string"
         self.spark = spark
-        self.geocoded = KeyedTable(spark, f"{folder}/geocoded", ["record_id"], f"{record}, place_id bigint, lat double, lng double")
+        self.geocoded = KeyedTable(
+            spark, f"{folder}/geocoded", ["record_id"], f"{record}, place_id bigint, lat double, lng double"
+        )
         self.rejects = KeyedTable(spark, f"{folder}/rejects", ["record_id"], f"{record}, error string")
 
     def replace(self, records: DataFrame, index: DataFrame) -> None:
         """Geocode ``records`` in place of whatever the tables held."""
         good, bad = split_rejects(checkpoint(lookup_coordinates(records.select("record_id", *RECORD_FIELDS), index)))
         version = max(table.version() or 0 for table in (self.geocoded, self.rejects)) + 1
-        run_together(self.spark, lambda: self.geocoded.replace(good, version), lambda: self.rejects.replace(bad, version))
+        run_together(
+            self.spark, lambda: self.geocoded.replace(good, version), lambda: self.rejects.replace(bad, version)
+        )
 
     def refresh(self, old_index: DataFrame, new_index: DataFrame) -> DataFrame:
         """Bring tables made with ``old_index`` up to ``new_index``, returning each record whose result changed.
@@ -35,7 +39,9 @@ class GeocodedRecords:
         """
         version = min(table.version() or 0 for table in (self.geocoded, self.rejects)) + 1
         record = ["record_id", *RECORD_FIELDS, "match_key"]
-        stored = self.geocoded.read(before=version).select(*record).union(self.rejects.read(before=version).select(*record))
+        stored = (
+            self.geocoded.read(before=version).select(*record).union(self.rejects.read(before=version).select(*record))
+        )
         answers = materialize(changed_answers(old_index, new_index))
         changed = checkpoint(lookup(stored, answers, "match_key", "inner"))
 

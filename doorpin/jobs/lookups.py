@@ -68,7 +68,9 @@ def send_lookups(locations: DataFrame, service: Service, callers: int, pause_ms:
             replies = [pa.array(sent, pa.int64()), pa.array(latencies, pa.int32()), pa.array(bodies, pa.string())]
             yield pa.record_batch([*batch.columns, *replies], [*batch.column_names, "sent", "latency_ms", "body"])
 
-    lanes = locations.repartition(callers, "location_text").selectExpr("bigint(spark_partition_id()) AS caller_id", "location_text")
+    lanes = locations.repartition(callers, "location_text").selectExpr(
+        "bigint(spark_partition_id()) AS caller_id", "location_text"
+    )
     replies = lanes.mapInArrow(ask, "caller_id bigint, location_text string, sent bigint, latency_ms int, body string")
     return materialize(replies).selectExpr(
         "xxhash64(location_text, sent) AS request_id",
@@ -99,7 +101,12 @@ def geocode_files_remotely(
     check_locations(spark, [input_path], output)
     cache = cache_table(spark, output)
     records = project_address(scan_lines(spark, input_path).select("line")).filter("error IS NULL")
-    wanted = with_match_key(records).filter("match_key <> ''").groupBy("match_key").agg(F.min(location()).alias("location_text"))
+    wanted = (
+        with_match_key(records)
+        .filter("match_key <> ''")
+        .groupBy("match_key")
+        .agg(F.min(location()).alias("location_text"))
+    )
     log = send_lookups(wanted.join(cache.read(), "match_key", "left_anti"), service, callers, pause_ms)
     log.write.mode("append").parquet(f"{output}/requests")
     update_cache(cache, log)

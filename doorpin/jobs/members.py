@@ -53,9 +53,13 @@ class MemberStore:
         """Move each member to their latest record that matches. An older record that arrives late moves nobody."""
         if self.members.version() is None:
             raise FileNotFoundError(f"members must be loaded into {self.members.path} before their addresses")
-        owned = lookup(lookup_coordinates(records, index), self.members.read().select("username", "member_id"), "username")
+        owned = lookup(
+            lookup_coordinates(records, index), self.members.read().select("username", "member_id"), "username"
+        )
         error = F.when(F.col("member_id").isNull(), NO_MEMBER).otherwise(F.col("error"))
-        checked = checkpoint(owned.drop("match_key").withColumn("error", error)).withColumn("accepted", F.col("error").isNull())
+        checked = checkpoint(owned.drop("match_key").withColumn("error", error)).withColumn(
+            "accepted", F.col("error").isNull()
+        )
         latest = latest_per_key(checked.filter("accepted").select(*POSITION_COLUMNS), ["member_id"], SUBMISSION_ORDER)
         run_together(
             self.spark,

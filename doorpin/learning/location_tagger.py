@@ -33,7 +33,7 @@ def model_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def examples_from(records: DataFrame) -> DataFrame:
-    """Swap the location fields for their cleaned ``words`` in order, and the position of each word's field in ``fields``."""
+    """Swap the location fields for their cleaned ``words`` in order, and ``fields``: each word's field number."""
     split = records.withColumn("_split", once(padded_keys(*LOCATION_FIELDS))).withColumn(
         "_split", once(F.array(*(words(F.col("_split")[field]) for field in _FIELDS)))
     )
@@ -80,7 +80,9 @@ def tag(locations: DataFrame, model: DataFrame) -> DataFrame:
     verdicts = F.broadcast(model.select("rule", F.struct("reliability", "field").alias("verdict")))
     rows = _word_rules(locations)
     for number in range(len(_CONTEXTS)):
-        rows = rows.withColumn("rule", F.col("rules")[number]).join(verdicts.toDF("rule", f"verdict_{number}"), "rule", "left")
+        rows = rows.withColumn("rule", F.col("rules")[number]).join(
+            verdicts.toDF("rule", f"verdict_{number}"), "rule", "left"
+        )
     best = F.greatest(*(f"verdict_{number}" for number in range(len(_CONTEXTS))))
     predicted = field_name(F.coalesce(best["field"], F.lit(0)))
     return rows.select(*locations.columns, "word_no", "word", predicted.alias("predicted_field"))

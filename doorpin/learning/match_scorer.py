@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from doorpin.functions.address import STREET_PIECES, match_key, street_pieces
 from doorpin.functions.evaluation import once
 from doorpin.learning import classifier
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, spread
 from doorpin.schemas import LOCATION_FIELDS
 
 _LOCALITIES = ("city", "state", "zip")
@@ -19,7 +19,8 @@ def candidate_pairs(reviews: DataFrame, records: DataFrame, gazetteer: DataFrame
     """The reviews whose record and place exist, with their location fields as the structs ``typed`` and ``listed``."""
     fields = F.struct(*LOCATION_FIELDS)
     typed = lookup(reviews, records.select("record_id", fields.alias("typed")), "record_id", "inner")
-    return lookup(typed, gazetteer.select("place_id", fields.alias("listed")), "place_id", "inner").hint("rebalance")
+    pairs = lookup(typed, gazetteer.select("place_id", fields.alias("listed")), "place_id", "inner")
+    return spread(pairs, "review_id")
 
 
 def _likeness(left: Column, right: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, never_broadcast
 
 
 def join_within_edits(
@@ -41,7 +41,7 @@ def join_within_edits(
         .filter(f"_length >= 0 AND {start} + _shift >= 0")
         .selectExpr("*", f"substring({text}, int({start}) + _shift + 1, int({size})) AS _letters")
     )
-    pairs = lookup(probes, indexed, [*keys, "_length", "_piece", "_letters"], "inner")
+    pairs = lookup(never_broadcast(probes), indexed, [*keys, "_length", "_piece", "_letters"], "inner")
     return (
         pairs.withColumn("edits", F.levenshtein(text, "_listed", max_edits))
         .filter("edits >= 0")

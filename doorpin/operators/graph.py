@@ -92,4 +92,6 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
         paths = materialize(paths.filter("ended").unionByName(walking))
         reach *= _JUMPS_PER_PASS + 1
         if paths.filter(F.col("ended") & (F.col("hops") >= reach - 1)).isEmpty():
-            return paths.selectExpr("source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops", "ended")
+            return paths.selectExpr(
+                "source", "IF(ended, target, NULL) AS target", "IF(ended, hops, NULL) AS hops", "ended"
+            )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.select("*", digest).join(table.select("*", digest), ["_digest", *keys], how).drop("_digest")
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Make the next join of these rows a shuffle. Spark's size estimates overlook what ``explode`` multiplies."""
+    return rows.hint("merge")
+
+
+def task_count(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, or its number of cores if that is greater."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows that will each cause much work to all tasks. Going by their size alone, Spark might use just one."""
+    return rows.repartition(task_count(rows.sparkSession), *by)
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by the columns ``order``. Tasks reduce before they shuffle."""
     others = [name for name in rows.columns if name not in (*keys, *order)]

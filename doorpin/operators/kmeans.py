@@ -38,7 +38,9 @@ def nearest_center(centers: np.ndarray) -> Column:
 
 
 def _squared_distances(centers: np.ndarray) -> Column:
-    squares = (f"(lat - {lat!r}D) * (lat - {lat!r}D) + (lng - {lng!r}D) * (lng - {lng!r}D)" for lat, lng in centers.tolist())
+    squares = (
+        f"(lat - {lat!r}D) * (lat - {lat!r}D) + (lng - {lng!r}D) * (lng - {lng!r}D)" for lat, lng in centers.tolist()
+    )
     return F.expr(f"CAST(array({', '.join(squares)}) AS array<double>)")
 
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.operators.joins import lookup, top_per_key
+from doorpin.operators.joins import lookup, never_broadcast, top_per_key
 from doorpin.sources.scratch import checkpoint
 
-_LEVELS = 62
-OPEN_END = 2 ** (_LEVELS - 1)
+OPEN_END = 2**61
+_BITS_PER_LEVEL = 3
+_TOP_LEVEL = 60
 
 
 def lowest_covering(
@@ -38,19 +39,24 @@ def lowest_covering(
 
 
 def _lowest_by_blocks(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
-    """A segment tree as a table: a range is covered by its outermost aligned blocks of each size 2**level.
+    """A segment tree as a table: a range is covered by its outermost aligned blocks of the sizes 1, 8, 64 and so on.
 
     Every block keeps only its lowest value, and a point looks up the one block of each size that holds it.
     """
-    level = F.explode(F.sequence(F.lit(0), F.lit(_LEVELS - 1)))
-    first, last = F.expr("shiftright(bigint(low) - 1, _level) + 1"), F.expr("shiftright(bigint(high) + 1, _level) - 1")
+    level = F.explode(F.sequence(F.lit(0), F.lit(_TOP_LEVEL), F.lit(_BITS_PER_LEVEL)))
+    first = F.expr("shiftright(bigint(low) - 1, _level) + 1")
+    last = F.expr("shiftright(bigint(high) + 1, _level) - 1")
+    further = 2**_BITS_PER_LEVEL - 2
+    outermost = F.array_union(
+        F.sequence(first, F.least(first + further, last)), F.sequence(F.greatest(last - further, first), last)
+    )
     blocks = (
         ranges.withColumn("_level", level)
         .filter(first <= last)
-        .select(*keys, value, "_level", F.explode(F.array(first, last)).alias("_block"))
+        .select(*keys, value, "_level", F.explode(outermost).alias("_block"))
         .groupBy(*keys, "_level", "_block")
         .agg(F.min(value).alias(value))
     )
     probes = points.withColumn("_level", level).withColumn("_block", F.expr(f"shiftright(bigint({at}), _level)"))
-    hits = lookup(probes, blocks, [*keys, "_level", "_block"], "inner")
+    hits = lookup(never_broadcast(probes), blocks, [*keys, "_level", "_block"], "inner")
     return hits.groupBy(*keys, at).agg(F.min(value).alias("_found"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from doorpin.functions.geo import chord_m, distance_m, in_space
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, spread
 from doorpin.sources.scratch import checkpoint, materialize
 
 _AXES = ("x", "y", "z")
@@ -116,7 +116,7 @@ class PointIndex:
         With ``shrink``, a query's reach falls to the least distance within which a point is sure to lie.
         """
         position = {f"query_{axis}": value for axis, value in in_space().items()}
-        frontier = queries.withColumns(position | {"reach": F.lit(reach)}).withColumnsRenamed(
+        frontier = spread(queries, "label", "lat").withColumns(position | {"reach": F.lit(reach)}).withColumnsRenamed(
             {"label": "query", "lat": "query_lat", "lng": "query_lng"}
         )
         for axis in _AXES:
@@ -135,7 +135,7 @@ class PointIndex:
                 met = met.withColumn("reach", F.least("reach", sure)).filter(_nearest_in_cell() <= F.col("reach"))
             met = met.select(*query, "cell", "label", "weight", "crowded", whole.alias("whole"))
             if 0 < depth < len(self._levels) - 1:
-                met = checkpoint(met)
+                met = checkpoint(spread(met, "query", "cell"))
             settled.append(met.filter("whole OR NOT crowded"))
             frontier = met.filter("crowded AND NOT whole").select(*query, F.col("cell").alias("parent"))
         return reduce(DataFrame.union, settled)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.functions.evaluation import once
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, never_broadcast, spread
 from doorpin.sources.scratch import checkpoint, materialize
 
 _BITMAP_WORDS = 8
@@ -16,11 +16,6 @@ _OUTLINE = ("size", *(f"bits_{word}" for word in range(_BITMAP_WORDS)))
 _SIGHTINGS_OF_FULL_BUCKET = 16
 
 
-def trigrams(text: Column | str) -> Column:
-    """The distinct three-character substrings of a text."""
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
-
-
 def closest_text(
     queries: DataFrame,
     items: DataFrame,
@@ -42,17 +37,21 @@ def closest_text(
     on each similarity. The item with the highest ceiling is checked first, then all that might still beat it.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
-    sketched = both.filter(F.length("text") >= 3).withColumn("sketch", _sketcher(trees, depths)("text"))
+    sketched = spread(both.filter(F.length("text") >= 3), "text", "item").withColumn(
+        "sketch", _sketcher(trees, depths)("text")
+    )
     texts = checkpoint(sketched.select("text", "item", F.monotonically_increasing_id().alias("query"), "sketch.*"))
     queries, items = texts.filter("item IS NULL").drop("item"), texts.filter("item IS NOT NULL").drop("query")
 
     crowded = materialize(_crowded_buckets(items, bucket_size))
     placed = checkpoint(_in_buckets(texts, crowded, len(depths)).select("bucket", "item", "query", *_OUTLINE))
     probes = placed.filter("item IS NULL").drop("item")
-    shelved = placed.filter("item IS NOT NULL").selectExpr("bucket", "item", *(f"{name} AS item_{name}" for name in _OUTLINE))
+    shelved = placed.filter("item IS NOT NULL").selectExpr(
+        "bucket", "item", *(f"{name} AS item_{name}" for name in _OUTLINE)
+    )
 
     def meetings(asking: DataFrame) -> DataFrame:
-        met = lookup(asking, shelved, "bucket", "inner").withColumn("ceiling", _similarity_ceiling())
+        met = lookup(never_broadcast(asking), shelved, "bucket", "inner").withColumn("ceiling", _similarity_ceiling())
         return met.filter(F.col("ceiling") >= threshold)
 
     favourites = (
@@ -98,18 +97,17 @@ def _similarity_ceiling() -> Column:
 
 
 def _with_similarity(pairs: DataFrame, queries: DataFrame, items: DataFrame) -> DataFrame:
-    texts = lookup(lookup(pairs, queries.select("query", "text"), "query"), items.selectExpr("item", "text AS other"), "item")
-    return (
-        texts.withColumn("grams", once(F.array(trigrams("text"), trigrams("other"))))
-        .withColumn("shared", once(F.expr("size(array_intersect(grams[0], grams[1]))")))
-        .selectExpr(*pairs.columns, "text", "shared / (size(grams[0]) + size(grams[1]) - shared) AS similarity")
-    )
+    asked = lookup(never_broadcast(pairs), queries.select("query", "text", "grams"), "query")
+    both = lookup(never_broadcast(asked), items.selectExpr("item", "grams AS item_grams"), "item")
+    similarity = F.size(F.array_intersect("grams", "item_grams")) / F.size(F.array_union("grams", "item_grams"))
+    return both.select(*pairs.columns, "text", once(similarity).alias("similarity"))
 
 
 def _sketcher(trees: int, depths: tuple[int, ...]) -> Callable[[str], Column]:
     """A vectorized function of texts of three or more characters.
 
-    It gives their bucket ``paths`` by tree and depth, the ``size`` of their trigram set, and a bitmap of that set.
+    It gives their trigrams as numbers (``grams``), their bucket ``paths`` by tree and depth, the ``size`` of their
+    set of trigrams, and a bitmap of that set.
     """
     multipliers = np.random.default_rng(0).integers(0, 2**32, (trees, depths[-1]), dtype=np.uint32) | np.uint32(1)
 
@@ -117,19 +115,19 @@ def _sketcher(trees: int, depths: tuple[int, ...]) -> Callable[[str], Column]:
         values = (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
         return values ^ (values >> 32)
 
-    def hashed_trigrams(strings: list[str], counts: np.ndarray) -> np.ndarray:
+    def trigrams(strings: list[str], counts: np.ndarray) -> np.ndarray:
         ends = np.cumsum(counts + 2)
         codes = np.frombuffer(("".join(strings) + "  ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         packed = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
-        return mix(mix(np.delete(packed, np.concatenate([ends - 2, ends - 1])))).astype(np.uint32)
+        return np.delete(packed, np.concatenate([ends - 2, ends - 1]))
 
-    def paths(grams: np.ndarray, counts: np.ndarray) -> pa.Array:
+    def paths(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
         starts = np.cumsum(counts) - counts
         buckets = np.zeros((len(counts), trees, len(depths)), dtype=np.uint64)
         for tree in range(trees):
             path = np.full(len(counts), tree << 32, dtype=np.uint64)
             for depth, multiplier in enumerate(multipliers[tree], start=1):
-                path = mix(path ^ np.minimum.reduceat(grams * multiplier, starts))
+                path = mix(path ^ np.minimum.reduceat(hashes * multiplier, starts))
                 if depth in depths:
                     buckets[:, tree, depths.index(depth)] = path
         nested = pa.array(buckets.view(np.int64).ravel())
@@ -137,18 +135,23 @@ def _sketcher(trees: int, depths: tuple[int, ...]) -> Callable[[str], Column]:
             nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, width, dtype=np.int32), nested)
         return nested
 
-    def outlines(grams: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        tagged = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | grams)
+    def outlines(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
+        tagged = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | hashes)
         distinct = tagged[np.diff(tagged, prepend=-1) != 0]
         bitmaps = np.zeros((_BITMAP_WORDS, len(counts)), dtype=np.int64)
         np.bitwise_or.at(bitmaps, ((distinct >> 6) % _BITMAP_WORDS, distinct >> 32), 1 << (distinct & 63))
         return [np.bincount(distinct >> 32), *bitmaps]
 
-    @F.arrow_udf("paths array<array<bigint>>, " + ", ".join(f"{name} bigint" for name in _OUTLINE))
+    outline_columns = ", ".join(f"{name} bigint" for name in _OUTLINE)
+
+    @F.arrow_udf(f"grams array<bigint>, paths array<array<bigint>>, {outline_columns}")
     def sketch(texts: pa.Array) -> pa.Array:
         strings = texts.to_pylist()
         counts = np.array([len(text) - 2 for text in strings], dtype=np.int64)
-        grams = hashed_trigrams(strings, counts)
-        return pa.StructArray.from_arrays([paths(grams, counts), *outlines(grams, counts)], ["paths", *_OUTLINE])
+        grams = trigrams(strings, counts)
+        hashes = mix(mix(grams)).astype(np.uint32)
+        by_text = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), grams.view(np.int64))
+        columns = [by_text, paths(hashes, counts), *outlines(hashes, counts)]
+        return pa.StructArray.from_arrays(columns, ["grams", "paths", *_OUTLINE])
 
     return sketch

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.functions.text import words
-from doorpin.operators.joins import lookup, top_per_key
-from doorpin.sources.scratch import checkpoint
+from doorpin.operators.joins import lookup, never_broadcast, spread, top_per_key
+from doorpin.sources.scratch import checkpoint_all
 
 _MAX_DROPPED = 3
 
@@ -23,8 +23,9 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
     would pair everything in it. They meet on the whole set of words they have in common. Texts too long
     to list those sets meet on their rarest words.
     """
-    queries = checkpoint(_with_words(queries.select("text")))
-    items = checkpoint(_with_words(items.select("item", "text")).drop("text"))
+    numbered = spread(queries.select("text"), "text").withColumn("query", F.monotonically_increasing_id())
+    worded = _with_words(items.select("item", "text")).drop("text")
+    queries, items = checkpoint_all(_with_words(numbered), worded)
 
     longest_short = math.ceil((_MAX_DROPPED + 1) / max(1 - threshold, Fraction(1, 10))) - 1
     is_short = F.col("size") <= longest_short
@@ -38,7 +39,7 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
 
     pairs = lookup(candidates.distinct(), items.select("item", F.col("words").alias("item_words")), "item")
     scored = (
-        lookup(pairs, queries, "text")
+        lookup(pairs, queries, "query")
         .withColumn("shared", F.size(F.array_intersect("words", "item_words")))
         .withColumn("either", F.col("size") + F.size("item_words") - F.col("shared"))
         .filter(_reaches(threshold, F.col("shared"), F.col("either")))
@@ -59,7 +60,11 @@ def _reaches(threshold: Fraction, shared: Column, either: Column) -> Column:
 def _subsets(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per way to drop words and still reach the threshold: a hash ``subset`` of the ``kept`` words."""
     rows = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumns(
-        {"subset": F.expr("aggregate(hashes, 0L, (total, hash) -> total ^ hash)"), "kept": F.col("size"), "last": F.lit(0)}
+        {
+            "subset": F.expr("aggregate(hashes, 0L, (total, hash) -> total ^ hash)"),
+            "kept": F.col("size"),
+            "last": F.lit(0),
+        }
     )
     for dropped in range(_MAX_DROPPED):
         may_drop = (F.col("size") - F.col("kept") == dropped) & _reaches(threshold, F.col("kept") - 1, F.col("size"))
@@ -80,25 +85,26 @@ def _sharing_a_subset(queries: DataFrame, items: DataFrame, threshold: Fraction,
     Equally long items that hold the same subset are all at least as similar as one that shares just that
     subset with a query. So beyond the ``k`` lowest of them, an item can only rank through a larger subset.
     """
-    wanted = _subsets(queries, threshold).select("text", "subset", "kept", "size")
+    wanted = _subsets(queries, threshold).select("query", "subset", "kept", "size")
     offered = _subsets(items, threshold).select("item", "subset", F.col("size").alias("item_size"))
-    offered = offered.join(wanted.select("subset").distinct(), "subset", "left_semi")
+    offered = lookup(never_broadcast(offered), wanted.select("subset").distinct(), "subset", "left_semi")
     best = top_per_key(offered, ["subset", "item_size"], ["item"], k, "_rank")
     close_enough = _reaches(threshold, F.col("kept"), F.col("size") + F.col("item_size") - F.col("kept"))
-    return lookup(wanted, best, "subset", "inner").filter(close_enough).select("text", "item")
+    return lookup(never_broadcast(wanted), best, "subset", "inner").filter(close_enough).select("query", "item")
 
 
 def _sharing_a_rare_word(queries: DataFrame, items: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
     """Candidate pairs with a long text: a query that may lack n of its words must share one of its n + 1 rarest."""
     offered = items.select("item", F.col("size").alias("item_size"), F.explode("words").alias("word"))
-    counted = lookup(queries.select("text", "size", F.explode("words").alias("word")), offered.groupBy("word").count(), "word")
+    asked = queries.select("query", "size", F.explode("words").alias("word"))
+    counted = lookup(asked, offered.groupBy("word").count(), "word")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
     may_lack = F.floor(F.col("size") * (threshold.denominator - threshold.numerator) / threshold.denominator)
     wanted = (
-        counted.groupBy("text", "size")
+        counted.groupBy("query", "size")
         .agg(by_rarity.alias("words"))
-        .select("text", "size", F.explode(F.slice("words", 1, may_lack.cast("int") + 1)).alias("word"))
+        .select("query", "size", F.explode(F.slice("words", 1, may_lack.cast("int") + 1)).alias("word"))
     )
     smaller, larger = F.least("size", "item_size"), F.greatest("size", "item_size")
-    pairs = lookup(wanted, offered, "word", "inner")
-    return pairs.filter((larger > longest_short) & _reaches(threshold, smaller, larger)).select("text", "item")
+    pairs = lookup(never_broadcast(wanted), offered, "word", "inner")
+    return pairs.filter((larger > longest_short) & _reaches(threshold, smaller, larger)).select("query", "item")

@@ -18,6 +18,8 @@ from doorpin.schemas import RECORD_FIELDS
 from doorpin.sources.scratch import checkpoint, materialize
 from doorpin.sources.text_files import read_lines
 
+_BLOCK_LINES = 65_536
+
 
 def drop_blank_records(lines: DataFrame) -> DataFrame:
     """Skip empty lines. A line of spaces or commas is not empty."""
@@ -43,8 +45,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return project_address(drop_blank_records(lines.select("file_id", "line_no", "line"))).drop("line")
 
 
-def parse_multiline(lines: DataFrame, block_lines: int = 65_536) -> DataFrame:
-    """One address record per run of lines, from ``first_line_no`` to ``last_line_no``.
+def join_quoted_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
+    """One ``line`` per CSV record, which runs from ``line_no`` to ``last_line_no``.
 
     A quoted field that is open at the end of a line continues on the file's next line, after a line feed.
     """
@@ -52,13 +54,15 @@ def parse_multiline(lines: DataFrame, block_lines: int = 65_536) -> DataFrame:
     joined = (
         placed.filter("NOT alone")
         .groupBy("file_id", "first_line_no")
-        .agg(
-            F.max("line_no").alias("last_line_no"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n").alias("line"),
-        )
+        .agg(F.max("line_no"), F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n"))
     )
-    records = joined.union(placed.filter("alone").select("file_id", "first_line_no", "line_no", "line"))
-    return project_address(drop_blank_records(records)).drop("line")
+    return placed.filter("alone").selectExpr("file_id", "line_no", "line_no AS last_line_no", "line").union(joined)
+
+
+def parse_multiline(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
+    """The address records, each from ``first_line_no`` to ``last_line_no``, when quoted fields may span lines."""
+    records = project_address(drop_blank_records(join_quoted_lines(lines, block_lines)))
+    return records.withColumnRenamed("line_no", "first_line_no").drop("line")
 
 
 def read_address_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -110,7 +114,12 @@ def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
     local_start = F.expr("IF(entered_open, start_if_open, start_if_closed)")
     blocks = (
         local.groupBy("file_id", "block")
-        .agg(*(F.max_by(name, "line_no").alias(name) for name in ("if_closed", "if_open", "start_if_closed", "start_if_open")))
+        .agg(
+            *(
+                F.max_by(name, "line_no").alias(name)
+                for name in ("if_closed", "if_open", "start_if_closed", "start_if_open")
+            )
+        )
         .withColumns(_chain_quote_states(in_file))
         .withColumn("entered_open", F.lag("if_closed", 1, False).over(in_file))
         .withColumn("earlier_start", F.max(local_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))

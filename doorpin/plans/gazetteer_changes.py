@@ -112,7 +112,9 @@ def resolve_merges(gazetteer: DataFrame, changes: DataFrame) -> DataFrame:
     names no successor, and ``cycle`` if the way never ends; then there is no final place.
     """
     latest = checkpoint(last_changes(changes.select("place_id", "change_kind", "merged_into", *CHANGE_ORDER)))
-    paths = follow_chains(latest.filter("change_kind = 'merge'").selectExpr("place_id AS source", "merged_into AS target"))
+    paths = follow_chains(
+        latest.filter("change_kind = 'merge'").selectExpr("place_id AS source", "merged_into AS target")
+    )
     paths = lookup(paths, latest.select(F.col("place_id").alias("target"), is_upsert().alias("upserted")), "target")
     paths = lookup(paths, gazetteer.selectExpr("place_id AS target", "true AS listed"), "target")
     status = (

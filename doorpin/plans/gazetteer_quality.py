@@ -27,7 +27,9 @@ def find_problems(gazetteer: DataFrame, postal_areas: DataFrame) -> DataFrame:
     """One row per ``place_id`` and ``problem``. A ``shadowed`` place loses its own key to a lower one."""
     winners = build_index(gazetteer).select("match_key", F.col("place_id").alias("winner"))
     places = with_match_key(gazetteer).withColumn("zip", F.when(F.col("zip").isNotNull(), strip_line("zip")))
-    checked = lookup(lookup(places, winners, "match_key"), postal_areas.select("zip", F.lit(True).alias("known_zip")), "zip")
+    checked = lookup(
+        lookup(places, winners, "match_key"), postal_areas.select("zip", F.lit(True).alias("known_zip")), "zip"
+    )
     problems = {
         "no_street": match_key("address1") == "",
         "bad_coordinates": ~is_usable(),
@@ -45,7 +47,9 @@ def _area_cells(postal_areas: DataFrame) -> DataFrame:
     The cell's ``side`` is a power of two in proportion to the box, so that no area, large or small, takes
     more than a few cells and no cell many areas.
     """
-    broken = F.exists("boundary", lambda c: c["lat"].isNull() | c["lng"].isNull() | F.isnan(c["lat"]) | F.isnan(c["lng"]))
+    broken = F.exists(
+        "boundary", lambda c: c["lat"].isNull() | c["lng"].isNull() | F.isnan(c["lat"]) | F.isnan(c["lng"])
+    )
     boxes = (
         postal_areas.filter((F.size("boundary") >= 3) & ~broken)
         .selectExpr(
@@ -73,7 +77,13 @@ def locate_in_areas(gazetteer: DataFrame, postal_areas: DataFrame) -> DataFrame:
     sides = cells.agg(F.collect_set("side")).first()[0]
     probes = (
         usable_places(gazetteer)
-        .select("place_id", strip_line("zip").alias("listed_zip"), "lat", "lng", F.explode(F.lit(sides or [1.0])).alias("side"))
+        .select(
+            "place_id",
+            strip_line("zip").alias("listed_zip"),
+            "lat",
+            "lng",
+            F.explode(F.lit(sides or [1.0])).alias("side"),
+        )
         .selectExpr("*", "floor(lat / side) AS cell_row", "floor(lng / side) AS cell_col")
     )
     in_box = F.expr("lat BETWEEN south AND north AND lng BETWEEN west AND east")
@@ -105,5 +115,7 @@ def cluster_duplicates(gazetteer: DataFrame, radius_m: float = 25.0) -> DataFram
     edges = same_key.union(hub_links(located, radius_m, ["house_number"]))
 
     labelled = checkpoint(label_components(places.select("place_id", "hub"), "hub", edges, "component"))
-    clusters = labelled.groupBy("component").agg(F.min("place_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = labelled.groupBy("component").agg(
+        F.min("place_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return lookup(labelled, clusters, "component").select("place_id", "cluster_id", "cluster_size")

@@ -41,7 +41,9 @@ def prepare_pool(pool: DataFrame) -> DataFrame:
     return number_rows(stripped, ["_given"], "idx").select("idx", "line")
 
 
-def sample_pool(rows: DataFrame, pool: DataFrame, size: int, stream: str, seed: int, skip_first: bool = True) -> DataFrame:
+def sample_pool(
+    rows: DataFrame, pool: DataFrame, size: int, stream: str, seed: int, skip_first: bool = True
+) -> DataFrame:
     """Attach to each ``member_id`` the columns of one of the ``size`` entries of a prepared pool, with replacement."""
     drawn = rows.withColumn("idx", draw_index("member_id", size, stream, seed, skip_first))
     return lookup(drawn, pool, "idx").drop("idx")

@@ -41,7 +41,9 @@ def with_answering_keys(places: DataFrame) -> DataFrame:
     """
     parts = padded_keys("address1", "city", F.concat_ws(" ", "state", "zip", "country"))
     both = "array(trim(rtrim(keys[0]) || rtrim(keys[1]) || keys[2]), trim(rtrim(keys[0]) || keys[2]))"
-    return places.withColumn("keys", once(parts)).withColumn("keys", F.expr(f"array_remove(array_distinct({both}), '')"))
+    return places.withColumn("keys", once(parts)).withColumn(
+        "keys", F.expr(f"array_remove(array_distinct({both}), '')")
+    )
 
 
 def place_keys(gazetteer: DataFrame) -> DataFrame:
@@ -112,7 +114,9 @@ def with_first_failure(rows: DataFrame, order: str, by: Sequence[str] = ()) -> D
 def take_until_failure(rows: DataFrame, order: str, by: Sequence[str] = ()) -> DataFrame:
     """The rows that come before the first one with an ``error``, in each group."""
     marked = with_first_failure(rows, order, by)
-    return marked.filter(F.col("first_failure").isNull() | (F.col(order) < F.col("first_failure"))).select(*rows.columns)
+    return (
+        marked.filter(F.col("first_failure").isNull() | (F.col(order) < F.col("first_failure"))).select(*rows.columns)
+    )
 
 
 def geocode(

@@ -14,6 +14,7 @@ from doorpin.functions.times import MILLISECOND, micros_between, utc_date
 from doorpin.operators.joins import latest_per_key, lookup
 from doorpin.operators.ordering import in_sequence, median_per_key, number_rows
 from doorpin.plans.geocoding import build_index, unmatched, with_match_key
+from doorpin.schemas import LOCATION_FIELDS
 from doorpin.sources.scratch import checkpoint
 
 RESOLVED = "resolved"
@@ -70,10 +71,14 @@ def latest_answers(log: DataFrame) -> DataFrame:
 
 def geocode_with_cache(records: DataFrame, gazetteer: DataFrame, cache: DataFrame) -> DataFrame:
     """Every record with its coordinates and their ``origin``: gazetteer, cache, known_miss or unknown."""
-    listed = build_index(gazetteer).select("match_key", F.struct(F.lit("gazetteer").alias("origin"), "lat", "lng").alias("listed"))
+    listed = build_index(gazetteer).select(
+        "match_key", F.struct(F.lit("gazetteer").alias("origin"), "lat", "lng").alias("listed")
+    )
     origin = F.when(F.col("outcome") == RESOLVED, "cache").otherwise("known_miss")
     cached = cache.select("match_key", F.struct(origin.alias("origin"), "lat", "lng").alias("cached"))
-    answers = listed.join(cached, "match_key", "full").select("match_key", F.coalesce("listed", "cached").alias("answer"))
+    answers = listed.join(cached, "match_key", "full").select(
+        "match_key", F.coalesce("listed", "cached").alias("answer")
+    )
     return lookup(with_match_key(records), answers, "match_key").selectExpr(
         "record_id", "coalesce(answer.origin, 'unknown') AS origin", "answer.lat", "answer.lng"
     )
@@ -96,6 +101,32 @@ def pending_lookups(records: DataFrame, gazetteer: DataFrame, cache: DataFrame,
     return queue.withColumn("earliest_send_ms", (F.col("queue_position") - 1) * pause_ms).drop("first_record")
 
 
+def proposed_places(records: DataFrame, gazetteer: DataFrame, cache: DataFrame) -> DataFrame:
+    """Gazetteer rows for the unmatched keys that the service has resolved, with the ``records`` each would rescue.
+
+    The fields are those of the key's first record, so adding the row makes exactly that key match.
+    """
+    wanted = (
+        unmatched(records, gazetteer)
+        .groupBy("match_key")
+        .agg(F.min_by(F.struct(*LOCATION_FIELDS), "record_id").alias("first"), F.count("*").alias("records"))
+    )
+    answered = wanted.join(cache.filter(F.col("outcome") == RESOLVED), "match_key")
+    return answered.select("match_key", "first.*", "lat", "lng", "records")
+
+
+def error_by_level(estimates: DataFrame, records: DataFrame, cache: DataFrame) -> DataFrame:
+    """Per ``match_level`` of the records' estimated points, how far these lie from the service's point for the key."""
+    answers = cache.select("match_key", F.struct("lat", "lng").alias("answer"))
+    answered = lookup(with_match_key(records), answers, "match_key").select("record_id", "answer")
+    distance = distance_m("lat", "lng", "answer.lat", "answer.lng").alias("distance")
+    rows = checkpoint(estimates.join(answered, "record_id").select("match_level", distance))
+    totals = rows.groupBy("match_level").agg(
+        F.count("*").alias("records"), F.count("distance").alias("compared"), F.max("distance").alias("max_m")
+    )
+    return totals.join(median_per_key(rows, ["match_level"], "distance", "median_m"), "match_level", "left")
+
+
 def compare_with_gazetteer(cache: DataFrame, gazetteer: DataFrame, far_m: float = 100.0) -> DataFrame:
     """By state, how many cached locations the gazetteer knows too, and how far its points lie from the service's."""
     index = build_index(gazetteer).withColumnsRenamed({"lat": "place_lat", "lng": "place_lng"})
@@ -138,7 +169,9 @@ def usage_by_day(log: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
         *REQUEST_ORDER,
         "outcome",
         (order > F.col("first_resolved")).alias("avoidable"),
-        F.when(outcome == RESOLVED, F.coalesce(F.col("latency_ms").cast("bigint"), F.lit(0)) + pause_ms).alias("wait_ms"),
+        F.when(
+            outcome == RESOLVED, F.coalesce(F.col("latency_ms").cast("bigint"), F.lit(0)) + pause_ms
+        ).alias("wait_ms"),
     )
     ordered = in_sequence(marked, ["caller_id"], REQUEST_ORDER, ["requested_at", "wait_ms"])
     too_soon = micros_between("previous.requested_at", "requested_at") < F.col("previous.wait_ms") * MILLISECOND

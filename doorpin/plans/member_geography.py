@@ -72,7 +72,9 @@ def density_clusters(positions: DataFrame, radius_m: float = 100.0, min_members:
     clustered = cores.selectExpr("lat", "lng", "'core' AS kind", "label AS cluster_id").union(
         borders.selectExpr("lat", "lng", "'border'", "lowest")
     )
-    return lookup(members, clustered, ["lat", "lng"]).selectExpr("member_id", "coalesce(kind, 'noise') AS kind", "cluster_id")
+    return lookup(members, clustered, ["lat", "lng"]).selectExpr(
+        "member_id", "coalesce(kind, 'noise') AS kind", "cluster_id"
+    )
 
 
 def region_centers(positions: DataFrame, regions: int = 12, tolerance_degrees: float = 0.0009) -> DataFrame:

@@ -1,6 +1,6 @@
 """Members, their usernames, and where their address records place them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpin.functions.address import match_key
@@ -9,14 +9,25 @@ from doorpin.functions.members import EMAIL_DOMAIN, email, is_email, username
 from doorpin.functions.text import or_empty
 from doorpin.operators.joins import latest_per_key, lookup
 from doorpin.operators.ordering import in_sequence
+from doorpin.plans.address_files import drop_blank_records, join_quoted_lines, project_address
 from doorpin.plans.geocoding import matched
+from doorpin.schemas import MEMBER_FIELDS
 from doorpin.sources.scratch import checkpoint
+from doorpin.sources.text_files import number_lines, scan_lines
 
 CREATED = "created"
 SUBMISSION_ORDER = ("submitted_at", "record_id")
 POSITION_COLUMNS = ("member_id", "username", "record_id", "submitted_at", "place_id", "lat", "lng")
 
 
+def read_members_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A member file, or a folder of its parts, as a roster whose ``member_id`` is the line number."""
+    lines = join_quoted_lines(number_lines(scan_lines(spark, path), F.lit(path)))
+    members = project_address(drop_blank_records(lines), fields=MEMBER_FIELDS)
+    roster = members.select(F.col("line_no").alias("member_id"), *MEMBER_FIELDS)
+    return roster.withColumn("flag", F.col("flag").try_cast("boolean"))
+
+
 def username_owners(roster: DataFrame) -> DataFrame:
     """Each ``username`` with the ``member_id`` that gets it: the first row that has it and a sound email."""
     admissible = roster.filter((F.col("username") != "") & is_email("email"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from doorpin.functions.address import STREET_PIECES, SUFFIXES, address_key, match_key, street_pieces
 from doorpin.functions.evaluation import once
-from doorpin.functions.geo import is_usable
+from doorpin.functions.geo import distance_m, is_usable
 from doorpin.functions.text import or_empty, strip_line, words
 from doorpin.operators.edit_distance import join_within_edits
 from doorpin.operators.joins import lookup
@@ -58,7 +58,7 @@ def _lowest_place() -> list[Column]:
 
 
 def _by_suffix(listed: DataFrame) -> DataFrame:
-    """For each door as it reads with the suffix left off: how many ``suffixes`` could be meant, and the place if one."""
+    """For each door with its suffix left off: how many ``suffixes`` could be meant, and the place if only one."""
     choices = (
         listed.filter(F.col("suffix").isin(*SUFFIXES.values()))
         .groupBy("house_number", "street_name", "zip")
@@ -107,7 +107,9 @@ def zip_centers(gazetteer: DataFrame) -> DataFrame:
     """The median ``lat`` and ``lng`` of the usable places of each ``zip``, which stray points do not move."""
     places = usable_places(gazetteer).select(strip_line("zip").alias("zip"), "lat", "lng").filter("zip <> ''")
     medians = median_per_key(places.unpivot("zip", ["lat", "lng"], "axis", "value"), ["zip", "axis"], "value", "median")
-    return medians.groupBy("zip").agg(*(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS {axis}") for axis in ("lat", "lng")))
+    return medians.groupBy("zip").agg(
+        *(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS {axis}") for axis in ("lat", "lng"))
+    )
 
 
 def rescue_missing_suffix(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
@@ -128,6 +130,19 @@ def rescue_by_interpolation(records: DataFrame, gazetteer: DataFrame, segments:
     return _by_interpolation(_unmatched_doors(records, gazetteer), segments).drop(*DOOR)
 
 
+def misplaced_places(gazetteer: DataFrame, segments: DataFrame, tolerance_m: float = 250.0) -> DataFrame:
+    """Usable places that lie further than the tolerance from where their street segment puts their house number."""
+    places = _searchable(_with_door(usable_places(gazetteer)))
+    expected = _by_interpolation(places.selectExpr("place_id", *DOOR, "struct(lat, lng) AS listed"), segments)
+    return expected.select(
+        "place_id",
+        "segment_id",
+        F.col("lat").alias("expected_lat"),
+        F.col("lng").alias("expected_lng"),
+        distance_m("listed.lat", "listed.lng", "lat", "lng").alias("distance_m"),
+    ).filter(F.col("distance_m") > tolerance_m)
+
+
 def geocode_best_effort(records: DataFrame, gazetteer: DataFrame, segments: DataFrame) -> DataFrame:
     """Every record with the best coordinates available and their ``match_level``.
 
@@ -218,7 +233,9 @@ def word_variants(reviews: DataFrame, records: DataFrame, gazetteer: DataFrame)
     )
     typed = lookup(confirmed, records.select("record_id", F.col("address1").alias("typed")), "record_id", "inner")
     both = lookup(typed, gazetteer.select("place_id", F.col("address1").alias("listed")), "place_id", "inner")
-    aligned = F.arrays_zip(words(match_key("typed")).alias("typed_word"), words(match_key("listed")).alias("listed_word"))
+    aligned = F.arrays_zip(
+        words(match_key("typed")).alias("typed_word"), words(match_key("listed")).alias("listed_word")
+    )
     differing = F.filter(aligned, lambda pair: ~pair["typed_word"].eqNullSafe(pair["listed_word"]))
     return (
         both.withColumn("differing", once(differing))

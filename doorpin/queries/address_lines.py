@@ -33,7 +33,9 @@ def parse_multiline_address_files(spark: SparkSession, data_dir: str) -> DataFra
 
 def quarantine_failed_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every line that cannot be geocoded, with its raw text and reason, so that it can be resent."""
-    failed = checkpoint(_matched_lines(spark, data_dir).filter("error IS NOT NULL").select("file_id", "line_no", "line", "error"))
+    failed = checkpoint(
+        _matched_lines(spark, data_dir).filter("error IS NOT NULL").select("file_id", "line_no", "line", "error")
+    )
     schema = "file_id bigint, line_no bigint, line string, error string, stops_file boolean"
     quarantine = KeyedTable(spark, output or new_folder(spark, "quarantine"), ["file_id", "line_no"], schema)
     quarantine.replace(failed_lines(failed))

@@ -25,8 +25,10 @@ PLACE_PROBLEMS_SQL = f"""
 SELECT place_id, 'no_street' AS problem FROM gazetteer WHERE {sql.clean("address1")} = ''
 UNION ALL SELECT place_id, 'bad_coordinates' FROM gazetteer WHERE ({sql.USABLE}) IS NOT TRUE
 UNION ALL SELECT place_id, 'zero_coordinates' FROM gazetteer WHERE lat = 0 AND lng = 0
-UNION ALL SELECT place_id, 'unknown_zip' FROM gazetteer WHERE zip IS NULL OR {sql.strip("zip")} NOT IN (SELECT zip FROM postal_areas)
-UNION ALL SELECT p.place_id, 'shadowed' FROM {sql.PLACES} p JOIN {sql.INDEX} i USING (match_key) WHERE i.place_id < p.place_id
+UNION ALL SELECT place_id, 'unknown_zip' FROM gazetteer
+    WHERE zip IS NULL OR {sql.strip("zip")} NOT IN (SELECT zip FROM postal_areas)
+UNION ALL SELECT p.place_id, 'shadowed' FROM {sql.PLACES} p JOIN {sql.INDEX} i USING (match_key)
+    WHERE i.place_id < p.place_id
 """
 
 
@@ -40,7 +42,8 @@ WITH sides AS MATERIALIZED (
     SELECT zip AS area, boundary[i].lat AS lat1, boundary[i].lng AS lng1,
            boundary[i % len(boundary) + 1].lat AS lat2, boundary[i % len(boundary) + 1].lng AS lng2
     FROM (SELECT *, unnest(range(1, len(boundary) + 1)) AS i FROM postal_areas
-          WHERE len(boundary) >= 3 AND len(list_filter(boundary, lambda c: NOT isnan(c.lat) AND NOT isnan(c.lng))) = len(boundary))),
+          WHERE len(boundary) >= 3
+            AND len(list_filter(boundary, lambda c: NOT isnan(c.lat) AND NOT isnan(c.lng))) = len(boundary))),
 inside AS (
     SELECT place_id, area FROM {sql.PLACES} JOIN sides ON lat >= least(lat1, lat2) AND lat < greatest(lat1, lat2)
     WHERE lng < lng1 + (lat - lat1) / (lat2 - lat1) * (lng2 - lng1) GROUP BY ALL HAVING count(*) % 2 = 1)
@@ -58,7 +61,8 @@ DUPLICATE_PLACES_SQL = f"""
 WITH RECURSIVE places AS MATERIALIZED (SELECT * FROM {sql.with_street_pieces(sql.PLACES)}),
 links AS MATERIALIZED (
     SELECT a.place_id AS source, b.place_id AS target FROM places a JOIN places b USING (house_number)
-    WHERE a.match_key = b.match_key OR ((a.lat <> 0 OR a.lng <> 0) AND (b.lat <> 0 OR b.lng <> 0) AND {sql.near("a", "b", 25)})),
+    WHERE a.match_key = b.match_key
+       OR ((a.lat <> 0 OR a.lng <> 0) AND (b.lat <> 0 OR b.lng <> 0) AND {sql.near("a", "b", 25)})),
 reached(place_id, other) AS (
     SELECT place_id, place_id FROM places UNION SELECT place_id, target FROM reached JOIN links ON other = source)
 SELECT place_id, min(other) AS cluster_id, count(*) AS cluster_size FROM reached GROUP BY place_id
@@ -84,12 +88,15 @@ UNION ALL SELECT place_id, {_PLACE}, NULL FROM gazetteer WHERE place_id NOT IN (
 def gazetteer_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store and return every version of every place with the period in which it was valid."""
     history = history_table(spark, output or new_folder(spark, "gazetteer"))
-    history.replace(gazetteer_changes.place_history(*read_tables(spark, data_dir, "gazetteer", "gazetteer_changes", spread=False)))
+    history.replace(
+        gazetteer_changes.place_history(*read_tables(spark, data_dir, "gazetteer", "gazetteer_changes", spread=False))
+    )
     return history.read()
 
 
 PLACE_HISTORY_SQL = f"""
-SELECT place_id, CAST(row_number() OVER (PARTITION BY place_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version_no,
+SELECT place_id,
+       CAST(row_number() OVER (PARTITION BY place_id ORDER BY valid_from NULLS FIRST) AS INTEGER) AS version_no,
        {_PLACE}, valid_from, valid_to
 FROM (SELECT *, lead(valid_from) OVER (PARTITION BY place_id ORDER BY valid_from NULLS FIRST) AS valid_to FROM (
     SELECT place_id, {_PLACE}, change_kind, changed_at AS valid_from FROM {_CHANGES}
@@ -127,7 +134,8 @@ def regeocode_after_changes(spark: SparkSession, data_dir: str, output: str | No
 CHANGED_RESULTS_SQL = f"""
 SELECT record_id, CASE WHEN o.place_id IS NULL THEN 'gained' WHEN n.place_id IS NULL THEN 'lost'
                        WHEN o.lat = n.lat AND o.lng = n.lng THEN 'relinked' ELSE 'moved' END AS effect,
-       o.place_id AS old_place_id, o.lat AS old_lat, o.lng AS old_lng, n.place_id AS new_place_id, n.lat AS new_lat, n.lng AS new_lng
+       o.place_id AS old_place_id, o.lat AS old_lat, o.lng AS old_lng,
+       n.place_id AS new_place_id, n.lat AS new_lat, n.lng AS new_lng
 FROM {sql.RECORDS} o JOIN {sql.looked_up("address_records", f"({MERGED_GAZETTEER_SQL})")} n USING (record_id)
 WHERE (o.place_id, o.lat, o.lng) IS DISTINCT FROM (n.place_id, n.lat, n.lng)
 """
@@ -135,13 +143,16 @@ WHERE (o.place_id, o.lat, o.lng) IS DISTINCT FROM (n.place_id, n.lat, n.lng)
 
 def resolve_merged_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surviving place at the end of each chain of merges, so that stored place ids can be redirected."""
-    return gazetteer_changes.resolve_merges(*read_tables(spark, data_dir, "gazetteer", "gazetteer_changes", spread=False))
+    return gazetteer_changes.resolve_merges(
+        *read_tables(spark, data_dir, "gazetteer", "gazetteer_changes", spread=False)
+    )
 
 
 RESOLVED_MERGES_SQL = f"""
 WITH RECURSIVE merged AS MATERIALIZED (SELECT place_id, merged_into FROM {_LAST_CHANGES} WHERE change_kind = 'merge'),
 ends(place_id, final_place_id, hops) AS (
-    SELECT place_id, merged_into, 1 FROM merged WHERE merged_into IS NULL OR merged_into NOT IN (SELECT place_id FROM merged)
+    SELECT place_id, merged_into, 1 FROM merged
+    WHERE merged_into IS NULL OR merged_into NOT IN (SELECT place_id FROM merged)
     UNION ALL SELECT m.place_id, e.final_place_id, e.hops + 1 FROM ends e JOIN merged m ON m.merged_into = e.place_id)
 SELECT place_id, final_place_id, IF(final_place_id IS NULL, NULL, ends.hops) AS hops,
        CASE WHEN ends.hops IS NULL THEN 'cycle' WHEN final_place_id IS NULL THEN 'broken'

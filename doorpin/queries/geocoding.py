@@ -20,7 +20,7 @@ DEFAULT_CUT = datetime(2025, 5, 19, tzinfo=UTC)
 
 
 def geocode_address_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the records that the gazetteer knows with their coordinates, and the others as rejects; return the former."""
+    """Store and return the records that the gazetteer knows, with coordinates. The others are stored as rejects."""
     records, gazetteer = read_tables(spark, data_dir, "address_records", "gazetteer")
     stored = GeocodedRecords(spark, output or new_folder(spark, "geocoded"))
     stored.replace(records, build_index(gazetteer))
@@ -38,6 +38,16 @@ def list_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_RECORDS_SQL = f"SELECT record_id, {sql.RECORD}, 'no_match' AS error FROM {sql.RECORDS} WHERE place_id IS NULL"
 
 
+def geocode_table_until_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strict mode for a table: the geocoded records that come before the first one without a match."""
+    return geocode(*read_tables(spark, data_dir, "address_records", "gazetteer"), on_failure="stop")[0]
+
+
+RECORDS_BEFORE_FAILURE_SQL = f"""
+SELECT * FROM ({GEOCODED_RECORDS_SQL}) WHERE record_id < ALL (SELECT record_id FROM ({REJECTED_RECORDS_SQL}))
+"""
+
+
 def location_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's one-line location, as a lookup service takes it, and the key under which its spellings agree."""
     records = read_table(spark, data_dir, "address_records")
@@ -46,7 +56,8 @@ def location_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 LOCATION_KEYS_SQL = f"""
 SELECT *, {sql.clean("location_text")} AS match_key
-FROM (SELECT record_id, concat(address1, ', ', city, ' ', state, ' ', zip, ' ', country) AS location_text FROM address_records)
+FROM (SELECT record_id, concat(address1, ', ', city, ' ', state, ' ', zip, ' ', country) AS location_text
+    FROM address_records)
 """
 
 

@@ -20,7 +20,9 @@ def _held_out(row_id: str) -> Column:
 def learn_match_scorer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """For every pair of a record and a place, with a verdict or not, the probability that they are the same address."""
     tables = read_tables(spark, data_dir, "match_reviews", "address_records", "gazetteer", spread=False)
-    pairs = match_scorer.candidate_pairs(*tables).select("review_id", _held_out("record_id"), "is_match", "typed", "listed")
+    pairs = match_scorer.candidate_pairs(*tables).select(
+        "review_id", _held_out("record_id"), "is_match", "typed", "listed"
+    )
     featured = checkpoint(match_scorer.with_features(pairs))
     model = match_scorer.train(featured.filter("NOT held_out"), output or new_folder(spark, "model"))
     return match_scorer.score(featured, model).drop("is_match")
@@ -37,9 +39,13 @@ def learn_lookup_misses(spark: SparkSession, data_dir: str, output: str | None =
 
 def learn_location_tagger(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every word of every record's location, with the field it came from and the field that the tagger gives it."""
-    records = read_table(spark, data_dir, "address_records").select("record_id", _held_out("record_id"), *LOCATION_FIELDS)
+    records = read_table(spark, data_dir, "address_records").select(
+        "record_id", _held_out("record_id"), *LOCATION_FIELDS
+    )
     examples = checkpoint(location_tagger.examples_from(records))
     model = location_tagger.model_table(spark, output or new_folder(spark, "model"))
     model.replace(location_tagger.train(examples.filter("NOT held_out")))
     true_field = location_tagger.field_name(F.element_at("fields", F.col("word_no"))).alias("true_field")
-    return location_tagger.tag(examples, model.read()).select("record_id", "word_no", "word", true_field, "held_out", "predicted_field")
+    return location_tagger.tag(examples, model.read()).select(
+        "record_id", "word_no", "word", true_field, "held_out", "predicted_field"
+    )

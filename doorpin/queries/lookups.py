@@ -43,7 +43,9 @@ LOOKUP_CACHE_SQL = f"SELECT * FROM {sql.CACHE}"
 
 def geocode_from_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates from the gazetteer, with its gaps filled from answers that the service gave earlier."""
-    return lookups.geocode_with_cache(*read_tables(spark, data_dir, "address_records", "gazetteer"), _cache(spark, data_dir))
+    return lookups.geocode_with_cache(
+        *read_tables(spark, data_dir, "address_records", "gazetteer"), _cache(spark, data_dir)
+    )
 
 
 CACHED_COORDINATES_SQL = f"""
@@ -56,7 +58,9 @@ FROM {sql.RECORDS} r LEFT JOIN {sql.CACHE} c USING (match_key)
 
 def plan_pending_lookups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write and return the queue of locations that still need the service, most wanted first. Nothing is sent."""
-    queue = lookups.pending_lookups(*read_tables(spark, data_dir, "address_records", "gazetteer"), _cache(spark, data_dir))
+    queue = lookups.pending_lookups(
+        *read_tables(spark, data_dir, "address_records", "gazetteer"), _cache(spark, data_dir)
+    )
     output = output or new_folder(spark, "queue")
     replacing(queue.orderBy("queue_position"), output).parquet(output)
     return queue
@@ -71,6 +75,19 @@ GROUP BY match_key
 """
 
 
+def propose_gazetteer_additions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New places, made from answers that the service has already given, and the rejects that each would rescue."""
+    records, gazetteer = read_tables(spark, data_dir, "address_records", "gazetteer")
+    return lookups.proposed_places(records, gazetteer, _cache(spark, data_dir))
+
+
+PROPOSED_PLACES_SQL = f"""
+SELECT match_key, address1, city, state, zip, country, c.lat, c.lng, count(*) OVER (PARTITION BY match_key) AS records
+FROM {sql.RECORDS} r JOIN {sql.CACHE} c USING (match_key) WHERE place_id IS NULL AND outcome = 'resolved'
+QUALIFY record_id = min(record_id) OVER (PARTITION BY match_key)
+"""
+
+
 def compare_cache_with_gazetteer(spark: SparkSession, data_dir: str) -> DataFrame:
     """By state, how well the gazetteer could replace the service, in coverage and in distance."""
     return lookups.compare_with_gazetteer(_cache(spark, data_dir), read_table(spark, data_dir, "gazetteer"))
@@ -95,13 +112,15 @@ DAILY_USAGE_SQL = f"""
 SELECT caller_id, {sql.utc_date("requested_at")} AS request_day, count(*) AS requests,
        count(*) FILTER (outcome = 'resolved') AS resolved, count(*) FILTER (outcome = 'not_found') AS not_found,
        count(*) FILTER (outcome NOT IN ('resolved', 'not_found')) AS errors,
-       count(*) FILTER (known AND match_key <> '') AS avoidable, count(*) FILTER (epoch_us(requested_at) < pause_end) AS too_soon
-FROM (SELECT *,
-        bool_or(outcome = 'resolved') OVER (
-            PARTITION BY match_key ORDER BY requested_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known,
-        lag(IF(outcome = 'resolved', epoch_us(requested_at) + 1000 * (coalesce(latency_ms, 0)::BIGINT + 50), NULL)) OVER (
-            PARTITION BY caller_id ORDER BY requested_at, request_id) AS pause_end
-      FROM {sql.REQUESTS})
+       count(*) FILTER (known AND match_key <> '') AS avoidable,
+       count(*) FILTER (epoch_us(requested_at) < pause_end) AS too_soon
+FROM (
+    SELECT *, bool_or(outcome = 'resolved') OVER (by_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS known,
+           lag(IF(outcome = 'resolved', epoch_us(requested_at) + 1000 * (coalesce(latency_ms, 0)::BIGINT + 50), NULL))
+               OVER by_caller AS pause_end
+    FROM {sql.REQUESTS}
+    WINDOW by_key AS (PARTITION BY match_key ORDER BY requested_at, request_id),
+           by_caller AS (PARTITION BY caller_id ORDER BY requested_at, request_id))
 GROUP BY ALL
 """
 

@@ -29,7 +29,7 @@ def _positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_members(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the roster's valid members, each username once, quarantine the other rows, and return every row's status."""
+    """Store the roster's valid members, each username once, quarantine the rest, and return every row's status."""
     store = MemberStore(spark, output or new_folder(spark, "members"))
     return store.load_members(_roster(spark, data_dir)).select("member_id", "username", "status")
 
@@ -61,7 +61,8 @@ def export_members_csv(spark: SparkSession, data_dir: str, output: str | None =
 
 _FLAG = "CASE flag WHEN true THEN 'True' WHEN false THEN 'False' END"
 MEMBERS_CSV_SQL = f"""
-SELECT member_id, {sql.csv_record("username", "first_name", "last_name", "password", _FLAG, "email")} AS csv_text FROM member_roster
+SELECT member_id, {sql.csv_record("username", "first_name", "last_name", "password", _FLAG, "email")} AS csv_text
+FROM member_roster
 """
 
 
@@ -71,8 +72,10 @@ def username_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SHARED_USERNAMES_SQL = """
-SELECT username, count(*) AS members, count(DISTINCT (coalesce(first_name, ''), coalesce(last_name, ''))) AS distinct_names,
-       min(member_id) AS first_member_id, (SELECT count(*) FROM address_records r WHERE r.username = m.username) AS records
+SELECT username, count(*) AS members,
+       count(DISTINCT (coalesce(first_name, ''), coalesce(last_name, ''))) AS distinct_names,
+       min(member_id) AS first_member_id,
+              (SELECT count(*) FROM address_records r WHERE r.username = m.username) AS records
 FROM member_roster m WHERE username <> '' GROUP BY username HAVING count(*) > 1
 """
 
@@ -86,7 +89,8 @@ UNIQUE_USERNAMES_SQL = r"""
 SELECT member_id, concat(base, nullif(row_number() OVER (PARTITION BY base ORDER BY member_id), 1)) AS username,
        username || '@test.com' AS email
 FROM (SELECT member_id,
-             coalesce(nullif(regexp_replace(lower(concat(left(first_name, 1), last_name)), '\PL', '', 'g'), ''), 'member') AS base
+             coalesce(nullif(regexp_replace(lower(concat(left(first_name, 1), last_name)), '\PL', '', 'g'), ''),
+                    'member') AS base
       FROM member_roster)
 """
 
@@ -111,7 +115,8 @@ def member_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOVES_SQL = f"""
-WITH history AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY submitted_at, record_id) AS n FROM {sql.MEMBER_RECORDS})
+WITH history AS (SELECT *, row_number() OVER (PARTITION BY member_id ORDER BY submitted_at, record_id) AS n
+    FROM {sql.MEMBER_RECORDS})
 SELECT b.record_id, b.member_id, b.submitted_at AS moved_at, a.place_id AS from_place_id, b.place_id AS to_place_id,
        {sql.distance("a", "b")} AS distance_m
 FROM history a JOIN history b ON a.member_id = b.member_id AND a.n + 1 = b.n WHERE a.place_id <> b.place_id
@@ -124,7 +129,8 @@ def member_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DENSITY_GRID_SQL = f"""
-SELECT cells_per_degree, CAST(floor(lat * cells_per_degree) AS INTEGER) AS cell_row, CAST(floor(lng * cells_per_degree) AS INTEGER) AS cell_col,
+SELECT cells_per_degree, CAST(floor(lat * cells_per_degree) AS INTEGER) AS cell_row,
+       CAST(floor(lng * cells_per_degree) AS INTEGER) AS cell_col,
        count(*) AS members, count(DISTINCT place_id) AS places, avg(lat) AS mean_lat, avg(lng) AS mean_lng
 FROM (SELECT *, unnest([1, 16, 256]) AS cells_per_degree FROM {sql.POSITIONS}) GROUP BY ALL
 """
@@ -155,8 +161,10 @@ cores AS MATERIALIZED (SELECT site FROM near GROUP BY site HAVING sum(members) >
 reached(site, origin) AS (
     SELECT site, site FROM cores
     UNION SELECT other, origin FROM reached JOIN cores USING (site) JOIN near USING (site))
-SELECT member_id, CASE WHEN site IN (FROM cores) THEN 'core' WHEN cluster_id IS NULL THEN 'noise' ELSE 'border' END AS kind, cluster_id
-FROM positions JOIN sites USING (lat, lng) LEFT JOIN (SELECT site, min(origin) AS cluster_id FROM reached GROUP BY site) USING (site)
+SELECT member_id, CASE WHEN site IN (FROM cores) THEN 'core' WHEN cluster_id IS NULL
+       THEN 'noise' ELSE 'border' END AS kind, cluster_id
+FROM positions JOIN sites USING (lat, lng)
+LEFT JOIN (SELECT site, min(origin) AS cluster_id FROM reached GROUP BY site) USING (site)
 """
 
 

@@ -6,7 +6,7 @@ from doorpin.functions.members import email
 from doorpin.plans import generation
 from doorpin.queries import sql
 from doorpin.sources.scratch import new_folder
-from doorpin.sources.sinks import write_pool
+from doorpin.sources.sinks import member_address_record, write_address_csv, write_pool
 from doorpin.sources.tables import read_table, read_tables
 from doorpin.sources.together import run_together
 
@@ -24,8 +24,8 @@ def _draws(spark: SparkSession, data_dir: str, seed: int) -> DataFrame:
 
 def _drawn_sql(pool: str, stream: str) -> str:
     number = f"CAST('0x' || substr(md5('42:{stream}:' || member_id), 1, 15) AS BIGINT)"
-    return f"""JOIN (SELECT row_number() OVER (ORDER BY idx) - 1 AS position, {sql.strip("line")} AS line FROM {pool}) {stream}_draw
-        ON {stream}_draw.position = 1 + {number} % ({pool}_size - 1)"""
+    return f"""JOIN (SELECT row_number() OVER (ORDER BY idx) - 1 AS position, {sql.strip("line")} AS line
+        FROM {pool}) {stream}_draw ON {stream}_draw.position = 1 + {number} % ({pool}_size - 1)"""
 
 
 def portable_pool_draws(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
@@ -54,13 +54,26 @@ FROM {sql.with_csv_fields(f"(SELECT member_id, username, address_line AS line FR
 """
 
 
+def export_address_csv(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42) -> DataFrame:
+    """Write the address file of the members of ``portable_pool_draws``, and return each member's line."""
+    members = _draws(spark, data_dir, seed)
+    write_address_csv(members, output or new_folder(spark, "export"))
+    return members.select("member_id", member_address_record().alias("csv_text"))
+
+
+ADDRESS_CSV_SQL = f"""
+SELECT member_id, {sql.csv_record("username")} || ',' || address_line AS csv_text FROM ({POOL_DRAWS_SQL})
+"""
+
+
 def name_pool_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each name of the pool is to be drawn."""
     return generation.name_weights(read_table(spark, data_dir, "name_pool", spread=False))
 
 
 NAME_WEIGHTS_SQL = f"""
-SELECT {sql.strip("line")} AS name, min(idx) AS first_idx, count(*) AS entries, count(*) FILTER (idx > lowest) AS drawable,
+SELECT {sql.strip("line")} AS name, min(idx) AS first_idx, count(*) AS entries,
+       count(*) FILTER (idx > lowest) AS drawable,
        IF(min(size) = 1, 0, drawable / (min(size) - 1)) AS probability
 FROM (SELECT *, min(idx) OVER () AS lowest, count(*) OVER () AS size FROM name_pool) GROUP BY name
 """
@@ -84,8 +97,11 @@ def build_address_pool(spark: SparkSession, data_dir: str, output: str | None =
     return pool
 
 
-_POOL_FIELDS = (rf"regexp_replace({field}, '[\r\n]', ' ', 'g')" for field in ("address1", "''", "city", "state", "zip", "country"))
+_POOL_FIELDS = (
+    rf"regexp_replace({field}, '[\r\n]', ' ', 'g')" for field in ("address1", "''", "city", "state", "zip", "country")
+)
 BUILT_POOL_SQL = f"""
-SELECT row_number() OVER (ORDER BY place_id) - 1 AS idx, place_id, {sql.csv_record(*_POOL_FIELDS)} || ',,,' AS line, records
+SELECT row_number() OVER (ORDER BY place_id) - 1 AS idx, place_id,
+       {sql.csv_record(*_POOL_FIELDS)} || ',,,' AS line, records
 FROM (SELECT place_id, count(*) AS records FROM {sql.RECORDS} GROUP BY place_id) JOIN gazetteer USING (place_id)
 """

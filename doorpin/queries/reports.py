@@ -18,7 +18,8 @@ MATCH_RATES_SQL = f"""
 WITH cleaned AS MATERIALIZED (SELECT {_CLEAN_AREAS} FROM {sql.RECORDS})
 SELECT area_level, state, zip, count(*) AS records, count(place_id) AS matched, count(DISTINCT place_id) AS places,
        count(place_id) / count(*) AS match_rate
-FROM (SELECT 'zip' AS area_level, state, zip, place_id FROM cleaned UNION ALL SELECT 'state', state, '', place_id FROM cleaned
+FROM (SELECT 'zip' AS area_level, state, zip, place_id FROM cleaned
+      UNION ALL SELECT 'state', state, '', place_id FROM cleaned
       UNION ALL SELECT 'all', '', '', place_id FROM cleaned)
 GROUP BY ALL
 """
@@ -30,7 +31,8 @@ def top_unmatched_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MOST_MISSED_STREETS_SQL = f"""
-SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, zip, street) AS INTEGER) AS street_rank,
+SELECT state,
+       CAST(row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, zip, street) AS INTEGER) AS street_rank,
        zip, street, count(*) AS records, count(DISTINCT house_number) AS house_numbers
 FROM (SELECT {_CLEAN_AREAS}, concat_ws(' ', street_name, suffix) AS street FROM {sql.with_street_pieces(sql.RECORDS)})
 WHERE place_id IS NULL AND house_number IS NOT NULL GROUP BY state, zip, street QUALIFY street_rank <= 10
@@ -45,7 +47,8 @@ def profile_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 FIELD_PROFILE_SQL = f"""
 SELECT field_name, count(*) - count(value) AS null_values, count(value) FILTER (stripped = '') AS blank_values,
        count(*) FILTER (stripped NOT IN ('', value)) AS padded_values, count(DISTINCT value) AS distinct_values,
-       CAST(max(length(value)) AS INTEGER) AS max_length, first(value ORDER BY n DESC, value) FILTER (stripped <> '') AS top_value,
+       CAST(max(length(value)) AS INTEGER) AS max_length,
+       first(value ORDER BY n DESC, value) FILTER (stripped <> '') AS top_value,
        max(IF(stripped = '', 0, n)) AS top_count
 FROM (SELECT field_name, value, {sql.strip("value")} AS stripped, count(*) OVER (PARTITION BY field_name, value) AS n
       FROM address_records UNPIVOT INCLUDE NULLS (value FOR field_name IN ({sql.RECORD})))
@@ -59,7 +62,8 @@ def sample_records_for_review(spark: SparkSession, data_dir: str, seed: int = 42
 
 
 REVIEW_SAMPLE_SQL = f"""
-SELECT state, matched, CAST(row_number() OVER (PARTITION BY state, matched ORDER BY md5('42:review:' || record_id)) AS INTEGER) AS slot,
+SELECT state, matched,
+       CAST(row_number() OVER (PARTITION BY state, matched ORDER BY md5('42:review:' || record_id)) AS INTEGER) AS slot,
        record_id, count(*) OVER (PARTITION BY state, matched) AS stratum_size
 FROM (SELECT {_CLEAN_AREAS}, place_id IS NOT NULL AS matched FROM {sql.RECORDS}) QUALIFY slot <= 20
 """

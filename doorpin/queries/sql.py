@@ -39,7 +39,10 @@ def near(a: str, b: str, metres: int) -> str:
 def edits(a: str, b: str) -> str:
     """Edit distance in characters. DuckDB counts bytes, so each character is first mapped to a single one."""
     alphabet = f"list_sort(list_distinct(string_split({a} || {b}, '')))"
-    narrow = (f"array_to_string(list_transform(string_split({text}, ''), lambda c: chr(list_position({alphabet}, c))), '')" for text in (a, b))
+    narrow = (
+        f"array_to_string(list_transform(string_split({text}, ''), lambda c: chr(list_position({alphabet}, c))), '')"
+        for text in (a, b)
+    )
     return f"IF(strlen({a} || {b}) = length({a} || {b}), levenshtein({a}, {b}), levenshtein({', '.join(narrow)}))"
 
 
@@ -67,12 +70,15 @@ def with_csv_fields(rows: str, names: str) -> str:
 def with_street_pieces(rows: str) -> str:
     return f"""(SELECT * EXCLUDE (w, x, y, unit_words),
             nullif(array_to_string(IF(suffix IS NULL, y, y[:len(y) - 1]), ' '), '') AS street_name
-        FROM (SELECT *, CASE WHEN len(y) > 1 AND y[-1] IN ('ST', 'RD', 'DR', 'AVE', 'CIR', 'LN', 'GDNS') THEN y[-1] END AS suffix
-        FROM (SELECT *, CASE unit_words WHEN 2 THEN x[-1] WHEN 1 THEN substr(x[-1], 2) END AS unit, x[:len(x) - unit_words] AS y
+        FROM (SELECT *, CASE WHEN len(y) > 1 AND y[-1] IN ('ST', 'RD', 'DR', 'AVE', 'CIR', 'LN', 'GDNS')
+               THEN y[-1] END AS suffix
+        FROM (SELECT *, CASE unit_words WHEN 2 THEN x[-1] WHEN 1 THEN substr(x[-1], 2) END AS unit,
+               x[:len(x) - unit_words] AS y
         FROM (SELECT *, CASE WHEN len(x) > 2 AND x[-2] IN ('APT', 'UNIT', 'SUITE', '#') THEN 2
                              WHEN len(x) > 1 AND x[-1] LIKE '#_%' THEN 1 ELSE 0 END AS unit_words
         FROM (SELECT *, IF(house_number IS NULL, w, w[2:]) AS x
-        FROM (SELECT *, CASE WHEN len(w) > 1 AND regexp_full_match(w[1], '[0-9]{{1,9}}[A-Z]?') THEN w[1] END AS house_number
+        FROM (SELECT *, CASE WHEN len(w) > 1 AND regexp_full_match(w[1], '[0-9]{{1,9}}[A-Z]?')
+               THEN w[1] END AS house_number
         FROM (SELECT *, {clean_words("address1")} AS w FROM {rows})))))))"""
 
 
@@ -86,7 +92,8 @@ PLACES = f"(SELECT *, {KEY} AS match_key FROM gazetteer WHERE {USABLE})"
 
 
 def answering(places: str) -> str:
-    return f"""(SELECT * FROM (SELECT *, {KEY} AS match_key FROM {places} UNION SELECT *, {KEY_WITHOUT_CITY} FROM {places})
+    return f"""(SELECT * FROM (SELECT *, {KEY} AS match_key FROM {places} UNION SELECT *, {KEY_WITHOUT_CITY}
+        FROM {places})
         WHERE {USABLE} AND match_key <> '')"""
 
 
@@ -116,23 +123,28 @@ LINES = f"""(SELECT *, min(line_no) FILTER (error IS NOT NULL) OVER (PARTITION B
 
 _NUMBER = "('BIGINT', 'UBIGINT', 'DOUBLE')"
 REQUESTS = f"""(SELECT * REPLACE (IF(outcome = 'resolved', place, NULL) AS place,
-                                  IF(outcome = 'resolved', lat, NULL) AS lat, IF(outcome = 'resolved', lng, NULL) AS lng)
+                                  IF(outcome = 'resolved', lat, NULL) AS lat,
+                                         IF(outcome = 'resolved', lng, NULL) AS lng)
     FROM (SELECT *, {clean("location_text")} AS match_key,
             CASE WHEN body IS NULL THEN 'timeout' WHEN status IS NULL THEN 'malformed'
                  WHEN status = 'not_found' THEN 'not_found' WHEN status <> 'ok' THEN 'refused'
                  WHEN {USABLE} THEN 'resolved' ELSE 'no_point' END AS outcome
     FROM (SELECT *, IF(json_type(reply, '$.status') = 'VARCHAR', reply ->> '$.status', NULL) AS status,
             IF(json_type(reply, '$.results[0].place') = 'VARCHAR', reply ->> '$.results[0].place', NULL) AS place,
-            IF(json_type(reply, '$.results[0].point.lat') IN {_NUMBER}, reply ->> '$.results[0].point.lat', NULL)::DOUBLE AS lat,
-            IF(json_type(reply, '$.results[0].point.lng') IN {_NUMBER}, reply ->> '$.results[0].point.lng', NULL)::DOUBLE AS lng
+            IF(json_type(reply, '$.results[0].point.lat') IN {_NUMBER}, reply ->> '$.results[0].point.lat',
+                   NULL)::DOUBLE AS lat,
+            IF(json_type(reply, '$.results[0].point.lng') IN {_NUMBER}, reply ->> '$.results[0].point.lng',
+                   NULL)::DOUBLE AS lng
     FROM (SELECT DISTINCT *, IF(json_valid(body), body, NULL) AS reply FROM lookup_responses))))"""
 CACHE = f"""(SELECT match_key, request_id, requested_at, outcome, lat, lng FROM {REQUESTS}
     WHERE outcome IN ('resolved', 'not_found') AND match_key <> ''
     QUALIFY row_number() OVER (PARTITION BY match_key ORDER BY requested_at DESC, request_id DESC) = 1)"""
 
-ROSTER = rf"""(SELECT *, coalesce(fault, IF(member_id = min(member_id) OVER (PARTITION BY username, fault), 'created', 'duplicate')) AS status
+ROSTER = rf"""(SELECT *, coalesce(fault,
+       IF(member_id = min(member_id) OVER (PARTITION BY username, fault), 'created', 'duplicate')) AS status
     FROM (SELECT *, CASE WHEN coalesce(username, '') = '' THEN 'no_username'
-                         WHEN email IS NULL OR regexp_matches(email, '[\t-\r ]') OR email NOT LIKE '_%@_%' OR email LIKE '%@%@%'
+                         WHEN email IS NULL OR regexp_matches(email, '[\t-\r ]') OR email NOT LIKE '_%@_%'
+                                OR email LIKE '%@%@%'
                          THEN 'bad_email' END AS fault FROM member_roster))"""
 MEMBER_RECORDS = f"""(SELECT r.*, m.member_id, m.last_name FROM {RECORDS} r JOIN {ROSTER} m USING (username)
     WHERE m.status = 'created' AND r.place_id IS NOT NULL)"""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from doorpin.functions.address import STREET_PIECES
 from doorpin.plans import suggestions, tolerant
-from doorpin.plans.lookups import RESOLVED, parse_responses
+from doorpin.plans.lookups import RESOLVED, error_by_level, latest_answers, parse_responses
 from doorpin.queries import sql
 from doorpin.sources.tables import read_table, read_tables
 
@@ -20,7 +20,9 @@ def split_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("record_id", *(F.nullif(name, F.lit("")).alias(name) for name in STREET_PIECES))
 
 
-STREET_PIECES_SQL = f"SELECT record_id, house_number, street_name, suffix, unit FROM {sql.with_street_pieces('address_records')}"
+STREET_PIECES_SQL = (
+    f"SELECT record_id, house_number, street_name, suffix, unit FROM {sql.with_street_pieces('address_records')}"
+)
 
 
 def repair_address_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +57,8 @@ def geocode_misspelled_streets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSPELLED_STREETS_SQL = f"""
 SELECT record_id, p.place_id, p.lat, p.lng, CAST({sql.edits("r.street_name", "p.street_name")} AS INTEGER) AS edits
-FROM {_UNMATCHED} r JOIN {_LISTED} p ON r.house_number = p.house_number AND r.zip = p.zip AND r.suffix IS NOT DISTINCT FROM p.suffix
+FROM {_UNMATCHED} r JOIN {_LISTED} p
+       ON r.house_number = p.house_number AND r.zip = p.zip AND r.suffix IS NOT DISTINCT FROM p.suffix
 WHERE edits <= 2 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY edits, p.place_id) = 1
 """
 
@@ -67,7 +70,9 @@ def geocode_missing_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MISSING_SUFFIX_SQL = f"""
 SELECT record_id, CAST(count(DISTINCT p.suffix) AS INTEGER) AS suffixes,
-       {", ".join(f"IF(suffixes = 1, arg_min(p.{name}, p.place_id), NULL) AS {name}" for name in ("suffix", "place_id", "lat", "lng"))}
+       IF(suffixes = 1, min(p.suffix), NULL) AS suffix, IF(suffixes = 1, min(p.place_id), NULL) AS place_id,
+       IF(suffixes = 1, arg_min(p.lat, p.place_id), NULL) AS lat,
+       IF(suffixes = 1, arg_min(p.lng, p.place_id), NULL) AS lng
 FROM {_UNMATCHED} r JOIN {_LISTED} p USING (house_number, street_name, zip)
 WHERE r.suffix IS NULL AND p.suffix IS NOT NULL GROUP BY record_id
 """
@@ -75,24 +80,35 @@ WHERE r.suffix IS NULL AND p.suffix IS NOT NULL GROUP BY record_id
 
 def geocode_by_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated coordinates for unmatched records whose house number falls in a street segment's range."""
-    return tolerant.rescue_by_interpolation(*read_tables(spark, data_dir, "address_records", "gazetteer", "street_segments"))
-
-
-INTERPOLATED_SQL = f"""
-SELECT record_id, segment_id, from_lat + share * (to_lat - from_lat) AS lat, from_lng + share * (to_lng - from_lng) AS lng
-FROM (
-    SELECT record_id, s.*, IF(from_number = to_number, 0.5, (n - from_number) / (to_number::BIGINT - from_number)) AS share
-    FROM (SELECT *, regexp_extract(house_number, '[0-9]+')::BIGINT AS n FROM {_UNMATCHED}) r
-    JOIN street_segments s ON {sql.clean("s.street")} = concat_ws(' ', street_name, suffix) AND {sql.strip("s.zip")} = r.zip
-    WHERE (n BETWEEN from_number AND to_number OR n BETWEEN to_number AND from_number)
-      AND abs(from_lat) <= 90 AND abs(from_lng) <= 180 AND abs(to_lat) <= 90 AND abs(to_lng) <= 180)
-QUALIFY segment_id = min(segment_id) OVER (PARTITION BY record_id)
-"""
+    return tolerant.rescue_by_interpolation(
+        *read_tables(spark, data_dir, "address_records", "gazetteer", "street_segments")
+    )
+
+
+def _interpolated_sql(addresses: str, row_id: str) -> str:
+    return f"""
+    SELECT {row_id}, segment_id,
+           from_lat + share * (to_lat - from_lat) AS lat, from_lng + share * (to_lng - from_lng) AS lng
+    FROM (
+        SELECT {row_id}, s.*,
+               IF(from_number = to_number, 0.5, (n - from_number) / (to_number::BIGINT - from_number)) AS share
+        FROM (SELECT *, regexp_extract(house_number, '[0-9]+')::BIGINT AS n FROM {addresses}) a
+        JOIN street_segments s
+          ON {sql.clean("s.street")} = concat_ws(' ', street_name, suffix) AND {sql.strip("s.zip")} = a.zip
+        WHERE (n BETWEEN from_number AND to_number OR n BETWEEN to_number AND from_number)
+          AND abs(from_lat) <= 90 AND abs(from_lng) <= 180 AND abs(to_lat) <= 90 AND abs(to_lng) <= 180)
+    QUALIFY segment_id = min(segment_id) OVER (PARTITION BY {row_id})
+    """
+
+
+INTERPOLATED_SQL = _interpolated_sql(_UNMATCHED, "record_id")
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best coordinates for every record, from an exact match down to its ZIP code, and how they were found."""
-    return tolerant.geocode_best_effort(*read_tables(spark, data_dir, "address_records", "gazetteer", "street_segments"))
+    return tolerant.geocode_best_effort(
+        *read_tables(spark, data_dir, "address_records", "gazetteer", "street_segments")
+    )
 
 
 BEST_COORDINATES_SQL = f"""
@@ -102,19 +118,48 @@ SELECT record_id, match_level, lat, lng FROM (
     UNION ALL SELECT 3, 'spelling', record_id, lat, lng FROM ({MISSPELLED_STREETS_SQL})
     UNION ALL SELECT 4, 'interpolated', record_id, lat, lng FROM ({INTERPOLATED_SQL})
     UNION ALL SELECT 5, 'zip', record_id, z.lat, z.lng
-        FROM {_UNMATCHED} JOIN (SELECT zip, median(lat) AS lat, median(lng) AS lng FROM {_LISTED} GROUP BY zip) z USING (zip)
+        FROM {_UNMATCHED} JOIN (SELECT zip, median(lat) AS lat, median(lng) AS lng
+            FROM {_LISTED} GROUP BY zip) z USING (zip)
     UNION ALL SELECT 6, 'none', record_id, NULL, NULL FROM address_records)
 QUALIFY precedence = min(precedence) OVER (PARTITION BY record_id)
 """
 
 
+def measure_fallback_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the points of each match level lie from the lookup service's, to decide which levels to trust."""
+    records, log = read_tables(spark, data_dir, "address_records", "lookup_responses")
+    return error_by_level(geocode_with_fallback(spark, data_dir), records, latest_answers(log))
+
+
+FALLBACK_ERROR_SQL = f"""
+SELECT match_level, count(*) AS records, count(metres) AS compared, max(metres) AS max_m, median(metres) AS median_m
+FROM (SELECT match_level, IF(b.lat + c.lat IS NULL, NULL, {sql.distance("b", "c")}) AS metres
+      FROM ({BEST_COORDINATES_SQL}) b JOIN {sql.RECORDS} r USING (record_id) LEFT JOIN {sql.CACHE} c USING (match_key))
+GROUP BY match_level
+"""
+
+
+def find_misplaced_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places over 250 metres from where their house number lies on their street, with the point to correct them to."""
+    return tolerant.misplaced_places(*read_tables(spark, data_dir, "gazetteer", "street_segments"))
+
+
+MISPLACED_PLACES_SQL = f"""
+SELECT place_id, segment_id, e.lat AS expected_lat, e.lng AS expected_lng, {sql.distance("g", "e")} AS distance_m
+FROM ({_interpolated_sql(_LISTED, "place_id")}) e JOIN gazetteer g USING (place_id) WHERE distance_m > 250
+"""
+
+
 def mine_word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviations and misspellings that confirmed matches show and the match key does not yet know."""
-    return tolerant.word_variants(*read_tables(spark, data_dir, "match_reviews", "address_records", "gazetteer", spread=False))
+    return tolerant.word_variants(
+        *read_tables(spark, data_dir, "match_reviews", "address_records", "gazetteer", spread=False)
+    )
 
 
 WORD_VARIANTS_SQL = f"""
-SELECT typed[differing[1]] AS typed_word, listed[differing[1]] AS listed_word, count(*) AS pairs, count(DISTINCT place_id) AS places
+SELECT typed[differing[1]] AS typed_word, listed[differing[1]] AS listed_word, count(*) AS pairs,
+       count(DISTINCT place_id) AS places
 FROM (SELECT *, list_filter(range(1, len(typed) + 1), lambda i: typed[i] <> listed[i]) AS differing FROM (
     SELECT place_id, {sql.clean_words("r.address1")} AS typed, {sql.clean_words("g.address1")} AS listed
     FROM (SELECT record_id, place_id FROM match_reviews GROUP BY ALL HAVING avg(is_match::INTEGER) > 0.5)
@@ -130,13 +175,15 @@ def rank_free_text_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 RANKED_CANDIDATES_SQL = f"""
 WITH asked AS (SELECT match_key, list_distinct(string_split(match_key, ' ')) AS words
-               FROM (SELECT DISTINCT {sql.clean("location_text")} AS match_key FROM lookup_responses) WHERE match_key <> ''),
+               FROM (SELECT DISTINCT {sql.clean("location_text")} AS match_key FROM lookup_responses)
+               WHERE match_key <> ''),
 listed AS (SELECT place_id, list_distinct(string_split(match_key, ' ')) AS words FROM {sql.PLACES}),
 pairs AS (
     SELECT match_key, place_id, count(*) AS shared, min(a.size + p.size) - count(*) AS either
     FROM (SELECT match_key, len(words) AS size, unnest(words) AS word FROM asked) a
     JOIN (SELECT place_id, len(words) AS size, unnest(words) AS word FROM listed) p USING (word) GROUP BY ALL)
-SELECT match_key, CAST(row_number() OVER (PARTITION BY match_key ORDER BY shared / either DESC, place_id) AS INTEGER) AS candidate_rank,
+SELECT match_key, CAST(row_number() OVER (PARTITION BY match_key ORDER BY shared / either DESC,
+       place_id) AS INTEGER) AS candidate_rank,
        place_id, shared / either AS similarity
 FROM pairs WHERE 10 * shared >= 7 * either QUALIFY candidate_rank <= 3
 """
@@ -157,6 +204,7 @@ def reverse_geocode_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 NEAREST_PLACES_SQL = f"""
 WITH answers AS MATERIALIZED (SELECT request_id, lat, lng FROM {sql.REQUESTS} WHERE outcome = 'resolved')
 SELECT request_id, place_id, distance_m FROM answers LEFT JOIN (
-    SELECT request_id, place_id, {sql.distance("a", "p")} AS distance_m FROM answers a JOIN {sql.PLACES} p ON {sql.near("a", "p", 250)}
+    SELECT request_id, place_id, {sql.distance("a", "p")} AS distance_m FROM answers a
+    JOIN {sql.PLACES} p ON {sql.near("a", "p", 250)}
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY distance_m, place_id) = 1) USING (request_id)
 """

@@ -6,6 +6,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpin.sources.filesystem import new_temporary_folder
+from doorpin.sources.together import run_together
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,6 +41,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_all(*tables: DataFrame) -> list[DataFrame]:
+    """Checkpoint independent tables side by side."""
+    shared_folder(tables[0].sparkSession)
+    return run_together(tables[0].sparkSession, *(table.checkpoint for table in tables))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as a Parquet table that lasts until the application ends.
 

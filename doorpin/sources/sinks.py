@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from doorpin.functions.csv_text import join_fields, quote_field
+from doorpin.operators.joins import task_count
 from doorpin.schemas import MEMBER_FIELDS, RECORD_FIELDS
 from doorpin.sources import filesystem
 
@@ -39,7 +40,9 @@ def replacing(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: b
     With ``keep_others`` only the subfolders that receive rows are replaced. A location that holds
     anything but an earlier output is refused, so that a mistyped path destroys nothing.
     """
-    foreign = [name for name in filesystem.child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)]
+    foreign = [
+        name for name in filesystem.child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.fullmatch(name)
+    ]
     if foreign:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if keep_others else "static")
@@ -50,8 +53,13 @@ def write_records(
     rows: DataFrame, record: Column, path: str, order: str, by: Sequence[str] = (), keep_others: bool = False
 ) -> None:
     """Write one ``record`` per row, sorted by the column ``order``, in place of an earlier output."""
-    ordered = rows.select(*by, order, record.alias("value")).orderBy(*by, order).drop(order)
-    replacing(ordered, path, by, keep_others).text(path, lineSep="\r\n")
+    records = rows.select(*by, order, record.alias("value"))
+    if by:
+        # Opening many small files takes longer than filling them, so all tasks share that work.
+        ordered = records.repartitionByRange(task_count(rows.sparkSession), *by, order).sortWithinPartitions(*by, order)
+    else:
+        ordered = records.orderBy(order)
+    replacing(ordered.drop(order), path, by, keep_others).text(path, lineSep="\r\n")
 
 
 def write_geocoded_csv(rows: DataFrame, path: str, order: str = "record_id") -> None:

@@ -38,7 +38,9 @@ def geocode_landing_files(
     def handle(rows: DataFrame, batch: int) -> None:
         _write_geocoded_lines(number_lines(with_read_order(rows), F.col("_part")), index, output, batch)
 
-    return start(spark.readStream.text(landing).select(F.col("value").alias("line"), *split_of_row()), handle, output, interval)
+    return start(
+        spark.readStream.text(landing).select(F.col("value").alias("line"), *split_of_row()), handle, output, interval
+    )
 
 
 def hourly_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -79,7 +81,9 @@ def monitor_match_rate(
     return start(records, handle, output, interval)
 
 
-def queue_new_locations(records: DataFrame, index: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def queue_new_locations(
+    records: DataFrame, index: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Append each non-empty key that the index lacks to the queue, once ever, with a record that has it."""
 
     def handle(rows: DataFrame, batch: int) -> None:

@@ -25,7 +25,9 @@ def _by_key(states: DataFrame) -> DataFrame:
     return states.withColumn("match_key", F.explode("keys"))
 
 
-def maintain_index(changes: DataFrame, gazetteer: DataFrame, output: str, interval: str | None = None) -> StreamingQuery:
+def maintain_index(
+    changes: DataFrame, gazetteer: DataFrame, output: str, interval: str | None = None
+) -> StreamingQuery:
     """Keep ``index_table`` equal to the index of ``gazetteer`` with all changes so far applied.
 
     Each place's last change is remembered, a removal too, so a late older change has no effect. A batch

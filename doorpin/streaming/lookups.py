@@ -53,7 +53,9 @@ def join_answers(
             f"greatest(batch, answer_batch) = {batch} AND micros - received BETWEEN 0 AND {max_wait_us}"
         )
         wait_ms = f"(micros - received) DIV {MILLISECOND} AS wait_ms"
-        append_batch(pairs.selectExpr("request_id", "record_id", "username", "lat", "lng", wait_ms), f"{output}/answers", batch)
+        append_batch(
+            pairs.selectExpr("request_id", "record_id", "username", "lat", "lng", wait_ms), f"{output}/answers", batch
+        )
 
     return start(arrivals, handle, output, interval)
 
@@ -89,7 +91,9 @@ def track_runs(log: DataFrame, output: str, interval: str | None = None, gap_us:
             "failed AS ended_on_failure",
             "request_id AS last_request_id",
         )
-        append_batch(_combine(singles.withColumn("run", period_start("started_at", gap_us))), f"{output}/periods", batch)
+        append_batch(
+            _combine(singles.withColumn("run", period_start("started_at", gap_us))), f"{output}/periods", batch
+        )
         periods = spark.read.schema(_RUN).parquet(f"{output}/periods/batch={batch}")
         runs.upsert(_merge_runs(runs.read(before=batch), periods, gap_us), batch, removed="absorbed")
 
@@ -119,5 +123,7 @@ def _merge_runs(stored: DataFrame, periods: DataFrame, gap_us: int) -> DataFrame
     assigned = stretches.withColumn("begins", F.coalesce(pause >= gap_us, F.lit(True))).withColumn(
         "run", F.max(F.when(F.col("begins"), F.col("started_at"))).over(in_time)
     )
-    absorbed = assigned.filter("stored AND started_at <> run").select("caller_id", "started_at", F.lit(True).alias("absorbed"))
+    absorbed = assigned.filter("stored AND started_at <> run").select(
+        "caller_id", "started_at", F.lit(True).alias("absorbed")
+    )
     return _combine(assigned).withColumn("absorbed", F.lit(False)).unionByName(absorbed, allowMissingColumns=True)

@@ -16,11 +16,26 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from doorpin.schemas import ADDRESS_FIELDS, TABLES
+from tests.brute_force import is_usable
 from tests.support import arrow_table, at
 
-STREETS = ["Elm", "Elms", "Ölm", "Alm", "Lane", "St. Ann", "Mill Road", "A", "Old North Long Winding Upper Mill Pond Hill View Farm"]
+STREETS = [
+    "Elm",
+    "Elms",
+    "Ölm",
+    "Alm",
+    "Lane",
+    "St. Ann",
+    "Mill Road",
+    "A",
+    "Old North Long Winding Upper Mill Pond Hill View Farm",
+]
 SUFFIXES = [" Street", " ST.", " Road", " rd", " Way", "", ""]
-TOWNS = [("Aldby", "QA", "01001", (40.5, -43.25)), ("Port Éd", "ZU", "25158", (-16.5, 180.0)), ("Top", "Qa", "00777", (90.0, 0.0))]
+TOWNS = [
+    ("Aldby", "QA", "01001", (40.5, -43.25)),
+    ("Port Éd", "ZU", "25158", (-16.5, 180.0)),
+    ("Top", "Qa", "00777", (90.0, 0.0)),
+]
 NAMES = ["Ash", "ash", "Öberg", "de la Rue", "O'Neil", 'Bo "B"', "Cole, Jr", "", " ", "7", "𝒜da"]
 USERNAMES = [f"user{number}" for number in range(150)] + ["hot"] * 70 + ["Hot", "hot ", "", 'a,"b']
 
@@ -40,7 +55,11 @@ class _Maker:
         return self.pick(others) if self.random.random() < share else usual
 
     def moment(self):
-        return at(days=self.pick([12, 13, 14, 15]), seconds=self.pick([0, 0, 59, 60, 119, 180, 3600]), microseconds=self.pick([0, 0, -1, 50_000]))
+        return at(
+            days=self.pick([12, 13, 14, 15]),
+            seconds=self.pick([0, 0, 59, 60, 119, 180, 3600]),
+            microseconds=self.pick([0, 0, -1, 50_000]),
+        )
 
     def point(self, town) -> dict:
         lat, lng = town[3]
@@ -48,23 +67,37 @@ class _Maker:
             point = (90 - self.rarely(self.random.random() / 500, 0), self.random.uniform(-180, 180))
         else:
             point = (lat + self.random.gauss(0, 0.001), (lng + self.random.gauss(0, 0.001) + 180) % 360 - 180)
-        lat, lng = self.rarely(point, town[3], town[3], (0.0, 0.0), (math.nan, 1.0), (91.0, 0.0), (1.0, math.inf), share=0.15)
+        lat, lng = self.rarely(
+            point, town[3], town[3], (0.0, 0.0), (math.nan, 1.0), (91.0, 0.0), (1.0, math.inf), share=0.15
+        )
         return {"lat": lat, "lng": 0.0 if lat == 90 else lng}
 
     def place(self) -> dict:
         town = self.pick(TOWNS)
         number = self.rarely(f"{self.random.randint(1, 4)} ", "", "2b ", "1234567890 ", "007 ")
         address1 = self.rarely(number + self.pick(STREETS) + self.pick(SUFFIXES), "", " , .", "3", "St", share=0.04)
-        fields = {"address1": address1, "city": self.rarely(town[0], "", "Al\r\ndby"), "state": town[1], "country": "VLD"}
+        fields = {
+            "address1": address1, "city": self.rarely(town[0], "", "Al\r\ndby"), "state": town[1], "country": "VLD"
+        }
         return self.holes(fields | {"zip": self.rarely(town[2], f" {town[2]}\t", "")} | self.point(town), 0.02)
 
     def address(self, places: list[dict]) -> dict:
         place = self.rarely(self.pick(places), self.place(), self.place(), places[0], share=0.6)
         line, code = place["address1"] or "", place["zip"] or ""
-        untidy = [line.upper(), f"\t{line},", line.replace(" ", "\xa0"), f"{line} Apt 4", f"{line} #2", f"{line} # Road", line[:-1]]
+        untidy = [
+            line.upper(),
+            f"\t{line},",
+            line.replace(" ", "\xa0"),
+            f"{line} Apt 4",
+            f"{line} #2",
+            f"{line} # Road",
+            line[:-1],
+        ]
         address = {
             "address1": self.rarely(line, *untidy, share=0.3),
-            "address2": self.pick(["", "", "Apt. 2", "apt 2", place["city"], 'say "hi", twice', "back\\", "two\r\nlines"]),
+            "address2": self.pick(
+                ["", "", "Apt. 2", "apt 2", place["city"], 'say "hi", twice', "back\\", "two\r\nlines"]
+            ),
             "city": self.rarely(place["city"], "", " "),
             "state": self.rarely(place["state"], "", " qa."),
             "zip": self.rarely(code, code.lstrip("0"), f"{code}-1234", f"{code}1234", "12"),
@@ -78,15 +111,23 @@ class _Maker:
         return text.getvalue().replace("\r\n", "")
 
     def damaged(self, line: str, share: float) -> str:
-        return self.rarely(line, "", "", "   ", ",,,,,,", line[:12], f'"{line}', f'{line},"open', f'"a"b{line}', '"', share=share)
+        return self.rarely(
+            line, "", "", "   ", ",,,,,,", line[:12], f'"{line}', f'{line},"open', f'"a"b{line}', '"', share=share
+        )
 
     def body(self) -> str | None:
         point = {name: value for name, value in self.point(self.pick(TOWNS)).items() if math.isfinite(value)}
-        point = self.rarely(point, None, {"lat": "40.5", "lng": 1}, {"lat": True, "lng": 1}, {"lat": 40, "lng": -43}, [1, 2])
+        point = self.rarely(
+            point, None, {"lat": "40.5", "lng": 1}, {"lat": True, "lng": 1}, {"lat": 40, "lng": -43}, [1, 2]
+        )
         first = self.rarely({"place": 'Élm "St"', "point": point}, {"point": point}, None)
         reply = json.dumps({"status": "ok", "results": [first, {"point": {"lat": 1.5, "lng": 2.5}}], "more": {}})
-        failures = ['{"status": "not_found"}'] * 4 + ['{"status": "OK"}', '{"status": "denied"}', '{"status": 200}', '{"status": "ok"}']
-        return self.rarely(reply, *failures, None, "", "null", reply[:-1], f"{reply} x", f"[{reply}]", "<html>", share=0.35)
+        failures = ['{"status": "not_found"}'] * 4 + [
+            '{"status": "OK"}', '{"status": "denied"}', '{"status": 200}', '{"status": "ok"}'
+        ]
+        return self.rarely(
+            reply, *failures, None, "", "null", reply[:-1], f"{reply} x", f"[{reply}]", "<html>", share=0.35
+        )
 
 
 def _gazetteer_tables(make: _Maker, places: list[dict]) -> dict:
@@ -103,13 +144,23 @@ def _gazetteer_tables(make: _Maker, places: list[dict]) -> dict:
         for change_id in make.ids(160)
     ]
     for offset, (source, target) in enumerate([(9100, 9101), (9101, 9100), (9102, 9100), (9103, 9103)]):
-        changes.append({"change_id": 500 + offset, "place_id": source, "change_kind": "merge", "merged_into": target, "changed_at": at(days=1)})
+        changes.append(
+            {
+                "change_id": 500 + offset,
+                "place_id": source,
+                "change_kind": "merge",
+                "merged_into": target,
+                "changed_at": at(days=1),
+            }
+        )
 
     segments = []
     for segment_id in make.ids(150):
         town = make.pick(TOWNS)
         ends = {f"{end}_{axis}": value for end in ("from", "to") for axis, value in make.point(town).items()}
-        numbers = {name: make.rarely(make.random.randint(0, 8), -(2**31), 2**31 - 1) for name in ("from_number", "to_number")}
+        numbers = {
+            name: make.rarely(make.random.randint(0, 8), -(2**31), 2**31 - 1) for name in ("from_number", "to_number")
+        }
         street = {"street": make.pick(STREETS) + make.pick(SUFFIXES), "zip": make.rarely(town[2], f" {town[2]}", "")}
         segments.append({"segment_id": segment_id} | make.holes(street | numbers | ends, 0.02))
 
@@ -127,7 +178,12 @@ def _gazetteer_tables(make: _Maker, places: list[dict]) -> dict:
         ("00002", "Hole", "QA", "VLD", [*outline(40.5, -43.25, 1), None]),
         ("00003", "Blur", "QA", "VLD", [*outline(40.5, -43.25, 1), {"lat": math.nan, "lng": 0.0}]),
     ]
-    return {"gazetteer": places, "gazetteer_changes": changes + changes[:15], "street_segments": segments, "postal_areas": areas}
+    return {
+        "gazetteer": places,
+        "gazetteer_changes": changes + changes[:15],
+        "street_segments": segments,
+        "postal_areas": areas,
+    }
 
 
 def _record_tables(make: _Maker, places: list[dict]) -> dict:
@@ -136,7 +192,12 @@ def _record_tables(make: _Maker, places: list[dict]) -> dict:
         submitted = make.moment()
         delay = timedelta(days=make.pick([0, 0, 0, 1, 2]), microseconds=make.pick([0, 1]))
         times = {"submitted_at": submitted, "received_at": submitted + delay}
-        records.append({"record_id": record_id, "username": make.pick([*USERNAMES, None])} | make.address(places) | times)
+        records.append(
+            {"record_id": record_id, "username": make.pick([*USERNAMES, None])} | make.address(places) | times
+        )
+
+    sound = next(place for place in places if is_usable(place))
+    records.append(records[0] | sound | {"record_id": -1000})
 
     requests = []
     for request_id in make.ids(400):
@@ -154,14 +215,18 @@ def _record_tables(make: _Maker, places: list[dict]) -> dict:
             )
         )
 
-    pairs = [(make.pick(records)["record_id"], make.pick(places)["place_id"]) for _ in range(300)] + [(7777, 0), (0, 7777)]
+    pairs = (
+        [(make.pick(records)["record_id"], make.pick(places)["place_id"]) for _ in range(300)] + [(7777, 0), (0, 7777)]
+    )
     reviews = [(review_id, *make.pick(pairs), make.pick([True, True, False, None])) for review_id in make.ids(600)]
     return {"address_records": records, "lookup_responses": requests + requests[:30] * 2, "match_reviews": reviews}
 
 
 def _file_tables(make: _Maker, places: list[dict]) -> dict:
     lines = []
-    for file_id, count, damage in [(-1, 200, 0.2), (0, 1, 1), (7, 60, 0.05), *((file_id, 4, 0.1) for file_id in range(10, 20))]:
+    for file_id, count, damage in [
+        (-1, 200, 0.2), (0, 1, 1), (7, 60, 0.05), *((file_id, 4, 0.1) for file_id in range(10, 20))
+    ]:
         for line_no in make.ids(count):
             line = make.csv_line([make.pick(USERNAMES), *make.address(places).values(), *make.pick([[], ["", "", ""]])])
             lines.append((file_id, line_no * 1000, make.damaged(line, damage), make.moment()))
@@ -183,13 +248,20 @@ def _file_tables(make: _Maker, places: list[dict]) -> dict:
     return {
         "address_lines": lines,
         "member_roster": roster,
-        "name_pool": [(idx, make.pick(["", " ", "\t", "\xa0"]) + make.pick(NAMES) + make.pick(["", "\x0b\x0c"])) for idx in make.ids(30)],
-        "address_pool": [(idx, make.pick(["", " "]) + make.damaged(line, 0.2)) for idx, line in zip(make.ids(60), addresses)],
+        "name_pool": [
+            (idx, make.pick(["", " ", "\t", "\xa0"]) + make.pick(NAMES) + make.pick(["", "\x0b\x0c"]))
+            for idx in make.ids(30)
+        ],
+        "address_pool": [
+            (idx, make.pick(["", " "]) + make.damaged(line, 0.2)) for idx, line in zip(make.ids(60), addresses)
+        ],
     }
 
 
 def write_awkward_tables(folder: Path, seed: int) -> None:
     make = _Maker(seed)
     places = [{"place_id": place_id} | make.place() for place_id in make.ids(260)]
-    for name, rows in (_gazetteer_tables(make, places) | _record_tables(make, places) | _file_tables(make, places)).items():
+    for name, rows in (
+        _gazetteer_tables(make, places) | _record_tables(make, places) | _file_tables(make, places)
+    ).items():
         pq.write_table(arrow_table(TABLES[name], rows), folder / f"{name}.parquet")

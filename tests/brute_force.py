@@ -3,7 +3,9 @@
 import csv
 import re
 
-SHORT_FORMS = {"STREET": "ST", "ROAD": "RD", "DRIVE": "DR", "AVENUE": "AVE", "CIRCLE": "CIR", "LANE": "LN", "GARDENS": "GDNS"}
+SHORT_FORMS = {
+    "STREET": "ST", "ROAD": "RD", "DRIVE": "DR", "AVENUE": "AVE", "CIRCLE": "CIR", "LANE": "LN", "GARDENS": "GDNS"
+}
 
 
 def clean(text: str | None) -> str:

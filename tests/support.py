@@ -64,7 +64,9 @@ def snapshot(folder: Path) -> dict[Path, int]:
 
 def metres(a: tuple[float, float], b: tuple[float, float]) -> float:
     along, across = math.radians(b[0] - a[0]) / 2, math.radians(b[1] - a[1]) / 2
-    haversine = math.sin(along) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(across) ** 2
+    haversine = (
+        math.sin(along) ** 2 + math.cos(math.radians(a[0])) * math.cos(math.radians(b[0])) * math.sin(across) ** 2
+    )
     return 2 * 6_371_000 * math.asin(math.sqrt(min(1, haversine)))
 
 
@@ -108,7 +110,9 @@ def _kind(field: pa.Field) -> tuple[str, str]:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Equal column names, types and rows, in any row order."""
-    assert list(map(_kind, actual.schema)) == list(map(_kind, expected.schema)), f"{actual.schema} is not {expected.schema}"
+    assert list(map(_kind, actual.schema)) == list(
+        map(_kind, expected.schema)
+    ), f"{actual.schema} is not {expected.schema}"
     for found, wanted in zip(_comparable(actual), _comparable(expected)):
         assert found == wanted or all(map(_same, found, wanted)), f"{found} is not {wanted}"
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"

@@ -32,9 +32,16 @@ def rows_in(folder: str, table: str) -> list[dict]:
 def many_records():
     """Far more distinct addresses than a sketch holds, a few frequent ones, and some that are empty."""
     chance = random.Random(2)
-    numbers = [int(chance.paretovariate(0.9)) if chance.random() < 0.4 else chance.randrange(10**6) for _ in range(150_000)]
-    records = [{"address1": f"{number} Elm St", "received_at": at(days=int(chance.expovariate(1)))} for number in numbers]
-    return [dict.fromkeys(("city", "state", "zip", "country")) | record for record in records + [{"address1": " ", "received_at": at(days=-1)}]]
+    numbers = [
+        int(chance.paretovariate(0.9)) if chance.random() < 0.4 else chance.randrange(10**6) for _ in range(150_000)
+    ]
+    records = [
+        {"address1": f"{number} Elm St", "received_at": at(days=int(chance.expovariate(1)))} for number in numbers
+    ]
+    return [
+        dict.fromkeys(("city", "state", "zip", "country")) | record
+        for record in records + [{"address1": " ", "received_at": at(days=-1)}]
+    ]
 
 
 def assert_distinct_counts(estimates, records: list[dict]):
@@ -57,14 +64,19 @@ def test_distinct_estimates_ignore_order_and_repeats(spark, many_records):
     records = frame(spark, "address_records", many_records)
     estimates = distinct_locations(records.coalesce(1))
     assert_distinct_counts(estimates, many_records)
-    assert tuples(distinct_locations(records.union(records).repartition(5)).drop("records")) == tuples(estimates.drop("records"))
+    assert tuples(distinct_locations(records.union(records).repartition(5)).drop("records")) == tuples(
+        estimates.drop("records")
+    )
 
 
 def assert_frequent_keys(estimates, records: list[dict]):
     counts = Counter(filter(None, map(brute_force.key_of, records)))
     total, found = counts.total(), dict(tuples(estimates))
     assert {key for key, count in counts.items() if count >= total / 1000} <= set(found) != set()
-    assert all(counts[key] >= total / 2000 and abs(count - counts[key]) <= math.ceil(total / 2000) for key, count in found.items())
+    assert all(
+        counts[key] >= total / 2000 and abs(count - counts[key]) <= math.ceil(total / 2000)
+        for key, count in found.items()
+    )
 
 
 def test_frequent_locations(spark, folder):
@@ -73,7 +85,9 @@ def test_frequent_locations(spark, folder):
 
 @pytest.mark.parametrize("tasks", [1, 9])
 def test_frequent_locations_among_more_keys_than_the_sketch_holds(spark, many_records, tasks):
-    assert_frequent_keys(frequent_locations(frame(spark, "address_records", many_records).repartition(tasks)), many_records)
+    assert_frequent_keys(
+        frequent_locations(frame(spark, "address_records", many_records).repartition(tasks)), many_records
+    )
 
 
 def assert_quantiles(estimates, log: list[dict]):
@@ -87,7 +101,10 @@ def assert_quantiles(estimates, log: list[dict]):
         ordered = sorted(days[day].values())
         assert values == sorted(values)
         for share, value in zip((0.5, 0.95, 0.99), values):
-            assert any(latency == value and abs(rank - share * count) <= 0.005 * count + 1 for rank, latency in enumerate(ordered, 1))
+            assert any(
+                latency == value and abs(rank - share * count) <= 0.005 * count + 1
+                for rank, latency in enumerate(ordered, 1)
+            )
 
 
 def test_latency_quantiles(spark, folder):
@@ -96,21 +113,32 @@ def test_latency_quantiles(spark, folder):
 
 def test_latency_quantiles_of_a_busy_day(cluster_like):
     chance = random.Random(4)
-    log = [{"request_id": number, "requested_at": at(), "latency_ms": int(chance.expovariate(1e-6))} for number in range(60_000)]
+    log = [
+        {"request_id": number, "requested_at": at(), "latency_ms": int(chance.expovariate(1e-6))}
+        for number in range(60_000)
+    ]
     assert_quantiles(latency_quantiles(frame(cluster_like, "lookup_responses", log + log[:1] * 30_000)), log)
 
 
 def test_closest_places(spark, folder):
     places = rows_in(folder, "gazetteer")
-    grams = {place["place_id"]: brute_force.trigrams(brute_force.key_of(place)) for place in filter(brute_force.is_usable, places)}
+    grams = {
+        place["place_id"]: brute_force.trigrams(brute_force.key_of(place))
+        for place in filter(brute_force.is_usable, places)
+    }
     keys = set(map(brute_force.key_of, rows_in(folder, "address_records"))) - brute_force.known_keys(places)
-    scores = {key: {place: brute_force.jaccard(brute_force.trigrams(key), own) for place, own in grams.items()} for key in keys}
+    scores = {
+        key: {place: brute_force.jaccard(brute_force.trigrams(key), own) for place, own in grams.items()}
+        for key in keys
+    }
     best = {key: max(by_place.values()) for key, by_place in scores.items()}
 
     found = tuples(tolerant.approx_closest_place(spark, folder))
     assert len({key for key, _, _ in found}) == len(found)
     assert all(similarity == scores[key][place] >= 0.7 for key, place, similarity in found)
-    assert sum(similarity == best[key] for key, _, similarity in found) >= 0.9 * sum(score >= 0.7 for score in best.values()) > 0
+    assert sum(similarity == best[key] for key, _, similarity in found) >= 0.9 * sum(
+        score >= 0.7 for score in best.values()
+    ) > 0
 
 
 def assert_settled_regions(result, count: int):
@@ -126,7 +154,9 @@ def assert_settled_regions(result, count: int):
 
 
 def test_member_regions(spark, folder):
-    assert_settled_regions(members.member_region_centers(spark, folder), run_sql(members.MEMBER_POSITIONS_SQL, folder).num_rows)
+    assert_settled_regions(
+        members.member_region_centers(spark, folder), run_sql(members.MEMBER_POSITIONS_SQL, folder).num_rows
+    )
 
 
 @pytest.mark.parametrize(
@@ -140,7 +170,9 @@ def test_member_regions(spark, folder):
     ids=["one point", "five points", "one tight clump", "evenly spread"],
 )
 def test_regions_of_unusual_spreads(spark, points):
-    positions = frame(spark, "member_id bigint, lat double, lng double", [(number, *point) for number, point in enumerate(points)])
+    positions = frame(
+        spark, "member_id bigint, lat double, lng double", [(number, *point) for number, point in enumerate(points)]
+    )
     assert_settled_regions(region_centers(positions), len(points))
 
 
@@ -158,7 +190,9 @@ def test_the_match_scorer_ranks_held_out_pairs_and_scores_alike_when_loaded(spar
 def test_the_miss_model_ranks_held_out_locations_and_scores_alike_when_loaded(spark, tmp_path):
     scores = learning.learn_lookup_misses(spark, data_dir("sf0.01"), str(tmp_path))
     assert brute_force.area_under_curve(tuples(scores.filter("held_out"), "missed", "miss_score")) >= 0.7
-    again = lookup_misses.score(lookup_misses.with_features(scores.select("match_key")), classifier.load(spark, str(tmp_path)))
+    again = lookup_misses.score(
+        lookup_misses.with_features(scores.select("match_key")), classifier.load(spark, str(tmp_path))
+    )
     assert tuples(again) == tuples(scores, "match_key", "miss_score")
 
 
@@ -169,7 +203,9 @@ def test_models_score_awkward_rows(spark, awkward_dir):
 
 @pytest.mark.parametrize("labels", [[False, False], [True, True], [None, None]])
 def test_a_classifier_without_both_labels_still_scores(spark, tmp_path, labels):
-    featured = lookup_misses.with_features(frame(spark, "match_key string, missed boolean", zip(["1 ELM ST", "PO BOX 2"], labels)))
+    featured = lookup_misses.with_features(
+        frame(spark, "match_key string, missed boolean", zip(["1 ELM ST", "PO BOX 2"], labels))
+    )
     scores = lookup_misses.score(featured, lookup_misses.train(featured, str(tmp_path)))
     expected = 0.5 if labels[0] is None else float(labels[0])
     assert [row.miss_score for row in scores.collect()] == pytest.approx([expected] * 2, abs=0.35)
@@ -181,14 +217,18 @@ def test_the_tagger_splits_held_out_locations_and_works_from_its_stored_model(sp
 
     unseen = frame(spark, "words array<string>", [("7 UNHEARD RD NEWTOWN QA 01001 VLD".split(),)])
     fields = location_tagger.tag(unseen, location_tagger.model_table(spark, str(tmp_path)).read())
-    assert [field for _, field in tuples(fields, "word_no", "predicted_field")] == ["address1"] * 3 + ["city", "state", "zip", "country"]
+    assert [field for _, field in tuples(fields, "word_no", "predicted_field")] == ["address1"] * 3 + [
+        "city", "state", "zip", "country"
+    ]
 
 
 def test_the_tagger_gives_every_word_of_awkward_records_a_field(spark, awkward_dir):
     fields, expected = ("address1", "city", "state", "zip", "country"), []
     for record in read_table(spark, awkward_dir, "address_records").collect():
         words = [(word, field) for field in fields for word in brute_force.clean(record[field]).split(" ") if word]
-        expected += [(record.record_id, number, *word, record.record_id % 5 == 0) for number, word in enumerate(words, start=1)]
+        expected += [
+            (record.record_id, number, *word, record.record_id % 5 == 0) for number, word in enumerate(words, start=1)
+        ]
     tagged = tuples(learning.learn_location_tagger(spark, awkward_dir))
     assert [row[:-1] for row in tagged] == sorted(expected)
     assert {row[-1] for row in tagged} == set(fields)

@@ -28,8 +28,12 @@ PLACES = [
 ]
 NEW_PLACE = (9, "1 New Way", "Aldby", "QA", "01001", "VLD", 3.5, 4.5)
 
-ELM, ELM_OUT = "a, 27 Elm Street,,Aldby,Qa,01001,VLD,,,", "a, 27 Elm Street,,Aldby,Qa,01001,VLD,42.1234567,-41.7654321\r\n"
-OAK, OAK_OUT = '"b,c",94 SOUTH OAK RD, Bexley,, QA, 01364,VLD', '"b,c",94 SOUTH OAK RD, Bexley,, QA, 01364,VLD,42.587,-42.0\r\n'
+ELM, ELM_OUT = (
+    "a, 27 Elm Street,,Aldby,Qa,01001,VLD,,,", "a, 27 Elm Street,,Aldby,Qa,01001,VLD,42.1234567,-41.7654321\r\n"
+)
+OAK, OAK_OUT = (
+    '"b,c",94 SOUTH OAK RD, Bexley,, QA, 01364,VLD', '"b,c",94 SOUTH OAK RD, Bexley,, QA, 01364,VLD,42.587,-42.0\r\n'
+)
 NEW, NEW_OUT = "n,1 New Way,,Aldby,QA,01001,VLD", "n,1 New Way,,Aldby,QA,01001,VLD,3.5,4.5\r\n"
 FILES = {
     "clean.csv": [ELM, "", OAK, ELM],
@@ -58,7 +62,9 @@ def out(tmp_path):
 
 
 def outputs(out, run_no: int) -> dict[str, str]:
-    return {folder.name.removeprefix("file_id="): text_of(folder) for folder in out.glob(f"csv/run_no={run_no}/file_id=*")}
+    return {
+        folder.name.removeprefix("file_id="): text_of(folder) for folder in out.glob(f"csv/run_no={run_no}/file_id=*")
+    }
 
 
 def test_skip_mode_writes_one_output_per_input_and_quarantines_the_rest(spark, inbox, gazetteer, out):
@@ -101,11 +107,15 @@ def test_stop_resume_and_start_over(spark, inbox, gazetteer, out):
     with pytest.raises(FileNotFoundError, match="header.csv"):
         resume_files(spark, f"{inbox}/middle.csv", gazetteer, str(out))
     frame(spark, "gazetteer", [NEW_PLACE]).write.mode("append").parquet(gazetteer)
-    with interrupted(KeyedTable, "upsert", lambda table, *_: table.path.endswith("progress")), pytest.raises(Interrupted):
+    with interrupted(
+        KeyedTable, "upsert", lambda table, *_: table.path.endswith("progress")
+    ), pytest.raises(Interrupted):
         resume_files(spark, inbox, gazetteer, str(out))
     resume_files(spark, inbox, gazetteer, str(out))
     assert outputs(out, 2) == {"header.csv": OAK_OUT, "middle.csv": NEW_OUT + OAK_OUT + ELM_OUT}
-    assert tuples(result.rows().filter("file_id = 'middle.csv'"), "line_no", "run_no") == [(1, 1), (2, 2), (3, 2), (5, 2)]
+    assert tuples(result.rows().filter("file_id = 'middle.csv'"), "line_no", "run_no") == [
+        (1, 1), (2, 2), (3, 2), (5, 2)
+    ]
     assert tuples(result.quarantine.read(), "file_id", "line_no") == [("header.csv", 1), ("middle.csv", 4)]
     assert snapshot(out / "csv" / "run_no=1") == first_run
 
@@ -118,6 +128,17 @@ def test_stop_resume_and_start_over(spark, inbox, gazetteer, out):
     assert result.rows().isEmpty() and result.quarantine.read().count() == 1
 
 
+def test_quoted_fields_may_span_lines_if_asked(spark, tmp_path, gazetteer, out):
+    two_lines = ELM.replace(",,Aldby", ',"side\ndoor",Aldby')
+    (tmp_path / "notes.csv").write_text("\n".join([two_lines, NEW, two_lines, OAK]))
+    arguments = spark, str(tmp_path / "notes.csv"), gazetteer, str(out)
+    assert tuples(geocode_files(*arguments, on_failure="stop", multiline=True).stops()) == [
+        ("notes.csv", 3, "no_match")
+    ]
+    resume_files(*arguments, multiline=True)
+    assert text_of(out / "csv") == ELM_OUT.replace(",,Aldby", ',"side\ndoor",Aldby') * 2 + OAK_OUT
+
+
 def test_a_remote_service_is_asked_once_per_key_with_pauses(spark, tmp_path, inbox, out):
     # A folder of files stands in for the service: each is named for a location and holds its reply.
     replies = tmp_path / "replies"
@@ -134,7 +155,10 @@ def test_a_remote_service_is_asked_once_per_key_with_pauses(spark, tmp_path, inb
     (replies / "94 SOUTH OAK RD,   QA  01364 VLD").write_text('{"status": "not_found"}')
     requests = run()
     assert len(requests) == 3
-    assert all((later.requested_at - earlier.requested_at).total_seconds() >= 0.05 for earlier, later in itertools.pairwise(requests))
+    assert all(
+        (later.requested_at - earlier.requested_at).total_seconds() >= 0.05
+        for earlier, later in itertools.pairwise(requests)
+    )
     assert outputs(out, 1) == {"clean.csv": ELM_OUT * 2, "middle.csv": ELM_OUT * 2}
 
     answer("1 New Way, Aldby QA 01001 VLD", 3.5, 4.5)
@@ -142,9 +166,14 @@ def test_a_remote_service_is_asked_once_per_key_with_pauses(spark, tmp_path, inb
     assert outputs(out, 1)["middle.csv"] == ELM_OUT + NEW_OUT + ELM_OUT
 
 
-@pytest.mark.parametrize(("streets", "skipping", "stopping"), [("EME", [0, 2], [0]), ("ME", [1], []), ("EE", [0, 1], [0, 1])])
+@pytest.mark.parametrize(
+    ("streets", "skipping", "stopping"), [("EME", [0, 2], [0]), ("ME", [1], []), ("EE", [0, 1], [0, 1])]
+)
 def test_geocoding_a_table_in_both_modes(spark, streets, skipping, stopping):
-    rows = [(record_id, "u", "27 Elm St" if street == "E" else "?", None, None, "QA", "01001", "VLD") for record_id, street in enumerate(streets)]
+    rows = [
+        (record_id, "u", "27 Elm St" if street == "E" else "?", None, None, "QA", "01001", "VLD")
+        for record_id, street in enumerate(streets)
+    ]
     for mode, expected in (("skip", skipping), ("stop", stopping)):
         geocoded, rejects = geocode(frame(spark, "address_records", rows), frame(spark, "gazetteer", PLACES), mode)
         assert tuples(geocoded, "record_id", "city", "lat") == [(record_id, "", 42.1234567) for record_id in expected]
@@ -167,7 +196,11 @@ def records_in(folder) -> list[list[str]]:
 
 
 def test_generated_files_agree_row_for_row(cluster_like, pools, out):
-    members = generate_member_files(cluster_like, 600, *pools, str(out), seed=1, password="dummy").orderBy("member_id").collect()
+    members = (
+        generate_member_files(cluster_like, 600, *pools, str(out), seed=1, password="dummy")
+        .orderBy("member_id")
+        .collect()
+    )
     assert [member.member_id for member in members] == list(range(600))
     assert {member.first_name for member in members} == {name.strip() for name in NAMES[1:]}
     assert {member.address_line for member in members} == {line.strip() for line in ADDRESSES[1:]}
@@ -175,16 +208,25 @@ def test_generated_files_agree_row_for_row(cluster_like, pools, out):
 
     users = [member.first_name[:1] + member.last_name for member in members]
     assert records_in(out / "members") == [
-        [user, member.first_name, member.last_name, "dummy", "True", f"{user}@test.com"] for user, member in zip(users, members)
+        [user, member.first_name, member.last_name, "dummy", "True", f"{user}@test.com"]
+        for user, member in zip(users, members)
+    ]
+    assert records_in(out / "addresses") == [
+        [user, *member.address_line.split(",")] for user, member in zip(users, members)
     ]
-    assert records_in(out / "addresses") == [[user, *member.address_line.split(",")] for user, member in zip(users, members)]
 
 
 def test_bad_arguments_leave_earlier_files_and_no_members_leave_empty_ones(spark, tmp_path, pools, gazetteer, out):
     generate_member_files(spark, 3, *pools, str(out), 1, "dummy")
     before = snapshot(out)
     (tmp_path / "one_line").write_text("Aa\n")
-    bad = [(None, *pools), (-1, *pools), (3, str(tmp_path / "absent"), pools[1]), (3, pools[0], None), (3, str(tmp_path / "one_line"), pools[1])]
+    bad = [
+        (None, *pools),
+        (-1, *pools),
+        (3, str(tmp_path / "absent"), pools[1]),
+        (3, pools[0], None),
+        (3, str(tmp_path / "one_line"), pools[1]),
+    ]
     for arguments in bad:
         with pytest.raises((ValueError, FileNotFoundError)):
             generate_member_files(spark, *arguments, str(out), 1, "dummy")
@@ -209,13 +251,17 @@ def test_the_chained_job_gives_what_its_halves_give_in_turn(spark, tmp_path, poo
 
 def test_members_from_pool_tables(spark):
     names = frame(spark, "name_pool", [(9, " Bb"), (-3, "Aa")])
-    addresses = frame(spark, "address_pool", [(idx * 2, line) for idx, line in enumerate(ADDRESSES + ADDRESSES[1:3] * 5)])
+    addresses = frame(
+        spark, "address_pool", [(idx * 2, line) for idx, line in enumerate(ADDRESSES + ADDRESSES[1:3] * 5)]
+    )
     members, records = generate_members(spark, 60, names, addresses, 1, "dummy")
     assert tuples(members.drop("member_id").distinct()) == [("BBb", "Bb", "Bb", "dummy", True, "BBb@test.com")]
     assert tuples(generate_members(spark, 90, names, addresses, 1, "dummy")[1])[:60] == tuples(records)
     assert tuples(generate_members(spark, 60, names, addresses, 2, "dummy")[1]) != tuples(records)
 
-    _, geocoded, rejects = generate_and_geocode(spark, 60, names, addresses, frame(spark, "gazetteer", PLACES), 1, "dummy", "stop")
+    _, geocoded, rejects = generate_and_geocode(
+        spark, 60, names, addresses, frame(spark, "gazetteer", PLACES), 1, "dummy", "stop"
+    )
     (first_failure,) = tuples(rejects, "member_id")[0]
     assert tuples(geocoded.drop("lat", "lng")) == tuples(records.drop("error"))[:first_failure]
 
@@ -223,7 +269,9 @@ def test_members_from_pool_tables(spark):
 def test_every_member_drawn_from_a_built_pool_geocodes(spark, tmp_path, awkward_dir, pools, out):
     records, places = (spark.read.parquet(f"{awkward_dir}/{name}.parquet") for name in ("address_records", "gazetteer"))
     write_pool(pool_from_records(records, places), str(tmp_path / "built"))
-    members = generate_geocoded_files(spark, 2000, pools[0], str(tmp_path / "built"), f"{awkward_dir}/gazetteer.parquet", str(out), 1, "dummy")
+    members = generate_geocoded_files(
+        spark, 2000, pools[0], str(tmp_path / "built"), f"{awkward_dir}/gazetteer.parquet", str(out), 1, "dummy"
+    )
     assert members.filter("error IS NULL").count() == 2000
 
 
@@ -234,7 +282,9 @@ def test_the_command_line(spark, inbox, pools, gazetteer, out, capsys):
     assert capsys.readouterr().out.endswith("7 rows geocoded, 3 quarantined, 0 files stopped\n")
     assert GeocodedFiles(spark, str(out / "files")).stops().isEmpty()
 
-    assert main(["generate", "-x", "5", "-n", pools[0], "-a", pools[1], "--password", "dummy", "--output", str(out / "made")]) == 0
+    assert main(
+        ["generate", "-x", "5", "-n", pools[0], "-a", pools[1], "--password", "dummy", "--output", str(out / "made")]
+    ) == 0
     assert len(records_in(out / "made" / "members")) == 5
 
     assert main(["query", "profile_address_fields", data_dir("sf0.001"), "--save", str(out / "profile")]) == 0

@@ -33,11 +33,27 @@ def assert_gives(spark, expression, cases: dict):
 
 
 def all_texts(alphabet: str, longest: int) -> list[str]:
-    return ["".join(letters) for length in range(1, longest + 1) for letters in itertools.product(alphabet, repeat=length)]
+    return [
+        "".join(letters) for length in range(1, longest + 1) for letters in itertools.product(alphabet, repeat=length)
+    ]
 
 
 def untidy_texts() -> list[str | None]:
-    pieces = [*brute_force.SHORT_FORMS, "road", "Lane", "st", "x", "ß", "é", "$1", "\\", "\xa0", "\x1c", "\x85", *"   \t\n\r\x0b\x0c,."]
+    pieces = [
+        *brute_force.SHORT_FORMS,
+        "road",
+        "Lane",
+        "st",
+        "x",
+        "ß",
+        "é",
+        "$1",
+        "\\",
+        "\xa0",
+        "\x1c",
+        "\x85",
+        *"   \t\n\r\x0b\x0c,.",
+    ]
     chance = random.Random(0)
     return [None, "", *("".join(chance.choices(pieces, k=chance.randint(1, 9))) for _ in range(5000))]
 
@@ -59,7 +75,9 @@ def test_padded_keys_cleans_each_text_on_its_own(spark):
 
 def test_location_trims_nothing_and_takes_null_as_empty(spark):
     rows = [(" 11 Elm Street", "Aldby", "Qa", "01001", "VLD"), (None,) * 5]
-    located = frame(spark, "address1 string, city string, state string, zip string, country string", rows).select(location())
+    located = (
+        frame(spark, "address1 string, city string, state string, zip string, country string", rows).select(location())
+    )
     assert [row[0] for row in located.collect()] == [" 11 Elm Street, Aldby Qa 01001 VLD", ",    "]
 
 
@@ -113,7 +131,9 @@ def test_fields_join_as_pythons_writer_joins_them(spark):
 
 
 def test_strip_line_takes_only_outer_ascii_white_space(spark):
-    assert_gives(spark, strip_line(TEXT), {" \t\x0b\x0cde la\tRue\r\n": "de la\tRue", "\xa0a\xa0": "\xa0a\xa0", None: ""})
+    assert_gives(
+        spark, strip_line(TEXT), {" \t\x0b\x0cde la\tRue\r\n": "de la\tRue", "\xa0a\xa0": "\xa0a\xa0", None: ""}
+    )
 
 
 def test_shape(spark):
@@ -121,7 +141,11 @@ def test_shape(spark):
 
 
 def test_usernames_and_emails_keep_what_the_names_hold(spark):
-    assert_gives(spark, email(username(TEXT, TEXT)), {"de la Rue": "dde la Rue@test.com", "𝒜'b": "𝒜𝒜'b@test.com", "": "@test.com"})
+    assert_gives(
+        spark,
+        email(username(TEXT, TEXT)),
+        {"de la Rue": "dde la Rue@test.com", "𝒜'b": "𝒜𝒜'b@test.com", "": "@test.com"},
+    )
 
 
 def test_is_email(spark):
@@ -130,7 +154,9 @@ def test_is_email(spark):
 
 
 def test_draws_follow_the_published_rule(spark):
-    assert [row[0] for row in spark.range(5).select(draw_index("id", 615, "first", 42)).collect()] == [281, 431, 317, 100, 454]
+    assert [
+        row[0] for row in spark.range(5).select(draw_index("id", 615, "first", 42)).collect()
+    ] == [281, 431, 317, 100, 454]
 
 
 @pytest.mark.parametrize("skip_first", [True, False])
@@ -149,7 +175,9 @@ def test_usable_coordinates(spark):
 
 def test_distances(spark):
     rows = [(0.0, 179.5, 0.0, -179.5), (90.0, 0.0, -90.0, 0.0), (1.0, 2.0, 1.0, 2.0), (None, 2.0, 1.0, 2.0)]
-    found = frame(spark, "a double, b double, c double, d double", rows).select(distance_m("a", "b", "c", "d")).collect()
+    found = (
+        frame(spark, "a double, b double, c double, d double", rows).select(distance_m("a", "b", "c", "d")).collect()
+    )
     assert [row[0] for row in found] == pytest.approx([6_371_000 * math.pi / 180, 6_371_000 * math.pi, 0, None])
 
 

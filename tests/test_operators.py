@@ -48,7 +48,9 @@ def test_number_rows_across_ranges(cluster_like, chance):
 def test_in_sequence_carries_a_hot_key_across_ranges(cluster_like, chance):
     keys = ["hot"] * 20 + ["a", "b", "z", None]
     rows = [(chance.choice(keys), step, chance.choice([None, 1, 2])) for step in range(300)] + [("once", 300, 1)]
-    walked = in_sequence(frame(cluster_like, "key string, step int, value int", rows), ["key"], ["step"], ["value"], F.col("value") == 1)
+    walked = in_sequence(
+        frame(cluster_like, "key string, step int, value int", rows), ["key"], ["step"], ["value"], F.col("value") == 1
+    )
 
     expected = []
     for key, step, _ in rows:
@@ -63,14 +65,18 @@ def test_medians_are_exact_in_groups_larger_than_the_sketch(cluster_like, chance
     groups = {f"size {size}": [chance.gauss(0, 1) for _ in range(size)] for size in (1, 2, 3, 4, 120_000, 60_001)}
     groups |= {"ties": [1.0] * 30_000 + [2.0] * 30_000, "equal": [5.5] * 9}
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("nulls", None)]
-    medians = median_per_key(frame(cluster_like, "key string, value double", rows).repartition(7), ["key"], "value", "median")
+    medians = median_per_key(
+        frame(cluster_like, "key string, value double", rows).repartition(7), ["key"], "value", "median"
+    )
     assert dict(tuples(medians)) == {key: statistics.median(values) for key, values in groups.items()}
 
 
 @pytest.mark.parametrize("shortlist", [2, 500])
 def test_lowest_covering(cluster_like, chance, shortlist):
     starts = [chance.randint(-200, 200) for _ in range(120)]
-    ranges = [(chance.choice("aab"), low, low + chance.choice([0, 1, 7, 16]), value) for value, low in enumerate(starts)]
+    ranges = [
+        (chance.choice("aab"), low, low + chance.choice([0, 1, 7, 16]), value) for value, low in enumerate(starts)
+    ]
     ranges += [("a", -OPEN_END, -150, 500), ("a", 190, OPEN_END, 501), ("c", 0, 3, 502)]
     points = list(itertools.product("abcd", range(-210, 211))) + [("a", 5), ("a", None)]
     found = lowest_covering(
@@ -84,20 +90,28 @@ def test_lowest_covering(cluster_like, chance, shortlist):
 
     assert len(found) == len(points)
     for row in found:
-        covering = [value for key, low, high, value in ranges if key == row.key and row.spot is not None and low <= row.spot <= high]
+        covering = [
+            value
+            for key, low, high, value in ranges
+            if key == row.key and row.spot is not None and low <= row.spot <= high
+        ]
         assert row.value == min(covering, default=None)
 
 
 def test_components_of_a_long_path_a_star_and_scattered_edges(cluster_like, chance):
     edges = [(vertex, vertex + 1) for vertex in range(1500)] + [(-1, -vertex) for vertex in range(1, 500)]
     edges += [(chance.randint(2000, 2999), chance.randint(2000, 2999)) for _ in range(500)] * 2
-    labelled = label_components(cluster_like.range(-600, 3000), "id", frame(cluster_like, "src int, dst int", edges), "label")
+    labelled = label_components(
+        cluster_like.range(-600, 3000), "id", frame(cluster_like, "src int, dst int", edges), "label"
+    )
     assert groups_of(labelled.collect()) == brute_force.components(range(-600, 3000), edges)
 
 
 @pytest.mark.parametrize("longest", [1, 3, 4, 16, 70])
 def test_follow_chains(spark, longest):
-    pointers = {source: source - 1 for source in range(1, longest + 1)} | {200: None, 300: 300, 301: 300, 400: 401, 401: 400}
+    pointers = {source: source - 1 for source in range(1, longest + 1)} | {
+        200: None, 300: 300, 301: 300, 400: 401, 401: 400
+    }
     found = follow_chains(frame(spark, "source bigint, target bigint", pointers.items()))
     ending = [(source, 0, source, True) for source in range(1, longest + 1)] + [(200, None, 1, True)]
     assert tuples(found) == ending + [(source, None, None, False) for source in (300, 301, 400, 401)]
@@ -106,7 +120,9 @@ def test_follow_chains(spark, longest):
 @pytest.fixture
 def points(chance):
     """Clumps of very different density: in mid-latitudes, across longitude 180 and at the South Pole."""
-    spots = [(45 + chance.gauss(0, spread), 7 + chance.gauss(0, spread)) for spread in (1e-6, 3e-4, 3e-3) for _ in range(60)]
+    spots = [
+        (45 + chance.gauss(0, spread), 7 + chance.gauss(0, spread)) for spread in (1e-6, 3e-4, 3e-3) for _ in range(60)
+    ]
     spots += [(chance.gauss(0, 2e-3), chance.gauss(0, 2e-3) % 360 - 180) for _ in range(60)]
     spots += [(-90 + chance.random() / 300, chance.uniform(-180, 180)) for _ in range(60)]
     return [(label, *spot, chance.randint(1, 5)) for label, spot in enumerate(spots + [spots[70]] * 20)]
@@ -120,22 +136,32 @@ def test_point_index(spark, chance, points, leaf_size):
     stored = frame(spark, POINT, points)
     index = PointIndex(stored, 150, leaf_size=leaf_size)
     queries = [(label, lat + chance.random() / 700, lng, 1) for label, lat, lng, _ in points]
-    distances = {query[0]: sorted((metres(query[1:3], point[1:3]), point[0], point[3]) for point in points) for query in queries}
+    distances = {
+        query[0]: sorted((metres(query[1:3], point[1:3]), point[0], point[3]) for point in points) for query in queries
+    }
 
     near = {label: [found for found in others if found[0] <= 150] for label, others in distances.items()}
-    totals = [(label, sum(one[2] for one in found), min(one[1] for one in found)) for label, found in near.items() if found]
+    totals = [
+        (label, sum(one[2] for one in found), min(one[1] for one in found)) for label, found in near.items() if found
+    ]
     assert tuples(index.within(frame(spark, POINT, queries), 150)) == totals
 
-    nearest = [(label, found[0][1], pytest.approx(found[0][0])) for label, found in distances.items() if found[0][0] <= 60]
+    nearest = [
+        (label, found[0][1], pytest.approx(found[0][0])) for label, found in distances.items() if found[0][0] <= 60
+    ]
     assert tuples(index.nearest(frame(spark, POINT, queries), 60)) == nearest
 
     labels = range(len(points))
     all_pairs = [(a[0], b[0]) for a, b in itertools.combinations(points, 2) if metres(a[1:3], b[1:3]) <= 60]
-    assert brute_force.components(labels, index.links(stored, 60).collect()) == brute_force.components(labels, all_pairs)
+    assert brute_force.components(
+        labels, index.links(stored, 60).collect()
+    ) == brute_force.components(labels, all_pairs)
 
 
 def test_a_crowded_spot_is_not_compared_pair_by_pair(spark, chance):
-    crowd = frame(spark, POINT, [(label, 45 + chance.random() / 1e4, 7 + chance.random() / 1e4, 1) for label in range(5000)])
+    crowd = frame(
+        spark, POINT, [(label, 45 + chance.random() / 1e4, 7 + chance.random() / 1e4, 1) for label in range(5000)]
+    )
     assert PointIndex(crowd, 100).links(crowd, 100).count() <= 8 * 5000
 
 
@@ -155,19 +181,31 @@ def test_most_similar_for_short_and_long_texts(spark, chance, threshold):
         return " ".join(chance.choices("abcdefghijklmnopqrst"[: chance.choice([8, 14, 20])], k=chance.randint(0, 30)))
 
     queries, items = {text() for _ in range(120)}, list(enumerate([text() for _ in range(200)] * 2))
-    found = most_similar(frame(spark, "text string", zip(queries)), frame(spark, "item bigint, text string", items), threshold, 3)
+    found = most_similar(
+        frame(spark, "text string", zip(queries)), frame(spark, "item bigint, text string", items), threshold, 3
+    )
 
     expected = []
     for query in sorted(queries):
         scores = sorted((-brute_force.jaccard(set(query.split()), set(words.split())), item) for item, words in items)
-        expected += [(query, rank, item, -score) for rank, (score, item) in enumerate(scores[:3], 1) if -score >= float(threshold)]
+        expected += [
+            (query, rank, item, -score)
+            for rank, (score, item) in enumerate(scores[:3], 1)
+            if -score >= float(threshold)
+        ]
     assert tuples(found, "text", "rank", "item", "similarity") == expected
 
 
 def test_closest_text_when_buckets_must_be_divided(spark, chance):
     streets = ["".join(chance.choices("ABCDEFGHIKLMNÖ𝒜", k=9)) for _ in range(60)]
-    items = list(enumerate([f"{number} {street} RD LONGTOWN QA 01001 VLD" for street in streets for number in range(1, 30)] + ["AB"]))
-    queries = {text[:6] + text[7:] for _, text in items[::11]} | {f"77 {street} RD LONGTOWN QA 01001 VLD" for street in streets}
+    items = list(
+        enumerate(
+            [f"{number} {street} RD LONGTOWN QA 01001 VLD" for street in streets for number in range(1, 30)] + ["AB"]
+        )
+    )
+    queries = {text[:6] + text[7:] for _, text in items[::11]} | {
+        f"77 {street} RD LONGTOWN QA 01001 VLD" for street in streets
+    }
     asked = frame(spark, "text string", zip([*queries, "", "AB", "NOTHING LIKE IT"]))
     found = closest_text(asked, frame(spark, "item bigint, text string", items), 0.7, bucket_size=64).collect()
 

@@ -8,6 +8,7 @@ from tests.support import assert_same_table, data_dir, run_sql
 STATEMENTS = {
     geocoding.geocode_address_table: geocoding.GEOCODED_RECORDS_SQL,
     geocoding.list_rejected_records: geocoding.REJECTED_RECORDS_SQL,
+    geocoding.geocode_table_until_failure: geocoding.RECORDS_BEFORE_FAILURE_SQL,
     geocoding.location_match_keys: geocoding.LOCATION_KEYS_SQL,
     geocoding.build_gazetteer_index: geocoding.GAZETTEER_INDEX_SQL,
     geocoding.export_geocoded_csv: geocoding.GEOCODED_CSV_SQL,
@@ -17,6 +18,7 @@ STATEMENTS = {
     address_lines.file_run_report: address_lines.FILE_REPORT_SQL,
     pools.portable_pool_draws: pools.POOL_DRAWS_SQL,
     pools.generate_member_addresses: pools.MEMBER_ADDRESSES_SQL,
+    pools.export_address_csv: pools.ADDRESS_CSV_SQL,
     pools.name_pool_weights: pools.NAME_WEIGHTS_SQL,
     pools.check_address_pool: pools.CHECKED_POOL_SQL,
     pools.build_address_pool: pools.BUILT_POOL_SQL,
@@ -26,6 +28,8 @@ STATEMENTS = {
     tolerant.geocode_missing_suffix: tolerant.MISSING_SUFFIX_SQL,
     tolerant.geocode_by_interpolation: tolerant.INTERPOLATED_SQL,
     tolerant.geocode_with_fallback: tolerant.BEST_COORDINATES_SQL,
+    tolerant.measure_fallback_error: tolerant.FALLBACK_ERROR_SQL,
+    tolerant.find_misplaced_places: tolerant.MISPLACED_PLACES_SQL,
     tolerant.mine_word_variants: tolerant.WORD_VARIANTS_SQL,
     tolerant.rank_free_text_candidates: tolerant.RANKED_CANDIDATES_SQL,
     tolerant.reverse_geocode_answers: tolerant.NEAREST_PLACES_SQL,
@@ -33,6 +37,7 @@ STATEMENTS = {
     lookups.upsert_lookup_cache: lookups.LOOKUP_CACHE_SQL,
     lookups.geocode_from_cache: lookups.CACHED_COORDINATES_SQL,
     lookups.plan_pending_lookups: lookups.PENDING_LOOKUPS_SQL,
+    lookups.propose_gazetteer_additions: lookups.PROPOSED_PLACES_SQL,
     lookups.compare_cache_with_gazetteer: lookups.CACHE_COMPARISON_SQL,
     lookups.lookup_usage_by_day: lookups.DAILY_USAGE_SQL,
     gazetteer.validate_gazetteer: gazetteer.PLACE_PROBLEMS_SQL,

@@ -15,9 +15,14 @@ from tests.support import data_dir, physical_plan, settings
 def test_a_hot_address_is_joined_by_many_tasks(cluster_like):
     locality = ["'' AS address2", "'Aldby' AS city", "'QA' AS state", "'01001' AS zip", "'VLD' AS country"]
     records = cluster_like.range(90_000, numPartitions=30).selectExpr(
-        "id AS record_id", "md5(string(id)) AS username", "IF(id % 3 = 0, 1, id % 5000) || ' Elm St' AS address1", *locality
+        "id AS record_id",
+        "md5(string(id)) AS username",
+        "IF(id % 3 = 0, 1, id % 5000) || ' Elm St' AS address1",
+        *locality,
+    )
+    places = cluster_like.range(5000).selectExpr(
+        "id AS place_id", "id || ' Elm Street' AS address1", *locality, "1D AS lat", "2D AS lng"
     )
-    places = cluster_like.range(5000).selectExpr("id AS place_id", "id || ' Elm Street' AS address1", *locality, "1D AS lat", "2D AS lng")
     scaled_down = {
         "spark.sql.shuffle.partitions": 40,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",

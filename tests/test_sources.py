@@ -12,11 +12,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from doorpin.plans.address_files import parse_multiline, read_address_csv
+from doorpin.plans.members import read_members_csv
 from doorpin.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import materialize, shared_folder
 from doorpin.sources.sinks import write_geocoded_csv, write_members_csv, write_pool
-from doorpin.sources.tables import read_parquet
+from doorpin.sources.tables import read_parquet, read_table
 from doorpin.sources.text_files import read_lines, read_pool
 from doorpin.sources.together import run_together
 from tests import brute_force
@@ -33,10 +34,17 @@ def test_lines_are_numbered_across_splits_parts_and_odd_names(cluster_like, tmp_
     for part in (100_000, 99_999, 3):
         (root / "parts" / f"part-{part:05d}").write_text(f"{part}\n")
 
-    files = {"a+b 100%é.csv": long, "packed.csv.gz": ["one", "two"], "parts": ["3", "99999", "100000"], "short.csv": ["  ", "", "no line end"]}
+    files = {
+        "a+b 100%é.csv": long,
+        "packed.csv.gz": ["one", "two"],
+        "parts": ["3", "99999", "100000"],
+        "short.csv": ["  ", "", "no line end"],
+    }
     with settings(cluster_like, {"spark.sql.files.maxPartitionBytes": 500, "spark.sql.files.openCostInBytes": 1}):
         found = tuples(read_lines(cluster_like, str(root)))
-    assert found == [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)]
+    assert found == [
+        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, start=1)
+    ]
 
 
 def test_read_address_csv(spark, tmp_path):
@@ -85,7 +93,9 @@ def test_multiline_records_are_those_of_pythons_reader(cluster_like, block_lines
 
 def test_a_pool_keeps_order_repeats_and_blank_lines(cluster_like, tmp_path):
     lines = ["", " Ash\t", "Ash", "de la Rue", "  ", *map(str, range(50)), ""]
-    write_pool(frame(cluster_like, "name_pool", [(idx * 3 - 5, line) for idx, line in enumerate(lines)][::-1]), str(tmp_path))
+    write_pool(
+        frame(cluster_like, "name_pool", [(idx * 3 - 5, line) for idx, line in enumerate(lines)][::-1]), str(tmp_path)
+    )
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert tuples(read_pool(cluster_like, str(tmp_path))) == [(idx, line.strip()) for idx, line in enumerate(lines)]
 
@@ -94,7 +104,12 @@ def test_the_geocoded_file_reads_back_exactly_and_in_order(cluster_like, tmp_pat
     chance = random.Random(5)
     texts = [" 1 Elm St ", "", None, "01001", 'a,"b"', "two\r\nlines", "back\\", "é🏠"]
     rows = [
-        (record_id, *chance.choices(texts, k=7), round(chance.uniform(1, 90), chance.randint(0, 16)), chance.uniform(-180, -1))
+        (
+            record_id,
+            *chance.choices(texts, k=7),
+            round(chance.uniform(1, 90), chance.randint(0, 16)),
+            chance.uniform(-180, -1),
+        )
         for record_id in range(400)
     ]
     table = frame(cluster_like, f"record_id bigint, {RECORD_COLUMNS}, lat double, lng double", rows[::-1])
@@ -112,6 +127,15 @@ def test_the_member_file(spark, tmp_path):
     assert text_of(tmp_path) == "aO'N,A,O'N,dummy,True,a@b\r\n\"b,c\", B,,dummy,False,\r\n,,,,,\r\n"
 
 
+def test_a_member_file_reads_back_as_the_roster(cluster_like, awkward_dir, tmp_path):
+    roster = read_table(cluster_like, awkward_dir, "member_roster")
+    write_members_csv(roster, str(tmp_path))
+    found, expected = (
+        rows.orderBy("member_id").drop("member_id") for rows in (read_members_csv(cluster_like, str(tmp_path)), roster)
+    )
+    assert found.collect() == expected.fillna("").collect()
+
+
 @pytest.mark.parametrize("target", [".", "notes.txt"])
 def test_an_export_replaces_nothing_but_an_earlier_export(spark, tmp_path, target):
     (tmp_path / "notes.txt").write_text("keep")

@@ -78,7 +78,9 @@ def test_members_are_loaded_once_and_keep_their_usernames(spark, tmp_path):
     for _ in range(2):
         store.load_members(first)
         assert tuples(store.members.read(), "member_id", "email") == [(6, "a@b")]
-        assert tuples(store.refused_members.read(), "status") == [("bad_email",), ("bad_email",), ("duplicate",), ("no_username",)]
+        assert tuples(store.refused_members.read(), "status") == [
+            ("bad_email",), ("bad_email",), ("duplicate",), ("no_username",)
+        ]
 
     statuses = store.load_members(roster((1, "ann", "a@b"), (9, "bo", "b@c")))
     assert tuples(statuses, "member_id", "status") == [(1, "duplicate"), (9, "created")]
