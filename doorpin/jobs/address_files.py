@@ -1,7 +1,5 @@
 """The main job: address CSV files in, the same rows with coordinates out."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +15,10 @@ from doorpin.sources.tables import read_parquet
 from doorpin.sources.text_files import entry_name, number_lines, read_lines, scan_lines
 from doorpin.sources.together import run_together
 
+_ROW = f"file_id string, line_no bigint, {RECORD_COLUMNS}, lat double, lng double, run_no int"
+_FAILURE = "file_id string, line_no bigint, line string, error string"
+_PROGRESS = "file_id string, stopped_at bigint, error string"
+
 
 class GeocodedFiles:
     """What the runs over a set of address files leave in their output folder.
@@ -31,19 +33,12 @@ class GeocodedFiles:
         self.spark = spark
         self.csv_path = f"{folder}/csv"
         self.rows_path = f"{folder}/rows"
-        self.quarantine = KeyedTable(
-            spark,
-            f"{folder}/quarantine",
-            ["file_id", "line_no"],
-            "file_id string, line_no bigint, line string, error string",
-        )
-        self.progress = KeyedTable(
-            spark, f"{folder}/progress", ["file_id"], "file_id string, stopped_at bigint, error string"
-        )
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id", "line_no"], _FAILURE)
+        self.progress = KeyedTable(spark, f"{folder}/progress", ["file_id"], _PROGRESS)
 
     def rows(self) -> DataFrame:
-        schema = f"file_id string, line_no bigint, {RECORD_COLUMNS}, lat double, lng double, run_no int"
-        return self.spark.read.schema(schema).parquet(self.rows_path)
+        """The geocoded rows of all runs."""
+        return self.spark.read.schema(_ROW).parquet(self.rows_path)
 
     def stops(self) -> DataFrame:
         """The files that are not finished, with the line and the reason at which each stopped."""
@@ -59,18 +54,22 @@ class GeocodedFiles:
             scanned = scan_lines(self.spark, input_path)
             lines = number_lines(_match(scanned, index, run_no=1), entry_name(self.spark, input_path))
         if stop:
-            lines = with_first_failure(lines, "line_no", ["file_id"]).filter(
-                "first_failure IS NULL OR line_no <= first_failure"
+            marked = with_first_failure(lines, "line_no", ["file_id"])
+            lines = marked.filter("first_failure IS NULL OR line_no <= first_failure")
+            progress = lines.groupBy("file_id", F.col("first_failure").alias("stopped_at")).agg(
+                F.max("error").alias("error")
             )
-        stopped = F.when(
-            F.lit(stop) & F.col("error").isNotNull(), F.struct(F.col("line_no").alias("stopped_at"), "error")
-        )
-        progress = lines.groupBy("file_id").agg(F.min(stopped).alias("stop")).select("file_id", "stop.*")
+        else:
+            progress = _finished(lines.select("file_id").distinct())
 
-        # Progress is emptied first and written last, so a run that broke off is never taken for one to resume.
+        # Progress is reset first and written last, so a run that broke off is never taken for one to resume.
         if self.progress.version() is not None:
             self.progress.replace(progress.limit(0))
-        self._deliver(lines, lambda: self.quarantine.replace(lines.filter("error IS NOT NULL")), keep_earlier=False)
+        run_together(
+            self.spark,
+            lambda: _write_geocoded(lines, self.csv_path, self.rows_path, by=["run_no"]),
+            lambda: self.quarantine.replace(lines.filter("error IS NOT NULL")),
+        )
         self.progress.replace(progress)
 
     def resume(self, input_path: str, index: DataFrame, multiline: bool = False) -> None:
@@ -83,33 +82,39 @@ class GeocodedFiles:
         stops = materialize(self.stops().drop("error"))
         if stops.isEmpty():
             return
-        name = entry_name(self.spark, input_path)
-        unfinished = lookup(scan_lines(self.spark, input_path).withColumn("file_id", name), stops, "file_id", "inner")
-        remaining = number_lines(unfinished.drop("file_id"), name).filter("line_no >= stopped_at")
+        remaining = self._remaining_lines(input_path, stops)
         lines = checkpoint(_match(join_quoted_lines(remaining) if multiline else remaining, index, run_no=2))
-        lines = lookup(lines.drop("stopped_at"), stops, "file_id")
+        failed_now_or_before = lookup(lines, stops, "file_id").filter("error IS NOT NULL OR line_no = stopped_at")
+        failures = failed_now_or_before.withColumn("cured", F.col("error").isNull())
+        run_together(
+            self.spark,
+            lambda: _write_geocoded(lines, f"{self.csv_path}/run_no=2", f"{self.rows_path}/run_no=2", by=[]),
+            lambda: self.quarantine.upsert(failures, removed="cured"),
+        )
+        self.progress.upsert(_finished(stops))
 
+    def _remaining_lines(self, input_path: str, stops: DataFrame) -> DataFrame:
+        """Each stopped file's lines from its stop on. Raises if the input no longer has that line."""
+        name = entry_name(self.spark, input_path)
+        unfinished = lookup(scan_lines(self.spark, input_path).withColumn("file_id", name), stops, "file_id", "inner")
+        lines = number_lines(unfinished.drop("file_id"), name)
         missing = stops.join(lines.filter("line_no = stopped_at"), "file_id", "left_anti").first()
         if missing:
-            raise FileNotFoundError(
-                f"{missing.file_id} stopped at line {missing.stopped_at}, which {input_path} no longer has"
-            )
-        failures = lines.filter("error IS NOT NULL OR line_no = stopped_at").withColumn(
-            "cured", F.col("error").isNull()
-        )
-        self._deliver(lines, lambda: self.quarantine.upsert(failures, removed="cured"), keep_earlier=True)
-        self.progress.upsert(stops.withColumns({"stopped_at": F.lit(None), "error": F.lit(None)}))
+            raise FileNotFoundError(f"{input_path} no longer has line {missing.stopped_at} of {missing.file_id}")
+        return lines.filter("line_no >= stopped_at").drop("stopped_at")
 
-    def _deliver(self, lines: DataFrame, write_quarantine: Callable[[], None], keep_earlier: bool) -> None:
-        rows = project_geocoded(lines.filter("lat IS NOT NULL"), ["file_id", "line_no", "run_no"])
-        run_together(
-            self.spark,
-            lambda: write_records(
-                rows, geocoded_record(), self.csv_path, "line_no", ["run_no", "file_id"], keep_earlier
-            ),
-            lambda: replacing(rows, self.rows_path, ["run_no"], keep_earlier).parquet(self.rows_path),
-            write_quarantine,
-        )
+
+def _finished(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_id", "NULL AS stopped_at", "NULL AS error")
+
+
+def _write_geocoded(lines: DataFrame, csv_path: str, rows_path: str, by: list[str]) -> None:
+    rows = project_geocoded(lines.filter("lat IS NOT NULL"), [*by, "file_id", "line_no"])
+    run_together(
+        lines.sparkSession,
+        lambda: write_records(rows, geocoded_record(), csv_path, "line_no", [*by, "file_id"]),
+        lambda: replacing(rows, rows_path, by).parquet(rows_path),
+    )
 
 
 def _match(lines: DataFrame, index: DataFrame, run_no: int) -> DataFrame:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from doorpin.functions.times import utc_date
 from doorpin.plans.geocoding import lookup_coordinates, project_geocoded, split_rejects
 from doorpin.schemas import RECORD_FIELDS
-from doorpin.sources import filesystem
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import checkpoint
 from doorpin.sources.sinks import replacing
@@ -29,27 +28,30 @@ def geocode_new_days(records: DataFrame, index: DataFrame, output: str) -> None:
     """
     spark = records.sparkSession
     ledger = ledger_table(spark, output)
-    # The ledger has one row per calendar day.
+    # All that this job collects is one row per calendar day.
     finished = {day for (day,) in ledger.read().select("received_day").collect()}
     pending = records.filter(_outside(finished)).select(
         "record_id", *RECORD_FIELDS, utc_date("received_at").alias("received_day")
     )
     rows = checkpoint(lookup_coordinates(pending, index).drop("match_key").hint("rebalance", "received_day"))
-    if rows.isEmpty():
+    counts = checkpoint(
+        rows.groupBy("received_day").agg(
+            F.count("*").alias("records"), F.count("place_id").alias("matched"), F.count("error").alias("rejected")
+        )
+    )
+    days = counts.collect()
+    if not days:
         return
 
     good, bad = split_rejects(rows)
-    geocoded = project_geocoded(good, ["received_day", "record_id", "place_id"])
+    geocoded, rejects = project_geocoded(good, ["received_day", "record_id"]), bad.drop("place_id", "lat", "lng")
     run_together(
         spark,
-        lambda: _write_days(geocoded, f"{output}/geocoded", finished),
-        lambda: _write_days(bad.drop("place_id", "lat", "lng"), f"{output}/rejects", finished),
+        lambda: _write_days(geocoded, f"{output}/geocoded", [day.received_day for day in days if not day.matched]),
+        lambda: _write_days(rejects, f"{output}/rejects", [day.received_day for day in days if not day.rejected]),
     )
     run_no = (ledger.version() or 0) + 1
-    days = rows.groupBy("received_day").agg(
-        F.count("*").alias("records"), F.count("place_id").alias("matched"), F.count("error").alias("rejected")
-    )
-    ledger.upsert(days.withColumn("run_no", F.lit(run_no)), run_no)
+    ledger.upsert(counts.withColumn("run_no", F.lit(run_no)), run_no)
 
 
 def _outside(days: set[date]) -> Column:
@@ -64,10 +66,9 @@ def _outside(days: set[date]) -> Column:
     return F.expr(" AND ".join(gaps) or "true")
 
 
-def _write_days(rows: DataFrame, path: str, finished: set[date]) -> None:
-    """Replace every unfinished day of a table with ``rows``, also one for which there are no rows this time."""
-    for name in filesystem.child_names(rows.sparkSession, path):
-        column, _, day = name.partition("=")
-        if column == "received_day" and date.fromisoformat(day) not in finished:
-            replacing(rows.drop(column).limit(0), f"{path}/{name}").parquet(f"{path}/{name}")
+def _write_days(rows: DataFrame, path: str, empty_days: list[date]) -> None:
+    """Write this run's days in place of an earlier attempt. A partitioned write skips days that have no rows."""
     replacing(rows, path, ["received_day"], keep_others=True).parquet(path)
+    for day in empty_days:
+        folder = f"{path}/received_day={day}"
+        replacing(rows.drop("received_day").limit(0), folder).parquet(folder)

@@ -47,8 +47,12 @@ def most_missed_streets(records: DataFrame, gazetteer: DataFrame, per_state: int
 
 def profile_fields(records: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Per text field: its null, blank, padded and distinct values, its longest, and its commonest non-blank one."""
-    values = records.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
-    profile = values.withColumn("stripped", strip_line("value")).groupBy("field_name").agg(
+    counted = records.unpivot([], list(fields), "field_name", "value").groupBy("field_name", "value").count()
+    every_field = records.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(fields))), F.lit(None), F.lit(0)
+    )
+    values = counted.union(every_field).withColumn("stripped", strip_line("value"))
+    profile = values.groupBy("field_name").agg(
         F.expr("sum(IF(value IS NULL, count, 0)) AS null_values"),
         F.expr("sum(IF(value IS NOT NULL AND stripped = '', count, 0)) AS blank_values"),
         F.expr("sum(IF(stripped <> '' AND stripped <> value, count, 0)) AS padded_values"),
@@ -112,6 +116,8 @@ def frequent_locations(records: DataFrame, one_in: int = 1_000) -> DataFrame:
         _located(records)
         .groupBy("merge_group")
         .agg(F.count("*").alias("total"), F.expr(f"approx_top_k_accumulate(match_key, {tracked}) AS sketch"))
+        # Without a grouping key, a task that gets no sketch would pass on an empty one, which Spark cannot do.
+        .groupBy(F.lit("all"))
         .agg(F.sum("total").alias("total"), F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"))
     )
     counts = merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")

@@ -49,9 +49,7 @@ def replacing(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: b
     return writer.partitionBy(*by) if by else writer
 
 
-def write_records(
-    rows: DataFrame, record: Column, path: str, order: str, by: Sequence[str] = (), keep_others: bool = False
-) -> None:
+def write_records(rows: DataFrame, record: Column, path: str, order: str, by: Sequence[str] = ()) -> None:
     """Write one ``record`` per row, sorted by the column ``order``, in place of an earlier output."""
     records = rows.select(*by, order, record.alias("value"))
     if by:
@@ -59,7 +57,7 @@ def write_records(
         ordered = records.repartitionByRange(task_count(rows.sparkSession), *by, order).sortWithinPartitions(*by, order)
     else:
         ordered = records.orderBy(order)
-    replacing(ordered.drop(order), path, by, keep_others).text(path, lineSep="\r\n")
+    replacing(ordered.drop(order), path, by).text(path, lineSep="\r\n")
 
 
 def write_geocoded_csv(rows: DataFrame, path: str, order: str = "record_id") -> None:

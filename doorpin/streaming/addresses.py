@@ -3,21 +3,38 @@
 ``index`` is joined to every batch, so it should be a stored table.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorpin.functions.times import DAY, HOUR, micros_between, period_start
 from doorpin.operators.joins import lookup
-from doorpin.plans.address_files import match_lines
+from doorpin.plans.address_files import match_lines, project_address
 from doorpin.plans.geocoding import lookup_coordinates, project_geocoded, with_match_key
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.text_files import number_lines, split_of_row, with_read_order
 from doorpin.sources.together import run_together
 from doorpin.streaming.batches import append_batch, cached, first_sightings, read_batches, start
 
+_MAX_BROADCAST_KEYS = 1_000_000
+_INDEX_ROWS_PER_KEY = 20
+
+
+def _narrowed(index: DataFrame, batch: DataFrame, add_keys: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For a batch far smaller than the index, just the entries that it needs; otherwise the whole index.
+
+    Such a batch's keys are counted and broadcast, so that a large index is only scanned and not shuffled each time.
+    """
+    batch_rows, index_rows = run_together(index.sparkSession, batch.count, index.count)
+    if batch_rows > min(_MAX_BROADCAST_KEYS, index_rows // _INDEX_ROWS_PER_KEY):
+        return index
+    return index.join(F.broadcast(add_keys(batch).select("match_key")), "match_key", "left_semi")
+
 
 def _write_geocoded_lines(lines: DataFrame, index: DataFrame, output: str, batch: int) -> None:
+    index = _narrowed(index, lines, lambda rows: with_match_key(project_address(rows)))
     with cached(match_lines(lines.select("file_id", "line_no", "line"), index)) as rows:
         geocoded = project_geocoded(rows.filter("lat IS NOT NULL"), ["file_id", "line_no"])
         rejects = rows.filter("error IS NOT NULL").select("file_id", "line_no", "username", "line", "error")
@@ -61,7 +78,7 @@ def monitor_match_rate(
     too_late = micros_between("submitted_at", "received_at") > max_delay_us
 
     def handle(rows: DataFrame, batch: int) -> None:
-        counted = lookup_coordinates(rows.filter(~too_late), index).select(
+        counted = lookup_coordinates(rows.filter(~too_late), _narrowed(index, rows, with_match_key)).select(
             period_start("submitted_at", HOUR), F.lit(1), F.col("error").isNull().cast("int")
         )
         totals = (
@@ -87,7 +104,9 @@ def queue_new_locations(
     """Append each non-empty key that the index lacks to the queue, once ever, with a record that has it."""
 
     def handle(rows: DataFrame, batch: int) -> None:
-        append_batch(lookup(rows, index, "match_key", "left_anti"), f"{output}/queue", batch)
+        with cached(rows) as new:
+            known = _narrowed(index, new, lambda keyed: keyed)
+            append_batch(lookup(new, known, "match_key", "left_anti"), f"{output}/queue", batch)
 
     # Keys are reduced before the join, because a stateful query cannot split a hot join key adaptively.
     keys = with_match_key(records).select("match_key", "record_id").filter("match_key <> ''")

@@ -7,7 +7,7 @@ from doorpin.session import build_session
 from doorpin.sources.scratch import materialize
 from doorpin.sources.tables import read_table
 from tests.awkward_tables import write_awkward_tables
-from tests.support import settings
+from tests.support import CLUSTER_LIKE, settings
 
 
 @pytest.fixture(scope="session")
@@ -28,17 +28,8 @@ def spark():
 
 @pytest.fixture
 def cluster_like(spark):
-    """The session, made to treat tiny tables as it would large ones: no broadcasts and no merging of partitions.
-
-    Its time zone is far from UTC, which no result may depend on.
-    """
-    values = {
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
-        "spark.sql.shuffle.partitions": 5,
-        "spark.sql.session.timeZone": "Asia/Kathmandu",
-    }
-    with settings(spark, values):
+    """The session, with the ``CLUSTER_LIKE`` settings."""
+    with settings(spark, CLUSTER_LIKE):
         yield spark
 
 

@@ -19,6 +19,16 @@ from doorpin.schemas import TABLES
 
 START = datetime(2025, 5, 5, tzinfo=UTC)
 
+# These make Spark treat tiny tables as it would large ones: no broadcasts and no merging of partitions.
+# The time zone is far from UTC, which no result may depend on.
+CLUSTER_LIKE = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 5,
+    "spark.sql.session.timeZone": "Asia/Kathmandu",
+}
+
 
 def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)

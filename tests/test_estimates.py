@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from doorpin.learning import classifier, location_tagger, lookup_misses, match_scorer
 from doorpin.plans.lookups import latency_quantiles
 from doorpin.plans.member_geography import region_centers
-from doorpin.plans.reports import distinct_locations, frequent_locations
+from doorpin.plans.reports import distinct_locations, frequent_locations, profile_fields
 from doorpin.queries import learning, lookups, members, reports, tolerant
 from doorpin.sources.tables import read_table, read_tables
 from tests import brute_force
@@ -79,8 +79,8 @@ def assert_frequent_keys(estimates, records: list[dict]):
     )
 
 
-def test_frequent_locations(spark, folder):
-    assert_frequent_keys(reports.approx_frequent_locations(spark, folder), rows_in(folder, "address_records"))
+def test_frequent_locations(cluster_like, folder):
+    assert_frequent_keys(reports.approx_frequent_locations(cluster_like, folder), rows_in(folder, "address_records"))
 
 
 @pytest.mark.parametrize("tasks", [1, 9])
@@ -90,6 +90,12 @@ def test_frequent_locations_among_more_keys_than_the_sketch_holds(spark, many_re
     )
 
 
+def test_reports_on_no_records(spark):
+    nothing = frame(spark, "address_records", [])
+    assert frequent_locations(nothing).collect() == distinct_locations(nothing).collect() == []
+    assert tuples(profile_fields(nothing).drop("field_name")) == [(0, 0, 0, 0, None, None, 0)] * 7
+
+
 def assert_quantiles(estimates, log: list[dict]):
     days = defaultdict(dict)
     for request in log:

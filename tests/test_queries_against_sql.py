@@ -1,9 +1,11 @@
 """Every query that SQL can state must return what DuckDB makes of that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from doorpin.queries import address_lines, gazetteer, geocoding, lookups, members, pools, reports, tolerant
-from tests.support import assert_same_table, data_dir, run_sql
+from tests.support import CLUSTER_LIKE, assert_same_table, data_dir, run_sql, settings
 
 STATEMENTS = {
     geocoding.geocode_address_table: geocoding.GEOCODED_RECORDS_SQL,
@@ -64,17 +66,24 @@ STATEMENTS = {
     reports.sample_records_for_review: reports.REVIEW_SAMPLE_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
+@pytest.fixture(scope="module")
+def results(request, spark, awkward_dir):
+    """The pending Spark and DuckDB results of each selected case. Several run at once, to save time."""
+    setups = {"sample": (spark, data_dir("sf0.001")), "awkward": (spark.newSession(), awkward_dir)}
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+
+    def run(query, tables: str):
+        return query(*setups[tables]).toArrow(), run_sql(STATEMENTS[query], setups[tables][1])
 
-@each_query
-def test_on_sample_tables(spark, query):
-    folder = data_dir("sf0.001")
-    assert_same_table(query(spark, folder).toArrow(), run_sql(STATEMENTS[query], folder))
+    with settings(setups["awkward"][0], CLUSTER_LIKE), ThreadPoolExecutor(5) as threads:
+        yield {(case["query"], case["tables"]): threads.submit(run, **case) for case in cases}
+        threads.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_awkward_tables(cluster_like, awkward_dir, query):
-    expected = run_sql(STATEMENTS[query], awkward_dir)
-    assert expected.num_rows > 0
-    assert_same_table(query(cluster_like, awkward_dir).toArrow(), expected)
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_agrees_with_its_sql(results, query, tables):
+    actual, expected = results[query, tables].result()
+    assert expected.num_rows > 0 or tables == "sample"
+    assert_same_table(actual, expected)
