@@ -6,10 +6,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpin.jobs.address_files import GeocodedFiles, geocode_files, resume_files
+from doorpin.jobs.address_files import GeocodedFiles, geocode_files, read_index, resume_files
 from doorpin.jobs.generation import generate_geocoded_files, generate_member_files
+from doorpin.jobs.members import MemberStore
+from doorpin.plans.members import read_members_csv
 from doorpin.queries import address_lines, gazetteer, geocoding, learning, lookups, members, pools, reports, tolerant
 from doorpin.session import build_session
+from doorpin.sources.filesystem import check_locations
+from doorpin.sources.scratch import materialize
+from doorpin.streaming.addresses import geocode_landing_files
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -37,6 +42,20 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> int:
     return _summarize(resume_files(spark, options.input, options.gazetteer, options.output, options.multiline))
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
+    check_locations(spark, [options.input, options.gazetteer], options.output)
+    index = materialize(read_index(spark, options.gazetteer))
+    geocode_landing_files(spark, options.input, index, options.output, options.interval).awaitTermination()
+    return 0
+
+
+def _load_members(spark: SparkSession, options: argparse.Namespace) -> int:
+    check_locations(spark, [options.input], options.output)
+    rows = MemberStore(spark, options.output).load_members(read_members_csv(spark, options.input))
+    rows.groupBy("status").count().show()
+    return 0
+
+
 def _generate(spark: SparkSession, options: argparse.Namespace) -> int:
     pools, rest = (options.names, options.addresses), (options.output, options.seed, options.password)
     if options.gazetteer:
@@ -69,11 +88,17 @@ def _parser() -> argparse.ArgumentParser:
 
     geocode = command("geocode", _geocode, "append coordinates to address CSV files; exits with 1 if a file stopped")
     resume = command("resume", _resume, "finish the files at which an earlier run stopped")
-    for subparser in (geocode, resume):
-        subparser.add_argument("input", help="an address file, or a folder of them")
+    watch = command("watch", _watch, "geocode the address CSV files that land in a folder, each once")
+    watch.add_argument("--interval", help="keep running and look for new files this often, such as '1 minute'")
+    for subparser in (geocode, resume, watch):
+        subparser.add_argument("input", help="where the address files are")
         subparser.add_argument("--gazetteer", required=True, help="the Parquet table of known places")
+    for subparser in (geocode, resume):
         subparser.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
 
+    load = command("load-members", _load_members, "validate a member file and store each username once")
+    load.add_argument("input", help="the member file")
+
     generate = command("generate", _generate, "write test members and their addresses")
     generate.add_argument("-x", "--count", type=int, required=True, help="the number of members")
     generate.add_argument("-n", "--names", required=True, help="a file with one name per line")
@@ -82,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0, help="the same seed gives the same members")
     generate.add_argument("--gazetteer", help="also geocode the addresses, with this Parquet table")
 
-    for subparser in (geocode, resume, generate):
+    for subparser in (geocode, resume, watch, load, generate):
         subparser.add_argument("--output", required=True, help="the folder to write to")
     for subparser in (geocode, generate):
         subparser.add_argument("--on-failure", choices=["skip", "stop"], default="skip", help="what a failed row does")

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, spread
 from doorpin.plans.address_files import join_quoted_lines, match_lines
 from doorpin.plans.geocoding import build_index, project_geocoded, stops_on_failure, with_first_failure
 from doorpin.schemas import RECORD_COLUMNS, TABLES
 from doorpin.sources.filesystem import check_locations
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import checkpoint, materialize
-from doorpin.sources.sinks import geocoded_record, replacing, write_records
-from doorpin.sources.tables import read_parquet
+from doorpin.sources.sinks import add_empty_outputs, geocoded_record, replacing, write_records
+from doorpin.sources.tables import empty_table, read_parquet
 from doorpin.sources.text_files import entry_name, number_lines, read_lines, scan_lines
 from doorpin.sources.together import run_together
 
@@ -56,21 +56,20 @@ class GeocodedFiles:
         if stop:
             marked = with_first_failure(lines, "line_no", ["file_id"])
             lines = marked.filter("first_failure IS NULL OR line_no <= first_failure")
-            progress = lines.groupBy("file_id", F.col("first_failure").alias("stopped_at")).agg(
-                F.max("error").alias("error")
-            )
-        else:
-            progress = _finished(lines.select("file_id").distinct())
 
         # Progress is reset first and written last, so a run that broke off is never taken for one to resume.
         if self.progress.version() is not None:
-            self.progress.replace(progress.limit(0))
-        run_together(
+            self.progress.replace(empty_table(self.spark, _PROGRESS))
+        files, *_ = run_together(
             self.spark,
+            lambda: checkpoint(_summarize_files(lines)),
             lambda: _write_geocoded(lines, self.csv_path, self.rows_path, by=["run_no"]),
             lambda: self.quarantine.replace(lines.filter("error IS NOT NULL")),
         )
-        self.progress.replace(progress)
+        without_rows = files.filter("geocoded = 0").select("run_no", "file_id")
+        if not without_rows.isEmpty():
+            add_empty_outputs(spread(without_rows, "file_id"), self.csv_path)
+        self.progress.replace(files if stop else _finished(files))
 
     def resume(self, input_path: str, index: DataFrame, multiline: bool = False) -> None:
         """Finish each stopped file as run 2: retry its failed line, then go on past any failure.
@@ -104,6 +103,16 @@ class GeocodedFiles:
         return lines.filter("line_no >= stopped_at").drop("stopped_at")
 
 
+def _summarize_files(lines: DataFrame) -> DataFrame:
+    """Per file, its ``geocoded`` lines and the line and reason of its first failure."""
+    failure = F.when(F.col("error").isNotNull(), F.struct(F.col("line_no").alias("stopped_at"), "error"))
+    files = lines.groupBy("run_no", "file_id", "error").agg(
+        F.count("lat").alias("geocoded"), F.min("line_no").alias("line_no")
+    )
+    summary = files.groupBy("run_no", "file_id").agg(F.sum("geocoded").alias("geocoded"), F.min(failure).alias("first"))
+    return summary.select("run_no", "file_id", "geocoded", "first.*")
+
+
 def _finished(files: DataFrame) -> DataFrame:
     return files.selectExpr("file_id", "NULL AS stopped_at", "NULL AS error")
 

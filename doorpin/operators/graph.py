@@ -1,5 +1,8 @@
 """Connected components and pointer chains of any length, in a logarithmic number of passes."""
 
+import itertools
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -9,6 +12,7 @@ from doorpin.operators.joins import lookup
 from doorpin.sources.scratch import materialize
 
 _JUMPS_PER_PASS = 3
+_BATCHES_IN_MEMORY = 500
 
 
 def label_components(rows: DataFrame, vertex: str, edges: DataFrame, name: str) -> DataFrame:
@@ -42,11 +46,7 @@ def _relabel(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
 def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     """For each vertex, the lowest vertex that any one task finds it connected to."""
 
-    def lowest_connected(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+    def lowest_connected(table: pa.Table) -> pa.RecordBatch:
         vertices, ends = np.unique(np.concatenate([end.to_numpy() for end in table.columns]), return_inverse=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(vertices))
@@ -56,11 +56,15 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
                 root = root[root]
             ends = root[ends]
             ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"vertex": vertices, "root": vertices[root]})
+        return pa.record_batch({"vertex": vertices, "root": vertices[root]})
+
+    def in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in itertools.batched(batches, _BATCHES_IN_MEMORY):
+            yield lowest_connected(pa.Table.from_batches(portion))
 
     # Rebalancing keeps a vertex's edges together unless they are too many for one task.
     adjacency = edges.union(edges.select("dst", "src")).hint("rebalance", "src")
-    local = adjacency.mapInArrow(lowest_connected, "vertex bigint, root bigint")
+    local = adjacency.mapInArrow(in_portions, "vertex bigint, root bigint")
     return local.groupBy("vertex").agg(F.min("root").alias("root"))
 
 

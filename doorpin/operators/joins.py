@@ -2,17 +2,24 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorpin.sources.scratch import checkpoint
+
+_SHARE_SAMPLED_FOR_HOT_KEYS = 0.01
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, of which any share may have one key, to a ``table`` with few rows per key.
 
-    Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits a hot
-    key over many tasks, but only if both sides come straight out of a shuffle, which a table just
-    grouped by the same key does not. Joining on a hash of the key as well gives that side a shuffle of
-    its own, and lets the sort compare numbers in place of long texts.
+    Spark broadcasts the table if it finds it small enough. Otherwise a hot key is split over many tasks: by
+    adaptive execution, which costs no extra pass, or by salting if the session's settings rule that out.
+
+    Adaptive execution splits a key only if both sides come straight out of a shuffle, which a table just grouped
+    by the same key does not. Joining on a hash of the key as well gives that side a shuffle of its own, and lets
+    the sort compare numbers in place of long texts.
     """
     keys = [on] if isinstance(on, str) else list(on)
     left, right = rows.schema, table.schema
@@ -20,7 +27,42 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
         if left[key].dataType.simpleString() != right[key].dataType.simpleString():
             raise TypeError(f"{key} is {left[key].dataType} on one side and {right[key].dataType} on the other")
     digest = F.xxhash64(*keys).alias("_digest")
-    return rows.select("*", digest).join(table.select("*", digest), ["_digest", *keys], how).drop("_digest")
+    rows, table, added = rows.select("*", digest), table.select("*", digest), ["_digest"]
+    if not _splits_hot_keys(rows.sparkSession) and (salts := _salts_of_hot_keys(rows)) is not None:
+        rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+        table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        added.append("_salt")
+    return rows.join(table, [*added, *keys], how).drop(*added)
+
+
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether adaptive execution will notice and split a hot join key.
+
+    With very many partitions, tasks report only the average size of their output blocks unless told otherwise.
+    """
+    setting = spark.conf.get
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(setting(switch).lower() == "true" for switch in switches) and (
+        int(setting("spark.sql.shuffle.partitions")) <= int(
+            setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")
+        )
+        or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
+    )
+
+
+def _salts_of_hot_keys(rows: DataFrame) -> Column | None:
+    """For a row's ``_digest``, the number of tasks that its key's share of the rows calls for; none if always one.
+
+    Fewer keys than there are tasks can have more than one task's share, which bounds what is collected.
+    """
+    counts = checkpoint(rows.sample(_SHARE_SAMPLED_FOR_HOT_KEYS, seed=0).groupBy("_digest").count())
+    tasks = F.ceil(F.col("count") * task_count(rows.sparkSession) / counts.agg(F.sum("count")).scalar())
+    hot = counts.select(tasks.alias("tasks"), "_digest").filter("tasks > 1").collect()
+    if not hot:
+        return None
+    salts, digests = np.array(sorted(hot, reverse=True)).T
+    by_digest = F.map_from_arrays(F.lit(digests), F.lit(salts))
+    return F.when(F.col("_digest").isin(digests.tolist()), by_digest[F.col("_digest")]).otherwise(1)
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ _QUANTILE_ACCURACY = 10_000
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 0) -> DataFrame:
     """Number all rows from ``start``, without gaps, in an ``order`` that has no ties.
 
-    The rows are sorted into ranges, and only each range's row count is collected.
+    The rows are sorted into ranges, and only each range's row count is collected. The result is stored in that
+    order, so it can be written out without another sort.
     """
     ranged = checkpoint(
         rows.orderBy(*order).withColumns({"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})

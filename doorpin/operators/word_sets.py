@@ -32,9 +32,8 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
     candidates = _sharing_a_subset(queries.filter(is_short), items.filter(is_short), threshold, k)
     if not queries.select("size").union(items.select("size")).filter(~is_short).isEmpty():
         may_match_long = F.col("size") >= math.ceil(threshold * (longest_short + 1))
-        long_pairs = _sharing_a_rare_word(
-            queries.filter(may_match_long), items.filter(may_match_long), threshold, longest_short
-        )
+        unrepeated = top_per_key(items.filter(may_match_long), ["whole"], ["item"], k, "_rank")
+        long_pairs = _sharing_a_rare_word(queries.filter(may_match_long), unrepeated, threshold, longest_short)
         candidates = candidates.unionByName(long_pairs)
 
     pairs = lookup(candidates.distinct(), items.select("item", F.col("words").alias("item_words")), "item")
@@ -49,8 +48,13 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
-    distinct = F.array_distinct(words("text"))
-    return texts.filter("trim(text) <> ''").withColumn("words", distinct).withColumn("size", F.size("words"))
+    """Add the distinct ``words``, their number ``size``, their ``hashes``, and ``whole``: a hash of the set."""
+    return (
+        texts.filter("trim(text) <> ''")
+        .withColumn("words", F.array_distinct(words("text")))
+        .withColumns({"size": F.size("words"), "hashes": F.transform("words", lambda word: F.xxhash64(word))})
+        .withColumn("whole", F.expr("aggregate(hashes, 0L, (total, hash) -> total ^ hash)"))
+    )
 
 
 def _reaches(threshold: Fraction, shared: Column, either: Column) -> Column:
@@ -59,13 +63,7 @@ def _reaches(threshold: Fraction, shared: Column, either: Column) -> Column:
 
 def _subsets(texts: DataFrame, threshold: Fraction) -> DataFrame:
     """One row per way to drop words and still reach the threshold: a hash ``subset`` of the ``kept`` words."""
-    rows = texts.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word))).withColumns(
-        {
-            "subset": F.expr("aggregate(hashes, 0L, (total, hash) -> total ^ hash)"),
-            "kept": F.col("size"),
-            "last": F.lit(0),
-        }
-    )
+    rows = texts.withColumns({"subset": F.col("whole"), "kept": F.col("size"), "last": F.lit(0)})
     for dropped in range(_MAX_DROPPED):
         may_drop = (F.col("size") - F.col("kept") == dropped) & _reaches(threshold, F.col("kept") - 1, F.col("size"))
         choices = F.sequence("last", F.when(may_drop, F.col("size")).otherwise(F.col("last")))

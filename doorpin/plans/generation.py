@@ -141,7 +141,7 @@ def check_pool(addresses: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
 
 def pool_from_records(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """An address pool with one line for each place that some record matches.
+    """An address pool, sorted by ``idx``, with one line for each place that some record matches.
 
     A line is made of the place's own fields, so it is sure to geocode and holds nothing that a person typed.
     """

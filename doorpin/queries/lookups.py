@@ -62,7 +62,7 @@ def plan_pending_lookups(spark: SparkSession, data_dir: str, output: str | None
         *read_tables(spark, data_dir, "address_records", "gazetteer"), _cache(spark, data_dir)
     )
     output = output or new_folder(spark, "queue")
-    replacing(queue.orderBy("queue_position"), output).parquet(output)
+    replacing(queue, output).parquet(output)
     return queue
 
 

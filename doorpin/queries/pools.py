@@ -93,7 +93,7 @@ FROM {sql.geocoded_lines(f"(SELECT idx, {sql.strip('line')} AS line FROM address
 def build_address_pool(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a pool of the places that submitted addresses match, free of personal details, and return its lines."""
     pool = generation.pool_from_records(*read_tables(spark, data_dir, "address_records", "gazetteer"))
-    write_pool(pool, output or new_folder(spark, "pool"))
+    write_pool(pool, output or new_folder(spark, "pool"), is_sorted=True)
     return pool
 
 

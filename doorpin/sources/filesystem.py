@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -50,6 +50,11 @@ def new_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def input_file_count(rows: DataFrame) -> int:
+    """The number of files that a DataFrame reads, without fetching their names."""
+    return len(rows._jdf.inputFiles())
+
+
 def parquet_layout(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number of row groups and of rows in one Parquet file, from its footer."""
     parquet = spark._jvm.org.apache.parquet.hadoop

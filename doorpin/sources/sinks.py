@@ -49,15 +49,24 @@ def replacing(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: b
     return writer.partitionBy(*by) if by else writer
 
 
-def write_records(rows: DataFrame, record: Column, path: str, order: str, by: Sequence[str] = ()) -> None:
-    """Write one ``record`` per row, sorted by the column ``order``, in place of an earlier output."""
-    records = rows.select(*by, order, record.alias("value"))
+def write_records(rows: DataFrame, record: Column, path: str, order: str | None, by: Sequence[str] = ()) -> None:
+    """Write one ``record`` per row in place of an earlier output, sorted by ``order`` unless the rows already are."""
+    sort_keys = [*by, order] if order else list(by)
+    records = rows.select(*sort_keys, record.alias("value"))
     if by:
         # Opening many small files takes longer than filling them, so all tasks share that work.
-        ordered = records.repartitionByRange(task_count(rows.sparkSession), *by, order).sortWithinPartitions(*by, order)
-    else:
-        ordered = records.orderBy(order)
-    replacing(ordered.drop(order), path, by).text(path, lineSep="\r\n")
+        tasks = task_count(rows.sparkSession)
+        records = records.repartitionByRange(tasks, *sort_keys).sortWithinPartitions(*sort_keys)
+    elif order:
+        records = records.orderBy(order)
+    replacing(records.select(*by, "value"), path, by).text(path, lineSep="\r\n")
+
+
+def add_empty_outputs(subfolders: DataFrame, path: str) -> None:
+    """Add to an output one subfolder with an empty part for each row, named by the row's columns."""
+    # The CSV writer opens a part for a row whose only value is null, and then writes no line for it.
+    placeholders = subfolders.withColumn("value", F.lit(None).cast("string"))
+    placeholders.write.mode("append").partitionBy(*subfolders.columns).csv(path)
 
 
 def write_geocoded_csv(rows: DataFrame, path: str, order: str = "record_id") -> None:
@@ -75,6 +84,6 @@ def write_address_csv(members: DataFrame, path: str) -> None:
     write_records(members, member_address_record(), path, "member_id")
 
 
-def write_pool(pool: DataFrame, path: str) -> None:
+def write_pool(pool: DataFrame, path: str, is_sorted: bool = False) -> None:
     """Write a pool so that ``read_pool`` finds its lines in ``idx`` order."""
-    write_records(pool, F.col("line"), path, "idx")
+    write_records(pool, F.col("line"), path, None if is_sorted else "idx")

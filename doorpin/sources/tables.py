@@ -1,11 +1,13 @@
 """Parquet tables with declared schemas."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from doorpin.schemas import TABLES
-from doorpin.sources.filesystem import parquet_layout
+from doorpin.sources.filesystem import input_file_count, parquet_layout
 
 _ROWS_WORTH_SPREADING = 20_000
 
@@ -18,10 +20,9 @@ def read_parquet(spark: SparkSession, path: str, schema: str, spread: bool = Tru
     """
     rows = spark.read.schema(schema).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    files = rows.inputFiles() if spread else []
-    if 2 * len(files) > cores:
+    if not spread or 2 * input_file_count(rows) > cores:
         return rows
-    layouts = [parquet_layout(spark, file) for file in files]
+    layouts = [parquet_layout(spark, unquote(file)) for file in rows.inputFiles()]
     if 2 * sum(groups for groups, _ in layouts) > cores or sum(count for _, count in layouts) < _ROWS_WORTH_SPREADING:
         return rows
     leading_ids = [name for name, kind in rows.dtypes[:2] if kind == "bigint"]

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from doorpin.functions.times import DAY, HOUR, micros_between, period_start
-from doorpin.operators.joins import lookup
 from doorpin.plans.address_files import match_lines, project_address
 from doorpin.plans.geocoding import lookup_coordinates, project_geocoded, with_match_key
 from doorpin.sources.keyed_table import KeyedTable
@@ -106,9 +105,8 @@ def queue_new_locations(
     def handle(rows: DataFrame, batch: int) -> None:
         with cached(rows) as new:
             known = _narrowed(index, new, lambda keyed: keyed)
-            append_batch(lookup(new, known, "match_key", "left_anti"), f"{output}/queue", batch)
+            append_batch(new.join(known, "match_key", "left_anti"), f"{output}/queue", batch)
 
-    # Keys are reduced before the join, because a stateful query cannot split a hot join key adaptively.
     keys = with_match_key(records).select("match_key", "record_id").filter("match_key <> ''")
     return start(first_sightings(keys, ["match_key"]), handle, output, interval, "update")
 

@@ -14,6 +14,7 @@ from doorpin.cli import main, named_queries
 from doorpin.jobs.address_files import GeocodedFiles, geocode_files, resume_files
 from doorpin.jobs.generation import generate_geocoded_files, generate_member_files
 from doorpin.jobs.lookups import geocode_files_remotely, http_service
+from doorpin.jobs.members import MemberStore
 from doorpin.plans.generation import generate_and_geocode, generate_members, pool_from_records
 from doorpin.plans.geocoding import geocode
 from doorpin.sources.keyed_table import KeyedTable
@@ -100,7 +101,7 @@ def test_stop_resume_and_start_over(spark, inbox, gazetteer, out):
     with pytest.raises(FileNotFoundError):
         resume_files(spark, inbox, gazetteer, str(out))
     result = geocode_files(spark, inbox, gazetteer, str(out), on_failure="stop")
-    assert outputs(out, 1) == {"clean.csv": ELM_OUT + OAK_OUT + ELM_OUT, "middle.csv": ELM_OUT}
+    assert outputs(out, 1) == {"clean.csv": ELM_OUT + OAK_OUT + ELM_OUT, "header.csv": "", "middle.csv": ELM_OUT}
     assert tuples(result.stops()) == [("header.csv", 1, "short_record"), ("middle.csv", 2, "no_match")]
     first_run = snapshot(out / "csv" / "run_no=1")
 
@@ -124,7 +125,7 @@ def test_stop_resume_and_start_over(spark, inbox, gazetteer, out):
     assert snapshot(out) == finished
 
     geocode_files(spark, f"{inbox}/header.csv", gazetteer, str(out), on_failure="stop")
-    assert outputs(out, 1) == outputs(out, 2) == {}
+    assert (outputs(out, 1), outputs(out, 2)) == ({"header.csv": ""}, {})
     assert result.rows().isEmpty() and result.quarantine.read().count() == 1
 
 
@@ -159,7 +160,7 @@ def test_a_remote_service_is_asked_once_per_key_with_pauses(spark, tmp_path, inb
         (later.requested_at - earlier.requested_at).total_seconds() >= 0.05
         for earlier, later in itertools.pairwise(requests)
     )
-    assert outputs(out, 1) == {"clean.csv": ELM_OUT * 2, "middle.csv": ELM_OUT * 2}
+    assert outputs(out, 1) == {"clean.csv": ELM_OUT * 2, "header.csv": "", "middle.csv": ELM_OUT * 2}
 
     answer("1 New Way, Aldby QA 01001 VLD", 3.5, 4.5)
     assert len(run()) == 4
@@ -286,6 +287,12 @@ def test_the_command_line(spark, inbox, pools, gazetteer, out, capsys):
         ["generate", "-x", "5", "-n", pools[0], "-a", pools[1], "--password", "dummy", "--output", str(out / "made")]
     ) == 0
     assert len(records_in(out / "made" / "members")) == 5
+    assert main(["load-members", str(out / "made" / "members"), "--output", str(out / "store")]) == 0
+    store = MemberStore(spark, str(out / "store"))
+    assert store.members.read().count() + store.refused_members.read().count() == 5
+
+    assert main(["watch", inbox, "--gazetteer", gazetteer, "--output", str(out / "watched")]) == 0
+    assert spark.read.parquet(str(out / "watched" / "geocoded")).count() == 7
 
     assert main(["query", "profile_address_fields", data_dir("sf0.001"), "--save", str(out / "profile")]) == 0
     assert spark.read.parquet(str(out / "profile")).count() == 7

@@ -1,4 +1,7 @@
-"""The column expressions, on chosen cases and against plain Python on many generated ones."""
+"""The column expressions, on chosen cases and against plain Python on many generated ones.
+
+All texts here are made up, the untidy and damaged ones too.
+"""
 
 import csv
 import io

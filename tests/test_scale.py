@@ -12,7 +12,8 @@ from doorpin.sources.scratch import checkpoint
 from tests.support import data_dir, physical_plan, settings
 
 
-def test_a_hot_address_is_joined_by_many_tasks(cluster_like):
+@pytest.mark.parametrize("adaptive", [True, False], ids=["adaptive", "salted"])
+def test_a_hot_address_is_joined_by_many_tasks(cluster_like, adaptive):
     locality = ["'' AS address2", "'Aldby' AS city", "'QA' AS state", "'01001' AS zip", "'VLD' AS country"]
     records = cluster_like.range(90_000, numPartitions=30).selectExpr(
         "id AS record_id",
@@ -25,6 +26,7 @@ def test_a_hot_address_is_joined_by_many_tasks(cluster_like):
     )
     scaled_down = {
         "spark.sql.shuffle.partitions": 40,
+        "spark.sql.adaptive.enabled": adaptive,
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.forceOptimizeSkewedJoin": False,

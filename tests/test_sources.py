@@ -1,4 +1,4 @@
-"""Reading and writing files and stored tables."""
+"""Reading and writing files and stored tables. All lines and addresses here are made up."""
 
 import csv
 import gzip
@@ -189,7 +189,7 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_only_tables_with_few_row_groups_are_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
+    cores, tmp_path = spark.sparkContext.defaultParallelism, tmp_path / "100% odd"
     for files in (1, cores + 1):
         spark.range(30_000, numPartitions=files).write.parquet(str(tmp_path / str(files)))
         plan = physical_plan(read_parquet(spark, str(tmp_path / str(files)), "id bigint"))
