@@ -116,8 +116,10 @@ class PointIndex:
         With ``shrink``, a query's reach falls to the least distance within which a point is sure to lie.
         """
         position = {f"query_{axis}": value for axis, value in in_space().items()}
-        frontier = spread(queries, "label", "lat").withColumns(position | {"reach": F.lit(reach)}).withColumnsRenamed(
-            {"label": "query", "lat": "query_lat", "lng": "query_lng"}
+        frontier = (
+            spread(queries, "label", "lat")
+            .withColumns(position | {"reach": F.lit(reach)})
+            .withColumnsRenamed({"label": "query", "lat": "query_lat", "lng": "query_lng"})
         )
         for axis in _AXES:
             first, last = (F.floor((F.col(f"query_{axis}") + shift) / self._side) for shift in (-reach, reach))

@@ -27,9 +27,8 @@ def find_problems(gazetteer: DataFrame, postal_areas: DataFrame) -> DataFrame:
     """One row per ``place_id`` and ``problem``. A ``shadowed`` place loses its own key to a lower one."""
     winners = build_index(gazetteer).select("match_key", F.col("place_id").alias("winner"))
     places = with_match_key(gazetteer).withColumn("zip", F.when(F.col("zip").isNotNull(), strip_line("zip")))
-    checked = lookup(
-        lookup(places, winners, "match_key"), postal_areas.select("zip", F.lit(True).alias("known_zip")), "zip"
-    )
+    known_zips = postal_areas.select("zip", F.lit(True).alias("known_zip"))
+    checked = lookup(lookup(places, winners, "match_key"), known_zips, "zip")
     problems = {
         "no_street": match_key("address1") == "",
         "bad_coordinates": ~is_usable(),

@@ -71,13 +71,14 @@ def latest_answers(log: DataFrame) -> DataFrame:
 
 def geocode_with_cache(records: DataFrame, gazetteer: DataFrame, cache: DataFrame) -> DataFrame:
     """Every record with its coordinates and their ``origin``: gazetteer, cache, known_miss or unknown."""
-    listed = build_index(gazetteer).select(
-        "match_key", F.struct(F.lit("gazetteer").alias("origin"), "lat", "lng").alias("listed")
-    )
+    listed = F.struct(F.lit("gazetteer").alias("origin"), "lat", "lng")
     origin = F.when(F.col("outcome") == RESOLVED, "cache").otherwise("known_miss")
-    cached = cache.select("match_key", F.struct(origin.alias("origin"), "lat", "lng").alias("cached"))
-    answers = listed.join(cached, "match_key", "full").select(
-        "match_key", F.coalesce("listed", "cached").alias("answer")
+    cached = F.struct(origin.alias("origin"), "lat", "lng")
+    answers = (
+        build_index(gazetteer)
+        .select("match_key", listed.alias("listed"))
+        .join(cache.select("match_key", cached.alias("cached")), "match_key", "full")
+        .select("match_key", F.coalesce("listed", "cached").alias("answer"))
     )
     return lookup(with_match_key(records), answers, "match_key").selectExpr(
         "record_id", "coalesce(answer.origin, 'unknown') AS origin", "answer.lat", "answer.lng"
@@ -104,7 +105,7 @@ def pending_lookups(records: DataFrame, gazetteer: DataFrame, cache: DataFrame,
 def proposed_places(records: DataFrame, gazetteer: DataFrame, cache: DataFrame) -> DataFrame:
     """Gazetteer rows for the unmatched keys that the service has resolved, with the ``records`` each would rescue.
 
-    The fields are those of the key's first record, so adding the row makes exactly that key match.
+    The fields are those of the key's first record, so adding the row makes that key match.
     """
     wanted = (
         unmatched(records, gazetteer)
@@ -164,14 +165,13 @@ def usage_by_day(log: DataFrame, pause_ms: int = PAUSE_MS) -> DataFrame:
         .groupBy("match_key")
         .agg(F.min(order).alias("first_resolved"))
     )
+    wait_ms = F.coalesce(F.col("latency_ms").cast("bigint"), F.lit(0)) + pause_ms
     marked = lookup(requests, first_answers, "match_key").select(
         "caller_id",
         *REQUEST_ORDER,
         "outcome",
         (order > F.col("first_resolved")).alias("avoidable"),
-        F.when(
-            outcome == RESOLVED, F.coalesce(F.col("latency_ms").cast("bigint"), F.lit(0)) + pause_ms
-        ).alias("wait_ms"),
+        F.when(outcome == RESOLVED, wait_ms).alias("wait_ms"),
     )
     ordered = in_sequence(marked, ["caller_id"], REQUEST_ORDER, ["requested_at", "wait_ms"])
     too_soon = micros_between("previous.requested_at", "requested_at") < F.col("previous.wait_ms") * MILLISECOND

@@ -12,7 +12,7 @@ from doorpin.operators.spatial import PointIndex, distinct_sites
 from doorpin.operators.trigrams import closest_text
 from doorpin.operators.word_sets import most_similar
 from doorpin.plans.geocoding import unmatched, usable_places, with_match_key
-from doorpin.sources.scratch import checkpoint
+from doorpin.sources.scratch import checkpoint_all
 
 MIN_SIMILARITY = Fraction(7, 10)
 
@@ -42,7 +42,7 @@ def closest_by_spelling(records: DataFrame, gazetteer: DataFrame, threshold: Fra
 
 def nearest_places(points: DataFrame, point_id: str, gazetteer: DataFrame, radius_m: float = 250.0) -> DataFrame:
     """Each point's nearest usable ``place_id``, the lowest of a tie, and ``distance_m``; null beyond the radius."""
-    points = checkpoint(points.select(point_id, "lat", "lng"))
-    index = PointIndex(checkpoint(distinct_sites(usable_places(gazetteer), "place_id")), radius_m)
-    nearest = index.nearest(points.withColumnRenamed(point_id, "label"), radius_m)
+    sites = distinct_sites(usable_places(gazetteer), "place_id")
+    points, sites = checkpoint_all(points.select(point_id, "lat", "lng"), sites)
+    nearest = PointIndex(sites, radius_m).nearest(points.withColumnRenamed(point_id, "label"), radius_m)
     return lookup(points.select(point_id), nearest.toDF(point_id, "place_id", "distance_m"), point_id)

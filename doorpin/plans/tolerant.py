@@ -1,7 +1,7 @@
 """Rescuing addresses that have no exact match: repairs, lost suffixes, typing errors and unlisted numbers.
 
-The searches run on distinct *doors* (house number, street name, suffix and ZIP code, each empty if absent),
-so an address that is submitted a billion times is searched for once.
+Addresses are compared as *doors*: house number, street name, suffix and ZIP code, each empty if absent. Anything
+costlier than a lookup runs on distinct doors, so an address that is submitted a billion times is searched for once.
 """
 
 from functools import reduce
@@ -19,7 +19,7 @@ from doorpin.operators.ordering import median_per_key
 from doorpin.operators.ranges import lowest_covering
 from doorpin.plans.geocoding import build_index, lookup_coordinates, unmatched, usable_places
 from doorpin.schemas import LOCATION_FIELDS
-from doorpin.sources.scratch import checkpoint
+from doorpin.sources.scratch import checkpoint, checkpoint_all
 
 DOOR = ("house_number", "street_name", "suffix", "zip")
 MAX_EDITS = 2
@@ -154,12 +154,11 @@ def geocode_best_effort(records: DataFrame, gazetteer: DataFrame, segments: Data
         return F.when(F.col("lat").isNotNull(), point)
 
     looked_up = lookup_coordinates(records, build_index(gazetteer))
-    rows = checkpoint(
-        _with_door(looked_up, F.when(F.col("lat").isNull(), F.col("address1"))).select(
-            "record_id", *DOOR, answer(0, "exact").alias("exact")
-        )
+    with_doors = _with_door(looked_up, F.when(F.col("lat").isNull(), F.col("address1")))
+    rows, listed = checkpoint_all(
+        with_doors.select("record_id", *DOOR, answer(0, "exact").alias("exact")), _listed_doors(gazetteer)
     )
-    doors, listed = _searchable(rows).select(*DOOR).distinct(), checkpoint(_listed_doors(gazetteer))
+    doors = _searchable(rows).select(*DOOR).distinct()
     searches = {
         "suffix": doors.join(_by_suffix(listed), list(DOOR)),
         "spelling": _by_spelling(doors, listed),

@@ -7,8 +7,9 @@ from doorpin.jobs.gazetteer import StoredGazetteer, history_table
 from doorpin.plans import gazetteer_changes, gazetteer_quality
 from doorpin.plans.geocoding import build_index
 from doorpin.queries import sql
-from doorpin.sources.scratch import materialize, new_folder
+from doorpin.sources.scratch import checkpoint, materialize, new_folder
 from doorpin.sources.tables import read_table, read_tables
+from doorpin.sources.together import run_together
 
 _PLACE = "address1, city, state, zip, country, lat, lng"
 _CHANGES = "(SELECT DISTINCT * FROM gazetteer_changes WHERE change_kind IN ('upsert', 'delete', 'merge'))"
@@ -127,8 +128,12 @@ def regeocode_after_changes(spark: SparkSession, data_dir: str, output: str | No
     records, gazetteer, changes = read_tables(spark, data_dir, "address_records", "gazetteer", "gazetteer_changes")
     old_index = materialize(build_index(gazetteer))
     stored = GeocodedRecords(spark, output or new_folder(spark, "geocoded"))
-    stored.replace(records, old_index)
-    return stored.refresh(old_index, build_index(gazetteer_changes.apply_changes(gazetteer, changes)))
+    _, new_index = run_together(
+        spark,
+        lambda: stored.replace(records, old_index),
+        lambda: checkpoint(build_index(gazetteer_changes.apply_changes(gazetteer, changes))),
+    )
+    return stored.refresh(old_index, new_index)
 
 
 CHANGED_RESULTS_SQL = f"""
