@@ -51,7 +51,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load_members(spark: SparkSession, options: argparse.Namespace) -> int:
     check_locations(spark, [options.input], options.output)
-    rows = MemberStore(spark, options.output).load_members(read_members_csv(spark, options.input))
+    rows = MemberStore(spark, options.output).load_members(read_members_csv(spark, options.input, options.first_id))
     rows.groupBy("status").count().show()
     return 0
 
@@ -98,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = command("load-members", _load_members, "validate a member file and store each username once")
     load.add_argument("input", help="the member file")
+    load.add_argument("--first-id", type=int, default=0, help="the id of its first line; raise it for a further file")
 
     generate = command("generate", _generate, "write test members and their addresses")
     generate.add_argument("-x", "--count", type=int, required=True, help="the number of members")
@@ -126,4 +127,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if options.run is _query and options.output:
         if "output" not in inspect.signature(named_queries()[options.name]).parameters:
             parser.error(f"{options.name} stores nothing; use --save to keep its result")
-    return options.run(build_session(), options)
+    try:
+        return options.run(build_session(), options)
+    except (FileNotFoundError, FileExistsError, ValueError) as refusal:
+        parser.exit(2, f"{parser.prog}: {refusal}\n")

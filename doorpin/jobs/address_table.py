@@ -39,11 +39,9 @@ class GeocodedRecords:
         """
         version = min(table.version() or 0 for table in (self.geocoded, self.rejects)) + 1
         record = ["record_id", *RECORD_FIELDS, "match_key"]
-        stored = (
-            self.geocoded.read(before=version).select(*record).union(self.rejects.read(before=version).select(*record))
-        )
+        geocoded, rejects = (table.read(before=version).select(*record) for table in (self.geocoded, self.rejects))
         answers = materialize(changed_answers(old_index, new_index))
-        changed = checkpoint(lookup(stored, answers, "match_key", "inner"))
+        changed = checkpoint(lookup(geocoded.union(rejects), answers, "match_key", "inner"))
 
         rows = changed.withColumnsRenamed({"new_place_id": "place_id", "new_lat": "lat", "new_lng": "lng"}).withColumns(
             {"error": F.lit(NO_MATCH), "lost": F.col("effect") == "lost", "gained": F.col("effect") == "gained"}

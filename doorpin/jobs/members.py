@@ -17,8 +17,8 @@ NO_MEMBER = "no_member"
 class MemberStore:
     """Members and their latest positions in one folder, each with a quarantine for the rows that were refused.
 
-    Both loads can be repeated, and cut into batches in any order, without changing the outcome for a row. A
-    quarantined row that passes on a later load leaves the quarantine.
+    Repeating a load changes nothing, and addresses may come in batches in any order. A quarantined row that
+    passes on a later load leaves the quarantine.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -36,7 +36,8 @@ class MemberStore:
     def load_members(self, roster: DataFrame) -> DataFrame:
         """Create the valid members of a roster and return every row with its ``status``.
 
-        A username goes to the first valid row that has it, unless a stored member has it already.
+        A username goes to the first valid row that has it, unless a stored member has it already. A row with a
+        stored member's id but a new username is refused as ``id_taken``.
         """
         stored = self.members.read().select("username", "member_id")
         newcomers = roster.join(stored, "member_id", "left_anti")
@@ -53,13 +54,10 @@ class MemberStore:
         """Move each member to their latest record that matches. An older record that arrives late moves nobody."""
         if self.members.version() is None:
             raise FileNotFoundError(f"members must be loaded into {self.members.path} before their addresses")
-        owned = lookup(
-            lookup_coordinates(records, index), self.members.read().select("username", "member_id"), "username"
-        )
+        owners = self.members.read().select("username", "member_id")
+        owned = lookup(lookup_coordinates(records, index).drop("match_key"), owners, "username")
         error = F.when(F.col("member_id").isNull(), NO_MEMBER).otherwise(F.col("error"))
-        checked = checkpoint(owned.drop("match_key").withColumn("error", error)).withColumn(
-            "accepted", F.col("error").isNull()
-        )
+        checked = checkpoint(owned.withColumns({"error": error, "accepted": error.isNull()}))
         latest = latest_per_key(checked.filter("accepted").select(*POSITION_COLUMNS), ["member_id"], SUBMISSION_ORDER)
         run_together(
             self.spark,

@@ -16,11 +16,11 @@ from doorpin.plans.address_files import project_address
 from doorpin.plans.geocoding import (
     build_index,
     lookup_coordinates,
-    matched,
     project_geocoded,
     split_rejects,
     stops_on_failure,
     take_until_failure,
+    with_match_key,
 )
 from doorpin.schemas import ADDRESS_FIELDS, LOCATION_FIELDS, MEMBER_FIELDS, RECORD_FIELDS
 from doorpin.sources.scratch import checkpoint
@@ -145,7 +145,8 @@ def pool_from_records(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
 
     A line is made of the place's own fields, so it is sure to geocode and holds nothing that a person typed.
     """
-    demand = matched(records, gazetteer).groupBy("place_id").agg(F.count("*").alias("records"))
+    keys = with_match_key(records).groupBy("match_key").count()
+    demand = keys.join(build_index(gazetteer), "match_key").groupBy("place_id").agg(F.sum("count").alias("records"))
     fields = [F.translate(field, "\r\n", "  ") if field in LOCATION_FIELDS else F.lit("") for field in ADDRESS_FIELDS]
     line = F.concat(join_fields(*fields), F.lit("," * _PADDING_FIELDS))
     entries = demand.join(gazetteer, "place_id").select("place_id", line.alias("line"), "records")

@@ -20,11 +20,11 @@ SUBMISSION_ORDER = ("submitted_at", "record_id")
 POSITION_COLUMNS = ("member_id", "username", "record_id", "submitted_at", "place_id", "lat", "lng")
 
 
-def read_members_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A member file, or a folder of its parts, as a roster whose ``member_id`` is the line number."""
+def read_members_csv(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
+    """A member file, or a folder of its parts, as a roster whose ``member_id`` counts lines from ``first_id``."""
     lines = join_quoted_lines(number_lines(scan_lines(spark, path), F.lit(path)))
     members = project_address(drop_blank_records(lines), fields=MEMBER_FIELDS)
-    roster = members.select(F.col("line_no").alias("member_id"), *MEMBER_FIELDS)
+    roster = members.select((F.col("line_no") - 1 + first_id).alias("member_id"), *MEMBER_FIELDS)
     return roster.withColumn("flag", F.col("flag").try_cast("boolean"))
 
 
@@ -35,12 +35,16 @@ def username_owners(roster: DataFrame) -> DataFrame:
 
 
 def validate_roster(roster: DataFrame, owners: DataFrame) -> DataFrame:
-    """Add each row's ``status``: ``no_username``, ``bad_email``, ``duplicate`` or ``created``."""
+    """Add each row's ``status``: ``no_username``, ``bad_email``, ``created``, ``duplicate`` or ``id_taken``.
+
+    The last is for a valid row whose username is not among the ``owners``, because its id belongs to another.
+    """
     status = (
         F.when(or_empty("username") == "", "no_username")
         .when(~is_email("email"), "bad_email")
         .when(F.col("member_id") == F.col("_owner"), CREATED)
-        .otherwise("duplicate")
+        .when(F.col("_owner").isNotNull(), "duplicate")
+        .otherwise("id_taken")
     )
     owned = lookup(roster, owners.select("username", F.col("member_id").alias("_owner")), "username")
     return owned.select(*roster.columns, status.alias("status"))

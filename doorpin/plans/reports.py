@@ -9,7 +9,7 @@ from doorpin.functions.address import match_key
 from doorpin.functions.members import draw_number
 from doorpin.functions.text import strip_line
 from doorpin.functions.times import utc_date
-from doorpin.operators.joins import top_per_key
+from doorpin.operators.joins import lookup, top_per_key
 from doorpin.plans.geocoding import build_index, lookup_coordinates, unmatched, with_match_key
 from doorpin.plans.tolerant import street, with_street_pieces
 from doorpin.schemas import RECORD_FIELDS
@@ -21,8 +21,8 @@ _MERGE_GROUPS = 256
 
 def match_rates(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Records, matches and distinct matched places by cleaned ZIP code, by state and overall."""
-    looked_up = lookup_coordinates(records, build_index(gazetteer))
-    spellings = looked_up.groupBy("state", "zip", "place_id").count()
+    keys = with_match_key(records).groupBy("match_key", "state", "zip").count()
+    spellings = lookup(keys, build_index(gazetteer), "match_key")
     cleaned = spellings.withColumns({"state": match_key("state"), "zip": match_key("zip")})
     areas = cleaned.rollup("state", "zip").agg(
         F.lit(["zip", "state", "all"])[F.grouping("state") + F.grouping("zip")].alias("area_level"),

@@ -11,7 +11,7 @@ from doorpin.operators.joins import lookup
 from doorpin.operators.spatial import PointIndex, distinct_sites
 from doorpin.operators.trigrams import closest_text
 from doorpin.operators.word_sets import most_similar
-from doorpin.plans.geocoding import unmatched, usable_places, with_match_key
+from doorpin.plans.geocoding import build_index, usable_places, with_match_key
 from doorpin.sources.scratch import checkpoint_all
 
 MIN_SIMILARITY = Fraction(7, 10)
@@ -35,7 +35,12 @@ def closest_by_spelling(records: DataFrame, gazetteer: DataFrame, threshold: Fra
 
     The search is approximate: a few keys get a lesser place or none. The ``similarity`` is always exact.
     """
-    texts = unmatched(records, gazetteer).selectExpr("match_key AS text").distinct()
+    keys = with_match_key(records).select("match_key").distinct()
+    texts = (
+        keys.join(build_index(gazetteer), "match_key", "left")
+        .filter("place_id IS NULL")
+        .selectExpr("match_key AS text")
+    )
     places = _place_texts(gazetteer).groupBy("text").agg(F.min("item").alias("item"))
     return closest_text(texts, places, float(threshold)).toDF("match_key", "place_id", "similarity")
 

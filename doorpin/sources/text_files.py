@@ -1,9 +1,12 @@
 """Text files as numbered lines.
 
 A location is one file, or a folder in which each entry is one file. An entry may itself be a folder
-of parts, as Spark writes them; its parts are then read in order as one file.
+of parts, as Spark writes them; its parts are then read in order as one file. As everywhere in Spark,
+names that start with an underscore or a full stop are passed over, and so are files of no bytes.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +28,8 @@ def with_read_order(lines: DataFrame) -> DataFrame:
 
 def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every ``line`` at a location, with the hidden columns that ``number_lines`` needs."""
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    without_wildcards = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+    text = spark.read.option("recursiveFileLookup", "true").text(without_wildcards)
     return with_read_order(text.select(F.col("value").alias("line"), *split_of_row()))
 
 

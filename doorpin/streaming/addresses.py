@@ -15,9 +15,8 @@ from doorpin.plans.geocoding import lookup_coordinates, project_geocoded, with_m
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.text_files import number_lines, split_of_row, with_read_order
 from doorpin.sources.together import run_together
-from doorpin.streaming.batches import append_batch, cached, first_sightings, read_batches, start
+from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, cached, first_sightings, read_batches, start
 
-_MAX_BROADCAST_KEYS = 1_000_000
 _INDEX_ROWS_PER_KEY = 20
 
 
@@ -27,7 +26,7 @@ def _narrowed(index: DataFrame, batch: DataFrame, add_keys: Callable[[DataFrame]
     Such a batch's keys are counted and broadcast, so that a large index is only scanned and not shuffled each time.
     """
     batch_rows, index_rows = run_together(index.sparkSession, batch.count, index.count)
-    if batch_rows > min(_MAX_BROADCAST_KEYS, index_rows // _INDEX_ROWS_PER_KEY):
+    if batch_rows > min(SMALL_BATCH_ROWS, index_rows // _INDEX_ROWS_PER_KEY):
         return index
     return index.join(F.broadcast(add_keys(batch).select("match_key")), "match_key", "left_semi")
 
@@ -54,12 +53,12 @@ def geocode_landing_files(
     def handle(rows: DataFrame, batch: int) -> None:
         _write_geocoded_lines(number_lines(with_read_order(rows), F.col("_part")), index, output, batch)
 
-    return start(
-        spark.readStream.text(landing).select(F.col("value").alias("line"), *split_of_row()), handle, output, interval
-    )
+    lines = spark.readStream.text(landing).select(F.col("value").alias("line"), *split_of_row())
+    return start(lines, handle, output, interval)
 
 
 def hourly_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The figures that ``monitor_match_rate`` keeps."""
     schema = "hour_start timestamp, records bigint, matched bigint, match_rate double"
     return KeyedTable(spark, f"{output}/hourly", ["hour_start"], schema)
 
@@ -70,7 +69,7 @@ def monitor_match_rate(
     """Keep records, matches and their ratio per UTC hour of submission in ``hourly_table``.
 
     A record received more than the delay after its submission goes to ``<output>/too_late`` and is not counted.
-    That is judged by its own two times, since a watermark would make it depend on the batch it falls in.
+    That goes by its own two times, since a watermark would make it depend on the batch it falls in.
     """
     spark = records.sparkSession
     hourly = hourly_table(spark, output)
@@ -112,4 +111,5 @@ def queue_new_locations(
 
 
 def read_location_queue(spark: SparkSession, output: str) -> DataFrame:
+    """The queue that ``queue_new_locations`` appends to."""
     return read_batches(spark, f"{output}/queue", "match_key string, record_id bigint")

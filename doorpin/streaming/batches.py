@@ -16,6 +16,9 @@ from doorpin.schemas import TABLES
 from doorpin.sources import filesystem
 from doorpin.sources.tables import empty_table
 
+# A batch of at most this many rows may have its keys broadcast, to pick what it needs from a large stored table.
+SMALL_BATCH_ROWS = 1_000_000
+
 
 def read_arrivals(spark: SparkSession, landing: str, table: str, max_files: int | None = None) -> DataFrame:
     """The Parquet files of one of the standard ``TABLES`` as they land in a folder, ``max_files`` per batch."""

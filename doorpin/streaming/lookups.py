@@ -11,7 +11,7 @@ from doorpin.functions.times import DAY, MILLISECOND, SECOND, micros_between, pe
 from doorpin.operators.joins import lookup
 from doorpin.plans.lookups import RESOLVED, parse_responses
 from doorpin.sources.keyed_table import KeyedTable
-from doorpin.streaming.batches import append_batch, first_sightings, read_batches, start
+from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, first_sightings, read_batches, start
 
 _ARRIVAL = "record_id bigint, micros bigint, username string, request_id bigint, lat double, lng double"
 _RUN = (
@@ -39,33 +39,49 @@ def join_answers(
     def handle(rows: DataFrame, batch: int) -> None:
         append_batch(rows, f"{output}/arrivals", batch)
         seen = read_batches(spark, f"{output}/arrivals", _ARRIVAL)
-        first, last = seen.filter(F.col("batch") == batch).agg(F.min("micros"), F.max("micros")).first()
-        if first is None:
-            return
-        near = seen.filter(F.col("micros").between(first - max_wait_us, last + max_wait_us))
-        asked = (
-            near.filter("request_id IS NOT NULL")
-            .groupBy("request_id", "record_id", "micros", "lat", "lng")
-            .agg(F.min("batch").alias("answer_batch"))
-        )
-        received = near.filter("request_id IS NULL").selectExpr("record_id", "username", "micros AS received", "batch")
-        pairs = lookup(asked, received, "record_id", "inner").filter(
-            f"greatest(batch, answer_batch) = {batch} AND micros - received BETWEEN 0 AND {max_wait_us}"
-        )
-        wait_ms = f"(micros - received) DIV {MILLISECOND} AS wait_ms"
         append_batch(
-            pairs.selectExpr("request_id", "record_id", "username", "lat", "lng", wait_ms), f"{output}/answers", batch
+            _new_pairs(_within_reach(seen, batch, max_wait_us), batch, max_wait_us), f"{output}/answers", batch
         )
 
     return start(arrivals, handle, output, interval)
 
 
+def _within_reach(seen: DataFrame, batch: int, max_wait_us: int) -> DataFrame:
+    """The stored rows that a batch's own rows could pair with, or be copies of."""
+    new = seen.filter(F.col("batch") == batch)
+    count, first, last = new.agg(F.count("*"), F.min("micros"), F.max("micros")).first()
+    if count == 0:
+        return new
+    near = seen.filter(F.col("micros").between(first - max_wait_us, last + max_wait_us))
+    if count > SMALL_BATCH_ROWS:
+        return near
+    return near.join(F.broadcast(new.select("record_id")), "record_id", "left_semi")
+
+
+def _new_pairs(seen: DataFrame, batch: int, max_wait_us: int) -> DataFrame:
+    """The pairs of which the later side first arrived in this batch."""
+    asked = (
+        seen.filter("request_id IS NOT NULL")
+        .groupBy("request_id", "record_id", "micros", "lat", "lng")
+        .agg(F.min("batch").alias("answer_batch"))
+    )
+    received = seen.filter("request_id IS NULL").selectExpr("record_id", "username", "micros AS received", "batch")
+    return (
+        lookup(asked, received, "record_id", "inner")
+        .withColumn("wait", F.col("micros") - F.col("received"))
+        .filter(f"greatest(batch, answer_batch) = {batch} AND wait BETWEEN 0 AND {max_wait_us}")
+        .selectExpr("request_id", "record_id", "username", "lat", "lng", f"wait DIV {MILLISECOND} AS wait_ms")
+    )
+
+
 def read_joined_answers(spark: SparkSession, output: str) -> DataFrame:
+    """The pairs that ``join_answers`` appends."""
     schema = "request_id bigint, record_id bigint, username string, lat double, lng double, wait_ms bigint"
     return read_batches(spark, f"{output}/answers", schema)
 
 
 def runs_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The runs that ``track_runs`` keeps."""
     return KeyedTable(spark, f"{output}/runs", ["caller_id", "started_at"], _RUN)
 
 
@@ -91,9 +107,8 @@ def track_runs(log: DataFrame, output: str, interval: str | None = None, gap_us:
             "failed AS ended_on_failure",
             "request_id AS last_request_id",
         )
-        append_batch(
-            _combine(singles.withColumn("run", period_start("started_at", gap_us))), f"{output}/periods", batch
-        )
+        summed = _combine(singles.withColumn("run", period_start("started_at", gap_us)))
+        append_batch(summed, f"{output}/periods", batch)
         periods = spark.read.schema(_RUN).parquet(f"{output}/periods/batch={batch}")
         runs.upsert(_merge_runs(runs.read(before=batch), periods, gap_us), batch, removed="absorbed")
 
@@ -120,10 +135,7 @@ def _merge_runs(stored: DataFrame, periods: DataFrame, gap_us: int) -> DataFrame
 
     in_time = Window.partitionBy("caller_id").orderBy("started_at", "stored")
     pause = micros_between(F.max("ended_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1)), "started_at")
-    assigned = stretches.withColumn("begins", F.coalesce(pause >= gap_us, F.lit(True))).withColumn(
-        "run", F.max(F.when(F.col("begins"), F.col("started_at"))).over(in_time)
-    )
-    absorbed = assigned.filter("stored AND started_at <> run").select(
-        "caller_id", "started_at", F.lit(True).alias("absorbed")
-    )
+    begins = stretches.withColumn("begins", F.coalesce(pause >= gap_us, F.lit(True)))
+    assigned = begins.withColumn("run", F.max(F.when(F.col("begins"), F.col("started_at"))).over(in_time))
+    absorbed = assigned.filter("stored AND started_at <> run").selectExpr("caller_id", "started_at", "true AS absorbed")
     return _combine(assigned).withColumn("absorbed", F.lit(False)).unionByName(absorbed, allowMissingColumns=True)

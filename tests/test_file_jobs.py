@@ -278,6 +278,8 @@ def test_every_member_drawn_from_a_built_pool_geocodes(spark, tmp_path, awkward_
 
 def test_the_command_line(spark, inbox, pools, gazetteer, out, capsys):
     locations = [inbox, "--gazetteer", gazetteer, "--output", str(out / "files")]
+    with pytest.raises(SystemExit, match="2"):
+        main(["resume", *locations])
     assert main(["geocode", *locations, "--on-failure", "stop"]) == 1
     assert main(["resume", *locations]) == 0
     assert capsys.readouterr().out.endswith("7 rows geocoded, 3 quarantined, 0 files stopped\n")

@@ -25,7 +25,7 @@ from tests.support import frame, physical_plan, settings, text_of, tuples
 
 
 def test_lines_are_numbered_across_splits_parts_and_odd_names(cluster_like, tmp_path):
-    root = tmp_path / "in box"
+    root = tmp_path / "in box [1]"
     (root / "parts").mkdir(parents=True)
     long = [f"line {number}" if number % 7 else "" for number in range(600)]
     (root / "a+b 100%é.csv").write_bytes("".join(f"{line}\r\n" for line in long).encode())

@@ -82,10 +82,10 @@ def test_members_are_loaded_once_and_keep_their_usernames(spark, tmp_path):
             ("bad_email",), ("bad_email",), ("duplicate",), ("no_username",)
         ]
 
-    statuses = store.load_members(roster((1, "ann", "a@b"), (9, "bo", "b@c")))
-    assert tuples(statuses, "member_id", "status") == [(1, "duplicate"), (9, "created")]
+    statuses = store.load_members(roster((1, "ann", "a@b"), (6, "cy", "c@d"), (9, "bo", "b@c")))
+    assert tuples(statuses, "member_id", "status") == [(1, "duplicate"), (6, "id_taken"), (9, "created")]
     assert tuples(store.members.read(), "member_id") == [(6,), (9,)]
-    assert tuples(store.refused_members.read(), "member_id") == [(1,), (5,), (7,), (8,)]
+    assert tuples(store.refused_members.read(), "member_id") == [(1,), (5,), (6,), (7,), (8,)]
 
 
 def test_address_batches_may_repeat_and_come_in_any_order(spark, awkward_dir, index, tmp_path):
