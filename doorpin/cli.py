@@ -122,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run a command and return its exit status."""
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.run is _query and options.output:

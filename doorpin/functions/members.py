@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from doorpin.functions.text import ASCII_SPACE_CLASS, or_empty
 
+# The domain of generated members' email addresses.
 EMAIL_DOMAIN = "test.com"
 
 

@@ -35,6 +35,7 @@ class StoredGazetteer:
         self.table.replace(as_first_changes(gazetteer))
 
     def merge(self, changes: DataFrame) -> None:
+        """Apply those changes that are newer than what is stored for their place."""
         self.table.upsert(newer_than(last_changes(changes), self.table.read(), ["place_id"], CHANGE_ORDER))
 
     def places(self) -> DataFrame:

@@ -14,7 +14,7 @@ from doorpin.functions.text import shape, words
 from doorpin.schemas import LOCATION_FIELDS
 from doorpin.sources.keyed_table import KeyedTable
 
-# Contexts are hashed into this many rules, which bounds the model however large the vocabulary grows.
+# Contexts are hashed into this many rules, so the model can be broadcast however large the vocabulary grows.
 _MAX_RULES = 2**22
 _SMOOTHING = 0.1
 _FIELDS = range(len(LOCATION_FIELDS))
@@ -34,15 +34,15 @@ def model_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def examples_from(records: DataFrame) -> DataFrame:
     """Swap the location fields for their cleaned ``words`` in order, and ``fields``: each word's field number."""
-    split = records.withColumn("_split", once(padded_keys(*LOCATION_FIELDS))).withColumn(
-        "_split", once(F.array(*(words(F.col("_split")[field]) for field in _FIELDS)))
-    )
+    cleaned = records.withColumn("_keys", once(padded_keys(*LOCATION_FIELDS)))
+    split = cleaned.withColumn("_split", once(F.array(*(words(F.col("_keys")[field]) for field in _FIELDS))))
     fields = [F.array_repeat(F.lit(field), F.size(F.col("_split")[field])) for field in _FIELDS]
     kept = [name for name in records.columns if name not in LOCATION_FIELDS]
     return split.select(*kept, F.flatten("_split").alias("words"), F.concat(*fields).alias("fields"))
 
 
 def field_name(position: Column) -> Column:
+    """The name of the location field with a number."""
     return F.lit(list(LOCATION_FIELDS))[position]
 
 
@@ -80,9 +80,8 @@ def tag(locations: DataFrame, model: DataFrame) -> DataFrame:
     verdicts = F.broadcast(model.select("rule", F.struct("reliability", "field").alias("verdict")))
     rows = _word_rules(locations)
     for number in range(len(_CONTEXTS)):
-        rows = rows.withColumn("rule", F.col("rules")[number]).join(
-            verdicts.toDF("rule", f"verdict_{number}"), "rule", "left"
-        )
+        verdict = verdicts.toDF("rule", f"verdict_{number}")
+        rows = rows.withColumn("rule", F.col("rules")[number]).join(verdict, "rule", "left")
     best = F.greatest(*(f"verdict_{number}" for number in range(len(_CONTEXTS))))
     predicted = field_name(F.coalesce(best["field"], F.lit(0)))
     return rows.select(*locations.columns, "word_no", "word", predicted.alias("predicted_field"))

@@ -42,12 +42,12 @@ def _splits_hot_keys(spark: SparkSession) -> bool:
     """
     setting = spark.conf.get
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
-    return all(setting(switch).lower() == "true" for switch in switches) and (
-        int(setting("spark.sql.shuffle.partitions")) <= int(
-            setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000")
-        )
+    most_reported_exactly = int(setting("spark.shuffle.minNumPartitionsToHighlyCompress", "2000"))
+    sees_large_blocks = (
+        int(setting("spark.sql.shuffle.partitions")) <= most_reported_exactly
         or float(setting("spark.shuffle.accurateBlockSkewedFactor", "-1")) > 0
     )
+    return sees_large_blocks and all(setting(switch).lower() == "true" for switch in switches)
 
 
 def _salts_of_hot_keys(rows: DataFrame) -> Column | None:

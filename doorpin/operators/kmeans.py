@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 _FINE_CELLS_PER_AXIS = 192
 _COARSE_CELLS_PER_AXIS = 32
+_MAX_SUMMARY_PASSES = 500
 
 
 def find_centers(sites: DataFrame, k: int, tolerance: float, seed: int = 0) -> np.ndarray:
@@ -68,15 +69,18 @@ def _starting_centers(sites: DataFrame, k: int, seed: int) -> np.ndarray:
     ]
     summary = sites.groupBy(*grid).agg(*_weighted_means(), F.sum("weight")).collect()
     cells = np.array(sorted(cell[len(grid) :] for cell in summary))
-    points, weights = cells[:, :2], cells[:, 2]
+    return _cluster_summary(cells[:, :2], cells[:, 2], k, np.random.default_rng(seed))
 
-    random = np.random.default_rng(seed)
+
+def _cluster_summary(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """Pick centres far apart at random (k-means++), then move them to their means until they rest."""
     centers, odds = np.empty((0, 2)), weights
     while len(centers) < k and odds.any():
         centers = np.vstack([centers, points[random.choice(len(points), p=odds / odds.sum())]])
         odds = weights * ((points[:, None] - centers) ** 2).sum(axis=2).min(axis=1)
-    previous = None
-    while not np.array_equal(centers, previous):
+    for _ in range(_MAX_SUMMARY_PASSES):
         previous, region = centers, ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
         centers = np.array([np.average(points[region == one], 0, weights[region == one]) for one in np.unique(region)])
+        if np.array_equal(centers, previous):
+            break
     return centers

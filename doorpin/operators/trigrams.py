@@ -21,7 +21,7 @@ def closest_text(
     items: DataFrame,
     threshold: float,
     trees: int = 6,
-    depths: tuple[int, ...] = (3, 6, 11, 20),
+    depths: tuple[int, ...] = (3, 6, 11, 20, 40),
     bucket_size: int = 1024,
 ) -> DataFrame:
     """For each distinct query ``text``, the most similar of the items (``item``, ``text``) that hashing finds.
@@ -37,9 +37,8 @@ def closest_text(
     on each similarity. The item with the highest ceiling is checked first, then all that might still beat it.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
-    sketched = spread(both.filter(F.length("text") >= 3), "text", "item").withColumn(
-        "sketch", _sketcher(trees, depths)("text")
-    )
+    long_enough = spread(both.filter(F.length("text") >= 3), "text", "item")
+    sketched = long_enough.withColumn("sketch", _sketcher(trees, depths)("text"))
     texts = checkpoint(sketched.select("text", "item", F.monotonically_increasing_id().alias("query"), "sketch.*"))
     queries, items = texts.filter("item IS NULL").drop("item"), texts.filter("item IS NOT NULL").drop("query")
 

@@ -24,6 +24,7 @@ def _counted(changes: DataFrame) -> DataFrame:
 
 
 def is_upsert() -> Column:
+    """Whether a change leaves its place in the gazetteer."""
     return F.col("change_kind") == "upsert"
 
 

@@ -6,6 +6,7 @@ is unlikely to be in both.
 
 
 def clean_words(text: str) -> str:
+    """The list of a text's cleaned words."""
     return rf"""list_transform(
         list_filter(regexp_split_to_array(upper(coalesce({text}, '')), '[\t-\r ,.]'), lambda w: w <> ''),
         lambda w: CASE w WHEN 'STREET' THEN 'ST' WHEN 'ROAD' THEN 'RD' WHEN 'DRIVE' THEN 'DR' WHEN 'AVENUE' THEN 'AVE'
@@ -13,14 +14,17 @@ def clean_words(text: str) -> str:
 
 
 def clean(text: str) -> str:
+    """A text's match key."""
     return f"coalesce(array_to_string({clean_words(text)}, ' '), '')"
 
 
 def strip(text: str) -> str:
+    """A text without outer ASCII white space."""
     return rf"regexp_replace(coalesce({text}, ''), '^[\t-\r ]+|[\t-\r ]+$', '', 'g')"
 
 
 def utc_date(moment: str) -> str:
+    """A timestamp's UTC date."""
     return f"(DATE '1970-01-01' + CAST(floor(epoch_us({moment}) / 86400e6) AS INTEGER))"
 
 
@@ -47,6 +51,7 @@ def edits(a: str, b: str) -> str:
 
 
 def csv_record(*values: str) -> str:
+    """Texts as one CSV record."""
     quoted = (
         rf"""CASE WHEN regexp_matches({value}, '[,"\r\n]') THEN '"' || replace({value}, '"', '""') || '"'
                   ELSE coalesce({value}, '') END"""
@@ -68,6 +73,7 @@ def with_csv_fields(rows: str, names: str) -> str:
 
 
 def with_street_pieces(rows: str) -> str:
+    """The rows with ``house_number``, ``street_name``, ``suffix`` and ``unit``, taken off one after another."""
     return f"""(SELECT * EXCLUDE (w, x, y, unit_words),
             nullif(array_to_string(IF(suffix IS NULL, y, y[:len(y) - 1]), ' '), '') AS street_name
         FROM (SELECT *, CASE WHEN len(y) > 1 AND y[-1] IN ('ST', 'RD', 'DR', 'AVE', 'CIR', 'LN', 'GDNS')
@@ -92,17 +98,20 @@ PLACES = f"(SELECT *, {KEY} AS match_key FROM gazetteer WHERE {USABLE})"
 
 
 def answering(places: str) -> str:
+    """The usable places, once per ``match_key`` that they answer to."""
     return f"""(SELECT * FROM (SELECT *, {KEY} AS match_key FROM {places} UNION SELECT *, {KEY_WITHOUT_CITY}
         FROM {places})
         WHERE {USABLE} AND match_key <> '')"""
 
 
 def index_of(places: str) -> str:
+    """The lowest place for each key, and the number of candidates."""
     return f"""(SELECT match_key, place_id, lat, lng, count(*) OVER (PARTITION BY match_key) AS candidates
         FROM {answering(places)} QUALIFY place_id = min(place_id) OVER (PARTITION BY match_key))"""
 
 
 def looked_up(rows: str, places: str = "gazetteer") -> str:
+    """The rows with their ``match_key`` and its answer, if any."""
     return f"""(SELECT * EXCLUDE (candidates)
         FROM (SELECT *, {KEY} AS match_key FROM {rows}) LEFT JOIN {index_of(places)} USING (match_key))"""
 

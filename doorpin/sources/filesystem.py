@@ -11,6 +11,7 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
     filesystem, hadoop_path = _resolve(spark, path)
     return filesystem.exists(hadoop_path)
 

@@ -35,6 +35,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = Tru
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str, spread: bool = True) -> list[DataFrame]:
+    """Several standard tables, in the order named."""
     return [read_table(spark, data_dir, name, spread) for name in names]
 
 

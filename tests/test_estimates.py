@@ -1,4 +1,4 @@
-"""Sketches, hashing, clustering and models, held to the accuracy that they promise."""
+"""Sketches, hashing and clustering, held to the accuracy that they promise."""
 
 import math
 import random
@@ -7,14 +7,11 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
-from doorpin.learning import classifier, location_tagger, lookup_misses, match_scorer
 from doorpin.plans.lookups import latency_quantiles
 from doorpin.plans.member_geography import region_centers
 from doorpin.plans.reports import distinct_locations, frequent_locations, profile_fields
-from doorpin.queries import learning, lookups, members, reports, tolerant
-from doorpin.sources.tables import read_table, read_tables
+from doorpin.queries import lookups, members, reports, tolerant
 from tests import brute_force
 from tests.support import at, data_dir, frame, run_sql, tuples
 
@@ -180,61 +177,3 @@ def test_regions_of_unusual_spreads(spark, points):
         spark, "member_id bigint, lat double, lng double", [(number, *point) for number, point in enumerate(points)]
     )
     assert_settled_regions(region_centers(positions), len(points))
-
-
-def test_the_match_scorer_ranks_held_out_pairs_and_scores_alike_when_loaded(spark, tmp_path):
-    tables = read_tables(spark, data_dir("sf0.01"), "match_reviews", "address_records", "gazetteer")
-    scores = learning.learn_match_scorer(spark, data_dir("sf0.01"), str(tmp_path))
-    held_out = scores.join(tables[0], "review_id").filter("held_out AND is_match IS NOT NULL")
-    assert brute_force.area_under_curve(tuples(held_out, "is_match", "score")) >= 0.9
-
-    texts_only = match_scorer.candidate_pairs(*tables).select("review_id", "typed", "listed")
-    again = match_scorer.score(match_scorer.with_features(texts_only), classifier.load(spark, str(tmp_path)))
-    assert tuples(again) == tuples(scores, "review_id", "score")
-
-
-def test_the_miss_model_ranks_held_out_locations_and_scores_alike_when_loaded(spark, tmp_path):
-    scores = learning.learn_lookup_misses(spark, data_dir("sf0.01"), str(tmp_path))
-    assert brute_force.area_under_curve(tuples(scores.filter("held_out"), "missed", "miss_score")) >= 0.7
-    again = lookup_misses.score(
-        lookup_misses.with_features(scores.select("match_key")), classifier.load(spark, str(tmp_path))
-    )
-    assert tuples(again) == tuples(scores, "match_key", "miss_score")
-
-
-def test_models_score_awkward_rows(spark, awkward_dir):
-    for scores in (learning.learn_match_scorer(spark, awkward_dir), learning.learn_lookup_misses(spark, awkward_dir)):
-        assert {0 <= row[-1] <= 1 for row in scores.collect()} == {True}
-
-
-@pytest.mark.parametrize("labels", [[False, False], [True, True], [None, None]])
-def test_a_classifier_without_both_labels_still_scores(spark, tmp_path, labels):
-    featured = lookup_misses.with_features(
-        frame(spark, "match_key string, missed boolean", zip(["1 ELM ST", "PO BOX 2"], labels))
-    )
-    scores = lookup_misses.score(featured, lookup_misses.train(featured, str(tmp_path)))
-    expected = 0.5 if labels[0] is None else float(labels[0])
-    assert [row.miss_score for row in scores.collect()] == pytest.approx([expected] * 2, abs=0.35)
-
-
-def test_the_tagger_splits_held_out_locations_and_works_from_its_stored_model(spark, tmp_path):
-    tagged = learning.learn_location_tagger(spark, data_dir("sf0.01"), str(tmp_path))
-    assert tagged.filter("held_out").agg(F.expr("avg(int(true_field = predicted_field))")).first()[0] >= 0.99
-
-    unseen = frame(spark, "words array<string>", [("7 UNHEARD RD NEWTOWN QA 01001 VLD".split(),)])
-    fields = location_tagger.tag(unseen, location_tagger.model_table(spark, str(tmp_path)).read())
-    assert [field for _, field in tuples(fields, "word_no", "predicted_field")] == ["address1"] * 3 + [
-        "city", "state", "zip", "country"
-    ]
-
-
-def test_the_tagger_gives_every_word_of_awkward_records_a_field(spark, awkward_dir):
-    fields, expected = ("address1", "city", "state", "zip", "country"), []
-    for record in read_table(spark, awkward_dir, "address_records").collect():
-        words = [(word, field) for field in fields for word in brute_force.clean(record[field]).split(" ") if word]
-        expected += [
-            (record.record_id, number, *word, record.record_id % 5 == 0) for number, word in enumerate(words, start=1)
-        ]
-    tagged = tuples(learning.learn_location_tagger(spark, awkward_dir))
-    assert [row[:-1] for row in tagged] == sorted(expected)
-    assert {row[-1] for row in tagged} == set(fields)

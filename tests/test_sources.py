@@ -3,6 +3,7 @@
 import csv
 import gzip
 import io
+import itertools
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from doorpin.plans.address_files import parse_multiline, read_address_csv
 from doorpin.plans.members import read_members_csv
+from doorpin.queries.address_lines import parse_multiline_address_files
 from doorpin.schemas import RECORD_COLUMNS, RECORD_FIELDS
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import materialize, shared_folder
@@ -21,7 +23,7 @@ from doorpin.sources.tables import read_parquet, read_table
 from doorpin.sources.text_files import read_lines, read_pool
 from doorpin.sources.together import run_together
 from tests import brute_force
-from tests.support import frame, physical_plan, settings, text_of, tuples
+from tests.support import data_dir, frame, physical_plan, settings, text_of, tuples
 
 
 def test_lines_are_numbered_across_splits_parts_and_odd_names(cluster_like, tmp_path):
@@ -77,18 +79,31 @@ def test_read_address_csv(spark, tmp_path):
     assert tuples(joined, "first_line_no", "last_line_no", "address2", "error")[-1] == (8, 9, "side\ndoor", None)
 
 
+def records_by_pythons_reader(lines: list[tuple]) -> list[tuple]:
+    records = []
+    for file_id, in_file in itertools.groupby(sorted(lines), key=lambda line: line[0]):
+        _, numbers, texts = zip(*in_file)
+        for first, last, fields in brute_force.csv_records(list(texts)):
+            records.append((file_id, numbers[first], numbers[last], *(fields + [""] * 7)[:7], len(fields)))
+    return records
+
+
 @pytest.mark.parametrize("block_lines", [1, 7, 65_536])
-def test_multiline_records_are_those_of_pythons_reader(cluster_like, block_lines):
+def test_multiline_records_do_not_depend_on_the_blocks(cluster_like, block_lines):
     chance = random.Random(3)
-    lines, expected = [], []
-    for file_id, count in enumerate([900, 40, 40, *[1, 2, 3, 5] * 10]):
-        numbers = sorted(chance.sample(range(-count, count), count))
-        texts = ["".join(chance.choices('",,aaa', k=chance.choice([0, 1, 2, 4, 25]))) for _ in numbers]
-        lines += [(file_id, number, text) for number, text in zip(numbers, texts)]
-        for first, last, fields in brute_force.csv_records(texts):
-            expected.append((file_id, numbers[first], numbers[last], *(fields + [""] * 7)[:7], len(fields)))
-    chance.shuffle(lines)
-    assert tuples(parse_multiline(frame(cluster_like, "address_lines", lines), block_lines).drop("error")) == expected
+    lines = [
+        (file_id, line_no, "".join(chance.choices('",,aaa', k=chance.choice([0, 1, 2, 4, 25]))))
+        for file_id, count in enumerate([900, 40, 40, *[1, 2, 3, 5] * 10])
+        for line_no in chance.sample(range(-count, count), count)
+    ]
+    records = parse_multiline(frame(cluster_like, "address_lines", lines), block_lines)
+    assert tuples(records.drop("error")) == records_by_pythons_reader(lines)
+
+
+def test_multiline_records_of_whole_tables(spark, awkward_dir):
+    for folder in (data_dir("sf0.01"), awkward_dir):
+        lines = tuples(read_table(spark, folder, "address_lines").drop("received_at"))
+        assert tuples(parse_multiline_address_files(spark, folder)) == records_by_pythons_reader(lines)
 
 
 def test_a_pool_keeps_order_repeats_and_blank_lines(cluster_like, tmp_path):
