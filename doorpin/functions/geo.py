@@ -9,8 +9,9 @@ EARTH_RADIUS_M = 6_371_000.0
 
 
 def is_usable(lat: Column | str = "lat", lng: Column | str = "lng") -> Column:
-    """Whether a pair of coordinates is on the globe. Null and NaN are not."""
-    return F.coalesce((F.abs(lat) <= 90) & (F.abs(lng) <= 180), F.lit(False))
+    """Whether a pair of coordinates is on the globe, in a form that a Parquet scan can apply. Null and NaN are not."""
+    lat, lng = (F.col(value) if isinstance(value, str) else value for value in (lat, lng))
+    return lat.isNotNull() & lng.isNotNull() & lat.between(-90, 90) & lng.between(-180, 180)
 
 
 def distance_m(lat1: str, lng1: str, lat2: str, lng2: str) -> Column:

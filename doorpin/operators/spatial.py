@@ -60,10 +60,12 @@ class PointIndex:
         placed = points.withColumns(in_space()).select(root.alias("parent"), root.alias("cell"), *columns)
         leaves = []
         while True:
-            self._levels.append(checkpoint(self._summarize(placed, leaf_size)))
-            crowded = self._levels[-1].filter("crowded").select("cell", "extent", *(f"min_{axis}" for axis in _AXES))
-            if crowded.isEmpty():
+            cells = checkpoint(self._summarize(placed, leaf_size))
+            self._levels.append(cells)
+            fullest, any_crowded = cells.agg(F.max("points"), F.bool_or("crowded")).first()
+            if not any_crowded:
                 break
+            crowded = cells.filter("crowded").select("cell", "extent", *(f"min_{axis}" for axis in _AXES))
             marked = lookup(placed, crowded, "cell")
             leaves.append(marked.filter("extent IS NULL"))
             steps = (F.expr(f"floor({_SPLITS_PER_AXIS} * ({axis} - min_{axis}) / extent)") for axis in _AXES)
@@ -72,6 +74,8 @@ class PointIndex:
                 marked.filter("extent IS NOT NULL").select(F.col("cell").alias("parent"), child.alias("cell"), *columns)
             )
         self._points = reduce(DataFrame.union, (part.select("cell", *columns) for part in [*leaves, placed]))
+        # Where all cubes hold few points, a search goes straight to these. Copies of one point can fill a cube too.
+        self._is_sparse = len(self._levels) == 1 and (fullest or 0) <= leaf_size // _SPLITS_PER_AXIS
 
     def within(self, queries: DataFrame, radius_m: float) -> DataFrame:
         """Per query ``label`` with points in reach: their total ``weight`` and their ``lowest`` label."""
@@ -126,7 +130,7 @@ class PointIndex:
             frontier = frontier.withColumn(f"step_{axis}", F.explode(F.sequence(first, last)))
         query = ["query", "query_lat", "query_lng", "reach", *position]
         frontier = frontier.select(*query, F.xxhash64(*self._by, *(f"step_{axis}" for axis in _AXES)).alias("parent"))
-        if len(self._levels) == 1:
+        if self._is_sparse:
             return frontier.selectExpr(*query, "parent AS cell", "NULL AS label", "NULL AS weight", "false AS whole")
 
         settled = []

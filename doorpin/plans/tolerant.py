@@ -48,9 +48,13 @@ def _unmatched_doors(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return _searchable(_with_door(unmatched(records, gazetteer))).select("record_id", *DOOR)
 
 
+def _place_doors(gazetteer: DataFrame) -> DataFrame:
+    return _searchable(_with_door(usable_places(gazetteer)))
+
+
 def _listed_doors(gazetteer: DataFrame) -> DataFrame:
     """The lowest usable place of each distinct door."""
-    return _searchable(_with_door(usable_places(gazetteer))).groupBy(*DOOR).agg(*_lowest_place())
+    return _place_doors(gazetteer).groupBy(*DOOR).agg(*_lowest_place())
 
 
 def _lowest_place() -> list[Column]:
@@ -59,10 +63,16 @@ def _lowest_place() -> list[Column]:
 
 def _by_suffix(listed: DataFrame) -> DataFrame:
     """For each door with its suffix left off: how many ``suffixes`` could be meant, and the place if only one."""
+    short_forms = F.lit(list(SUFFIXES.values()))
     choices = (
-        listed.filter(F.col("suffix").isin(*SUFFIXES.values()))
+        listed.filter("suffix <> ''")
+        .withColumn("suffix_no", F.array_position(short_forms, F.col("suffix")).cast("int"))
         .groupBy("house_number", "street_name", "zip")
-        .agg(F.count("*").cast("int").alias("suffixes"), F.min("suffix").alias("listed_suffix"), *_lowest_place())
+        .agg(
+            F.expr("bit_count(bit_or(shiftleft(1L, suffix_no)))").alias("suffixes"),
+            F.element_at(short_forms, F.min("suffix_no")).alias("listed_suffix"),
+            *_lowest_place(),
+        )
     )
     unambiguous = {
         name: F.when(F.col("suffixes") == 1, F.col(name)) for name in ("listed_suffix", "place_id", "lat", "lng")
@@ -114,7 +124,7 @@ def zip_centers(gazetteer: DataFrame) -> DataFrame:
 
 def rescue_missing_suffix(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Unmatched records without a suffix whose door is listed with one. With several, the place stays null."""
-    found = lookup(_unmatched_doors(records, gazetteer), _by_suffix(_listed_doors(gazetteer)), DOOR, "inner")
+    found = lookup(_unmatched_doors(records, gazetteer), _by_suffix(_place_doors(gazetteer)), DOOR, "inner")
     return found.select("record_id", "suffixes", F.col("listed_suffix").alias("suffix"), "place_id", "lat", "lng")
 
 

@@ -158,11 +158,11 @@ def test_point_index(spark, chance, points, leaf_size):
     ) == brute_force.components(labels, all_pairs)
 
 
-def test_a_crowded_spot_is_not_compared_pair_by_pair(spark, chance):
-    crowd = frame(
-        spark, POINT, [(label, 45 + chance.random() / 1e4, 7 + chance.random() / 1e4, 1) for label in range(5000)]
-    )
-    assert PointIndex(crowd, 100).links(crowd, 100).count() <= 8 * 5000
+@pytest.mark.parametrize("degrees", [0, 1e-4], ids=["copies of one point", "metres apart"])
+def test_a_crowded_spot_is_not_compared_pair_by_pair(spark, chance, degrees):
+    rows = [(label, 45 + chance.random() * degrees, 7 + chance.random() * degrees, 1) for label in range(5000)]
+    crowd = frame(spark, POINT, rows)
+    assert PointIndex(crowd, 100).links(crowd, 100).count() <= 8 * len(rows)
 
 
 @pytest.mark.parametrize("max_edits", [1, 2])
