@@ -5,45 +5,69 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.operators.joins import lookup, never_broadcast
+from doorpin.operators.joins import crowded_keys, lookup, never_broadcast, spread
+from doorpin.sources.scratch import checkpoint
 
 
 def join_within_edits(
-    typed: DataFrame, listed: DataFrame, keys: Sequence[str], text: str, max_edits: int
+    typed: DataFrame, listed: DataFrame, keys: Sequence[str], text: str, max_edits: int, bucket_size: int = 256
 ) -> DataFrame:
     """Pair rows that agree in ``keys`` and whose ``text`` is at most ``max_edits`` apart, adding ``edits``.
 
-    The result has the typed row's text, and may hold a pair more than once.
+    The result has the typed row's text, and may hold a pair more than once. ``listed`` should be stored.
 
     A listed text is cut into one more piece than there may be edits, so one piece must reappear intact
     and near its own position in the typed text (Li, Deng, Wang and Feng, "Pass-Join", 2011). Rows meet
     only on such a piece, not with all others of their key, and texts may have any length.
+
+    Where more than about ``bucket_size`` texts share a piece, they meet instead on the whole of what is left
+    after deleting up to ``max_edits`` characters. That takes more rows, but brings only near texts together.
     """
-    pieces = max_edits + 1
-    start = f"_piece * _length DIV {pieces}"
-    size = f"(_piece + 1) * _length DIV {pieces} - {start}"
-
-    indexed = (
-        listed.withColumnRenamed(text, "_listed")
-        .selectExpr("*", "length(_listed) AS _length", f"explode(sequence(0, {max_edits})) AS _piece")
-        .selectExpr("*", f"substring(_listed, int({start}) + 1, int({size})) AS _letters")
+    listed = listed.withColumnRenamed(text, "_listed")
+    probes, pieces = _probes(typed, keys, text, max_edits), _pieces(listed, keys, max_edits)
+    crowded = checkpoint(crowded_keys(pieces, "_bucket", bucket_size))
+    if not crowded.isEmpty():
+        probes = _avoiding(crowded, probes, text, max_edits)
+        pieces = _avoiding(crowded, pieces, "_listed", max_edits)
+    pairs = lookup(never_broadcast(probes), pieces, [*keys, "_bucket"], "inner")
+    measured = pairs.withColumn("edits", F.levenshtein(text, "_listed", max_edits))
+    return measured.filter("edits >= 0").drop("_bucket", "_listed")
+
+
+def _bucket(keys: Sequence[str], text: str, max_edits: int) -> str:
+    """SQL for a hash of the keys and of piece ``_piece`` of a text of ``_length``, read ``_shift`` further on."""
+    start, end = (f"int({piece} * _length DIV {max_edits + 1})" for piece in ("_piece", "(_piece + 1)"))
+    letters = f"substring({text}, {start} + _shift + 1, {end} - {start})"
+    return f"xxhash64({', '.join([*keys, '_length', '_piece', letters])}) AS _bucket"
+
+
+def _pieces(listed: DataFrame, keys: Sequence[str], max_edits: int) -> DataFrame:
+    """Each listed row once per piece of its text."""
+    cut = listed.selectExpr(
+        "*", "length(_listed) AS _length", "0 AS _shift", f"explode(sequence(0, {max_edits})) AS _piece"
     )
+    return cut.selectExpr(*listed.columns, _bucket(keys, "_listed", max_edits))
+
+
+def _probes(typed: DataFrame, keys: Sequence[str], text: str, max_edits: int) -> DataFrame:
+    """Each typed row once per length that a near text can have, piece of it, and place where that can reappear."""
     tries = ", ".join(
-        f"struct({longer} AS _longer, {piece} AS _piece, {shift} AS _shift)"
+        f"struct(length({text}) - {longer} AS _length, {piece} AS _piece, {shift} AS _shift)"
         for longer in range(-max_edits, max_edits + 1)
-        for piece in range(pieces)
+        for piece in range(max_edits + 1)
         for shift in range(-piece, piece + 1)
         if abs(longer - shift) <= max_edits - piece
     )
-    probes = (
-        typed.selectExpr("*", f"inline(array({tries}))")
-        .selectExpr("*", f"length({text}) - _longer AS _length")
-        .filter(f"_length >= 0 AND {start} + _shift >= 0")
-        .selectExpr("*", f"substring({text}, int({start}) + _shift + 1, int({size})) AS _letters")
-    )
-    pairs = lookup(never_broadcast(probes), indexed, [*keys, "_length", "_piece", "_letters"], "inner")
-    return (
-        pairs.withColumn("edits", F.levenshtein(text, "_listed", max_edits))
-        .filter("edits >= 0")
-        .drop("_length", "_piece", "_letters", "_longer", "_shift", "_listed")
-    )
+    return typed.selectExpr("*", f"inline(array({tries}))").selectExpr(*typed.columns, _bucket(keys, text, max_edits))
+
+
+def _avoiding(crowded: DataFrame, rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """Move the rows of crowded buckets to one bucket for each way to delete characters from their text."""
+    moved = lookup(rows, crowded, "_bucket", "left_semi").drop("_bucket").distinct()
+    shortened = spread(moved, *moved.columns).withColumns({"_rest": F.col(text), "_at": F.length(text) + 1})
+    for _ in range(max_edits):
+        # Characters are deleted from right to left, and position 0 means none.
+        chosen = shortened.withColumn("_at", F.expr("explode(sequence(0, greatest(_at - 1, 0)))"))
+        shortened = chosen.withColumn("_rest", F.expr("IF(_at = 0, _rest, overlay(_rest, '', _at, 1))"))
+    rebucketed = shortened.select(*moved.columns, F.xxhash64("_rest").alias("_bucket"))
+    return lookup(rows, crowded, "_bucket", "left_anti").unionByName(rebucketed)

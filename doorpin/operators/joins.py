@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from doorpin.sources.scratch import checkpoint
 
 _SHARE_SAMPLED_FOR_HOT_KEYS = 0.01
+_SIGHTINGS_OF_CROWDED_KEY = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -65,6 +66,12 @@ def _salts_of_hot_keys(rows: DataFrame) -> Column | None:
     return F.when(F.col("_digest").isin(digests.tolist()), by_digest[F.col("_digest")]).otherwise(1)
 
 
+def crowded_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The values of ``key`` on more than about ``limit`` rows, estimated: enough to choose how to treat each."""
+    share = min(1.0, _SIGHTINGS_OF_CROWDED_KEY / limit)
+    return rows.select(key).sample(share, seed=0).groupBy(key).count().filter(F.col("count") > share * limit)
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Make the next join of these rows a shuffle. Spark's size estimates overlook what ``explode`` multiplies."""
     return rows.hint("merge")

@@ -8,12 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.functions.evaluation import once
-from doorpin.operators.joins import lookup, never_broadcast, spread
+from doorpin.operators.joins import crowded_keys, lookup, never_broadcast, spread
 from doorpin.sources.scratch import checkpoint, materialize
 
 _BITMAP_WORDS = 8
 _OUTLINE = ("size", *(f"bits_{word}" for word in range(_BITMAP_WORDS)))
-_SIGHTINGS_OF_FULL_BUCKET = 16
 
 
 def closest_text(
@@ -42,7 +41,8 @@ def closest_text(
     texts = checkpoint(sketched.select("text", "item", F.monotonically_increasing_id().alias("query"), "sketch.*"))
     queries, items = texts.filter("item IS NULL").drop("item"), texts.filter("item IS NOT NULL").drop("query")
 
-    crowded = materialize(_crowded_buckets(items, bucket_size))
+    all_buckets = items.select(F.explode(F.flatten("paths")).alias("bucket"))
+    crowded = materialize(crowded_keys(all_buckets, "bucket", bucket_size))
     placed = checkpoint(_in_buckets(texts, crowded, len(depths)).select("bucket", "item", "query", *_OUTLINE))
     probes = placed.filter("item IS NULL").drop("item")
     shelved = placed.filter("item IS NOT NULL").selectExpr(
@@ -73,13 +73,6 @@ def closest_text(
     return best.select("text", "best.item", "best.similarity")
 
 
-def _crowded_buckets(items: DataFrame, bucket_size: int) -> DataFrame:
-    """The buckets that need dividing. Their sizes need only be roughly right, so they are estimated."""
-    share = min(1.0, _SIGHTINGS_OF_FULL_BUCKET / bucket_size)
-    sightings = items.sample(share, seed=0).select(F.explode(F.flatten("paths")).alias("bucket"))
-    return sightings.groupBy("bucket").count().filter(F.col("count") > share * bucket_size)
-
-
 def _in_buckets(texts: DataFrame, crowded: DataFrame, levels: int) -> DataFrame:
     """Each text once per tree, in the first ``bucket`` on its path that is not crowded, or else the last."""
     placed = texts.withColumn("path", F.explode("paths")).drop("paths").withColumn("bucket", F.col("path")[0])

@@ -19,7 +19,7 @@ from doorpin.operators.ordering import median_per_key
 from doorpin.operators.ranges import lowest_covering
 from doorpin.plans.geocoding import build_index, lookup_coordinates, unmatched, usable_places
 from doorpin.schemas import LOCATION_FIELDS
-from doorpin.sources.scratch import checkpoint, checkpoint_all
+from doorpin.sources.scratch import checkpoint_all
 
 DOOR = ("house_number", "street_name", "suffix", "zip")
 MAX_EDITS = 2
@@ -130,8 +130,8 @@ def rescue_missing_suffix(records: DataFrame, gazetteer: DataFrame) -> DataFrame
 
 def rescue_misspelled(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Unmatched records whose door is listed under a street name at most ``MAX_EDITS`` away."""
-    wanted = checkpoint(_unmatched_doors(records, gazetteer))
-    found = _by_spelling(wanted.select(*DOOR).distinct(), _listed_doors(gazetteer))
+    wanted, listed = checkpoint_all(_unmatched_doors(records, gazetteer), _listed_doors(gazetteer))
+    found = _by_spelling(wanted.select(*DOOR).distinct(), listed)
     return lookup(wanted, found, DOOR, "inner").select("record_id", "place_id", "lat", "lng", "edits")
 
 
@@ -142,7 +142,7 @@ def rescue_by_interpolation(records: DataFrame, gazetteer: DataFrame, segments:
 
 def misplaced_places(gazetteer: DataFrame, segments: DataFrame, tolerance_m: float = 250.0) -> DataFrame:
     """Usable places that lie further than the tolerance from where their street segment puts their house number."""
-    places = _searchable(_with_door(usable_places(gazetteer)))
+    places = _place_doors(gazetteer)
     expected = _by_interpolation(places.selectExpr("place_id", *DOOR, "struct(lat, lng) AS listed"), segments)
     return expected.select(
         "place_id",

@@ -165,12 +165,13 @@ def test_a_crowded_spot_is_not_compared_pair_by_pair(spark, chance, degrees):
     assert PointIndex(crowd, 100).links(crowd, 100).count() <= 8 * len(rows)
 
 
+@pytest.mark.parametrize("bucket_size", [4, 1000])
 @pytest.mark.parametrize("max_edits", [1, 2])
-def test_join_within_edits(spark, chance, max_edits):
+def test_join_within_edits(spark, chance, max_edits, bucket_size):
     texts = {"".join(chance.choices("ab𝒜", k=chance.randint(0, 9))) for _ in range(400)}
     typed = frame(spark, "key int, text string", [(1, text) for text in texts] + [(2, "ab")])
     listed = frame(spark, "key int, text string, other string", [(1, text, text) for text in texts])
-    found = join_within_edits(typed, listed, ["key"], "text", max_edits)
+    found = join_within_edits(typed, listed, ["key"], "text", max_edits, bucket_size)
     distances = ((1, a, b, brute_force.edit_distance(a, b)) for a in texts for b in texts)
     assert set(tuples(found, "key", "text", "other", "edits")) == {pair for pair in distances if pair[3] <= max_edits}
 
