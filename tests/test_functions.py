@@ -194,8 +194,13 @@ def test_reply_outcomes(spark):
     point = '{"status":"ok","results":[{"place":"\\u00c9lm","point":{"lat":%s,"lng":-43}}]}'
     cases = {
         point % "4.12e1": ("resolved", "Élm", 41.2, -43.0),
+        point % '1,"more":1,"more":2,"lat":41.2': ("resolved", "Élm", 41.2, -43.0),
+        point % '1,"lat":"41.2"': ("no_point", None, None, None),
+        '{"status":"ok","status":7}': ("malformed", None, None, None),
         point % "90.5": ("no_point", None, None, None),
         point % '"41.2"': ("no_point", None, None, None),
+        point % "1]": ("malformed", None, None, None),
+        point % "4'": ("malformed", None, None, None),
         point % "NaN": ("malformed", None, None, None),
         point % "1" + "]": ("malformed", None, None, None),
         point % "1" + ",{}": ("malformed", None, None, None),
