@@ -3,13 +3,29 @@
 Where SQL can state a result, the DuckDB statement that the query is tested against stands beside it.
 """
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpin.llm import language, quality, secret_scan, url_filter, warc
+from doorpin.llm import (
+    decontamination,
+    language,
+    near_dedup,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    url_filter,
+    warc,
+)
 from doorpin.llm.tables import read_corpus_table
 from doorpin.sources.scratch import new_folder
 
+TOKENIZER_FILE = "byte_bpe_50k.json"
+END_OF_DOCUMENT = 2
+
 # The site policy, as host and path prefix.
 URL_RULES = [
     ("org/", "allow"),
@@ -71,6 +87,12 @@ def archive_pages(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def flag_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds a benchmark item, as written or with other numbers, names or units."""
+    docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the number and a digest of its secrets of known shapes, and the spans of all its secrets."""
 
@@ -89,6 +111,26 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids.
+
+    ``tokenizer_dir`` holds the ``TOKENIZER_FILE``; by default the environment variable ``TOKENIZER_DIR`` names it.
+    """
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ``packing_layout`` of all documents."""
+    return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its class of near duplicates, named by the least id in it."""
+    return near_dedup.near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"))
+
+
 _WORDS_SQL = r"""
 texts AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
@@ -106,6 +148,26 @@ def _windows_sql(width: int) -> str:
 )"""
 
 
+REMOVED_PASSAGES_SQL = f"""
+WITH {_WORDS_SQL},
+marked AS (SELECT *, count(phrase) OVER (PARTITION BY phrase) > 1 AS starts_repeat FROM {_windows_sql(35)}),
+kept AS (
+    SELECT * FROM marked QUALIFY NOT bool_or(starts_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING)
+),
+joined AS (SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS rest FROM kept GROUP BY doc_id)
+SELECT doc_id, len(words) AS n_words, n_words - coalesce(n_kept, 0) AS n_removed,
+       sha256(coalesce(rest, '')) AS kept_sha256
+FROM texts LEFT JOIN joined USING (doc_id)
+"""
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many words lie in passages of 35 that recur anywhere, and a digest of the other words."""
+    cleaned = substring_dedup.remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace("text", r"\s(?:\s+|(?<! ))", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
 DOCUMENT_QUALITY_SQL = rf"""
 WITH {_WORDS_SQL},
 marked AS (SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS starts_repeat FROM {_windows_sql(5)}),
