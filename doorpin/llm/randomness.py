@@ -3,7 +3,7 @@
 import math
 import string
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,8 +19,11 @@ ENCODINGS = {
     "base64url": (string.ascii_uppercase, string.ascii_lowercase, string.digits, "-_"),
 }
 
-# Written language repeats characters as often as a uniform draw from about this many would.
-_SYMBOLS_OF_PROSE = 15
+# The letters that make up most of a text in the languages of western Europe.
+_COMMON_LETTERS = set("etaoinsrl" + "ETAOINSRL")
+
+# What each character of written text adds to the battery's summed statistic. Mixed-case identifiers add the least.
+_EXCESS_PER_CHARACTER = 1.0
 _SHARE_OF_KEYS_DISMISSED = 0.001
 _BITS_OF_USUAL_KEY = 128
 
@@ -54,23 +57,26 @@ def examine(token: str) -> Evidence | None:
         return None
     classes = ENCODINGS[encoding]
     alphabet = "".join(classes)
-    size = len(alphabet)
-    uniformity, runs, serial = chi_squared(token, size), runs_score(token, classes), serial_score(token, alphabet)
+    groups = [part for members in map(set, classes) for part in (members & _COMMON_LETTERS, members - _COMMON_LETTERS)]
+    groups = list(filter(None, groups))
 
-    # Fisher's combination of three two-sided tests. A listed alphabet is too even to be random.
-    scores = _normal_score(uniformity, size - 1), runs, serial
-    product = max(math.prod(math.erfc(abs(score) / math.sqrt(2)) for score in scores), math.ulp(0))
-    p_if_random = product * (1 - math.log(product) + math.log(product) ** 2 / 2)
+    # A token is short for its alphabet, so uniformity is tested on groups of characters as well as on single ones.
+    grouped = chi_squared(token, groups)
+    single = _normal_score(chi_squared(token, alphabet), len(alphabet) - 1)
+    scores = [single, runs_score(token, classes), serial_score(token, alphabet)]
+    p_values = [_chance_below(-_normal_score(grouped, len(groups) - 1)), *(2 * _chance_below(-abs(z)) for z in scores)]
 
     # In written text the summed statistic grows with every character, so a longer token can prove more.
-    excess = (len(token) - 1) * (size / min(_SYMBOLS_OF_PROSE, size / 3) - 1)
-    score = _normal_score(uniformity + runs**2 + serial**2, size + 1, excess)
-    return Evidence(encoding, len(token) * math.log2(size), p_if_random, math.erfc(-score / math.sqrt(2)) / 2)
+    summed, degrees = grouped + sum(score**2 for score in scores), len(groups) - 1 + len(scores)
+    p_if_written = _chance_below(_normal_score(summed, degrees, _EXCESS_PER_CHARACTER * len(token)))
+    return Evidence(encoding, len(token) * math.log2(len(alphabet)), _fisher_combination(p_values), p_if_written)
 
 
-def chi_squared(token: str, alphabet_size: int) -> float:
-    """Pearson's statistic for an even use of the alphabet."""
-    return alphabet_size * sum(count**2 for count in Counter(token).values()) / len(token) - len(token)
+def chi_squared(token: str, groups: Sequence[Collection[str]]) -> float:
+    """Pearson's statistic for an even use of an alphabet, counted in these groups of its characters."""
+    counts, per_character = Counter(token), len(token) / sum(map(len, groups))
+    cells = ((sum(counts[character] for character in group), len(group) * per_character) for group in groups)
+    return sum((seen - expected) ** 2 / expected for seen, expected in cells)
 
 
 def runs_score(token: str, classes: Sequence[str]) -> float:
@@ -96,6 +102,16 @@ def _normal_score(statistic: float, degrees: int, excess: float = 0.0) -> float:
     return (math.cbrt(statistic / (degrees + excess)) - 1 + spread) / math.sqrt(spread)
 
 
+def _chance_below(score: float) -> float:
+    return math.erfc(-score / math.sqrt(2)) / 2
+
+
+def _fisher_combination(p_values: Sequence[float]) -> float:
+    """The chance that so many independent tests give p-values with as small a product."""
+    product = max(math.prod(p_values), math.ulp(0))
+    return product * sum((-math.log(product)) ** power / math.factorial(power) for power in range(len(p_values)))
+
+
 def discover_keys(tokens: set[str], false_discovery_rate: float) -> set[str]:
     """The tokens that look generated, of which about ``false_discovery_rate`` at most should be written text.
 
