@@ -17,18 +17,19 @@ def fillings(counts: np.ndarray) -> Iterator[tuple[Counter, int]]:
     """
     unpacked = np.array(counts, np.int64)
     while unpacked[1:].any():
-        filling = Counter(fill_bin(unpacked))
-        bins = min(int(unpacked[length]) // uses for length, uses in filling.items())
+        lengths, given_back = fill_bin(unpacked)
+        filling = Counter(lengths)
+        bins = min((int(unpacked[length]) - (length == given_back)) // uses for length, uses in filling.items())
         for length, uses in filling.items():
             unpacked[length] -= bins * uses
         yield filling, bins
 
 
-def fill_bin(counts: np.ndarray) -> list[int]:
+def fill_bin(counts: np.ndarray) -> tuple[list[int], int | None]:
     """The lengths for the next bin: the longest that fits, again and again, and then one exchange.
 
     If the bin has several items, the smallest gives way to the two unpacked items that fill its space and the gap
-    best, provided that they leave less room than it does.
+    best, provided that they leave less room than it does. The length that gave way, if any, is returned too.
     """
     unpacked, gap, lengths = counts.copy(), len(counts) - 1, []
     while len(fitting := np.flatnonzero(unpacked[1 : gap + 1])):
@@ -36,8 +37,8 @@ def fill_bin(counts: np.ndarray) -> list[int]:
         unpacked[lengths[-1]] -= 1
         gap -= lengths[-1]
     if gap and len(lengths) > 1 and sum(pair := _tightest_pair(unpacked, gap + lengths[-1])) > lengths[-1]:
-        lengths[-1:] = pair
-    return lengths
+        return lengths[:-1] + pair, lengths[-1]
+    return lengths, None
 
 
 def _tightest_pair(counts: np.ndarray, room: int) -> list[int]:
