@@ -55,11 +55,12 @@ def identify_language(text: Column | str, profiles: DataFrame, text_grams: int =
     return per_text(_nearest_profiles, "lang string, score double", text, _load(profiles, text_grams), text_grams)
 
 
-def keep_identified(docs: DataFrame, profiles: DataFrame, min_score: float = 0.25) -> DataFrame:
+def keep_identified(docs: DataFrame, profiles: DataFrame, min_score: float = 0.4) -> DataFrame:
     """The rows of ``docs``, unchanged, whose ``text`` fits some profile with at least ``min_score``.
 
     That removes texts without letters, null and empty ones among them, and those in an unknown script or made of
-    random letters. No other column is looked at, so ids may be null or repeated.
+    random letters, which score about 0.3. A script of thousands of characters needs longer profiles to reach the
+    same scores. No other column is looked at, so ids may be null or repeated.
     """
     found = identify_language("text", profiles)
     return docs.filter((found["lang"] != UNDETERMINED) & (found["score"] >= min_score))
