@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.llm.arrays import bounds_of, expand
-from doorpin.llm.tasks import per_text, text_or_empty, text_slices
+from doorpin.llm.tasks import map_batches, per_text, text_or_empty, text_slices
 from doorpin.operators.joins import top_per_key
 
 UNDETERMINED = "und"
@@ -37,7 +37,7 @@ def learn_profiles(docs: DataFrame, size: int = 1000) -> DataFrame:
     language costs no more than any other.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_or_empty("text").alias("text")).dropna(subset="lang")
-    counts = labelled.mapInArrow(_count_by_language, "lang string, gram string, count bigint")
+    counts = map_batches(labelled, _count_by_language, "lang string, gram string, count bigint")
     totals = counts.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
     return top_per_key(totals, ["lang"], [F.desc("count"), "gram"], size, "rank").drop("count")
 

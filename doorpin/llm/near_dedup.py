@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from doorpin.llm import dartminhash, shingles
 from doorpin.llm.arrays import bounds_of, mix
 from doorpin.llm.tables import identified_texts, join_ids
-from doorpin.llm.tasks import map_texts
+from doorpin.llm.tasks import map_batches, map_texts
 from doorpin.operators.graph import label_components
 from doorpin.operators.joins import lookup, top_per_key
 from doorpin.sources.scratch import materialize
@@ -203,7 +203,7 @@ def _merge_labels(labels: DataFrame, seats: DataFrame, prints: DataFrame, settin
 
     tiles = lookup(seats, prints, "text_id", "inner").groupBy("bucket", "tile")
     links = tiles.agg(F.collect_set(F.struct("label", "shingles")).alias("texts")).select("texts")
-    merged = label_components(labels, "label", links.mapInArrow(link_tiles, "src bigint, dst bigint"), "merged")
+    merged = label_components(labels, "label", map_batches(links, link_tiles, "src bigint, dst bigint"), "merged")
     return materialize(merged.select("text_id", F.col("merged").alias("label")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from doorpin.llm.arrays import bounds_of, expand
 from doorpin.llm.best_two_fit import fillings
-from doorpin.llm.tasks import arrow_schema, text_or_empty, text_slices
+from doorpin.llm.tasks import arrow_schema, map_batches, text_or_empty, text_slices
 from doorpin.llm.tokens import build_encoder, load_tokenizer
 from doorpin.operators.ordering import number_rows
 from doorpin.sources.scratch import materialize
@@ -45,7 +45,7 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, capacit
                 yield pa.RecordBatch.from_pydict(pieces, layout)
 
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
-    return texts.mapInArrow(tokenize_and_cut, _PIECES)
+    return map_batches(texts, tokenize_and_cut, _PIECES)
 
 
 def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
@@ -57,22 +57,18 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(pieces.select(*names))
     counts = np.zeros(capacity + 1, np.int64)
-    for length, count in stored.groupBy(F.when(stored["length"].between(1, capacity), stored["length"])).count().collect():
+    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in stored.groupBy(fitting_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces do not have a length from 1 to {capacity}")
         counts[length] = count
-    lengths, uses, bins, first_sequences, first_offsets = _plan(counts).T
-    firsts = bounds_of(uses * bins)
 
-    @F.arrow_udf("sequence_id bigint, offset bigint")
-    def place(numbers: pa.Array) -> pa.Array:
-        entry = np.searchsorted(firsts, numbers.to_numpy(), "right") - 1
-        sequence, slot = np.divmod(numbers.to_numpy() - firsts[entry], uses[entry])
-        places = [first_sequences[entry] + sequence, first_offsets[entry] + slot * lengths[entry]]
-        return pa.StructArray.from_arrays(places, ["sequence_id", "offset"])
-
-    numbered = number_rows(stored.select(F.struct("*").alias("row")), ["row.length", "row.doc_id", "row.piece"], "number")
-    return numbered.select("row", place("number").alias("place")).select("row.*", "place.*")
+    # The plan has a few rows per possible length, however many pieces there are, so it is safe to broadcast.
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan(counts)))
+    numbered = number_rows(stored.select(F.struct("*").alias("row")), ["row.length", "row.doc_id", "row.piece"], "n")
+    return numbered.join(plan, F.expr("row.length = length AND n - first BETWEEN 0 AND uses * bins - 1")).selectExpr(
+        "row.*", "sequence + (n - first) DIV uses AS sequence_id", "offset + (n - first) % uses * length AS offset"
+    )
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -107,8 +103,11 @@ def _cut(doc_ids: pa.Array, encoded: list[np.ndarray], end_id: int, capacity: in
     }
 
 
-def _plan(counts: np.ndarray) -> np.ndarray:
-    """A row per filling and length in it: the length, its uses per bin, the bins, their first id, its first offset."""
+def _plan(counts: np.ndarray) -> pa.Table:
+    """A row for each ``length`` in each filling, which takes the pieces numbered from ``first``.
+
+    They go to ``bins`` sequences from ``sequence`` on, ``uses`` to each, side by side from ``offset``.
+    """
     entries, sequence = [], 0
     for filling, bins in fillings(counts):
         offset = 0
@@ -116,4 +115,6 @@ def _plan(counts: np.ndarray) -> np.ndarray:
             entries.append((length, uses, bins, sequence, offset))
             offset += length * uses
         sequence += bins
-    return np.array(sorted(entries, key=lambda entry: entry[0]), np.int64).reshape(-1, 5)
+    columns = np.array(sorted(entries, key=lambda entry: entry[0]), np.int64).reshape(-1, 5).T
+    plan = dict(zip(("length", "uses", "bins", "sequence", "offset"), columns))
+    return pa.table(plan | {"first": bounds_of(plan["uses"] * plan["bins"])[:-1]})

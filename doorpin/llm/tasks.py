@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,7 +14,8 @@ from doorpin.llm.arrays import bounds_of
 
 SLICE_ROWS = 512
 _SLICE_BYTES = 1 << 19
-_OUTPUT_BYTES = 1 << 23
+_BATCH_BYTES = 1 << 22
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -43,6 +44,21 @@ def text_slices(texts: pa.Array) -> Iterator[slice]:
     return slices(pc.binary_length(texts).to_numpy())
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand over a few megabytes at a time, unless the session has chosen a size itself.
+
+    By default a batch of documents is tens of megabytes, of which the JVM and the worker each hold several copies.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, apply: Callable[..., Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """``mapInArrow`` on small batches."""
+    _limit_batches(rows.sparkSession)
+    return rows.mapInArrow(apply, schema)
+
+
 def per_text(kernel: Callable[..., pa.Array], returns: str, text: Column | str, *arguments: object) -> Column:
     """The column that ``kernel(texts, *arguments)`` computes, one value per text. It sees null as empty."""
 
@@ -50,6 +66,7 @@ def per_text(kernel: Callable[..., pa.Array], returns: str, text: Column | str,
         return pa.concat_arrays([kernel(texts[rows], *arguments) for rows in text_slices(texts)])
 
     apply.__name__ = kernel.__name__.lstrip("_")
+    _limit_batches(SparkSession.active())
     return F.arrow_udf(apply, returns)(text_or_empty(text))
 
 
@@ -66,7 +83,7 @@ def map_texts(rows: DataFrame, kernel: Callable[..., dict], schema: str, *argume
                 yield pa.RecordBatch.from_pydict(kernel(batch[part], *arguments), layout)
 
     apply.__name__ = kernel.__name__.lstrip("_")
-    return rows.withColumn("text", text_or_empty("text")).mapInArrow(apply, schema)
+    return map_batches(rows.withColumn("text", text_or_empty("text")), apply, schema)
 
 
 def map_rows(rows: DataFrame, walk: Callable[..., Iterator[dict]], schema: str, *arguments: object) -> DataFrame:
@@ -83,10 +100,10 @@ def map_rows(rows: DataFrame, walk: Callable[..., Iterator[dict]], schema: str,
         for row in walk(unpack(batches), *arguments):
             pending.append(row)
             size += sum(64 + len(value) if isinstance(value, (str, bytes)) else 64 for value in row.values())
-            if size >= _OUTPUT_BYTES:
+            if size >= _BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(pending, layout)
                 pending, size = [], 0
         yield pa.RecordBatch.from_pylist(pending, layout)
 
     apply.__name__ = walk.__name__.lstrip("_")
-    return rows.mapInArrow(apply, schema)
+    return map_batches(rows, apply, schema)
