@@ -67,5 +67,4 @@ class MemberStore:
 
 
 def _update_quarantine(quarantine: KeyedTable, checked: DataFrame) -> None:
-    released = checked.filter("accepted").join(quarantine.read(), quarantine.key, "left_semi")
-    quarantine.upsert(checked.filter("NOT accepted").unionByName(released), removed="accepted")
+    quarantine.upsert(quarantine.differing(checked, removed="accepted"), removed="accepted")

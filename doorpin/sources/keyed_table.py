@@ -7,11 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doorpin.operators.joins import lookup
 from doorpin.sources import filesystem
+from doorpin.sources.scratch import checkpoint
 from doorpin.sources.tables import empty_table
 
 _COMMIT_NAME = re.compile(r"v(\d{12})-(full|changes)")
 _MARKER = "_COMMITTED"
+_PAGE_ROWS = 1_000
+_MOST_VALUES_SOUGHT = 2_000
 
 
 def _version_of(commit: str) -> int:
@@ -27,14 +31,26 @@ class KeyedTable:
 
     A writer that numbers its own commits, as a stream does by batch, can safely repeat itself:
     writing a ``version`` that the table has reached does nothing.
+
+    A table that is ``sorted_by`` one column of its key is written in that order and in small pages, which lets
+    ``read_matching`` skip nearly all of it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], schema: str, max_changes: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: str,
+        max_changes: int = 16,
+        sorted_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
         self.max_changes = max_changes
+        self.sorted_by = sorted_by
 
     def version(self) -> int | None:
         """The number of the latest commit; none if nothing was ever written."""
@@ -45,6 +61,25 @@ class KeyedTable:
         """The table as it is, or as it was ``before`` that version was written."""
         return self._combine(self._commits(before))
 
+    def read_matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of ``read`` whose value of the column ``sorted_by`` is in ``wanted``.
+
+        Up to a few thousand values are handed to the Parquet scan, which then reads a page for each. More than
+        that are joined to the whole table.
+        """
+        values = wanted.select(self.sorted_by).distinct()
+        few = [value for (value,) in values.limit(_MOST_VALUES_SOUGHT + 1).collect()]
+        if len(few) <= _MOST_VALUES_SOUGHT:
+            return self.read(before).filter(F.col(self.sorted_by).isin(few))
+        return lookup(self.read(before), values, self.sorted_by, "left_semi")
+
+    def differing(self, rows: DataFrame, removed: str) -> DataFrame:
+        """Those of the rows for ``upsert`` that would change the table."""
+        stored = self.read()
+        compared = rows.join(stored.select(*self.key, F.struct(*stored.columns).alias("_stored")), self.key, "left")
+        wanted = F.when(~F.col(removed), F.struct(*stored.columns))
+        return compared.filter(~wanted.eqNullSafe(F.col("_stored"))).drop("_stored")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows``, one per key, the whole table."""
         version = self._next_version(self._commits(), version)
@@ -52,8 +87,13 @@ class KeyedTable:
             self._commit(self._conform(rows), version, "full")
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: str | None = None) -> None:
-        """Insert or replace ``rows``, one per key. A row whose column ``removed`` is true deletes its key."""
+        """Insert or replace ``rows``, one per key. A row whose column ``removed`` is true deletes its key.
+
+        No rows add no commit, unless the table is new or the writer numbers its commits.
+        """
         commits = self._commits()
+        if commits and version is None and (rows := checkpoint(rows)).isEmpty():
+            return
         version = self._next_version(commits, version)
         if version is None:
             return
@@ -97,7 +137,10 @@ class KeyedTable:
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         folder = f"{self.path}/v{version:012d}-{kind}"
-        rows.write.mode("overwrite").parquet(folder)
+        writer = rows.write
+        if self.sorted_by:
+            writer = rows.orderBy(self.sorted_by, *self.key).write.option("parquet.page.row.count.limit", _PAGE_ROWS)
+        writer.mode("overwrite").parquet(folder)
         filesystem.create_marker(self.spark, f"{folder}/{_MARKER}")
 
     def _combine(self, commits: list[str]) -> DataFrame:

@@ -103,6 +103,21 @@ def test_address_batches_may_repeat_and_come_in_any_order(spark, awkward_dir, in
     assert refused.count() == refused.select("record_id").distinct().count()
 
 
+def test_a_replayed_load_leaves_its_folder_unchanged(spark, awkward_dir, index, tmp_path):
+    names = "member_roster", "address_records", "lookup_responses", "gazetteer_changes"
+    roster, records, log, changes = read_tables(spark, awkward_dir, *names)
+
+    def load() -> dict:
+        store = MemberStore(spark, str(tmp_path))
+        store.load_members(roster)
+        store.load_addresses(records, index)
+        update_cache(cache_table(spark, str(tmp_path)), log)
+        StoredGazetteer(spark, str(tmp_path)).merge(changes)
+        return snapshot(tmp_path)
+
+    assert load() == load()
+
+
 def test_change_feeds_may_repeat_and_come_in_any_order(spark, awkward_dir, tmp_path):
     gazetteer, changes = read_tables(spark, awkward_dir, "gazetteer", "gazetteer_changes")
     stored = StoredGazetteer(spark, str(tmp_path))
