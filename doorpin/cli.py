@@ -6,7 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from doorpin.jobs.address_files import GeocodedFiles, geocode_files, read_index, resume_files
+from doorpin.jobs.address_files import GeocodedFiles, geocode_files, resume_files
+from doorpin.jobs.deliveries import geocode_delivery
+from doorpin.jobs.gazetteer import has_index, read_index, store_index
 from doorpin.jobs.generation import generate_geocoded_files, generate_member_files
 from doorpin.jobs.members import MemberStore
 from doorpin.plans.members import read_members_csv
@@ -42,9 +44,21 @@ def _resume(spark: SparkSession, options: argparse.Namespace) -> int:
     return _summarize(resume_files(spark, options.input, options.gazetteer, options.output, options.multiline))
 
 
+def _deliver(spark: SparkSession, options: argparse.Namespace) -> int:
+    geocode_delivery(spark, options.input, options.gazetteer, options.output).show(truncate=False)
+    return 0
+
+
+def _index(spark: SparkSession, options: argparse.Namespace) -> int:
+    store_index(spark, options.gazetteer, options.output)
+    return 0
+
+
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     check_locations(spark, [options.input, options.gazetteer], options.output)
-    index = materialize(read_index(spark, options.gazetteer))
+    index = read_index(spark, options.gazetteer)
+    if not has_index(spark, options.gazetteer):
+        index = materialize(index)
     geocode_landing_files(spark, options.input, index, options.output, options.interval).awaitTermination()
     return 0
 
@@ -90,12 +104,16 @@ def _parser() -> argparse.ArgumentParser:
     resume = command("resume", _resume, "finish the files at which an earlier run stopped")
     watch = command("watch", _watch, "geocode the address CSV files that land in a folder, each once")
     watch.add_argument("--interval", help="keep running and look for new files this often, such as '1 minute'")
-    for subparser in (geocode, resume, watch):
+    deliver = command("deliver", _deliver, "give each delivered file its own output, and list them in a manifest")
+    for subparser in (geocode, resume, watch, deliver):
         subparser.add_argument("input", help="where the address files are")
-        subparser.add_argument("--gazetteer", required=True, help="the Parquet table of known places")
+        subparser.add_argument("--gazetteer", "--index", required=True, help="the known places, or their stored index")
     for subparser in (geocode, resume):
         subparser.add_argument("--multiline", action="store_true", help="let quoted fields span lines")
 
+    index = command("index", _index, "store the lookup index of a gazetteer, to spare later runs building it")
+    index.add_argument("gazetteer", help="the Parquet table of known places")
+
     load = command("load-members", _load_members, "validate a member file and store each username once")
     load.add_argument("input", help="the member file")
     load.add_argument("--first-id", type=int, default=0, help="the id of its first line; raise it for a further file")
@@ -108,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, default=0, help="the same seed gives the same members")
     generate.add_argument("--gazetteer", help="also geocode the addresses, with this Parquet table")
 
-    for subparser in (geocode, resume, watch, load, generate):
+    for subparser in (geocode, resume, watch, deliver, index, load, generate):
         subparser.add_argument("--output", required=True, help="the folder to write to")
     for subparser in (geocode, generate):
         subparser.add_argument("--on-failure", choices=["skip", "stop"], default="skip", help="what a failed row does")

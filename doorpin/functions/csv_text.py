@@ -15,6 +15,7 @@ _INSIDE_QUOTES = '(?:[^"]++|"")*+'
 _FIELD_AFTER_COMMA = f',((?:"{_INSIDE_QUOTES}"?)?+[^,]*+)'
 _QUOTED_FIELD = f'(?s)^"({_INSIDE_QUOTES})"?(.*)'
 _OPEN_AT_END = rf'^(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_FIELD_BEFORE_RETURN = rf'(?:"{_INSIDE_QUOTES}")?+[^,\r]*+'
 
 
 def _unquote(field: Column) -> Column:
@@ -33,6 +34,13 @@ def split_fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(record, ","))
 
 
+def split_at_unquoted_returns(text: Column) -> Column:
+    """A text as an array of the lines that carriage returns end, except those between the quotes of a field."""
+    line = F.lit(rf"({_FIELD_BEFORE_RETURN}(?:,{_FIELD_BEFORE_RETURN})*+)\r")
+    lines = F.regexp_extract_all(F.concat(text, F.lit("\r")), line, 1)
+    return F.when(text.contains("\r"), lines).otherwise(F.array(text))
+
+
 def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
     """Whether a quoted field is open at the end of a line, given whether one was open at its start."""
     text = F.concat(F.lit('"'), line) if starts_in_quotes else line

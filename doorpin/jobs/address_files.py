@@ -1,22 +1,23 @@
 """The main job: address CSV files in, the same rows with coordinates out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorpin.jobs.gazetteer import read_index
 from doorpin.operators.joins import lookup, spread
 from doorpin.plans.address_files import join_quoted_lines, match_lines
-from doorpin.plans.geocoding import build_index, project_geocoded, stops_on_failure, with_first_failure
-from doorpin.schemas import RECORD_COLUMNS, TABLES
+from doorpin.plans.geocoding import NO_MATCH, SHORT_RECORD, project_geocoded, stops_on_failure
+from doorpin.schemas import RECORD_COLUMNS
 from doorpin.sources.filesystem import check_locations
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import checkpoint, materialize
-from doorpin.sources.sinks import add_empty_outputs, geocoded_record, replacing, write_records
-from doorpin.sources.tables import empty_table, read_parquet
-from doorpin.sources.text_files import entry_name, number_lines, read_lines, scan_lines
+from doorpin.sources.sinks import geocoded_record, replacing, write_empty_outputs, write_records
+from doorpin.sources.tables import empty_table
+from doorpin.sources.text_files import TextFiles, attach_numbers, number_lines, summarize_splits
 from doorpin.sources.together import run_together
 
 _ROW = f"file_id string, line_no bigint, {RECORD_COLUMNS}, lat double, lng double, run_no int"
-_FAILURE = "file_id string, line_no bigint, line string, error string"
+FAILURE_COLUMNS = "file_id string, line_no bigint, line string, error string"
 _PROGRESS = "file_id string, stopped_at bigint, error string"
 
 
@@ -33,7 +34,7 @@ class GeocodedFiles:
         self.spark = spark
         self.csv_path = f"{folder}/csv"
         self.rows_path = f"{folder}/rows"
-        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id", "line_no"], _FAILURE)
+        self.quarantine = KeyedTable(spark, f"{folder}/quarantine", ["file_id", "line_no"], FAILURE_COLUMNS)
         self.progress = KeyedTable(spark, f"{folder}/progress", ["file_id"], _PROGRESS)
 
     def rows(self) -> DataFrame:
@@ -47,29 +48,25 @@ class GeocodedFiles:
     def start(self, input_path: str, index: DataFrame, on_failure: str = "skip", multiline: bool = False) -> None:
         """Geocode the files at ``input_path`` as run 1, in place of all earlier output."""
         stop = stops_on_failure(on_failure)
-        if multiline:
-            lines = checkpoint(_match(join_quoted_lines(read_lines(self.spark, input_path)), index, run_no=1))
-        else:
-            # Matching before numbering lets one stored copy of the lines serve both.
-            scanned = scan_lines(self.spark, input_path)
-            lines = number_lines(_match(scanned, index, run_no=1), entry_name(self.spark, input_path))
+        lines, files = match_files(TextFiles(self.spark, input_path), index, multiline)
         if stop:
-            marked = with_first_failure(lines, "line_no", ["file_id"])
-            lines = marked.filter("first_failure IS NULL OR line_no <= first_failure")
+            lines = lines.filter("failure IS NULL OR line_no <= failure.line_no")
+        else:
+            files = files.withColumn("failure", F.when(F.lit(False), F.col("failure")))
 
         # Progress is reset first and written last, so a run that broke off is never taken for one to resume.
         if self.progress.version() is not None:
             self.progress.replace(empty_table(self.spark, _PROGRESS))
         files, *_ = run_together(
             self.spark,
-            lambda: checkpoint(_summarize_files(lines)),
-            lambda: _write_geocoded(lines, self.csv_path, self.rows_path, by=["run_no"]),
+            lambda: checkpoint(files),
+            lambda: _write_geocoded(lines.withColumn("run_no", F.lit(1)), self.csv_path, self.rows_path, ["run_no"]),
             lambda: self.quarantine.replace(lines.filter("error IS NOT NULL")),
         )
-        without_rows = files.filter("geocoded = 0").select("run_no", "file_id")
+        without_rows = files.filter("first_match IS NULL OR first_match > failure.line_no")
         if not without_rows.isEmpty():
-            add_empty_outputs(spread(without_rows, "file_id"), self.csv_path)
-        self.progress.replace(files if stop else _finished(files))
+            write_empty_outputs(spread(without_rows.selectExpr("1 AS run_no", "file_id"), "file_id"), self.csv_path)
+        self.progress.replace(files.selectExpr("file_id", "failure.line_no AS stopped_at", "failure.error"))
 
     def resume(self, input_path: str, index: DataFrame, multiline: bool = False) -> None:
         """Finish each stopped file as run 2: retry its failed line, then go on past any failure.
@@ -81,8 +78,7 @@ class GeocodedFiles:
         stops = materialize(self.stops().drop("error"))
         if stops.isEmpty():
             return
-        remaining = self._remaining_lines(input_path, stops)
-        lines = checkpoint(_match(join_quoted_lines(remaining) if multiline else remaining, index, run_no=2))
+        lines = checkpoint(_match(_remaining_lines(TextFiles(self.spark, input_path), stops, multiline), index))
         failed_now_or_before = lookup(lines, stops, "file_id").filter("error IS NOT NULL OR line_no = stopped_at")
         failures = failed_now_or_before.withColumn("cured", F.col("error").isNull())
         run_together(
@@ -90,51 +86,67 @@ class GeocodedFiles:
             lambda: _write_geocoded(lines, f"{self.csv_path}/run_no=2", f"{self.rows_path}/run_no=2", by=[]),
             lambda: self.quarantine.upsert(failures, removed="cured"),
         )
-        self.progress.upsert(_finished(stops))
-
-    def _remaining_lines(self, input_path: str, stops: DataFrame) -> DataFrame:
-        """Each stopped file's lines from its stop on. Raises if the input no longer has that line."""
-        name = entry_name(self.spark, input_path)
-        unfinished = lookup(scan_lines(self.spark, input_path).withColumn("file_id", name), stops, "file_id", "inner")
-        lines = number_lines(unfinished.drop("file_id"), name)
-        missing = stops.join(lines.filter("line_no = stopped_at"), "file_id", "left_anti").first()
-        if missing:
-            raise FileNotFoundError(f"{input_path} no longer has line {missing.stopped_at} of {missing.file_id}")
-        return lines.filter("line_no >= stopped_at").drop("stopped_at")
-
-
-def _summarize_files(lines: DataFrame) -> DataFrame:
-    """Per file, its ``geocoded`` lines and the line and reason of its first failure."""
-    failure = F.when(F.col("error").isNotNull(), F.struct(F.col("line_no").alias("stopped_at"), "error"))
-    files = lines.groupBy("run_no", "file_id", "error").agg(
-        F.count("lat").alias("geocoded"), F.min("line_no").alias("line_no")
-    )
-    summary = files.groupBy("run_no", "file_id").agg(F.sum("geocoded").alias("geocoded"), F.min(failure).alias("first"))
-    return summary.select("run_no", "file_id", "geocoded", "first.*")
+        self.progress.upsert(stops.selectExpr("file_id", "NULL AS stopped_at", "NULL AS error"))
 
 
-def _finished(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_id", "NULL AS stopped_at", "NULL AS error")
+def match_files(files: TextFiles, index: DataFrame, multiline: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Read and look up all lines. Returns them, numbered, and one row for every file, even an empty one.
 
+    Both have their file's first ``failure`` (``line_no``, ``error``) and the line of its ``first_match``.
 
-def _write_geocoded(lines: DataFrame, csv_path: str, rows_path: str, by: list[str]) -> None:
-    rows = project_geocoded(lines.filter("lat IS NOT NULL"), [*by, "file_id", "line_no"])
-    run_together(
-        lines.sparkSession,
-        lambda: write_records(rows, geocoded_record(), csv_path, "line_no", [*by, "file_id"]),
-        lambda: replacing(rows, rows_path, by).parquet(rows_path),
+    Single lines are matched before they are numbered, so that one stored copy serves both. What is known about a
+    file comes from one aggregate per split, and reaches the lines in the same join as their numbers.
+    """
+    if multiline:
+        lines = checkpoint(_match(join_quoted_lines(number_lines(files.scan_with_ends(), files.entry_name())), index))
+        found = materialize(lines.groupBy("file_id").agg(*_firsts("line_no")))
+        return lookup(lines, found, "file_id"), files.entries().join(found, "file_id", "left")
+
+    lines = checkpoint(_match(files.scan_csv(), index))
+    shift, in_file = F.col("_shift"), Window.partitionBy("file_id")
+    of_whole_file = {
+        "failure": F.min(F.col("failure").withField("line_no", F.col("failure.line_no") + shift)).over(in_file),
+        "first_match": F.min(F.col("first_match") + shift).over(in_file),
+    }
+    splits = materialize(summarize_splits(lines, files.entry_name(), *_firsts("_row")).withColumns(of_whole_file))
+    found = splits.select("file_id", *of_whole_file).distinct()
+    return attach_numbers(lines, splits), files.entries().join(found, "file_id", "left")
+
+
+def _firsts(order: str) -> list[Column]:
+    """One minimum per kind of error keeps the aggregate in a hash table; that of a struct would sort all lines."""
+    firsts = {error: F.min(F.when(F.col("error") == error, F.col(order))) for error in (NO_MATCH, SHORT_RECORD)}
+    failures = (
+        F.when(first.isNotNull(), F.struct(first.alias("line_no"), F.lit(error).alias("error")))
+        for error, first in firsts.items()
     )
+    first_match = F.min(F.when(F.col("lat").isNotNull(), F.col(order)))
+    return [F.least(*failures).alias("failure"), first_match.alias("first_match")]
+
+
+def _remaining_lines(files: TextFiles, stops: DataFrame, multiline: bool) -> DataFrame:
+    """Each stopped file's lines from its stop on. Raises if the input no longer has that line."""
+    scanned = files.scan_with_ends() if multiline else files.scan_csv()
+    unfinished = lookup(scanned.withColumn("file_id", files.entry_name()), stops, "file_id", "inner")
+    lines = number_lines(unfinished.drop("file_id"), files.entry_name())
+    missing = stops.join(lines.filter("line_no = stopped_at"), "file_id", "left_anti").first()
+    if missing:
+        raise FileNotFoundError(f"{files.path} no longer has line {missing.stopped_at} of {missing.file_id}")
+    remaining = lines.filter("line_no >= stopped_at").drop("stopped_at")
+    return join_quoted_lines(remaining) if multiline else remaining
 
 
-def _match(lines: DataFrame, index: DataFrame, run_no: int) -> DataFrame:
-    """Match the lines of a run, keeping the raw text of only those that fail."""
-    raw_text = F.when(F.col("error").isNotNull(), F.col("line"))
-    return match_lines(lines, index).withColumns({"line": raw_text, "run_no": F.lit(run_no)})
+def _write_geocoded(lines: DataFrame, csv_path: str, rows_path: str, by: list[str]) -> None:
+    """The files are made from the stored table, so that the lines get their numbers only once."""
+    rows = project_geocoded(lines.filter("lat IS NOT NULL"), [*by, "file_id", "line_no"])
+    replacing(rows, rows_path, by).parquet(rows_path)
+    stored = lines.sparkSession.read.schema(rows.schema).parquet(rows_path)
+    write_records(stored, geocoded_record(), csv_path, "line_no", [*by, "file_id"])
 
 
-def read_index(spark: SparkSession, gazetteer_path: str) -> DataFrame:
-    """The lookup index of the Parquet gazetteer at a path."""
-    return build_index(read_parquet(spark, gazetteer_path, TABLES["gazetteer"]))
+def _match(lines: DataFrame, index: DataFrame) -> DataFrame:
+    """Match lines, keeping the raw text of only those that fail."""
+    return match_lines(lines, index).withColumn("line", F.when(F.col("error").isNotNull(), F.col("line")))
 
 
 def geocode_files(
@@ -147,6 +159,7 @@ def geocode_files(
 ) -> GeocodedFiles:
     """Append coordinates to every row of the address files at ``input_path``, replacing an earlier ``output``.
 
+    ``gazetteer_path`` holds a gazetteer or its stored index. Every file gets an output, an empty one too.
     Empty lines are skipped. A line fails if it has fewer than seven fields or no match. With
     ``on_failure='skip'`` it is quarantined and the file goes on; with ``'stop'`` its file ends there.
 

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from doorpin.operators.joins import newer_than
 from doorpin.plans.gazetteer_changes import CHANGE_ORDER, as_first_changes, last_changes, remaining_places
+from doorpin.plans.geocoding import build_index
 from doorpin.schemas import PLACE_COLUMNS, TABLES
+from doorpin.sources.filesystem import check_locations
 from doorpin.sources.keyed_table import KeyedTable
+from doorpin.sources.tables import read_parquet
 
 
 def index_table(spark: SparkSession, folder: str) -> KeyedTable:
@@ -14,6 +17,24 @@ def index_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/index", ["match_key"], schema)
 
 
+def store_index(spark: SparkSession, gazetteer_path: str, folder: str) -> None:
+    """Index the Parquet gazetteer at a path, so that geocoding runs can be given ``folder`` in its place."""
+    check_locations(spark, [gazetteer_path], folder)
+    index_table(spark, folder).replace(build_index(read_parquet(spark, gazetteer_path, TABLES["gazetteer"])))
+
+
+def has_index(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds a stored index."""
+    return index_table(spark, folder).version() is not None
+
+
+def read_index(spark: SparkSession, path: str) -> DataFrame:
+    """The index that is stored in a folder, or else that of the Parquet gazetteer at the path."""
+    if has_index(spark, path):
+        return index_table(spark, path).read()
+    return build_index(read_parquet(spark, path, TABLES["gazetteer"]))
+
+
 def history_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Where the result of ``place_history`` is kept."""
     schema = f"place_id bigint, version_no int, {PLACE_COLUMNS}, valid_from timestamp, valid_to timestamp"

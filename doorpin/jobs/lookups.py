@@ -18,7 +18,7 @@ from doorpin.plans.lookups import PAUSE_MS, REQUEST_ORDER, RESOLVED, latest_answ
 from doorpin.sources.filesystem import check_locations
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import materialize
-from doorpin.sources.text_files import scan_lines
+from doorpin.sources.text_files import TextFiles
 
 Service = Callable[[str], str]
 
@@ -100,7 +100,7 @@ def geocode_files_remotely(
     stops_on_failure(on_failure)
     check_locations(spark, [input_path], output)
     cache = cache_table(spark, output)
-    records = project_address(scan_lines(spark, input_path).select("line")).filter("error IS NULL")
+    records = project_address(TextFiles(spark, input_path).scan_csv().select("line")).filter("error IS NULL")
     wanted = (
         with_match_key(records)
         .filter("match_key <> ''")

@@ -13,12 +13,14 @@ from doorpin.functions.csv_text import ends_in_quotes, split_fields
 from doorpin.functions.evaluation import once
 from doorpin.functions.text import or_empty
 from doorpin.operators.joins import lookup
+from doorpin.operators.ordering import in_sequence
 from doorpin.plans.geocoding import NO_MATCH, SHORT_RECORD, lookup_coordinates, with_first_failure
 from doorpin.schemas import RECORD_FIELDS
 from doorpin.sources.scratch import checkpoint, materialize
 from doorpin.sources.text_files import read_lines
 
 _BLOCK_LINES = 65_536
+_MAX_RECORD_BYTES = 1 << 27
 
 
 def drop_blank_records(lines: DataFrame) -> DataFrame:
@@ -45,16 +47,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return project_address(drop_blank_records(lines.select("file_id", "line_no", "line"))).drop("line")
 
 
-def join_quoted_lines(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFrame:
+def join_quoted_lines(
+    lines: DataFrame, block_lines: int = _BLOCK_LINES, max_record_bytes: int = _MAX_RECORD_BYTES
+) -> DataFrame:
     """One ``line`` per CSV record, which runs from ``line_no`` to ``last_line_no``.
 
-    A quoted field that is open at the end of a line continues on the file's next line, after a line feed.
+    A quoted field that is open at the end of a line continues on the file's next line, after the ``line_end`` if
+    the lines have that column, and otherwise after a line feed.
+
+    A quote that never closes makes the rest of its file one record. A record is never cut short: one that runs on
+    for more than ``max_record_bytes`` beyond the block of lines it starts in is refused before it is gathered.
     """
-    placed = _with_record_start(lines, block_lines)
+    if "line_end" not in lines.columns:
+        lines = lines.withColumn("line_end", F.lit("\n"))
+    placed = _with_record_start(lines, block_lines, max_record_bytes)
+    pieces = F.flatten(F.sort_array(F.collect_list(F.struct("line_no", F.array("line", "line_end"))))["col2"])
     joined = (
         placed.filter("NOT alone")
         .groupBy("file_id", "first_line_no")
-        .agg(F.max("line_no"), F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n"))
+        .agg(F.max("line_no"), F.array_join(F.slice(pieces, 1, F.size(pieces) - 1), ""))
     )
     return placed.filter("alone").selectExpr("file_id", "line_no", "line_no AS last_line_no", "line").union(joined)
 
@@ -67,10 +78,17 @@ def parse_multiline(lines: DataFrame, block_lines: int = _BLOCK_LINES) -> DataFr
 
 def read_address_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
     """The address records in the files at a location, every field a string and nothing trimmed."""
-    lines = read_lines(spark, path)
+    lines = read_lines(spark, path, with_ends=multiline)
     return parse_multiline(lines) if multiline else parse_lines(lines)
 
 
+def read_geocoded_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The records of nine-field files, exactly as they were written, with ``file_id`` and ``row_no`` from 1."""
+    lines = checkpoint(drop_blank_records(join_quoted_lines(read_lines(spark, path, with_ends=True))))
+    records = project_address(in_sequence(lines, ["file_id"], ["line_no"]), fields=(*RECORD_FIELDS, "lat", "lng"))
+    return records.selectExpr("file_id", "position AS row_no", *RECORD_FIELDS, "double(lat)", "double(lng)")
+
+
 def _chain_quote_states(window: WindowSpec) -> dict[str, Column]:
     """Chain the steps in a window: whether a quote is open after each, had none or one been open before all.
 
@@ -87,7 +105,7 @@ def _chain_quote_states(window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
+def _with_record_start(lines: DataFrame, block_lines: int, max_record_bytes: int) -> DataFrame:
     """Add ``first_line_no``, the line on which each line's record begins, and whether the line is one ``alone``.
 
     That depends on all earlier lines of the file. To keep a large file out of one task, every block of
@@ -103,6 +121,7 @@ def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
         "file_id",
         "line_no",
         "line",
+        "line_end",
         F.expr(f"line_no DIV {block_lines}").alias("block"),
         ends_in_quotes(F.col("line"), False).alias("if_closed"),
         ends_in_quotes(F.col("line"), True).alias("if_open"),
@@ -112,26 +131,38 @@ def _with_record_start(lines: DataFrame, block_lines: int) -> DataFrame:
 
     in_file = Window.partitionBy("file_id").orderBy("block")
     local_start = F.expr("IF(entered_open, start_if_open, start_if_closed)")
-    blocks = (
+    blocks = materialize(
         local.groupBy("file_id", "block")
         .agg(
+            F.expr("sum(IF(start_if_open IS NULL, octet_length(line) + 1, 0)) AS bytes_if_continued"),
             *(
                 F.max_by(name, "line_no").alias(name)
                 for name in ("if_closed", "if_open", "start_if_closed", "start_if_open")
-            )
+            ),
         )
         .withColumns(_chain_quote_states(in_file))
         .withColumn("entered_open", F.lag("if_closed", 1, False).over(in_file))
         .withColumn("earlier_start", F.max(local_start).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
-        .select("file_id", "block", "entered_open", "earlier_start")
+        .select("file_id", "block", "entered_open", "earlier_start", "bytes_if_continued")
     )
+    _refuse_huge_records(blocks, max_record_bytes)
     return (
-        lookup(local, materialize(blocks), ["file_id", "block"])
+        lookup(local, blocks, ["file_id", "block"])
         .withColumn("first_line_no", F.coalesce(local_start, "earlier_start"))
         .withColumn("alone", F.expr("first_line_no = line_no AND NOT IF(entered_open, if_open, if_closed)"))
     )
 
 
+def _refuse_huge_records(blocks: DataFrame, max_bytes: int) -> None:
+    continued = blocks.filter("entered_open").groupBy("file_id", "earlier_start")
+    huge = continued.agg(F.sum("bytes_if_continued").alias("bytes")).filter(F.col("bytes") > max_bytes).first()
+    if huge:
+        raise ValueError(
+            f"the record on line {huge.earlier_start} of {huge.file_id} runs on for {huge.bytes} bytes or more; "
+            "is a closing quote missing?"
+        )
+
+
 def match_lines(lines: DataFrame, index: DataFrame) -> DataFrame:
     """Split and look up every line. An empty line stays, with neither coordinates nor an ``error``."""
     rows = lookup_coordinates(project_address(lines), index).drop("match_key", "field_count", "place_id")

@@ -13,7 +13,7 @@ from doorpin.plans.address_files import drop_blank_records, join_quoted_lines, p
 from doorpin.plans.geocoding import matched
 from doorpin.schemas import MEMBER_FIELDS
 from doorpin.sources.scratch import checkpoint
-from doorpin.sources.text_files import number_lines, scan_lines
+from doorpin.sources.text_files import TextFiles, number_lines
 
 CREATED = "created"
 SUBMISSION_ORDER = ("submitted_at", "record_id")
@@ -22,7 +22,7 @@ POSITION_COLUMNS = ("member_id", "username", "record_id", "submitted_at", "place
 
 def read_members_csv(spark: SparkSession, path: str, first_id: int = 0) -> DataFrame:
     """A member file, or a folder of its parts, as a roster whose ``member_id`` counts lines from ``first_id``."""
-    lines = join_quoted_lines(number_lines(scan_lines(spark, path), F.lit(path)))
+    lines = join_quoted_lines(number_lines(TextFiles(spark, path).scan_with_ends(), F.lit(path)))
     members = project_address(drop_blank_records(lines), fields=MEMBER_FIELDS)
     roster = members.select((F.col("line_no") - 1 + first_id).alias("member_id"), *MEMBER_FIELDS)
     return roster.withColumn("flag", F.col("flag").try_cast("boolean"))

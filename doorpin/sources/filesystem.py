@@ -1,7 +1,10 @@
 """Paths and folders, on whichever file system Spark itself would use for them."""
 
+import re
 import uuid
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -33,7 +36,59 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     filesystem, hadoop_path = _resolve(spark, path)
     if not filesystem.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(hadoop_path))
+    return sorted(child.rpartition("/")[2] for child in _paths_of(spark, filesystem.listStatus(hadoop_path)))
+
+
+def paths_below(spark: SparkSession, folder: str) -> list[str]:
+    """The absolute paths of all files and folders at any depth below a folder."""
+    found, pattern = [], without_wildcards(qualified(spark, folder))
+    while True:
+        filesystem, level = _resolve(spark, pattern := f"{pattern}/*")
+        paths = _paths_of(spark, filesystem.globStatus(level))
+        if not paths:
+            return found
+        found += paths
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    """The paths cross from the JVM as one string, since a call for each would be slow for a large folder."""
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(statuses)
+    joined = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at a path."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return filesystem.isDirectory(hadoop_path)
+
+
+def is_empty_file(spark: SparkSession, path: str) -> bool:
+    """Whether the file or folder at a path is a file of no bytes."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    status = filesystem.getFileStatus(hadoop_path)
+    return status.isFile() and status.getLen() == 0
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """A path in the percent-encoded form in which Spark reports the file of a row."""
+    filesystem, hadoop_path = _resolve(spark, path)
+    return _resolve(spark, filesystem.makeQualified(hadoop_path).toString())[1].toUri().toString()
+
+
+def without_wildcards(path: str) -> str:
+    """A path for readers that would take some of its characters for a pattern."""
+    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
+
+
+def arrow_location(paths: list[str]) -> tuple[pyarrow.fs.FileSystem, list[str]]:
+    """Qualified paths on one file system, as ``pyarrow.fs`` knows it and them. Tasks have no other way to a file."""
+    scheme, authority = re.match(r"([^:/]+):(?://([^/]*))?", paths[0]).groups("")
+    below_root = [re.sub(r"^[^:/]+:(?://[^/]*)?", "", path) for path in paths]
+    if scheme == "file":
+        return pyarrow.fs.LocalFileSystem(), below_root
+    store, root = pyarrow.fs.FileSystem.from_uri(f"{re.sub('^s3[an]$', 's3', scheme)}://{quote(authority, ':@')}/")
+    return store, [root.rstrip("/") + path for path in below_root]
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

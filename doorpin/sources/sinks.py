@@ -49,7 +49,9 @@ def replacing(rows: DataFrame, path: str, by: Sequence[str] = (), keep_others: b
     return writer.partitionBy(*by) if by else writer
 
 
-def write_records(rows: DataFrame, record: Column, path: str, order: str | None, by: Sequence[str] = ()) -> None:
+def write_records(
+    rows: DataFrame, record: Column, path: str, order: str | None, by: Sequence[str] = (), keep_others: bool = False
+) -> None:
     """Write one ``record`` per row in place of an earlier output, sorted by ``order`` unless the rows already are."""
     sort_keys = [*by, order] if order else list(by)
     records = rows.select(*sort_keys, record.alias("value"))
@@ -59,29 +61,29 @@ def write_records(rows: DataFrame, record: Column, path: str, order: str | None,
         records = records.repartitionByRange(tasks, *sort_keys).sortWithinPartitions(*sort_keys)
     elif order:
         records = records.orderBy(order)
-    replacing(records.select(*by, "value"), path, by).text(path, lineSep="\r\n")
+    replacing(records.select(*by, "value"), path, by, keep_others).text(path, lineSep="\r\n")
 
 
-def add_empty_outputs(subfolders: DataFrame, path: str) -> None:
-    """Add to an output one subfolder with an empty part for each row, named by the row's columns."""
+def write_empty_outputs(subfolders: DataFrame, path: str) -> None:
+    """Give an output one subfolder with only an empty part for each row, named by the row's columns."""
     # The CSV writer opens a part for a row whose only value is null, and then writes no line for it.
     placeholders = subfolders.withColumn("value", F.lit(None).cast("string"))
-    placeholders.write.mode("append").partitionBy(*subfolders.columns).csv(path)
+    replacing(placeholders, path, subfolders.columns, keep_others=True).csv(path)
 
 
-def write_geocoded_csv(rows: DataFrame, path: str, order: str = "record_id") -> None:
+def write_geocoded_csv(rows: DataFrame, path: str, order: str | None = "record_id") -> None:
     """Write the nine-field file that the address loader takes."""
     write_records(rows, geocoded_record(), path, order)
 
 
-def write_members_csv(members: DataFrame, path: str) -> None:
+def write_members_csv(members: DataFrame, path: str, order: str | None = "member_id") -> None:
     """Write the six-field file that the member loader takes."""
-    write_records(members, member_record(), path, "member_id")
+    write_records(members, member_record(), path, order)
 
 
-def write_address_csv(members: DataFrame, path: str) -> None:
+def write_address_csv(members: DataFrame, path: str, order: str | None = "member_id") -> None:
     """Write generated members' addresses, row for row with the member file and ready to be geocoded."""
-    write_records(members, member_address_record(), path, "member_id")
+    write_records(members, member_address_record(), path, order)
 
 
 def write_pool(pool: DataFrame, path: str, is_sorted: bool = False) -> None:

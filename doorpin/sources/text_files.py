@@ -1,20 +1,72 @@
 """Text files as numbered lines.
 
-A location is one file, or a folder in which each entry is one file. An entry may itself be a folder
-of parts, as Spark writes them; its parts are then read in order as one file. As everywhere in Spark,
-names that start with an underscore or a full stop are passed over, and so are files of no bytes.
+A location is one file, or a folder in which each entry is one file, whatever its name or size. An entry may itself
+be a folder of parts, as Spark writes them; its parts are then read in order as one file. Only Spark's own markers
+and checksums are passed over, and a byte-order mark at the start of a file.
 """
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from doorpin.functions.csv_text import split_at_unquoted_returns
 from doorpin.functions.text import strip_line
 from doorpin.operators.joins import lookup
 from doorpin.sources import filesystem
+from doorpin.sources.hidden_files import is_data, is_hidden, read_hidden
 from doorpin.sources.scratch import checkpoint, materialize
 
+SPLIT = ["_part", "_start"]
+
+
+class TextFiles:
+    """The files at a location. Its scans have the hidden columns that ``number_lines`` needs."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+        root = filesystem.qualified(spark, path)
+        if filesystem.is_folder(spark, path):
+            found = {below: below[len(root) + 1 :].split("/") for below in filesystem.paths_below(spark, path)}
+        else:
+            found = {root: [root.rpartition("/")[2]]}
+        found = {below: names for below, names in found.items() if below == root or is_data(names)}
+        self.names = sorted({names[0] for names in found.values()})
+        self.hidden_paths = [below for below, names in found.items() if is_hidden(names)]
+
+    def entries(self) -> DataFrame:
+        """The ``file_id`` of every file, the empty ones too."""
+        names = F.array_remove(F.split(F.lit("/".join(self.names)), "/"), "")
+        return self.spark.range(1, numPartitions=1).select(F.explode(names).alias("file_id"))
+
+    def entry_name(self) -> Column:
+        """For a scanned line, the name of the entry that it came from."""
+        below_root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{filesystem.depth(self.spark, self.path)}}}/([^/]+)"
+        return F.url_decode(F.replace(F.regexp_extract("_part", below_root, 1), F.lit("+"), F.lit("%2B")))
+
+    def scan_plain(self) -> DataFrame:
+        """Every ``line``, as ended by a line feed, a carriage return or both."""
+        return with_read_order(self._scan(only_line_feeds=False).withColumnRenamed("value", "line"))
+
+    def scan_csv(self) -> DataFrame:
+        """Like ``scan_plain``, but a carriage return between the quotes of a field is text."""
+        return csv_lines(self._scan(only_line_feeds=True))
+
+    def scan_with_ends(self) -> DataFrame:
+        """Like ``scan_plain``, with the ``line_end`` that follows each line, so that lines can be joined exactly."""
+        value = F.col("value")
+        pieces = self._scan(only_line_feeds=True).select(
+            *SPLIT,
+            F.split(_without_final_return(value), "\r").alias("pieces"),
+            F.when(value.endswith("\r"), "\r\n").otherwise("\n").alias("last_end"),
+        )
+        line_end = F.when(F.col("pos") + 1 < F.size("pieces"), "\r").otherwise(F.col("last_end"))
+        lines = pieces.select("*", F.posexplode("pieces").alias("pos", "line"))
+        return with_read_order(lines.select("line", line_end.alias("line_end"), *SPLIT))
+
+    def _scan(self, only_line_feeds: bool) -> DataFrame:
+        path, separator = filesystem.without_wildcards(self.path), "\n" if only_line_feeds else None
+        text = self.spark.read.text(path, lineSep=separator, recursiveFileLookup=True).select("value", *split_of_row())
+        return text.union(read_hidden(self.spark, self.hidden_paths, only_line_feeds)) if self.hidden_paths else text
+
 
 def split_of_row() -> list[Column]:
     """The columns, selected directly on a text source, that say which split a line was read from."""
@@ -26,44 +78,53 @@ def with_read_order(lines: DataFrame) -> DataFrame:
     return lines.withColumn("_row", F.monotonically_increasing_id())
 
 
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` at a location, with the hidden columns that ``number_lines`` needs."""
-    without_wildcards = re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path)
-    text = spark.read.option("recursiveFileLookup", "true").text(without_wildcards)
-    return with_read_order(text.select(F.col("value").alias("line"), *split_of_row()))
+def csv_lines(text: DataFrame) -> DataFrame:
+    """``TextFiles.scan_csv`` for a ``value`` that was split at line feeds alone, and its ``split_of_row``."""
+    lines = split_at_unquoted_returns(_without_final_return(F.col("value")))
+    return with_read_order(text.select(F.explode_outer(lines).alias("line"), *SPLIT))
 
 
-def entry_name(spark: SparkSession, path: str) -> Column:
-    """For a scanned line, the name of the entry of ``path`` that it came from."""
-    below_root = rf"^[^/]*(?://[^/]*)?+(?:/[^/]+){{0,{filesystem.depth(spark, path)}}}/([^/]+)"
-    return F.url_decode(F.replace(F.regexp_extract("_part", below_root, 1), F.lit("+"), F.lit("%2B")))
+def _without_final_return(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
-def number_lines(scanned: DataFrame, file_id: Column) -> DataFrame:
-    """Swap the hidden columns of ``scan_lines`` for ``file_id`` and ``line_no``, counted from 1.
+def summarize_splits(lines: DataFrame, file_id: Column, *aggregates: Column) -> DataFrame:
+    """Per split of all scanned lines: its ``file_id``, the ``_shift`` from ``_row`` to line number, and ``aggregates``.
 
-    ``scanned`` may have gained columns but must still hold every line. It is computed once, here. Lines
-    are counted per split and only those counts are added up in order, so a large file is never sorted
-    or read by one task.
+    Only these counts are added up in order, so a large file is never sorted or read by one task.
     """
-    lines = checkpoint(scanned)
     in_file = Window.partitionBy("file_id").orderBy(
         F.regexp_replace("_part", "[^/]*$", ""), F.length("_part"), "_part", "_start"
     )
-    splits = (
-        lines.groupBy("_part", "_start")
-        .agg(F.count("*").alias("lines"), F.max("_row").alias("last_row"))
+    return (
+        lines.groupBy(*SPLIT)
+        .agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"), *aggregates)
         .withColumn("file_id", file_id)
-        .select("_part", "_start", "file_id", (F.sum("lines").over(in_file) - F.col("last_row")).alias("_shift"))
+        .withColumn("_shift", F.sum("_lines").over(in_file) - F.col("_last_row"))
+        .drop("_lines", "_last_row")
     )
-    numbered = lookup(lines, materialize(splits), ["_part", "_start"])
-    kept = [name for name in scanned.columns if name not in ("_part", "_start", "_row")]
+
+
+def attach_numbers(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Swap the hidden columns of scanned lines for ``file_id``, ``line_no`` and whatever else their splits have."""
+    numbered = lookup(lines, splits, SPLIT)
+    kept = [name for name in numbered.columns if name not in (*SPLIT, "_row", "_shift", "file_id")]
     return numbered.select("file_id", (F.col("_row") + F.col("_shift")).alias("line_no"), *kept)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def number_lines(scanned: DataFrame, file_id: Column) -> DataFrame:
+    """Swap the hidden columns of a scan for ``file_id`` and ``line_no``, counted from 1.
+
+    ``scanned`` may have gained columns but must still hold every line of its files. It is computed once, here.
+    """
+    lines = checkpoint(scanned)
+    return attach_numbers(lines, materialize(summarize_splits(lines, file_id)))
+
+
+def read_lines(spark: SparkSession, path: str, with_ends: bool = False) -> DataFrame:
     """``file_id`` (the file's name), ``line_no`` and ``line`` for every line at a location, empty ones too."""
-    return number_lines(scan_lines(spark, path), entry_name(spark, path))
+    files = TextFiles(spark, path)
+    return number_lines(files.scan_with_ends() if with_ends else files.scan_csv(), files.entry_name())
 
 
 def read_pool(spark: SparkSession, path: str) -> DataFrame:
@@ -71,5 +132,5 @@ def read_pool(spark: SparkSession, path: str) -> DataFrame:
 
     Repeated lines stay, because they act as weights, and so do blank ones.
     """
-    lines = number_lines(scan_lines(spark, path), F.lit(path))
+    lines = number_lines(TextFiles(spark, path).scan_plain(), F.lit(path))
     return lines.select((F.col("line_no") - 1).alias("idx"), strip_line("line").alias("line"))

@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from doorpin.functions.times import DAY, HOUR, micros_between, period_start
 from doorpin.plans.address_files import match_lines, project_address
 from doorpin.plans.geocoding import lookup_coordinates, project_geocoded, with_match_key
+from doorpin.sources import filesystem
 from doorpin.sources.keyed_table import KeyedTable
-from doorpin.sources.text_files import number_lines, split_of_row, with_read_order
+from doorpin.sources.text_files import TextFiles, attach_numbers, csv_lines, split_of_row, summarize_splits
 from doorpin.sources.together import run_together
-from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, cached, first_sightings, read_batches, start
+from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, cached, read_batches, start
 
 _INDEX_ROWS_PER_KEY = 20
 
@@ -48,13 +49,39 @@ def geocode_lines(lines: DataFrame, index: DataFrame, output: str, interval: str
 def geocode_landing_files(
     spark: SparkSession, landing: str, index: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """``geocode_lines`` for CSV files as they land, complete, in a folder. A file's ``file_id`` is its URI."""
+    """``geocode_lines`` for CSV files as they land, complete, in a folder. A file's ``file_id`` is its URI.
+
+    Every file, an empty one too, is entered in ``landed_table`` once its rows are written. Spark's file stream
+    cannot see a name that starts with an underscore or a full stop. Rather than lose such a file, the job refuses
+    to start or to go on until it is renamed; so upload files elsewhere and move them in.
+    """
+    landed, examined = landed_table(spark, output), set()
+
+    def visible_paths() -> set[str]:
+        files = TextFiles(spark, landing)
+        if files.hidden_paths:
+            raise ValueError(f"a stream cannot read {files.hidden_paths[0]}: rename it, or geocode it as a batch")
+        return {f"{landing}/{name}" for name in files.names}
 
     def handle(rows: DataFrame, batch: int) -> None:
-        _write_geocoded_lines(number_lines(with_read_order(rows), F.col("_part")), index, output, batch)
+        new_paths = visible_paths() - examined
+        empty = [filesystem.uri(spark, path) for path in new_paths if filesystem.is_empty_file(spark, path)]
+        with cached(csv_lines(rows)) as lines, cached(summarize_splits(lines, F.col("_part"))) as splits:
+            _write_geocoded_lines(attach_numbers(lines, splits), index, output, batch)
+            counts = lines.groupBy("_part").count().toDF("file_id", "lines")
+            without_lines = spark.range(1).select(F.explode(F.lit(empty).cast("array<string>")), F.lit(0))
+            if (landed.version() or 0) < batch:
+                landed.upsert(counts.union(without_lines), batch)
+                examined.update(new_paths)
+
+    visible_paths()
+    text = spark.readStream.text(landing, lineSep="\n").select("value", *split_of_row())
+    return start(text, handle, output, interval)
 
-    lines = spark.readStream.text(landing).select(F.col("value").alias("line"), *split_of_row())
-    return start(lines, handle, output, interval)
+
+def landed_table(spark: SparkSession, output: str) -> KeyedTable:
+    """The files that ``geocode_landing_files`` has finished, with their numbers of lines."""
+    return KeyedTable(spark, f"{output}/landed", ["file_id"], "file_id string, lines bigint")
 
 
 def hourly_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -99,15 +126,23 @@ def monitor_match_rate(
 def queue_new_locations(
     records: DataFrame, index: DataFrame, output: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each non-empty key that the index lacks to the queue, once ever, with a record that has it."""
+    """Append each non-empty key that the index lacks to the queue, once ever, with a record that has it.
+
+    Only the queued keys are remembered, in a sorted table of which a batch reads the part that it asks about.
+    """
+    spark = records.sparkSession
+    queued = KeyedTable(spark, f"{output}/queued", ["match_key"], "match_key string", sorted_by="match_key")
 
     def handle(rows: DataFrame, batch: int) -> None:
-        with cached(rows) as new:
-            known = _narrowed(index, new, lambda keyed: keyed)
-            append_batch(new.join(known, "match_key", "left_anti"), f"{output}/queue", batch)
+        with cached(rows.groupBy("match_key").agg(F.min("record_id").alias("record_id"))) as seen:
+            with cached(seen.join(_narrowed(index, seen, lambda keyed: keyed), "match_key", "left_anti")) as unknown:
+                new = unknown.join(queued.read_matching(unknown, before=batch), "match_key", "left_anti")
+                run_together(
+                    spark, lambda: append_batch(new, f"{output}/queue", batch), lambda: queued.upsert(new, batch)
+                )
 
     keys = with_match_key(records).select("match_key", "record_id").filter("match_key <> ''")
-    return start(first_sightings(keys, ["match_key"]), handle, output, interval, "update")
+    return start(keys, handle, output, interval)
 
 
 def read_location_queue(spark: SparkSession, output: str) -> DataFrame:

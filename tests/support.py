@@ -3,6 +3,7 @@
 import io
 import math
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -92,6 +93,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the rows that the stages of a block have ``read`` from files and ``shuffled``."""
+    context, totals = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield totals
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of a DuckDB statement over the standard tables in a folder."""
     with duckdb.connect() as connection:

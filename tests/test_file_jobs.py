@@ -7,11 +7,14 @@ import csv
 import io
 import itertools
 import json
+from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 
 from doorpin.cli import main, named_queries
 from doorpin.jobs.address_files import GeocodedFiles, geocode_files, resume_files
+from doorpin.jobs.deliveries import Deliveries, geocode_delivery
 from doorpin.jobs.generation import generate_geocoded_files, generate_member_files
 from doorpin.jobs.lookups import geocode_files_remotely, http_service
 from doorpin.jobs.members import MemberStore
@@ -140,6 +143,72 @@ def test_quoted_fields_may_span_lines_if_asked(spark, tmp_path, gazetteer, out):
     assert text_of(out / "csv") == ELM_OUT.replace(",,Aldby", ',"side\ndoor",Aldby') * 2 + OAK_OUT
 
 
+@pytest.mark.parametrize("multiline", [False, True])
+def test_empty_files_and_those_with_hidden_names_get_an_output_and_a_progress_row(
+    spark, tmp_path, gazetteer, out, multiline
+):
+    inbox = tmp_path / "_inbox"
+    inbox.mkdir()
+    files = {"_batch.csv": f"{ELM}\nshort\n{OAK}\n", ".late.csv": OAK, "empty.csv": "", "_SUCCESS": "", ".x.crc": "?"}
+    for name, text in files.items():
+        (inbox / name).write_text(text)
+    result = geocode_files(spark, str(inbox), gazetteer, str(out), "stop", multiline)
+    assert outputs(out, 1) == {"_batch.csv": ELM_OUT, ".late.csv": OAK_OUT, "empty.csv": ""}
+    assert tuples(result.progress.read()) == [
+        (".late.csv", None, None), ("_batch.csv", 2, "short_record"), ("empty.csv", None, None)
+    ]
+    resume_files(spark, str(inbox), gazetteer, str(out), multiline)
+    assert outputs(out, 2) == {"_batch.csv": OAK_OUT}
+
+    for name, expected in (("_batch.csv", ELM_OUT + OAK_OUT), ("empty.csv", "")):
+        geocode_files(spark, str(inbox / name), gazetteer, str(out), multiline=multiline)
+        assert (outputs(out, 1), tuples(result.progress.read())) == ({name: expected}, [(name, None, None)])
+
+
+def test_a_delivery_replaces_the_results_of_its_own_files_only(spark, tmp_path, gazetteer, out):
+    def deliver(folder: str, files: dict[str, str], named: str = "") -> list[tuple]:
+        (tmp_path / folder).mkdir(exist_ok=True)
+        for name, text in files.items():
+            (tmp_path / folder / name).write_text(text)
+        return tuples(geocode_delivery(spark, str(tmp_path / folder / named), gazetteer, str(out)))
+
+    def written() -> dict[str, str]:
+        return {unquote(folder.name.removeprefix("output_name=")): text_of(folder) for folder in out.glob("csv/*=*")}
+
+    stored = Deliveries(spark, str(out))
+    first = deliver("first", {"_a.csv": f"{ELM}\n\n{NEW}\n{OAK}\n", "it's [b].csv": f"x\n{ELM}\n", "c": OAK, "d": ""})
+    assert first == [
+        ("_a.csv", "_a.csv.out", 2, 1),
+        ("c", "c.out", 1, 0),
+        ("d", "d.out", 0, 0),
+        ("it's [b].csv", "it's [b].csv.out", 1, 1),
+    ]
+    assert deliver("first", {}, named="_a.csv") == first[:1] and tuples(stored.manifest.read()) == first
+
+    before = snapshot(out)
+    with pytest.raises(FileNotFoundError):
+        deliver("first", {}, named="absent")
+    assert snapshot(out) == before
+    with interrupted(Deliveries, "_count_written", lambda *_: True), pytest.raises(Interrupted):
+        deliver("second", {"_a.csv": "", "d": ELM})
+    assert tuples(stored.manifest.read()) == [first[1], first[3]]
+
+    assert deliver("second", {}) == [("_a.csv", "_a.csv.out", 0, 0), ("d", "d.out", 1, 0)]
+    assert written() == {"_a.csv.out": "", "it's [b].csv.out": ELM_OUT, "c.out": OAK_OUT, "d.out": ELM_OUT}
+    assert tuples(stored.quarantine.read()) == [("it's [b].csv", 1, "x", "short_record")]
+
+
+def test_every_geocoding_command_takes_a_stored_index(spark, inbox, gazetteer, tmp_path, out):
+    assert main(["index", gazetteer, "--output", str(tmp_path / "stored")]) == 0
+    given = [inbox, "--index", str(tmp_path / "stored"), "--output"]
+    with patch("doorpin.jobs.gazetteer.build_index", side_effect=AssertionError("the index was built again")):
+        assert main(["geocode", *given, str(out / "files"), "--on-failure", "stop"]) == 1
+        for command, folder in (("resume", "files"), ("watch", "watched"), ("deliver", "delivered")):
+            assert main([command, *given, str(out / folder)]) == 0
+    assert text_of(out / "files" / "csv").count("\n") == text_of(out / "delivered" / "csv").count("\n") == 7
+    assert spark.read.parquet(str(out / "watched" / "geocoded")).count() == 7
+
+
 def test_a_remote_service_is_asked_once_per_key_with_pauses(spark, tmp_path, inbox, out):
     # A folder of files stands in for the service: each is named for a location and holds its reply.
     replies = tmp_path / "replies"

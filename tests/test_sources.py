@@ -7,15 +7,17 @@ import itertools
 import random
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from doorpin.plans.address_files import parse_multiline, read_address_csv
+from doorpin.plans.address_files import join_quoted_lines, parse_multiline, read_address_csv, read_geocoded_csv
 from doorpin.plans.members import read_members_csv
 from doorpin.queries.address_lines import parse_multiline_address_files
 from doorpin.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from doorpin.sources import hidden_files, keyed_table
 from doorpin.sources.keyed_table import KeyedTable
 from doorpin.sources.scratch import materialize, shared_folder
 from doorpin.sources.sinks import write_geocoded_csv, write_members_csv, write_pool
@@ -49,6 +51,44 @@ def test_lines_are_numbered_across_splits_parts_and_odd_names(cluster_like, tmp_
     ]
 
 
+@pytest.mark.parametrize(("split_bytes", "chunk_bytes"), [(7, 3), (50, 1000)])
+def test_files_with_hidden_names_are_read_like_any_other(spark, tmp_path, split_bytes, chunk_bytes):
+    chance = random.Random(split_bytes)
+    pieces = ["\n", "\r", "\r\n", '"', ",", "é", "a longer stretch"]
+    texts = ["\ufeffa\n\ufeffb", "\n", *("".join(chance.choices(pieces, k=size)) for size in (1, 2, 3, 5, 8, 200, 201))]
+    for prefix in ("", "_"):
+        folder = tmp_path / f"in{prefix}"
+        (folder / "parts").mkdir(parents=True)
+        (folder / "parts" / f"{prefix}part 100%+").write_text("nested\n")
+        (folder / f"{prefix}packed.gz").write_bytes(gzip.compress(texts[-1].encode()))
+        for number, text in enumerate(texts):
+            (folder / f"{prefix}{number}").write_bytes(text.encode())
+
+    def lines(folder: str, with_ends: bool) -> list[tuple]:
+        found = read_lines(spark, str(tmp_path / folder), with_ends)
+        return tuples(found.withColumn("file_id", F.btrim("file_id", F.lit("_"))))
+
+    with patch.multiple(hidden_files, _SPLIT_BYTES=split_bytes, _CHUNK_BYTES=chunk_bytes):
+        assert lines("in_", True) == lines("in", True)
+        assert lines("in_", False) == (plain := lines("in", False))
+        assert tuples(read_pool(spark, f"{tmp_path}/in_/_7")) == tuples(read_pool(spark, f"{tmp_path}/in/7"))
+    assert plain[:2] == [("0", 1, "a"), ("0", 2, "\ufeffb")]
+
+
+def test_a_carriage_return_ends_a_line_unless_it_is_between_quotes(spark, tmp_path):
+    (tmp_path / "one.csv").write_bytes(b'u,1,"a\rb"\rv,2,5" pipe\r\rw,3,"c""\r",x\r\ny,4,"open\rz,5,e')
+    assert tuples(read_address_csv(spark, str(tmp_path)), "line_no", "username", "address2") == [
+        (1, "u", "a\rb"), (2, "v", '5" pipe'), (4, "w", 'c"\r'), (5, "y", "open"), (6, "z", "e")
+    ]
+
+
+def test_a_record_too_large_for_a_row_is_refused_by_file_and_line(spark):
+    lines = frame(spark, "address_lines", [(8, number, '"open' if number == 3 else "x" * 9) for number in range(50)])
+    assert tuples(join_quoted_lines(lines, 10, max_record_bytes=400), "line_no", "last_line_no")[-1] == (3, 49)
+    with pytest.raises(ValueError, match="line 3 of 8 "):
+        join_quoted_lines(lines, 10, max_record_bytes=399)
+
+
 def test_read_address_csv(spark, tmp_path):
     lines = [
         "a, 1 Elm St,,Town,Qa,01001,VLD,,,",
@@ -117,7 +157,7 @@ def test_a_pool_keeps_order_repeats_and_blank_lines(cluster_like, tmp_path):
 
 def test_the_geocoded_file_reads_back_exactly_and_in_order(cluster_like, tmp_path):
     chance = random.Random(5)
-    texts = [" 1 Elm St ", "", None, "01001", 'a,"b"', "two\r\nlines", "back\\", "é🏠"]
+    texts = [" 1 Elm St ", "", None, "01001", 'a,"b"', "two\r\nlines", "a\rb\nc\n\r", "\r", "\r\r\n", "back\\", "é🏠"]
     rows = [
         (
             record_id,
@@ -133,6 +173,10 @@ def test_the_geocoded_file_reads_back_exactly_and_in_order(cluster_like, tmp_pat
     expected = io.StringIO()
     csv.writer(expected).writerows(row[1:] for row in rows)
     assert text_of(tmp_path) == expected.getvalue()
+    read_back = tuples(read_geocoded_csv(cluster_like, str(tmp_path)))
+    assert [row[2:] for row in read_back] == [
+        tuple("" if value is None else value for value in row[1:]) for row in rows
+    ]
 
 
 def test_the_member_file(spark, tmp_path):
@@ -174,6 +218,18 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     assert len(table.superseded()) == 3
 
 
+@pytest.mark.parametrize("most_sought", [1, 100])
+def test_keyed_table_reads_the_rows_that_match(spark, tmp_path, most_sought):
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIR, sorted_by="key")
+    table.replace(frame(spark, PAIR, [(key, "old") for key in range(9)]))
+    table.upsert(frame(spark, f"{PAIR}, gone boolean", [(1, "new", False), (2, None, True)]), removed="gone")
+    wanted = frame(spark, "key int", [(1,), (1,), (2,), (3,), (99,)])
+    with patch.object(keyed_table, "_MOST_VALUES_SOUGHT", most_sought):
+        assert tuples(table.read_matching(wanted)) == [(1, "new"), (3, "old")]
+        assert tuples(table.read_matching(wanted, before=1)) == [(1, "old"), (2, "old"), (3, "old")]
+        assert table.read_matching(wanted.limit(0)).isEmpty()
+
+
 def test_keyed_table_ignores_a_repeated_version(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], PAIR)
     table.replace(frame(spark, PAIR, [(1, "old")]), 1)
