@@ -6,13 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from doorpin.functions.geo import is_usable
 from doorpin.jobs.gazetteer import index_table
-from doorpin.operators.joins import lookup, newer_than
+from doorpin.operators.joins import newer_than
 from doorpin.plans.gazetteer_changes import CHANGE_ORDER, as_first_changes, is_upsert, last_changes
 from doorpin.plans.geocoding import index_keys, with_answering_keys
 from doorpin.sources.keyed_table import KeyedTable
+from doorpin.sources.together import run_together
 from doorpin.streaming.batches import cached, start
 
-_PLACE_STATE = "place_id bigint, changed_at timestamp, change_id bigint, lat double, lng double, keys array<string>"
+_PLACE_STATE = "place_id bigint, changed_at timestamp, change_id bigint, keys array<string>"
+_CANDIDATE = "match_key string, place_id bigint, lat double, lng double"
 
 
 def _place_states(latest: DataFrame) -> DataFrame:
@@ -31,23 +33,39 @@ def maintain_index(
     """Keep ``index_table`` equal to the index of ``gazetteer`` with all changes so far applied.
 
     Each place's last change is remembered, a removal too, so a late older change has no effect. A batch
-    rewrites only the keys that its places answered to before or answer to now.
+    rewrites only the keys that its places answered to before or answer to now. To find those and their other
+    candidates, places are kept in two sorted tables, by id and by key, of which it reads only the matching pages.
     """
     spark = changes.sparkSession
-    places, index = KeyedTable(spark, f"{output}/places", ["place_id"], _PLACE_STATE), index_table(spark, output)
+    places = KeyedTable(spark, f"{output}/places", ["place_id"], _PLACE_STATE, sorted_by="place_id")
+    candidates = KeyedTable(spark, f"{output}/candidates", ["match_key", "place_id"], _CANDIDATE, sorted_by="match_key")
+    index = index_table(spark, output)
     if index.version() is None:
-        places.replace(_place_states(as_first_changes(gazetteer)), 0)
-        index.replace(index_keys(_by_key(places.read())), 0)
+        with cached(_place_states(as_first_changes(gazetteer))) as first:
+            run_together(spark, lambda: places.replace(first, 0), lambda: candidates.replace(_by_key(first), 0))
+        index.replace(index_keys(candidates.read()), 0)
 
     def handle(rows: DataFrame, batch: int) -> None:
-        earlier = places.read(before=batch).join(rows.select("place_id").distinct(), "place_id", "left_semi")
+        earlier = places.read_matching(rows, before=batch)
         newer = newer_than(_place_states(last_changes(rows)), earlier, ["place_id"], CHANGE_ORDER, keep=["keys"])
         with cached(newer) as effective:
-            places.upsert(effective, batch)
-            both = F.flatten(F.array_compact(F.array("keys", "stored_keys")))
-            touched = effective.select(F.explode(both).alias("match_key")).distinct()
-            answers = index_keys(lookup(_by_key(places.read()), touched, "match_key", "left_semi"))
-            entries = touched.join(answers, "match_key", "left").withColumn("gone", F.col("place_id").isNull())
-            index.upsert(entries, batch, removed="gone")
+            old_and_new = F.array_distinct(F.flatten(F.array_compact(F.array("keys", "stored_keys"))))
+            changed = effective.withColumn("match_key", F.explode(old_and_new))
+            changed = changed.withColumn("gone", ~F.array_contains("keys", F.col("match_key")))
+            entries = _new_entries(changed, candidates.read_matching(changed, before=batch))
+            run_together(
+                spark,
+                lambda: places.upsert(effective, batch),
+                lambda: candidates.upsert(changed, batch, removed="gone"),
+                lambda: index.upsert(entries, batch, removed="gone"),
+            )
 
     return start(changes, handle, output, interval)
+
+
+def _new_entries(changed: DataFrame, earlier_candidates: DataFrame) -> DataFrame:
+    """The index entry of each changed key; ``gone`` if no place answers to it any more."""
+    unchanged = earlier_candidates.join(changed, ["match_key", "place_id"], "left_anti")
+    answers = index_keys(unchanged.union(changed.filter("NOT gone").select(*unchanged.columns)))
+    touched = changed.select("match_key").distinct()
+    return touched.join(answers, "match_key", "left").withColumn("gone", F.col("place_id").isNull())

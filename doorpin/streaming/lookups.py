@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from doorpin.functions.times import DAY, MILLISECOND, SECOND, micros_between, period_start
 from doorpin.operators.joins import lookup
 from doorpin.plans.lookups import RESOLVED, parse_responses
+from doorpin.sources.filesystem import exists, without_wildcards
 from doorpin.sources.keyed_table import KeyedTable
-from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, first_sightings, read_batches, start
+from doorpin.sources.sinks import replacing
+from doorpin.streaming.batches import SMALL_BATCH_ROWS, append_batch, cached, first_sightings, read_batches, start
 
 _ARRIVAL = "record_id bigint, micros bigint, username string, request_id bigint, lat double, lng double"
 _RUN = (
@@ -26,8 +28,8 @@ def join_answers(
     """Append each resolved request, once, with its record, if it was sent within the wait after the record came.
 
     Both sides are kept in a Parquet table rather than in the state of a stream-to-stream join, which would
-    hold every record on the executors and put all answers of one record in one task. A batch reads only the
-    stretch of time that its own rows can pair with.
+    hold every record on the executors and put all answers of one record in one task. The table has a folder
+    per day, and a batch opens only the days that its own rows can pair with, so a late row costs its own days alone.
     """
     spark = records.sparkSession
     answers = parse_responses(log.filter("record_id IS NOT NULL")).filter(F.col("outcome") == RESOLVED)
@@ -37,23 +39,24 @@ def join_answers(
     )
 
     def handle(rows: DataFrame, batch: int) -> None:
-        append_batch(rows, f"{output}/arrivals", batch)
-        seen = read_batches(spark, f"{output}/arrivals", _ARRIVAL)
-        append_batch(
-            _new_pairs(_within_reach(seen, batch, max_wait_us), batch, max_wait_us), f"{output}/answers", batch
-        )
+        with cached(rows.withColumns({"day": F.floor(F.col("micros") / DAY), "batch": F.lit(batch)})) as new:
+            replacing(new, f"{output}/arrivals", ["day", "batch"], keep_others=True).parquet(f"{output}/arrivals")
+            near = _within_reach(new, f"{output}/arrivals", max_wait_us)
+            append_batch(_new_pairs(near, batch, max_wait_us), f"{output}/answers", batch)
 
     return start(arrivals, handle, output, interval)
 
 
-def _within_reach(seen: DataFrame, batch: int, max_wait_us: int) -> DataFrame:
-    """The stored rows that a batch's own rows could pair with, or be copies of."""
-    new = seen.filter(F.col("batch") == batch)
-    count, first, last = new.agg(F.count("*"), F.min("micros"), F.max("micros")).first()
-    if count == 0:
+def _within_reach(new: DataFrame, path: str, max_wait_us: int) -> DataFrame:
+    """The stored rows that a batch's own rows could pair with, or be copies of. A batch has few different days."""
+    spark, rows_by_day = new.sparkSession, dict(new.groupBy("day").count().collect())
+    if not rows_by_day:
         return new
-    near = seen.filter(F.col("micros").between(first - max_wait_us, last + max_wait_us))
-    if count > SMALL_BATCH_ROWS:
+    reach = -(-max_wait_us // DAY)
+    folders = {f"{path}/day={day + step}" for day in rows_by_day for step in range(-reach, reach + 1)}
+    present = [without_wildcards(folder) for folder in sorted(folders) if exists(spark, folder)]
+    near = spark.read.schema(f"{_ARRIVAL}, day bigint, batch bigint").option("basePath", path).parquet(*present)
+    if sum(rows_by_day.values()) > SMALL_BATCH_ROWS:
         return near
     return near.join(F.broadcast(new.select("record_id")), "record_id", "left_semi")
 
