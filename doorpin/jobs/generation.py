@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame, SparkSession
 from doorpin.plans.generation import draw_members, generate_rows, geocode_pool, project_members, split_geocoded_members
 from doorpin.schemas import TABLES
 from doorpin.sources.filesystem import check_locations
-from doorpin.sources.scratch import materialize
+from doorpin.sources.scratch import checkpoint, materialize
 from doorpin.sources.sinks import replacing, write_address_csv, write_geocoded_csv, write_members_csv
 from doorpin.sources.tables import read_parquet
 from doorpin.sources.text_files import read_pool
 from doorpin.sources.together import run_together
 
 
+def _draw_once(count: int, names: DataFrame, addresses: DataFrame, seed: int, password: str) -> DataFrame:
+    """The members, stored in ``member_id`` order, so that every file is written from them without a shuffle."""
+    draws = draw_members(names.sparkSession, count, names, addresses, seed)
+    return project_members(checkpoint(draws.orderBy("member_id")), password)
+
+
 def generate_member_files(
     spark: SparkSession, count: int, names_path: str, addresses_path: str, output: str, seed: int, password: str
 ) -> DataFrame:
@@ -24,11 +30,11 @@ def generate_member_files(
     names, addresses = run_together(
         spark, lambda: materialize(read_pool(spark, names_path)), lambda: materialize(read_pool(spark, addresses_path))
     )
-    members = project_members(draw_members(spark, count, names, addresses, seed), password)
+    members = _draw_once(count, names, addresses, seed, password)
     run_together(
         spark,
-        lambda: write_members_csv(members, f"{output}/members"),
-        lambda: write_address_csv(members, f"{output}/addresses"),
+        lambda: write_members_csv(members, f"{output}/members", order=None),
+        lambda: write_address_csv(members, f"{output}/addresses", order=None),
     )
     return members
 
@@ -57,12 +63,12 @@ def generate_geocoded_files(
         lambda: materialize(read_pool(spark, names_path)),
         lambda: materialize(geocode_pool(read_pool(spark, addresses_path), gazetteer)),
     )
-    members = project_members(draw_members(spark, count, names, addresses, seed), password)
+    members = _draw_once(count, names, addresses, seed, password)
     geocoded, rejects = split_geocoded_members(members, on_failure)
     run_together(
         spark,
-        lambda: write_members_csv(members, f"{output}/members"),
-        lambda: write_geocoded_csv(geocoded, f"{output}/geocoded", "member_id"),
+        lambda: write_members_csv(members, f"{output}/members", order=None),
+        lambda: write_geocoded_csv(geocoded, f"{output}/geocoded", order=None),
         lambda: replacing(rejects, f"{output}/quarantine").parquet(f"{output}/quarantine"),
     )
     return members
