@@ -2,7 +2,8 @@
 
 The model is a decision list (Yarowsky, "Decision Lists for Lexical Ambiguity Resolution", 1994). Training counts
 the fields seen in each context of a word, and a word gets the field of its most reliable context. So training is
-one aggregation and tagging a few joins.
+one aggregation and tagging a few joins. A rule is keyed by the 64-bit hash of its context, so the model grows with
+the vocabulary.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,11 +12,10 @@ from pyspark.sql import functions as F
 from doorpin.functions.address import padded_keys
 from doorpin.functions.evaluation import once
 from doorpin.functions.text import shape, words
+from doorpin.operators.joins import lookup
 from doorpin.schemas import LOCATION_FIELDS
 from doorpin.sources.keyed_table import KeyedTable
 
-# Contexts are hashed into this many rules, so the model can be broadcast however large the vocabulary grows.
-_MAX_RULES = 2**22
 _SMOOTHING = 0.1
 _FIELDS = range(len(LOCATION_FIELDS))
 
@@ -49,9 +49,9 @@ def field_name(position: Column) -> Column:
 def _word_rules(locations: DataFrame) -> DataFrame:
     """One row per word, with ``word_no`` from 1 and the ``rules`` that its contexts select."""
     rules = (
-        f"pmod(xxhash64({number}, "
+        f"xxhash64({number}, "
         + ", ".join(f"coalesce(get({array}, word_no - 1 + {offset}), ' ')" for array, offset in context)
-        + f"), {_MAX_RULES})"
+        + ")"
         for number, context in enumerate(_CONTEXTS)
     )
     return (
@@ -77,11 +77,11 @@ def train(examples: DataFrame) -> DataFrame:
 
 def tag(locations: DataFrame, model: DataFrame) -> DataFrame:
     """One row per word of the array ``words``, with ``word_no``, ``word`` and ``predicted_field``."""
-    verdicts = F.broadcast(model.select("rule", F.struct("reliability", "field").alias("verdict")))
+    verdicts = model.select("rule", F.struct("reliability", "field").alias("verdict"))
     rows = _word_rules(locations)
     for number in range(len(_CONTEXTS)):
         verdict = verdicts.toDF("rule", f"verdict_{number}")
-        rows = rows.withColumn("rule", F.col("rules")[number]).join(verdict, "rule", "left")
+        rows = lookup(rows.withColumn("rule", F.col("rules")[number]), verdict, "rule")
     best = F.greatest(*(f"verdict_{number}" for number in range(len(_CONTEXTS))))
     predicted = field_name(F.coalesce(best["field"], F.lit(0)))
     return rows.select(*locations.columns, "word_no", "word", predicted.alias("predicted_field"))
