@@ -112,3 +112,10 @@ def median_per_key(rows: DataFrame, keys: Sequence[str], value: str, name: str)
     )
     middle = ranked.filter("2 * up_to >= total AND 2 * (up_to - count) <= total")
     return middle.groupBy(*keys).agg(F.avg("_value").alias(name))
+
+
+def median_point(points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The median ``lat`` and the median ``lng`` per key."""
+    values = points.unpivot(list(keys), ["lat", "lng"], "axis", "value")
+    medians = median_per_key(values, [*keys, "axis"], "value", "median").groupBy(*keys)
+    return medians.agg(*(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS {axis}") for axis in ("lat", "lng")))

@@ -1,4 +1,4 @@
-"""A range join whose work stays linear when one key has many points and many ranges."""
+"""Range joins whose work stays linear when one key has many points and many ranges."""
 
 from collections.abc import Sequence
 
@@ -33,9 +33,26 @@ def lowest_covering(
     crowded = shortlists.filter(is_full).select(*keys)
     if crowded.isEmpty():
         return tried.drop("_ranges")
-    unsettled = tried.filter(is_full & F.col(value).isNull()).select(*keys, at).distinct()
-    found = _lowest_by_blocks(unsettled, lookup(ranges, crowded, keys, "left_semi"), keys, at, value)
-    return lookup(tried, found, [*keys, at]).withColumn(value, F.coalesce(value, "_found")).drop("_ranges", "_found")
+    is_open = (is_full & F.col(value).isNull()).eqNullSafe(True)
+    unsettled = tried.filter(is_open).drop("_ranges", value)
+    crowded_ranges = lookup(ranges, crowded, keys, "left_semi")
+    found = _lowest_by_blocks(unsettled.select(*keys, at).distinct(), crowded_ranges, keys, at, value)
+    return tried.filter(~is_open).drop("_ranges").unionByName(lookup(unsettled, found, [*keys, at]))
+
+
+def all_covering(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str) -> DataFrame:
+    """Each point once for every range of its key that holds it, with the range's columns.
+
+    A range is filed under the one or two aligned blocks, of the next power of two in size, that it touches. A point
+    looks up its block of each size that its key has, and so meets only ranges that are near it for their length.
+    """
+    filed = ranges.withColumn("_level", F.expr("length(bin(bigint(high) - low))")).withColumn(
+        "_block", F.expr("explode(sequence(shiftright(bigint(low), _level), shiftright(bigint(high), _level)))")
+    )
+    probes = lookup(points, filed.select(*keys, "_level").distinct(), keys, "inner")
+    probes = probes.withColumn("_block", F.expr(f"shiftright(bigint({at}), _level)"))
+    met = lookup(probes, filed, [*keys, "_level", "_block"], "inner")
+    return met.filter(F.col(at).between(F.col("low"), F.col("high"))).drop("_level", "_block")
 
 
 def _lowest_by_blocks(points: DataFrame, ranges: DataFrame, keys: Sequence[str], at: str, value: str) -> DataFrame:
@@ -59,4 +76,4 @@ def _lowest_by_blocks(points: DataFrame, ranges: DataFrame, keys: Sequence[str],
     )
     probes = points.withColumn("_level", level).withColumn("_block", F.expr(f"shiftright(bigint({at}), _level)"))
     hits = lookup(never_broadcast(probes), blocks, [*keys, "_level", "_block"], "inner")
-    return hits.groupBy(*keys, at).agg(F.min(value).alias("_found"))
+    return hits.groupBy(*keys, at).agg(F.min(value).alias(value))

@@ -1,4 +1,10 @@
-"""An approximate search for the text that shares the most three-character substrings with a query."""
+"""An approximate search for the text that shares the most three-character substrings with a query.
+
+Every text has a set of *signatures* that depends on that text alone, and a query is compared with the shortest few
+items under each of its own. Items with one signature have the same part in common with the query, so the shortest
+of them has the least that is not. The candidates of a query are thus bounded by its length, the search is the same
+in a village and in a dense town, and nothing depends on how the rows are partitioned.
+"""
 
 from collections.abc import Callable
 
@@ -7,143 +13,143 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.functions.evaluation import once
-from doorpin.operators.joins import crowded_keys, lookup, never_broadcast, spread
-from doorpin.sources.scratch import checkpoint, materialize
+from doorpin.operators.joins import lookup, never_broadcast, spread, top_per_key
+from doorpin.sources.scratch import checkpoint
 
-_BITMAP_WORDS = 8
-_OUTLINE = ("size", *(f"bits_{word}" for word in range(_BITMAP_WORDS)))
+_TREES = 6
+_DEPTHS = (3, 6, 11, 20)
+_MOST_WORDS_LEFT_OUT = 2
+_MOST_LETTERS_SKIPPED = 3
 
 
-def closest_text(
-    queries: DataFrame,
-    items: DataFrame,
-    threshold: float,
-    trees: int = 6,
-    depths: tuple[int, ...] = (3, 6, 11, 20, 40),
-    bucket_size: int = 1024,
-) -> DataFrame:
-    """For each distinct query ``text``, the most similar of the items (``item``, ``text``) that hashing finds.
+def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_signature: int = 3) -> DataFrame:
+    """For each distinct query ``text``, the most similar of its ``candidate_pairs`` among items (``item``, ``text``).
 
     Returns ``text``, ``item`` and their true ``similarity``: the share of distinct trigrams, of all in
-    either text, that both have. Pairs below the ``threshold`` are left out.
+    either text, that both have. Pairs below the ``threshold`` are left out, and ties go to the lower item.
+    """
+    pairs = candidate_pairs(queries, items, per_signature)
+    best = (
+        pairs.withColumn("similarity", _similarity()("text", "item_text"))
+        .filter(F.col("similarity") >= threshold)
+        .groupBy("text")
+        .agg(F.min(F.struct(-F.col("similarity"), "item", "similarity")).alias("best"))
+    )
+    return best.select("text", "best.item", "best.similarity")
 
-    Texts meet in buckets of equal minimum hashes, in several independent ``trees``. A bucket with more than
-    about ``bucket_size`` items is divided by further hashes, at each of the ``depths`` in turn (Bawa, Condie
-    and Ganesan, "LSH Forest", 2005), so a large town does not become one bucket. No item is dropped from any.
 
-    Among the items that a query meets, the best is found exactly. Bitmaps of the trigrams put a cheap ceiling
-    on each similarity. The item with the highest ceiling is checked first, then all that might still beat it.
+def candidate_pairs(queries: DataFrame, items: DataFrame, per_signature: int = 3) -> DataFrame:
+    """``text``, ``item`` and ``item_text`` of the pairs worth comparing. Texts under three characters have none.
+
+    Texts that differ in one place, which is what a crowded town is full of, meet on what is left when that place
+    is cut out. Texts that differ in several meet on runs of equal minimum hashes, of several lengths.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
     long_enough = spread(both.filter(F.length("text") >= 3), "text", "item")
-    sketched = long_enough.withColumn("sketch", _sketcher(trees, depths)("text"))
-    texts = checkpoint(sketched.select("text", "item", F.monotonically_increasing_id().alias("query"), "sketch.*"))
-    queries, items = texts.filter("item IS NULL").drop("item"), texts.filter("item IS NOT NULL").drop("query")
-
-    all_buckets = items.select(F.explode(F.flatten("paths")).alias("bucket"))
-    crowded = materialize(crowded_keys(all_buckets, "bucket", bucket_size))
-    placed = checkpoint(_in_buckets(texts, crowded, len(depths)).select("bucket", "item", "query", *_OUTLINE))
-    probes = placed.filter("item IS NULL").drop("item")
-    shelved = placed.filter("item IS NOT NULL").selectExpr(
-        "bucket", "item", *(f"{name} AS item_{name}" for name in _OUTLINE)
-    )
+    texts = checkpoint(long_enough.withColumn("sketch", _sketcher()("text")).select("text", "item", "sketch.*"))
+    queries, items = texts.filter("item IS NULL"), texts.filter("item IS NOT NULL")
 
-    def meetings(asking: DataFrame) -> DataFrame:
-        met = lookup(never_broadcast(asking), shelved, "bucket", "inner").withColumn("ceiling", _similarity_ceiling())
-        return met.filter(F.col("ceiling") >= threshold)
+    def signatures(side: DataFrame, other_side: DataFrame) -> DataFrame:
+        other_gaps = _gaps(other_side).select("around").distinct()
+        in_both = lookup(never_broadcast(_gaps(side)), other_gaps, "around", "left_semi")
+        hashed = side.select("text", "item", "size", F.explode("hashes").alias("signature"))
+        return hashed.union(_narrowed(in_both).select(*hashed.columns))
 
-    favourites = (
-        meetings(probes)
-        .groupBy("query", "ceiling")
-        .agg(F.min("item").alias("item"))
-        .groupBy("query")
-        .agg(F.max("ceiling").alias("ceiling"), F.max_by("item", "ceiling").alias("item"))
-    )
-    checked = materialize(_with_similarity(favourites, queries, items))
-    doubtful = probes.join(checked.filter("similarity < ceiling").select("query", "similarity"), "query")
-    rivals = meetings(doubtful).filter("ceiling > similarity").select("query", "item").distinct()
+    asked = checkpoint(signatures(queries, items).select("text", "signature"))
+    wanted = asked.select("signature").distinct()
+    offered = lookup(never_broadcast(signatures(items, queries)), wanted, "signature", "left_semi")
+    shortest = top_per_key(offered, ["signature"], ["size", "item"], per_signature, "_rank")
+    met = lookup(never_broadcast(asked), shortest.withColumnRenamed("text", "item_text"), "signature", "inner")
+    return spread(met.select("text", "item", "item_text"), "text").distinct()
 
-    scored = checked.drop("ceiling").unionByName(_with_similarity(rivals, queries, items))
-    best = (
-        scored.filter(F.col("similarity") >= threshold)
-        .groupBy("text")
-        .agg(F.min(F.struct(-F.col("similarity"), "item", "similarity")).alias("best"))
-    )
-    return best.select("text", "best.item", "best.similarity")
 
+def _gaps(texts: DataFrame) -> DataFrame:
+    """A row for each way to leave out up to two adjacent words: a hash of those ``around``, and those ``left_out``.
 
-def _in_buckets(texts: DataFrame, crowded: DataFrame, levels: int) -> DataFrame:
-    """Each text once per tree, in the first ``bucket`` on its path that is not crowded, or else the last."""
-    placed = texts.withColumn("path", F.explode("paths")).drop("paths").withColumn("bucket", F.col("path")[0])
-    for level in range(1, levels):
-        deeper = F.expr(f"IF(count IS NULL, bucket, path[{level}])")
-        placed = lookup(placed, crowded, "bucket").withColumn("bucket", deeper).drop("count")
-    return placed
+    The words before the gap are hashed with their places from the start, and those after it from the end.
+    """
+    running = "aggregate({}, array(0L), (hashes, word) -> hashes || array(xxhash64(element_at(hashes, -1), word)))"
+    return (
+        texts.selectExpr("text", "item", "size", "split(text, ' ') AS words")
+        .withColumns({"heads": F.expr(running.format("words")), "tails": F.expr(running.format("reverse(words)"))})
+        .withColumn("before", F.expr("explode(sequence(0, size(words)))"))
+        .withColumn("count", F.expr(f"explode(sequence(0, least({_MOST_WORDS_LEFT_OUT}, size(words) - before)))"))
+        .selectExpr(
+            "text",
+            "item",
+            "size",
+            "xxhash64(heads[before], tails[size(words) - before - count]) AS around",
+            "array_join(slice(words, before + 1, count), ' ') AS left_out",
+        )
+    )
 
 
-def _similarity_ceiling() -> Column:
-    """Every bit in which two bitmaps differ stands for at least one trigram that only one of the texts has."""
-    unshared = " + ".join(f"bit_count({word} ^ item_{word})" for word in _OUTLINE[1:])
-    return F.expr(f"(size + item_size - ({unshared})) / (size + item_size + {unshared})")
+def _narrowed(gaps: DataFrame) -> DataFrame:
+    """A ``signature`` for each way to put back the start of what was left out, its end, or both but a few letters."""
+    unused = "length(left_out) - head"
+    shortest_tail = f"IF(head = 0, 0, greatest({unused} - {_MOST_LETTERS_SKIPPED}, 0))"
+    return (
+        gaps.withColumn("head", F.expr("explode(sequence(0, length(left_out)))"))
+        .withColumn("tail", F.expr(f"explode(array_union(array(0), sequence({shortest_tail}, {unused})))"))
+        .withColumn("signature", F.expr("xxhash64(around, head, left(left_out, head), right(left_out, tail))"))
+    )
 
 
-def _with_similarity(pairs: DataFrame, queries: DataFrame, items: DataFrame) -> DataFrame:
-    asked = lookup(never_broadcast(pairs), queries.select("query", "text", "grams"), "query")
-    both = lookup(never_broadcast(asked), items.selectExpr("item", "grams AS item_grams"), "item")
-    similarity = F.size(F.array_intersect("grams", "item_grams")) / F.size(F.array_union("grams", "item_grams"))
-    return both.select(*pairs.columns, "text", once(similarity).alias("similarity"))
+def _trigram_lister() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A function from texts to the different trigrams, which of these each text has, and how many."""
 
+    def list_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        strings = texts.to_pylist()
+        lengths = np.array([len(text) for text in strings])
+        codes = np.frombuffer(("".join(strings) + "  ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
+        packed = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
+        grams, numbers = np.unique(np.delete(packed, np.cumsum(lengths)[:, None] - [1, 2]), return_inverse=True)
+        tagged = np.sort(np.repeat(np.arange(len(strings)), lengths - 2) << 32 | numbers)
+        distinct = tagged[np.diff(tagged, prepend=-1) != 0]
+        return grams, distinct & 0xFFFFFFFF, np.bincount(distinct >> 32)
 
-def _sketcher(trees: int, depths: tuple[int, ...]) -> Callable[[str], Column]:
-    """A vectorized function of texts of three or more characters.
+    return list_trigrams
 
-    It gives their trigrams as numbers (``grams``), their bucket ``paths`` by tree and depth, the ``size`` of their
-    set of trigrams, and a bitmap of that set.
-    """
-    multipliers = np.random.default_rng(0).integers(0, 2**32, (trees, depths[-1]), dtype=np.uint32) | np.uint32(1)
+
+def _sketcher() -> Callable[[str], Column]:
+    """A vectorized function giving the ``size`` of a text's set of trigrams, and its ``hashes`` by tree and depth."""
+    multipliers = np.random.default_rng(0).integers(0, 2**32, (_TREES, _DEPTHS[-1]), dtype=np.uint32) | np.uint32(1)
+    list_trigrams = _trigram_lister()
 
     def mix(values: np.ndarray) -> np.ndarray:
         values = (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
         return values ^ (values >> 32)
 
-    def trigrams(strings: list[str], counts: np.ndarray) -> np.ndarray:
-        ends = np.cumsum(counts + 2)
-        codes = np.frombuffer(("".join(strings) + "  ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        packed = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
-        return np.delete(packed, np.concatenate([ends - 2, ends - 1]))
-
-    def paths(hashes: np.ndarray, counts: np.ndarray) -> pa.Array:
-        starts = np.cumsum(counts) - counts
-        buckets = np.zeros((len(counts), trees, len(depths)), dtype=np.uint64)
-        for tree in range(trees):
-            path = np.full(len(counts), tree << 32, dtype=np.uint64)
+    @F.arrow_udf("size bigint, hashes array<bigint>")
+    def sketch(texts: pa.Array) -> pa.Array:
+        grams, numbers, sizes = list_trigrams(texts)
+        values, starts, hashes = mix(mix(grams)).astype(np.uint32)[numbers], np.cumsum(sizes) - sizes, []
+        for tree in range(_TREES):
+            path = np.full(len(sizes), tree << 32, dtype=np.uint64)
             for depth, multiplier in enumerate(multipliers[tree], start=1):
-                path = mix(path ^ np.minimum.reduceat(hashes * multiplier, starts))
-                if depth in depths:
-                    buckets[:, tree, depths.index(depth)] = path
-        nested = pa.array(buckets.view(np.int64).ravel())
-        for width in (len(depths), trees):
-            nested = pa.ListArray.from_arrays(np.arange(0, len(nested) + 1, width, dtype=np.int32), nested)
-        return nested
-
-    def outlines(hashes: np.ndarray, counts: np.ndarray) -> list[np.ndarray]:
-        tagged = np.sort(np.repeat(np.arange(len(counts)), counts) << 32 | hashes)
-        distinct = tagged[np.diff(tagged, prepend=-1) != 0]
-        bitmaps = np.zeros((_BITMAP_WORDS, len(counts)), dtype=np.int64)
-        np.bitwise_or.at(bitmaps, ((distinct >> 6) % _BITMAP_WORDS, distinct >> 32), 1 << (distinct & 63))
-        return [np.bincount(distinct >> 32), *bitmaps]
+                path = mix(path ^ np.minimum.reduceat(values * multiplier, starts))
+                if depth in _DEPTHS:
+                    hashes.append(path.view(np.int64))
+        bounds = np.arange(len(sizes) + 1, dtype=np.int32) * len(hashes)
+        lists = pa.ListArray.from_arrays(bounds, np.column_stack(hashes).ravel())
+        return pa.StructArray.from_arrays([sizes, lists], ["size", "hashes"])
 
-    outline_columns = ", ".join(f"{name} bigint" for name in _OUTLINE)
+    return sketch
 
-    @F.arrow_udf(f"grams array<bigint>, paths array<array<bigint>>, {outline_columns}")
-    def sketch(texts: pa.Array) -> pa.Array:
-        strings = texts.to_pylist()
-        counts = np.array([len(text) - 2 for text in strings], dtype=np.int64)
-        grams = trigrams(strings, counts)
-        hashes = mix(mix(grams)).astype(np.uint32)
-        by_text = pa.ListArray.from_arrays(np.cumsum([0, *counts], dtype=np.int32), grams.view(np.int64))
-        columns = [by_text, paths(hashes, counts), *outlines(hashes, counts)]
-        return pa.StructArray.from_arrays(columns, ["grams", "paths", *_OUTLINE])
 
-    return sketch
+def _similarity() -> Callable[[str, str], Column]:
+    """A vectorized function giving the similarity of two texts. Each different text of a batch is split once."""
+    list_trigrams = _trigram_lister()
+
+    @F.arrow_udf("double")
+    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
+        texts = pa.concat_arrays([left, right]).dictionary_encode()
+        _, numbers, sizes = list_trigrams(texts.dictionary)
+        text, pair = texts.indices.to_numpy(), np.tile(np.arange(len(left)), 2)
+        shifts = np.repeat(np.cumsum(sizes)[text] - np.cumsum(sizes[text]), sizes[text])
+        tagged = np.sort(np.repeat(pair, sizes[text]) << 32 | numbers[np.arange(len(shifts)) + shifts])
+        shared = np.bincount(tagged[1:][np.diff(tagged) == 0] >> 32, minlength=len(left))
+        return pa.array(shared / (np.bincount(pair, sizes[text]) - shared))
+
+    # Otherwise Spark would compute it once for the filter and once more for the result.
+    return similarity.asNondeterministic()

@@ -1,4 +1,10 @@
-"""An exact search for the texts that share the most words with a query."""
+"""An exact search for the texts that share the most words with a query.
+
+Addresses share most of their words with a whole town, so meeting on single words would pair everything in it. Texts
+first meet on the whole set of words they have in common, which finds every pair in which neither has more than a
+few words of its own. For short texts no other pair can reach the threshold. Longer ones then meet on their rarest
+words, but only where a pair that has not met yet could still beat the matches that the query has.
+"""
 
 import math
 from fractions import Fraction
@@ -8,9 +14,11 @@ from pyspark.sql import functions as F
 
 from doorpin.functions.text import words
 from doorpin.operators.joins import lookup, never_broadcast, spread, top_per_key
-from doorpin.sources.scratch import checkpoint_all
+from doorpin.sources.scratch import checkpoint, checkpoint_all
 
-_MAX_DROPPED = 3
+# The most words that a text may have for its subsets to leave out one, two and three of them.
+_LONGEST_TO_DROP = (math.inf, 27, 13)
+_SHELF = ["word", "item_size", "item_rest"]
 
 
 def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: int) -> DataFrame:
@@ -18,33 +26,23 @@ def most_similar(queries: DataFrame, items: DataFrame, threshold: Fraction, k: i
 
     Similarity is the share of distinct words, of all in either text, that both have. Returns ``text``,
     ``rank``, ``item`` and ``similarity`` for items that reach the ``threshold``; ties go to the lower item.
-
-    Short texts such as addresses share most of their words with a whole town, so meeting on single words
-    would pair everything in it. They meet on the whole set of words they have in common. Texts too long
-    to list those sets meet on their rarest words.
     """
     numbered = spread(queries.select("text"), "text").withColumn("query", F.monotonically_increasing_id())
     worded = _with_words(items.select("item", "text")).drop("text")
     queries, items = checkpoint_all(_with_words(numbered), worded)
+    candidates = _sharing_a_subset(queries, items, threshold, k)
 
-    longest_short = math.ceil((_MAX_DROPPED + 1) / max(1 - threshold, Fraction(1, 10))) - 1
-    is_short = F.col("size") <= longest_short
-    candidates = _sharing_a_subset(queries.filter(is_short), items.filter(is_short), threshold, k)
-    if not queries.select("size").union(items.select("size")).filter(~is_short).isEmpty():
-        may_match_long = F.col("size") >= math.ceil(threshold * (longest_short + 1))
-        unrepeated = top_per_key(items.filter(may_match_long), ["whole"], ["item"], k, "_rank")
-        long_pairs = _sharing_a_rare_word(queries.filter(may_match_long), unrepeated, threshold, longest_short)
-        candidates = candidates.unionByName(long_pairs)
-
-    pairs = lookup(candidates.distinct(), items.select("item", F.col("words").alias("item_words")), "item")
-    scored = (
-        lookup(pairs, queries, "query")
-        .withColumn("shared", F.size(F.array_intersect("words", "item_words")))
-        .withColumn("either", F.col("size") + F.size("item_words") - F.col("shared"))
-        .filter(_reaches(threshold, F.col("shared"), F.col("either")))
-        .select("text", "item", (F.col("shared") / F.col("either")).alias("similarity"))
-    )
-    return top_per_key(scored, ["text"], [F.desc("similarity"), "item"], k, "rank")
+    size = F.col("size")
+    long_texts = queries.select(size).union(items.select(size)).filter(_reaches(threshold, _beyond_subsets(size), size))
+    (shortest_long,) = long_texts.agg(F.min(size)).first()
+    if shortest_long:
+        may_match_long = _reaches(threshold, size, F.lit(shortest_long))
+        visits, shelved = _shelves_to_visit(queries.filter(may_match_long), items.filter(may_match_long), threshold, k)
+        samples = visits.select("query", F.explode("lowest").alias("item"))
+        so_far = checkpoint(_best(candidates.union(samples), queries, items, threshold, k))
+        rest = lookup(never_broadcast(_worth_searching(visits, so_far, k)), shelved, _SHELF, "inner")
+        candidates = so_far.select("query", "item").union(rest.select("query", "item"))
+    return _best(candidates, queries, items, threshold, k).drop("query")
 
 
 def _with_words(texts: DataFrame) -> DataFrame:
@@ -61,13 +59,26 @@ def _reaches(threshold: Fraction, shared: Column, either: Column) -> Column:
     return shared * threshold.denominator >= either * threshold.numerator
 
 
+def _best(candidates: DataFrame, queries: DataFrame, items: DataFrame, threshold: Fraction, k: int) -> DataFrame:
+    pairs = lookup(candidates.distinct(), items.select("item", F.col("words").alias("item_words")), "item")
+    scored = (
+        lookup(pairs, queries, "query")
+        .withColumn("shared", F.size(F.array_intersect("words", "item_words")))
+        .withColumn("either", F.col("size") + F.size("item_words") - F.col("shared"))
+        .filter(_reaches(threshold, F.col("shared"), F.col("either")))
+        .select("query", "text", "item", (F.col("shared") / F.col("either")).alias("similarity"))
+    )
+    return top_per_key(scored, ["query"], [F.desc("similarity"), "item"], k, "rank")
+
+
 def _subsets(texts: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per way to drop words and still reach the threshold: a hash ``subset`` of the ``kept`` words."""
+    """One row per way to drop a few words and still reach the threshold: a hash ``subset`` of the ``kept`` words."""
     rows = texts.withColumns({"subset": F.col("whole"), "kept": F.col("size"), "last": F.lit(0)})
-    for dropped in range(_MAX_DROPPED):
-        may_drop = (F.col("size") - F.col("kept") == dropped) & _reaches(threshold, F.col("kept") - 1, F.col("size"))
-        choices = F.sequence("last", F.when(may_drop, F.col("size")).otherwise(F.col("last")))
-        rows = rows.withColumn("next", F.explode(choices)).withColumns(
+    for dropped, longest in enumerate(_LONGEST_TO_DROP):
+        size, kept = F.col("size"), F.col("kept")
+        may_drop = (size <= longest) & (size - kept == dropped) & _reaches(threshold, kept - 1, size)
+        rows = rows.withColumn("next", F.explode(F.sequence("last", F.when(may_drop, size).otherwise(F.col("last")))))
+        rows = rows.withColumns(
             {
                 "subset": F.expr("IF(next > last, subset ^ hashes[next - 1], subset)"),
                 "kept": F.expr("IF(next > last, kept - 1, kept)"),
@@ -77,8 +88,13 @@ def _subsets(texts: DataFrame, threshold: Fraction) -> DataFrame:
     return rows
 
 
+def _beyond_subsets(size: Column) -> Column:
+    """The most words of a text of this size that are too few to be one of its ``_subsets``."""
+    return size - 1 - sum((size <= longest).cast("int") for longest in _LONGEST_TO_DROP)
+
+
 def _sharing_a_subset(queries: DataFrame, items: DataFrame, threshold: Fraction, k: int) -> DataFrame:
-    """Candidate pairs of short texts.
+    """Candidate pairs whose common words are one of the ``_subsets`` of both.
 
     Equally long items that hold the same subset are all at least as similar as one that shares just that
     subset with a query. So beyond the ``k`` lowest of them, an item can only rank through a larger subset.
@@ -91,18 +107,37 @@ def _sharing_a_subset(queries: DataFrame, items: DataFrame, threshold: Fraction,
     return lookup(never_broadcast(wanted), best, "subset", "inner").filter(close_enough).select("query", "item")
 
 
-def _sharing_a_rare_word(queries: DataFrame, items: DataFrame, threshold: Fraction, longest_short: int) -> DataFrame:
-    """Candidate pairs with a long text: a query that may lack n of its words must share one of its n + 1 rarest."""
-    offered = items.select("item", F.col("size").alias("item_size"), F.explode("words").alias("word"))
-    asked = queries.select("query", "size", F.explode("words").alias("word"))
-    counted = lookup(asked, offered.groupBy("word").count(), "word")
-    by_rarity = F.sort_array(F.collect_list(F.struct("count", "word")))["word"]
-    may_lack = F.floor(F.col("size") * (threshold.denominator - threshold.numerator) / threshold.denominator)
-    wanted = (
-        counted.groupBy("query", "size")
-        .agg(by_rarity.alias("words"))
-        .select("query", "size", F.explode(F.slice("words", 1, may_lack.cast("int") + 1)).alias("word"))
-    )
-    smaller, larger = F.least("size", "item_size"), F.greatest("size", "item_size")
-    pairs = lookup(never_broadcast(wanted), offered, "word", "inner")
-    return pairs.filter((larger > longest_short) & _reaches(threshold, smaller, larger)).select("query", "item")
+def _rare_words(texts: DataFrame, name: str, counts: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each ``word`` that could be the rarest which a text shares with a match, and the ``rest`` from it on."""
+    counted = lookup(texts.select(name, "size", F.explode("words").alias("word")), counts, "word")
+    by_rarity = counted.groupBy(name, "size").agg(F.sort_array(F.collect_list(F.struct("count", "word"))).alias("all"))
+    listed = by_rarity.select(name, "size", F.posexplode("all.word").alias("rarer", "word"))
+    rare = listed.selectExpr(name, "size", "word", "size - rarer AS rest")
+    return rare.filter(_reaches(threshold, F.col("rest"), F.col("size")))
+
+
+def _shelves_to_visit(queries: DataFrame, items: DataFrame, threshold: Fraction, k: int) -> tuple[DataFrame, DataFrame]:
+    """Put items on shelves by rare word, size and rest. Returns the shelves of each query, and the shelved items.
+
+    A visit has the shelf's ``k`` ``lowest`` items, and the ``ceiling`` on the similarity of an item there that has
+    not met the query on a subset or on a rarer word.
+    """
+    items = checkpoint(top_per_key(items, ["whole"], ["item"], k, "_rank").select("item", "size", "words"))
+    counts = items.select(F.explode("words").alias("word")).groupBy("word").count()
+    shelved = checkpoint(_rare_words(items, "item", counts, threshold).toDF("item", "item_size", "word", "item_rest"))
+    lowest = top_per_key(shelved, _SHELF, ["item"], k, "_rank")
+    shelves = lowest.groupBy(_SHELF).agg(F.collect_list("item").alias("lowest"))
+
+    unmet = F.greatest(_beyond_subsets(F.col("size")), _beyond_subsets(F.col("item_size")))
+    shared = F.least("rest", "item_rest", unmet)
+    either = F.col("size") + F.col("item_size") - shared
+    visits = lookup(never_broadcast(_rare_words(queries, "query", counts, threshold)), shelves, "word", "inner")
+    visits = visits.filter(_reaches(threshold, shared, either)).withColumn("ceiling", shared / either)
+    return checkpoint(visits.select("query", *_SHELF, "lowest", "ceiling")), shelved
+
+
+def _worth_searching(visits: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """The visits at which an item other than the shelf's lowest could still displace the query's ``k``-th best."""
+    last = best.filter(F.col("rank") == k).select("query", "similarity", "item")
+    may_displace = "item IS NULL OR ceiling > similarity OR ceiling = similarity AND array_max(lowest) < item"
+    return lookup(visits.filter(F.size("lowest") == k), last, "query").filter(may_displace).select("query", *_SHELF)

@@ -3,6 +3,7 @@
 import itertools
 import random
 import statistics
+import string
 from collections import defaultdict
 from fractions import Fraction
 
@@ -13,7 +14,7 @@ from doorpin.operators.edit_distance import join_within_edits
 from doorpin.operators.graph import follow_chains, label_components
 from doorpin.operators.joins import lookup
 from doorpin.operators.ordering import in_sequence, median_per_key, number_rows
-from doorpin.operators.ranges import OPEN_END, lowest_covering
+from doorpin.operators.ranges import OPEN_END, all_covering, lowest_covering
 from doorpin.operators.spatial import PointIndex
 from doorpin.operators.trigrams import closest_text
 from doorpin.operators.word_sets import most_similar
@@ -98,6 +99,25 @@ def test_lowest_covering(cluster_like, chance, shortlist):
         assert row.value == min(covering, default=None)
 
 
+def test_all_covering(cluster_like, chance):
+    lows = [chance.randint(-70, 70) for _ in range(60)]
+    ranges = [(chance.choice("ab"), low, low + chance.choice([0, 1, 2, 7, 8, 2**40])) for low in lows]
+    points = list(itertools.product("ac", range(-80, 81)))
+    found = all_covering(
+        frame(cluster_like, "key string, spot bigint", points),
+        frame(cluster_like, "key string, low bigint, high bigint", ranges),
+        ["key"],
+        "spot",
+    )
+    expected = [
+        (*point, low, high)
+        for point in points
+        for key, low, high in ranges
+        if key == point[0] and low <= point[1] <= high
+    ]
+    assert tuples(found, "key", "spot", "low", "high") == sorted(expected)
+
+
 def test_components_of_a_long_path_a_star_and_scattered_edges(cluster_like, chance):
     edges = [(vertex, vertex + 1) for vertex in range(1500)] + [(-1, -vertex) for vertex in range(1, 500)]
     edges += [(chance.randint(2000, 2999), chance.randint(2000, 2999)) for _ in range(500)] * 2
@@ -179,9 +199,10 @@ def test_join_within_edits(spark, chance, max_edits, bucket_size):
 @pytest.mark.parametrize("threshold", [Fraction(7, 10), Fraction(1, 2), Fraction(1)])
 def test_most_similar_for_short_and_long_texts(spark, chance, threshold):
     def text() -> str:
-        return " ".join(chance.choices("abcdefghijklmnopqrst"[: chance.choice([8, 14, 20])], k=chance.randint(0, 30)))
+        vocabulary = string.ascii_letters[: chance.choice([8, 14, 20, 34])]
+        return " ".join(chance.choices(vocabulary, k=chance.randint(0, 30 if len(vocabulary) < 30 else 120)))
 
-    queries, items = {text() for _ in range(120)}, list(enumerate([text() for _ in range(200)] * 2))
+    queries, items = {text() for _ in range(160)}, list(enumerate([text() for _ in range(270)] * 2))
     found = most_similar(
         frame(spark, "text string", zip(queries)), frame(spark, "item bigint, text string", items), threshold, 3
     )
@@ -197,7 +218,7 @@ def test_most_similar_for_short_and_long_texts(spark, chance, threshold):
     assert tuples(found, "text", "rank", "item", "similarity") == expected
 
 
-def test_closest_text_when_buckets_must_be_divided(spark, chance):
+def test_closest_text_gives_true_similarities(spark, chance):
     streets = ["".join(chance.choices("ABCDEFGHIKLMNÖ𝒜", k=9)) for _ in range(60)]
     items = list(
         enumerate(
@@ -208,7 +229,7 @@ def test_closest_text_when_buckets_must_be_divided(spark, chance):
         f"77 {street} RD LONGTOWN QA 01001 VLD" for street in streets
     }
     asked = frame(spark, "text string", zip([*queries, "", "AB", "NOTHING LIKE IT"]))
-    found = closest_text(asked, frame(spark, "item bigint, text string", items), 0.7, bucket_size=64).collect()
+    found = closest_text(asked, frame(spark, "item bigint, text string", items), 0.7).collect()
 
     grams = [brute_force.trigrams(text) for _, text in items]
     scores = {query: [brute_force.jaccard(brute_force.trigrams(query), item) for item in grams] for query in queries}

@@ -1,15 +1,26 @@
 """Properties of the plans that decide whether they hold up on large, skewed tables."""
 
+import random
 import re
+import string
+from collections import defaultdict
+from fractions import Fraction
+from unittest.mock import patch
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from doorpin.jobs.address_files import geocode_files
+from doorpin.jobs.generation import generate_geocoded_files
+from doorpin.operators import word_sets
 from doorpin.operators.joins import top_per_key
+from doorpin.operators.trigrams import candidate_pairs, closest_text
 from doorpin.plans.geocoding import geocode
 from doorpin.queries import address_lines, geocoding, lookups, members, pools, reports, tolerant
 from doorpin.sources.scratch import checkpoint
-from tests.support import data_dir, physical_plan, settings
+from tests import brute_force
+from tests.support import data_dir, frame, physical_plan, settings, tuples, work_done
 
 
 @pytest.mark.parametrize("adaptive", [True, False], ids=["adaptive", "salted"])
@@ -72,3 +83,100 @@ def test_keys_are_cleaned_once_per_table(spark):
 def test_plans_stay_in_the_jvm_and_distributed(cluster_like, query):
     plan = physical_plan(query(cluster_like, data_dir("sf0.001")))
     assert not re.search("Python|Cartesian|NestedLoop|BroadcastExchange", plan)
+
+
+@pytest.fixture
+def gazetteer(spark, tmp_path):
+    places = frame(spark, "gazetteer", [(1, "1 Elm St", "Aldby", "QA", "01001", "VLD", 1.5, 2.5)])
+    places.write.parquet(f"{tmp_path}/places")
+    return f"{tmp_path}/places"
+
+
+@pytest.mark.parametrize("on_failure", ["skip", "stop"])
+def test_the_file_job_shuffles_its_lines_three_times(cluster_like, tmp_path, gazetteer, on_failure):
+    (tmp_path / "in.csv").write_text("u,1 Elm St,,Aldby,QA,01001,VLD\n" * 19_000 + "short\n" * 1000)
+    with work_done(cluster_like) as work:
+        geocode_files(cluster_like, f"{tmp_path}/in.csv", gazetteer, f"{tmp_path}/out", on_failure)
+    assert 2 * 20_000 < work["shuffled"] <= 3 * 20_000
+
+
+def test_members_are_shuffled_once_per_draw_and_once_for_their_order(cluster_like, tmp_path, gazetteer):
+    (tmp_path / "pool").write_text("heading\n1 Elm St,,Aldby,QA,01001,VLD\nshort\n")
+    with work_done(cluster_like) as work:
+        generate_geocoded_files(
+            cluster_like, 20_000, *[f"{tmp_path}/pool"] * 2, gazetteer, f"{tmp_path}/out", 1, "dummy"
+        )
+    assert work["shuffled"] < 4.01 * 20_000
+
+
+def made_up_town(streets: int, houses: int, keys_per_kind: int) -> tuple[list[str], dict[str, list[str]]]:
+    """The keys of a town's places, and keys that miss them in each of four ways."""
+    chance = random.Random(streets)
+    names = ["".join(chance.choices(string.ascii_uppercase, k=chance.randint(5, 10))) for _ in range(streets)]
+    doors = [(number, name) for name in names for number in chance.sample(range(1, 2 * houses), houses)]
+
+    def key(number: int, name: str, unit: str = "", code: int = 1001) -> str:
+        return f"{number} {name} RD {unit}LONGTOWN QA {code:05d} VLD"
+
+    def misspelled(name: str) -> str:
+        spot = chance.randrange(len(name))
+        return name[:spot] + chance.choice(["", *string.ascii_uppercase]) + name[spot + chance.randint(0, 1) :]
+
+    faults = {
+        "wrong ZIP code": lambda number, name: key(number, name, code=chance.randrange(100_000)),
+        "added unit": lambda number, name: key(number, name, f"APT {chance.randint(1, 300)} "),
+        "typing error": lambda number, name: key(number, misspelled(name)),
+        "unlisted number": lambda number, name: key(chance.randrange(4 * houses), name),
+    }
+    places = [key(*door) for door in doors]
+    asked = {kind: {fault(*door) for door in chance.sample(doors, keys_per_kind)} for kind, fault in faults.items()}
+    return places, {kind: sorted(keys.difference(places)) for kind, keys in asked.items()}
+
+
+def town_tables(spark, places: list[str], asked: dict[str, list[str]]):
+    queries = frame(spark, "text string", zip(set().union(*asked.values())))
+    return queries, frame(spark, "item bigint, text string", list(enumerate(places)))
+
+
+def test_the_closest_place_is_found_for_every_kind_of_fault_in_a_dense_town(spark):
+    places, asked = made_up_town(streets=25, houses=4000, keys_per_kind=150)
+    found = {row.text: row.similarity for row in closest_text(*town_tables(spark, places, asked), 0.7).collect()}
+
+    holders = defaultdict(list)
+    for item, text in enumerate(places):
+        for gram in brute_force.trigrams(text):
+            holders[gram].append(item)
+    holders = {gram: np.array(items) for gram, items in holders.items()}
+    sizes = np.bincount(np.concatenate(list(holders.values())))
+
+    def best_of_all(key: str) -> float:
+        grams = brute_force.trigrams(key)
+        shared = np.bincount(np.concatenate([holders[gram] for gram in grams & holders.keys()]), minlength=len(places))
+        return (shared / (sizes + len(grams) - shared)).max()
+
+    for kind, keys in asked.items():
+        right = [found.get(key) == best for key in keys if (best := best_of_all(key)) >= 0.7]
+        assert len(right) > 20 and sum(right) >= 0.95 * len(right), kind
+
+
+def test_closest_places_do_not_depend_on_partitions_and_their_candidates_grow_linearly(cluster_like):
+    small, large = (town_tables(cluster_like, *made_up_town(5 * scale, 200 * scale, 50 * scale**2)) for scale in (2, 4))
+    assert candidate_pairs(*large).count() < 5 * candidate_pairs(*small).count()
+    expected = tuples(closest_text(*small, 0.7))
+    with settings(cluster_like, {"spark.sql.shuffle.partitions": 11}):
+        assert tuples(closest_text(*(rows.repartition(3) for rows in small), 0.7)) == expected
+
+
+@pytest.mark.parametrize(("own_words", "common_words"), [(1, 15), (2, 14), (4, 36)])
+def test_pairs_of_long_texts_grow_linearly(spark, own_words, common_words):
+    def pairs(count: int) -> int:
+        words = [f"{word}-%1$d" for word in range(own_words)] + [f"common{word}" for word in range(common_words)]
+        items = spark.range(count).select(
+            F.col("id").alias("item"), F.format_string(" ".join(words), "id").alias("text")
+        )
+        with patch.object(word_sets, "_best", wraps=word_sets._best) as scoring:
+            ranked = word_sets.most_similar(items, items, Fraction(7, 10), 3)
+        assert tuples(ranked.filter(F.col("text").startswith("0-77 ")), "rank", "item") == [(1, 77), (2, 0), (3, 1)]
+        return sum(call.args[0].count() for call in scoring.call_args_list)
+
+    assert pairs(2000) < 4.1 * pairs(500)
