@@ -7,7 +7,6 @@ It is parsed as a variant, which keeps JSON's types: ``from_json`` would take a
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of reply"
 _RESULT = "struct<place: variant, point: struct<lat: variant, lng: variant>>"
 _REPLIES = f"array<struct<status: variant, results: array<{_RESULT}>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -17,19 +16,20 @@ def parse_reply(body: Column | str) -> Column:
     """A body as a variant for ``reply_text`` and ``reply_number``.
 
     The parser stops after the first complete value. Nesting the body before an end mark makes it notice
-    what follows. It also refuses a repeated key, which JSON allows, so a refused body whose syntax is sound
-    gets a second try with only the last value of each field that matters.
+    what follows; the mark is a digest of the body, which no body can hold. The parser also refuses a repeated
+    key, which JSON allows, so a refused body whose syntax is sound gets a second try with only the last value
+    of each field that matters.
     """
-    nested = F.concat(F.lit("["), body, F.lit(f',{{"status":"{_END}"}}]'))
+    nested = F.concat(F.lit("["), body, F.lit(',{"status":"'), F.md5(body), F.lit('"}]'))
     # Reading into a struct recovers from syntax errors; reading into a string does not.
     is_sound = F.from_json(nested, "array<string>", _STRICT_JSON).isNotNull()
     rewritten = F.when(is_sound, F.to_json(F.from_json(nested, _REPLIES, _STRICT_JSON)))
     return F.coalesce(F.try_parse_json(nested), F.try_parse_json(rewritten))
 
 
-def is_complete(reply: Column | str) -> Column:
+def is_complete(reply: Column | str, body: Column | str) -> Column:
     """Whether the body was exactly one JSON value."""
-    return F.try_variant_get(reply, "$[1].status", "string").eqNullSafe(_END)
+    return F.try_variant_get(reply, "$[1].status", "string").eqNullSafe(F.md5(body))
 
 
 def _type_at(reply: Column | str, path: str) -> Column:

@@ -10,6 +10,7 @@ from doorpin.functions.address import location, match_key
 from doorpin.functions.evaluation import once
 from doorpin.functions.geo import distance_m, is_usable
 from doorpin.functions.replies import is_complete, parse_reply, reply_number, reply_text
+from doorpin.functions.text import strip_line
 from doorpin.functions.times import MILLISECOND, micros_between, utc_date
 from doorpin.operators.joins import latest_per_key, lookup
 from doorpin.operators.ordering import in_sequence, median_per_key, number_rows
@@ -43,7 +44,7 @@ def parse_responses(log: DataFrame) -> DataFrame:
         .otherwise(RESOLVED)
     )
     fields = F.struct(
-        F.when(is_complete("_reply"), reply_text("_reply", "status")).alias("_status"),
+        F.when(is_complete("_reply", "body"), reply_text("_reply", "status")).alias("_status"),
         reply_number("_reply", "results[0].point.lat").alias("lat"),
         reply_number("_reply", "results[0].point.lng").alias("lng"),
     )
@@ -102,18 +103,27 @@ def pending_lookups(records: DataFrame, gazetteer: DataFrame, cache: DataFrame,
     return queue.withColumn("earliest_send_ms", (F.col("queue_position") - 1) * pause_ms).drop("first_record")
 
 
-def proposed_places(records: DataFrame, gazetteer: DataFrame, cache: DataFrame) -> DataFrame:
+def proposed_places(records: DataFrame, gazetteer: DataFrame, postal_areas: DataFrame, cache: DataFrame) -> DataFrame:
     """Gazetteer rows for the unmatched keys that the service has resolved, with the ``records`` each would rescue.
 
-    The fields are those of the key's first record, so adding the row makes that key match.
+    The fields are those of the key's first record, and the ids follow the gazetteer's highest. A new place also
+    answers without its city, so a record counts for the one place that it would match once all are added. Shorter
+    keys get the lower ids, which leaves every place the answer to its own key. ``known_zip`` is false for a place
+    whose ZIP code is no postal area's, and which deserves a look before it is added.
     """
-    wanted = (
+    wanted = checkpoint(
         unmatched(records, gazetteer)
         .groupBy("match_key")
         .agg(F.min_by(F.struct(*LOCATION_FIELDS), "record_id").alias("first"), F.count("*").alias("records"))
     )
     answered = wanted.join(cache.filter(F.col("outcome") == RESOLVED), "match_key")
-    return answered.select("match_key", "first.*", "lat", "lng", "records")
+    first_id = (gazetteer.agg(F.max("place_id")).first()[0] or 0) + 1
+    order = [F.length("match_key"), "match_key"]
+    places = number_rows(answered.select("match_key", "first.*", "lat", "lng"), order, "place_id", first_id)
+    rescued = wanted.join(build_index(places), "match_key").groupBy("place_id").agg(F.sum("records").alias("records"))
+    areas = postal_areas.selectExpr("zip AS area", "true AS known_zip")
+    checked = lookup(places.join(rescued, "place_id").withColumn("area", strip_line("zip")), areas, "area")
+    return checked.select("place_id", *LOCATION_FIELDS, "lat", "lng", "match_key", "records", "known_zip").fillna(False)
 
 
 def error_by_level(estimates: DataFrame, records: DataFrame, cache: DataFrame) -> DataFrame:

@@ -12,17 +12,20 @@ from pyspark.sql import functions as F
 from doorpin.functions.address import STREET_PIECES, SUFFIXES, address_key, match_key, street_pieces
 from doorpin.functions.evaluation import once
 from doorpin.functions.geo import distance_m, is_usable
-from doorpin.functions.text import or_empty, strip_line, words
+from doorpin.functions.text import or_empty, strip_line
 from doorpin.operators.edit_distance import join_within_edits
 from doorpin.operators.joins import lookup
-from doorpin.operators.ordering import median_per_key
-from doorpin.operators.ranges import lowest_covering
+from doorpin.operators.ordering import median_point
+from doorpin.operators.ranges import all_covering, lowest_covering
 from doorpin.plans.geocoding import build_index, lookup_coordinates, unmatched, usable_places
 from doorpin.schemas import LOCATION_FIELDS
 from doorpin.sources.scratch import checkpoint_all
 
 DOOR = ("house_number", "street_name", "suffix", "zip")
 MAX_EDITS = 2
+RULE_SETS = ("exact", "suffix", "spelling")
+
+_STREET = ["street", "zip"]
 
 
 def with_street_pieces(addresses: DataFrame, address1: Column | str = "address1") -> DataFrame:
@@ -48,13 +51,20 @@ def _unmatched_doors(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     return _searchable(_with_door(unmatched(records, gazetteer))).select("record_id", *DOOR)
 
 
-def _place_doors(gazetteer: DataFrame) -> DataFrame:
+def _matched_or_with_door(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Every record with its exact match. Only those without one have their street line split."""
+    looked_up = lookup_coordinates(records, build_index(gazetteer))
+    return _with_door(looked_up, F.when(F.col("lat").isNull(), F.col("address1")))
+
+
+def place_doors(gazetteer: DataFrame) -> DataFrame:
+    """The usable places that have a house number and a ZIP code, with the pieces of their door."""
     return _searchable(_with_door(usable_places(gazetteer)))
 
 
 def _listed_doors(gazetteer: DataFrame) -> DataFrame:
     """The lowest usable place of each distinct door."""
-    return _place_doors(gazetteer).groupBy(*DOOR).agg(*_lowest_place())
+    return place_doors(gazetteer).groupBy(*DOOR).agg(*_lowest_place())
 
 
 def _lowest_place() -> list[Column]:
@@ -87,10 +97,15 @@ def _by_spelling(doors: DataFrame, listed: DataFrame) -> DataFrame:
     return best.select(*DOOR, "best.*")
 
 
-def _by_interpolation(doors: DataFrame, segments: DataFrame) -> DataFrame:
-    """Each door that lies on a street segment, with the lowest such ``segment_id`` and its point on it."""
+def with_street_and_number(doors: DataFrame) -> DataFrame:
+    """Add ``street`` and ``number``, the digits of the house number."""
+    number = F.regexp_extract("house_number", "[0-9]+", 0).try_cast("bigint")
+    return doors.withColumns({"street": street(), "number": number})
+
+
+def _number_ranges(segments: DataFrame) -> DataFrame:
     ends = ["from_number", "to_number", "from_lat", "from_lng", "to_lat", "to_lng"]
-    ranges = (
+    return (
         segments.dropna(subset=ends)
         .filter(is_usable("from_lat", "from_lng") & is_usable("to_lat", "to_lng"))
         .select(
@@ -101,30 +116,34 @@ def _by_interpolation(doors: DataFrame, segments: DataFrame) -> DataFrame:
             F.struct("segment_id", *ends).alias("segment"),
         )
     )
-    number = F.regexp_extract("house_number", "[0-9]+", 0).try_cast("bigint")
-    points = doors.withColumns({"street": street(), "number": number})
-    found = lowest_covering(points, ranges, ["street", "zip"], "number", "segment").filter("segment IS NOT NULL")
+
+
+def _along_segment(rows: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns, the id of each row's ``segment``, and the point of its ``number`` on that."""
     share = "coalesce(try_divide(number - from_number, bigint(to_number) - from_number), 0.5D)"
-    return found.select("*", "segment.*").selectExpr(
-        *doors.columns,
+    return rows.select(*kept, "number", "segment.*").selectExpr(
+        *kept,
         "segment_id",
         f"from_lat + {share} * (to_lat - from_lat) AS lat",
         f"from_lng + {share} * (to_lng - from_lng) AS lng",
     )
 
 
+def _by_interpolation(doors: DataFrame, segments: DataFrame) -> DataFrame:
+    """Each door that lies on a street segment, with the lowest such ``segment_id`` and its point on it."""
+    found = lowest_covering(with_street_and_number(doors), _number_ranges(segments), _STREET, "number", "segment")
+    return _along_segment(found.filter("segment IS NOT NULL"), *doors.columns)
+
+
 def zip_centers(gazetteer: DataFrame) -> DataFrame:
     """The median ``lat`` and ``lng`` of the usable places of each ``zip``, which stray points do not move."""
     places = usable_places(gazetteer).select(strip_line("zip").alias("zip"), "lat", "lng").filter("zip <> ''")
-    medians = median_per_key(places.unpivot("zip", ["lat", "lng"], "axis", "value"), ["zip", "axis"], "value", "median")
-    return medians.groupBy("zip").agg(
-        *(F.expr(f"max(IF(axis = '{axis}', median, NULL)) AS {axis}") for axis in ("lat", "lng"))
-    )
+    return median_point(places, ["zip"])
 
 
 def rescue_missing_suffix(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Unmatched records without a suffix whose door is listed with one. With several, the place stays null."""
-    found = lookup(_unmatched_doors(records, gazetteer), _by_suffix(_place_doors(gazetteer)), DOOR, "inner")
+    found = lookup(_unmatched_doors(records, gazetteer), _by_suffix(place_doors(gazetteer)), DOOR, "inner")
     return found.select("record_id", "suffixes", F.col("listed_suffix").alias("suffix"), "place_id", "lat", "lng")
 
 
@@ -141,16 +160,39 @@ def rescue_by_interpolation(records: DataFrame, gazetteer: DataFrame, segments:
 
 
 def misplaced_places(gazetteer: DataFrame, segments: DataFrame, tolerance_m: float = 250.0) -> DataFrame:
-    """Usable places that lie further than the tolerance from where their street segment puts their house number."""
-    places = _place_doors(gazetteer)
-    expected = _by_interpolation(places.selectExpr("place_id", *DOOR, "struct(lat, lng) AS listed"), segments)
-    return expected.select(
-        "place_id",
-        "segment_id",
-        F.col("lat").alias("expected_lat"),
-        F.col("lng").alias("expected_lng"),
-        distance_m("listed.lat", "listed.lng", "lat", "lng").alias("distance_m"),
-    ).filter(F.col("distance_m") > tolerance_m)
+    """Usable places that lie beyond the tolerance from their house number's point on every segment that has it.
+
+    The nearest of those points is reported. Most places are cleared by their lowest segment, and only the rest
+    meet all of theirs.
+    """
+    distance = distance_m("listed.lat", "listed.lng", "lat", "lng")
+    places = place_doors(gazetteer).selectExpr("place_id", *DOOR, "struct(lat, lng) AS listed")
+    suspects = _by_interpolation(places, segments).filter(distance > tolerance_m).select(*places.columns)
+    fitting = all_covering(with_street_and_number(suspects), _number_ranges(segments), _STREET, "number")
+    nearest = (
+        _along_segment(fitting, "place_id", "listed")
+        .groupBy("place_id")
+        .agg(F.min(F.struct(distance.alias("distance_m"), "segment_id", "lat", "lng")).alias("point"))
+    )
+    return nearest.filter(F.col("point.distance_m") > tolerance_m).selectExpr(
+        "place_id", "point.segment_id", "point.lat AS expected_lat", "point.lng AS expected_lng", "point.distance_m"
+    )
+
+
+def places_by_rule(records: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Each record's place, or null, under each of the ``RULE_SETS``. A later set adds one rule to the earlier ones."""
+    looked_up = _matched_or_with_door(records, gazetteer).selectExpr("record_id", *DOOR, "place_id AS exact")
+    rows, listed = checkpoint_all(looked_up, _listed_doors(gazetteer))
+    doors = _searchable(rows).select(*DOOR).distinct()
+    by_suffix = _by_suffix(listed).selectExpr(*DOOR, "place_id AS by_suffix")
+    by_spelling = _by_spelling(doors, listed).selectExpr(*DOOR, "place_id AS by_spelling")
+    rescued = doors.join(by_suffix, list(DOOR), "left").join(by_spelling, list(DOOR), "left")
+    return lookup(rows, rescued, DOOR).selectExpr(
+        "record_id",
+        "exact",
+        "coalesce(exact, by_suffix) AS suffix",
+        "coalesce(exact, by_suffix, by_spelling) AS spelling",
+    )
 
 
 def geocode_best_effort(records: DataFrame, gazetteer: DataFrame, segments: DataFrame) -> DataFrame:
@@ -163,8 +205,7 @@ def geocode_best_effort(records: DataFrame, gazetteer: DataFrame, segments: Data
         point = F.struct(F.lit(precedence).alias("precedence"), F.lit(level).alias("match_level"), "lat", "lng")
         return F.when(F.col("lat").isNotNull(), point)
 
-    looked_up = lookup_coordinates(records, build_index(gazetteer))
-    with_doors = _with_door(looked_up, F.when(F.col("lat").isNull(), F.col("address1")))
+    with_doors = _matched_or_with_door(records, gazetteer)
     rows, listed = checkpoint_all(
         with_doors.select("record_id", *DOOR, answer(0, "exact").alias("exact")), _listed_doors(gazetteer)
     )
@@ -227,30 +268,3 @@ def repair_report(records: DataFrame, postal_areas: DataFrame, gazetteer: DataFr
         rows = lookup(rows, known.toDF(f"key_{moment}", f"matched_{moment}"), f"key_{moment}")
     flags = ["matched_before", "matched_after"]
     return rows.select("record_id", "address2", "city", "state", "zip", "country", *flags).fillna(False, flags)
-
-
-def word_variants(reviews: DataFrame, records: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """Pairs of words that confirmed matches show to mean the same, though the match key keeps them apart.
-
-    A match is confirmed by more true than false verdicts. It shows a variant if the two street lines have
-    equally many words and differ in exactly one.
-    """
-    confirmed = (
-        reviews.groupBy("record_id", "place_id")
-        .agg(F.expr("count_if(is_match) > count_if(NOT is_match)").alias("confirmed"))
-        .filter("confirmed")
-    )
-    typed = lookup(confirmed, records.select("record_id", F.col("address1").alias("typed")), "record_id", "inner")
-    both = lookup(typed, gazetteer.select("place_id", F.col("address1").alias("listed")), "place_id", "inner")
-    aligned = F.arrays_zip(
-        words(match_key("typed")).alias("typed_word"), words(match_key("listed")).alias("listed_word")
-    )
-    differing = F.filter(aligned, lambda pair: ~pair["typed_word"].eqNullSafe(pair["listed_word"]))
-    return (
-        both.withColumn("differing", once(differing))
-        .filter(F.size("differing") == 1)
-        .select("place_id", F.inline("differing"))
-        .dropna()
-        .groupBy("typed_word", "listed_word")
-        .agg(F.count("*").alias("pairs"), F.count_distinct("place_id").alias("places"))
-    )

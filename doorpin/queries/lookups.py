@@ -77,14 +77,22 @@ GROUP BY match_key
 
 def propose_gazetteer_additions(spark: SparkSession, data_dir: str) -> DataFrame:
     """New places, made from answers that the service has already given, and the rejects that each would rescue."""
-    records, gazetteer = read_tables(spark, data_dir, "address_records", "gazetteer")
-    return lookups.proposed_places(records, gazetteer, _cache(spark, data_dir))
+    tables = read_tables(spark, data_dir, "address_records", "gazetteer", "postal_areas")
+    return lookups.proposed_places(*tables, _cache(spark, data_dir))
 
 
 PROPOSED_PLACES_SQL = f"""
-SELECT match_key, address1, city, state, zip, country, c.lat, c.lng, count(*) OVER (PARTITION BY match_key) AS records
-FROM {sql.RECORDS} r JOIN {sql.CACHE} c USING (match_key) WHERE place_id IS NULL AND outcome = 'resolved'
-QUALIFY record_id = min(record_id) OVER (PARTITION BY match_key)
+WITH rejects AS (SELECT * EXCLUDE (place_id, lat, lng) FROM {sql.RECORDS} WHERE place_id IS NULL),
+proposed AS (
+    SELECT coalesce((SELECT max(place_id) FROM gazetteer), 0)
+               + row_number() OVER (ORDER BY length(match_key), match_key) AS place_id,
+           address1, city, state, zip, country, lat, lng, match_key AS own_key
+    FROM (SELECT * FROM rejects QUALIFY record_id = min(record_id) OVER (PARTITION BY match_key))
+    JOIN {sql.CACHE} USING (match_key) WHERE outcome = 'resolved'),
+rescued AS (
+    SELECT place_id, count(*) AS records FROM rejects JOIN {sql.index_of("proposed")} USING (match_key) GROUP BY ALL)
+SELECT * RENAME (own_key AS match_key), {sql.strip("zip")} IN (SELECT zip FROM postal_areas) AS known_zip
+FROM proposed JOIN rescued USING (place_id)
 """
 
 

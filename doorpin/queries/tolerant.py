@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doorpin.functions.address import STREET_PIECES
-from doorpin.plans import suggestions, tolerant
+from doorpin.plans import reviews, streets, suggestions, tolerant
 from doorpin.plans.lookups import RESOLVED, error_by_level, latest_answers, parse_responses
 from doorpin.queries import sql
+from doorpin.sources.scratch import new_folder
+from doorpin.sources.sinks import replacing
 from doorpin.sources.tables import read_table, read_tables
 
 _UNMATCHED = f"""(SELECT * REPLACE (nullif({sql.strip("zip")}, '') AS zip)
@@ -97,11 +99,31 @@ def _interpolated_sql(addresses: str, row_id: str) -> str:
           ON {sql.clean("s.street")} = concat_ws(' ', street_name, suffix) AND {sql.strip("s.zip")} = a.zip
         WHERE (n BETWEEN from_number AND to_number OR n BETWEEN to_number AND from_number)
           AND abs(from_lat) <= 90 AND abs(from_lng) <= 180 AND abs(to_lat) <= 90 AND abs(to_lng) <= 180)
-    QUALIFY segment_id = min(segment_id) OVER (PARTITION BY {row_id})
     """
 
 
-INTERPOLATED_SQL = _interpolated_sql(_UNMATCHED, "record_id")
+INTERPOLATED_SQL = f"""
+{_interpolated_sql(_UNMATCHED, "record_id")} QUALIFY segment_id = min(segment_id) OVER (PARTITION BY record_id)
+"""
+
+
+def derive_street_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store and return street segments that join the gazetteer's neighbouring house numbers, for interpolation."""
+    segments = streets.derive_segments(read_table(spark, data_dir, "gazetteer"))
+    output = output or new_folder(spark, "segments")
+    replacing(segments.drop("length_m"), output).parquet(output)
+    return segments.select("zip", *segments.drop("segment_id", "zip").columns)
+
+
+DERIVED_SEGMENTS_SQL = f"""
+WITH houses AS (
+    SELECT zip, concat_ws(' ', street_name, suffix) AS street, regexp_extract(house_number, '[0-9]+')::INTEGER AS n,
+           median(lat) AS lat, median(lng) AS lng
+    FROM {_LISTED} WHERE house_number IS NOT NULL AND zip IS NOT NULL AND NOT (lat = 0 AND lng = 0) GROUP BY ALL)
+SELECT a.zip, a.street, a.n AS from_number, b.n AS to_number, a.lat AS from_lat, a.lng AS from_lng,
+       b.lat AS to_lat, b.lng AS to_lng, {sql.distance("a", "b")} AS length_m
+FROM houses a ASOF JOIN houses b ON a.zip = b.zip AND a.street = b.street AND a.n < b.n WHERE length_m <= 1000
+"""
 
 
 def geocode_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +162,46 @@ GROUP BY match_level
 
 
 def find_misplaced_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Places over 250 metres from where their house number lies on their street, with the point to correct them to."""
+    """Places over 250 metres from their house number on every segment of their street, with the nearest point."""
     return tolerant.misplaced_places(*read_tables(spark, data_dir, "gazetteer", "street_segments"))
 
 
 MISPLACED_PLACES_SQL = f"""
 SELECT place_id, segment_id, e.lat AS expected_lat, e.lng AS expected_lng, {sql.distance("g", "e")} AS distance_m
-FROM ({_interpolated_sql(_LISTED, "place_id")}) e JOIN gazetteer g USING (place_id) WHERE distance_m > 250
+FROM ({_interpolated_sql(_LISTED, "place_id")}) e JOIN gazetteer g USING (place_id)
+QUALIFY row_number() OVER (PARTITION BY place_id ORDER BY distance_m, segment_id) = 1 AND distance_m > 250
+"""
+
+
+def evaluate_matches_against_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of exact and tolerant matching by human verdicts: what each looser rule gains and costs."""
+    return reviews.rule_accuracy(*read_tables(spark, data_dir, "match_reviews", "address_records", "gazetteer"))
+
+
+RULE_ACCURACY_SQL = f"""
+WITH answers AS (
+    SELECT record_id, min(step) AS step, arg_min(place_id, step) AS place_id FROM (
+        SELECT record_id, 1 AS step, place_id FROM {sql.RECORDS}
+        UNION ALL SELECT record_id, 2, place_id FROM ({MISSING_SUFFIX_SQL})
+        UNION ALL SELECT record_id, 3, place_id FROM ({MISSPELLED_STREETS_SQL}))
+    WHERE place_id IS NOT NULL GROUP BY record_id),
+judged AS (
+    SELECT record_id, place_id, avg(is_match::INTEGER) AS agreement
+    FROM match_reviews SEMI JOIN address_records USING (record_id) SEMI JOIN gazetteer USING (place_id) GROUP BY ALL),
+pairs AS (SELECT agreement, coalesce(step, 4) AS step FROM judged LEFT JOIN answers USING (record_id, place_id))
+SELECT rule_set, count(*) FILTER (step <= last_step AND agreement > 0.5) AS true_matches,
+       count(*) FILTER (step <= last_step AND agreement < 0.5) AS false_matches,
+       count(*) FILTER (step > last_step AND agreement > 0.5) AS missed,
+       true_matches / nullif(true_matches + false_matches, 0) AS match_precision,
+       true_matches / nullif(true_matches + missed, 0) AS match_recall
+FROM (VALUES ('exact', 1), ('suffix', 2), ('spelling', 3)) AS rule_sets(rule_set, last_step) LEFT JOIN pairs ON true
+GROUP BY rule_set
 """
 
 
 def mine_word_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Abbreviations and misspellings that confirmed matches show and the match key does not yet know."""
-    return tolerant.word_variants(
+    return reviews.word_variants(
         *read_tables(spark, data_dir, "match_reviews", "address_records", "gazetteer", spread=False)
     )
 

@@ -32,6 +32,8 @@ STATEMENTS = {
     tolerant.geocode_with_fallback: tolerant.BEST_COORDINATES_SQL,
     tolerant.measure_fallback_error: tolerant.FALLBACK_ERROR_SQL,
     tolerant.find_misplaced_places: tolerant.MISPLACED_PLACES_SQL,
+    tolerant.derive_street_segments: tolerant.DERIVED_SEGMENTS_SQL,
+    tolerant.evaluate_matches_against_reviews: tolerant.RULE_ACCURACY_SQL,
     tolerant.mine_word_variants: tolerant.WORD_VARIANTS_SQL,
     tolerant.rank_free_text_candidates: tolerant.RANKED_CANDIDATES_SQL,
     tolerant.reverse_geocode_answers: tolerant.NEAREST_PLACES_SQL,
