@@ -42,10 +42,10 @@ def prepare_pool(pool: DataFrame) -> DataFrame:
 
 
 def sample_pool(
-    rows: DataFrame, pool: DataFrame, size: int, stream: str, seed: int, skip_first: bool = True
+    rows: DataFrame, pool: DataFrame, size: int, stream: str, seed: int, skip_first: bool = True, by: str = "member_id"
 ) -> DataFrame:
-    """Attach to each ``member_id`` the columns of one of the ``size`` entries of a prepared pool, with replacement."""
-    drawn = rows.withColumn("idx", draw_index("member_id", size, stream, seed, skip_first))
+    """Attach to each value of ``by`` one of the ``size`` entries of a prepared pool, with replacement."""
+    drawn = rows.withColumn("idx", draw_index(by, size, stream, seed, skip_first))
     return lookup(drawn, pool, "idx").drop("idx")
 
 

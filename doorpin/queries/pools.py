@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from doorpin.functions.members import email
+from doorpin.jobs.masking import IDENTITY, mask_tables
 from doorpin.plans import generation
 from doorpin.queries import sql
 from doorpin.sources.scratch import new_folder
@@ -66,6 +67,18 @@ SELECT member_id, {sql.csv_record("username")} || ',' || address_line AS csv_tex
 """
 
 
+def mask_members_for_testing(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 42
+) -> DataFrame:
+    """Store a test copy of the members and records, with names and addresses from the pools, and return its rows."""
+    tables = read_tables(spark, data_dir, "member_roster", "address_records", "name_pool", "address_pool")
+    members, records = mask_tables(*tables, output or new_folder(spark, "masked"), seed)
+    return members.selectExpr("'member' AS source", "member_id AS row_id", *IDENTITY).unionByName(
+        records.selectExpr("'record' AS source", "record_id AS row_id", *IDENTITY, "address_line"),
+        allowMissingColumns=True,
+    )
+
+
 def name_pool_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each name of the pool is to be drawn."""
     return generation.name_weights(read_table(spark, data_dir, "name_pool", spread=False))
