@@ -34,9 +34,8 @@ def expand_replies(turns: DataFrame, replies_per_task: int = 64) -> DataFrame:
     The examples of a conversation grow with the square of its length, so those of a long one are dealt to several
     tasks, ``replies_per_task`` each. A task reads its turns as a sorted stream and holds only the context so far.
     """
-    turns = turns.filter("conv_id IS NOT NULL").select(
-        F.col("conv_id").cast("bigint"), "turn", text_or_empty("role").alias("role"), text_or_empty("text").alias("text")
-    )
+    said = [text_or_empty(name).alias(name) for name in ("role", "text")]
+    turns = turns.filter("conv_id IS NOT NULL").select(F.col("conv_id").cast("bigint"), "turn", *said)
     long_ones = (
         turns.filter("role = 'assistant'")
         .groupBy("conv_id")

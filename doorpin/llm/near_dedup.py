@@ -47,7 +47,7 @@ class NearDuplicateSettings:
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = NearDuplicateSettings()) -> DataFrame:
-    """``doc_id`` and ``class_id`` for each row of ``docs`` (``doc_id``, ``text``): the least id linked to it by a chain.
+    """``doc_id`` and ``class_id`` for each row of ``docs`` (``doc_id``, ``text``): the least id that links lead to.
 
     Two texts are linked if the weighted Jaccard similarity of their shingles is at least the threshold. Shingles are
     made of lower-cased words, and one that a text holds ``n`` times weighs ``1 + ln n``.

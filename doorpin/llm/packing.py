@@ -52,7 +52,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to every piece its ``sequence_id``, from 0, and its ``offset`` there. Offsets leave no gaps.
 
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns come along, so leave
-    out the ids if only the layout is wanted. Of pieces equally long, the lower ``doc_id`` and ``piece`` is placed first.
+    out the ids if only the layout is wanted. Of pieces equally long, the lower ``doc_id`` and ``piece`` go first.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
     stored = materialize(pieces.select(*names))

@@ -82,5 +82,7 @@ def _secret_spans(text: str, false_discovery_rate: float) -> list[tuple[str, int
         known[start:end] = True
     tokens = list(_TOKEN.finditer(text))
     keys = discover_keys({token[1] for token in tokens}, false_discovery_rate)
-    spans += [(RANDOM, *token.span()) for token in tokens if token[1] in keys and not known[slice(*token.span(1))].all()]
+    spans += [
+        (RANDOM, *token.span()) for token in tokens if token[1] in keys and not known[slice(*token.span(1))].all()
+    ]
     return sorted(spans, key=lambda span: span[1])

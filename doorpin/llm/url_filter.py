@@ -17,7 +17,7 @@ _IN_EVERY_URL = ""
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:
-    """Every row of ``pages`` with the ``host`` and ``path`` of its ``url``, the ``rule`` that decides and a ``verdict``.
+    """Every row of ``pages`` with the ``host`` and ``path`` of its ``url``, the deciding ``rule`` and a ``verdict``.
 
     The host follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z lower-cased; the path runs from there
     up to ``?`` or ``#``. Both are empty if the URL is null or has no ``://``.
@@ -73,7 +73,7 @@ def index_rules(rules: DataFrame, url_tokens: DataFrame) -> DataFrame:
     counted = lookup(offered, sightings.groupBy("token").count(), "token").fillna(0, "count")
     rarest = counted.groupBy("pattern", "verdict").agg(F.min(F.struct("count", "token"))["token"].alias("token"))
 
-    # In the path each literal stretch is taken at its first occurrence and never given back, which keeps the time linear.
+    # In the path each literal stretch is taken at its first occurrence and never given back, for linear time.
     regex = F.concat(
         F.lit(r"(?s)^(?:[^/]*\.)?"),
         _literal(host, wildcard="[^/]*"),

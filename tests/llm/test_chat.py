@@ -41,7 +41,9 @@ def test_each_reply_is_one_example_and_only_it_is_trainable(spark):
 
 
 def test_nulls_ties_repeats_and_conversations_that_do_not_end_in_a_reply(spark):
-    rows = [(1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None), (None, 0, "user", "x")]
+    rows = [
+        (1, None, "user", "z"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None), (None, 0, "user", "x")
+    ]
     rows += [(2, 1, "assistant", None)] * 2
     assert tuples(expand_replies(turns(spark, rows)).selectExpr("conv_id", "text", "loss_end - loss_start")) == [
         (1, "<s>[ROLE][TEXT][/TEXT][INST]a[/INST][INST]b[/INST][INST]z[/INST]", 0),

@@ -67,7 +67,9 @@ def test_excerpts_agree_with_comparing_all_pairs_even_if_the_filter_is_full(spar
 
 
 def test_odd_rows_and_empty_tables(spark):
-    rows = [(1, None), (2, ""), (3, f"{prose(3, 200_000)} {ITEM}"), (4, ITEM), (4, ITEM), (None, ITEM), (5, "1 2 " * 50)]
+    rows = [
+        (1, None), (2, ""), (3, f"{prose(3, 200_000)} {ITEM}"), (4, ITEM), (4, ITEM), (None, ITEM), (5, "1 2 " * 50)
+    ]
     docs, items = documents(spark, rows), benchmark(spark, (None, ITEM), (None, ITEM), (1, None), (2, ""))
     assert tuples(find_leaks(docs, items), "doc_id", "item_id") == [(3, None), (4, None)]
     kept = drop_contaminated(docs, items)

@@ -43,7 +43,9 @@ def identify(spark, texts, profiles, **options) -> list[tuple]:
 
 
 def test_profiles_and_distances_agree_with_plain_python(cluster_like):
-    expected = {lang: ranks_of([text for text, label in LABELLED if label == lang], 60) for lang in ("de", "en", "ru", "zh")}
+    expected = {
+        lang: ranks_of([text for text, label in LABELLED if label == lang], 60) for lang in ("de", "en", "ru", "zh")
+    }
     profiles = profiles_of(cluster_like, LABELLED)
     assert tuples(profiles) == sorted((lang, *entry) for lang, ranks in expected.items() for entry in ranks.items())
 

@@ -62,7 +62,9 @@ def test_ids_are_those_of_the_tokenizers_library(name, is_fast):
     chance = random.Random(5)
     pieces = [*"  \n\t\xa0\u2003\x85\x1c\u180e\u200d'sé1²漢🏠.", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(0, 9))) for _ in range(3000)]
-    texts += [f"a{chr(point)}1 {chr(point)}  {chr(point)}!" for point in (*range(0, 0xD800, 7), *range(0xE000, 0x32000, 23))]
+    texts += [
+        f"a{chr(point)}1 {chr(point)}  {chr(point)}!" for point in (*range(0, 0xD800, 7), *range(0xE000, 0x32000, 23))
+    ]
     texts += ["a" * 50_000, " " * 50_000 + "x", prose(1, 5000)]
     tokenizer, plain = load_tokenizer(tokenizer_path(name)), Tokenizer.from_file(str(tokenizer_path(name)))
     assert bool(tokenizer.ranks) == is_fast

@@ -28,7 +28,9 @@ def measures_of(text: str | None) -> tuple:
 def test_measures_agree_with_counting_windows(spark):
     chance = random.Random(1)
     pieces = ["a ", "a ", "a\n", "é🏠 ", "é🏠\r\n", " \n", "<#>\t", "\xa0"]
-    texts = [None, "", "\n\n"] + ["".join(chance.choices(pieces[: chance.randint(1, 8)], k=size % 70)) for size in range(700)]
+    texts = [None, "", "\n\n"] + [
+        "".join(chance.choices(pieces[: chance.randint(1, 8)], k=size % 70)) for size in range(700)
+    ]
     judged = judge_quality(documents(spark, enumerate(texts))).drop("base_failed", "kept")
     found = [(*row[1:-1], [place for span in row[-1] for place in range(*span)]) for row in tuples(judged)]
     assert found == list(map(measures_of, texts))

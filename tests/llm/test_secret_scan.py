@@ -62,7 +62,9 @@ def test_known_shapes_agree_with_plain_regular_expressions(spark):
         ("hex", "([0-9a-f]+)", 24),
     ]
     for text, spans in zip(texts, scan(spark, texts), strict=True):
-        matches = [(kind, *m.span(1)) for kind, shape, least in shapes for m in re.finditer(shape, text) if len(m[1]) >= least]
+        matches = [
+            (kind, *m.span(1)) for kind, shape, least in shapes for m in re.finditer(shape, text) if len(m[1]) >= least
+        ]
         assert [span for span in spans if span[0] != "random"] == sorted(matches, key=lambda span: span[1])
 
 

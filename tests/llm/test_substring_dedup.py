@@ -57,7 +57,9 @@ def test_texts_of_two_words_agree_too(spark, min_words):
 
 def test_odd_rows_and_a_passage_in_a_third_of_the_documents(cluster_like):
     passage, long = prose("passage", 40), prose("long", 150_000)
-    rows = [(number, f"{prose(number, 20)} {passage * (number % 3 == 0)} {prose(-number, 20)}") for number in range(1, 999)]
+    rows = [
+        (number, f"{prose(number, 20)} {passage * (number % 3 == 0)} {prose(-number, 20)}") for number in range(1, 999)
+    ]
     rows += [(0, None), (-1, ""), (-2, " \n"), (-3, long), (-4, long[-400:]), (-5, "x " * 5000)]
     rows += [(None, prose("a", 50)), (None, passage), (-6, prose("b", 50)), (-6, prose("b", 50)), (-6, "short")]
     assert_equals_brute_force(cluster_like, rows, 35)
@@ -66,7 +68,9 @@ def test_odd_rows_and_a_passage_in_a_third_of_the_documents(cluster_like):
 
 def test_white_space_need_not_match_and_stays_around_a_cut(spark):
     docs = documents(spark, [(1, "One\n\na b\tc\nTwo  é"), (2, "a  b c"), (3, "a b C")])
-    assert tuples(remove_repeated_passages(docs, 3), "doc_id", "text") == [(1, "One\n\n\nTwo  é"), (2, ""), (3, "a b C")]
+    assert tuples(remove_repeated_passages(docs, 3), "doc_id", "text") == [
+        (1, "One\n\n\nTwo  é"), (2, ""), (3, "a b C")
+    ]
 
 
 def test_every_factor_stands_at_its_source(spark):

@@ -45,7 +45,9 @@ def test_wildcard_rules_agree_with_trying_them_all(cluster_like):
         return "".join(chance.choices(parts, k=chance.randint(1, most)))
 
     targets = [(joined(["a", "b", ".", "-"], 5), "/" + joined(["a", "b", "/", "+", "\\E"], 4)) for _ in range(400)]
-    patterns = [(joined(["a", "b", ".", "-", "*"], 3), "/" + joined(["a", "b", "/", "+", "\\E", "*"], 3)) for _ in range(150)]
+    patterns = [
+        (joined(["a", "b", ".", "-", "*"], 3), "/" + joined(["a", "b", "/", "+", "\\E", "*"], 3)) for _ in range(150)
+    ]
     rules = [(*pattern, chance.choice(["allow", "block"])) for pattern in patterns + patterns[:40]]
     expected = []
     for host, path in targets:
