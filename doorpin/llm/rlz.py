@@ -14,13 +14,16 @@ from doorpin.llm.suffix_array import longest_matches
 from doorpin.llm.words import hash_strings, split_words
 
 DOC = "doc struct<doc_id: bigint, checksum: int>"
-BLOCKS = f"{DOC}, start int, length int, anchor bigint, digest bigint"
+BLOCKS = f"{DOC}, start int, length int, anchor bigint, digest bigint, repeats int"
 BLOCK_TEXTS = f"{DOC}, start int, length int, anchor bigint, text string"
 FACTORS = f"{DOC}, start int, length int, source_id bigint, source_start int"
 
 
 def cut_blocks(texts: pa.RecordBatch, window: int, anchor_words: int) -> dict:
-    """The ``BLOCKS`` of texts that begin at word ``start`` of their ``doc``. Equal words give equal digests."""
+    """The ``BLOCKS`` of texts that begin at word ``start`` of their ``doc``. Equal words give equal digests.
+
+    Equal blocks that follow one another, as they do in periodic text, are listed once with their ``repeats``.
+    """
     words = split_words(texts["text"])
     hashes = hash_strings(words.strings)
     owners, starts = windows_in(words.bounds, window)
@@ -30,14 +33,18 @@ def cut_blocks(texts: pa.RecordBatch, window: int, anchor_words: int) -> dict:
     # A block ends when its anchor leaves the window, even if the same phrase follows again, as in periodic text.
     anchors_passed = bounds_of(phrases[starts] == anchors)[:-1]
     firsts, counts = runs(owners, anchors, anchors_passed)
-    owners, starts = owners[firsts], starts[firsts]
+    # A block has no more windows than a window has words, so its first and its last window cover it.
     windows = sliding(mix(hashes), window)
+    digests = combine(combine(windows[starts[firsts]], windows[starts[firsts] + counts - 1]), counts)
+    listed, repeats = runs(owners[firsts], anchors[firsts], digests)
+    owners, starts, anchors = (column[firsts[listed]] for column in (owners, starts, anchors))
     return {
         "doc": texts["doc"].take(owners),
         "start": texts["start"].to_numpy()[owners] + starts - words.bounds[owners],
-        "length": counts + window - 1,
-        "anchor": anchors[firsts].view(np.int64),
-        "digest": combine(combine(windows[starts], windows[starts + counts - 1]), counts).view(np.int64),
+        "length": counts[listed] + window - 1,
+        "anchor": anchors.view(np.int64),
+        "digest": digests[listed].view(np.int64),
+        "repeats": repeats,
     }
 
 

@@ -14,7 +14,7 @@ Copies are recognised by 128 bits of hash, and all other factors by the words th
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.llm import rlz
@@ -24,6 +24,7 @@ from doorpin.llm.words import from_utf8_bytes, split_words, utf8_bytes
 from doorpin.operators.joins import lookup
 from doorpin.sources.scratch import materialize
 
+_FACTOR_FIELDS = ("start", "length", "source_id", "source_start")
 _CLEANED = f"doc_id bigint, text string, n_words bigint, n_removed bigint, removed {SPANS}"
 
 
@@ -50,7 +51,7 @@ def long_factors(docs: DataFrame, min_words: int = 35, group_blocks: int = 256)
     They begin there at word ``source_start``. Factors may overlap, and a long passage is reported block by block.
     """
     factors = _long_factors(_keyed_texts(docs), min_words, group_blocks)
-    return factors.select("doc.doc_id", "start", "length", "source_id", "source_start")
+    return factors.select("doc.doc_id", *_FACTOR_FIELDS)
 
 
 def _keyed_texts(docs: DataFrame) -> DataFrame:
@@ -64,9 +65,10 @@ def _long_factors(texts: DataFrame, min_words: int, group_blocks: int) -> DataFr
         raise ValueError("a passage has at least one word")
     anchor_words = min_words // 3 + 1
     blocks = map_texts(texts.withColumn("start", F.lit(0)), rlz.cut_blocks, rlz.BLOCKS, min_words, anchor_words)
-    shared = materialize(lookup(blocks, _shared_anchors(blocks), "anchor", "left_semi"))
+    shared = materialize(lookup(blocks, _shared_anchors(blocks, F.sum("repeats")), "anchor", "left_semi"))
     reference = materialize(_distinct_blocks(shared))
-    to_parse = lookup(reference.select("anchor", "first.*"), _shared_anchors(reference), "anchor", "inner")
+    varied = _shared_anchors(reference, F.count("*"))
+    to_parse = lookup(reference.select("anchor", "first.*"), varied, "anchor", "inner")
 
     groups = (
         _with_words(to_parse.filter(F.col("count") <= group_blocks), texts)
@@ -80,31 +82,41 @@ def _long_factors(texts: DataFrame, min_words: int, group_blocks: int) -> DataFr
     crowded = _with_words(to_parse.filter(F.col("count") > group_blocks), texts)
     windows = map_texts(crowded.select("doc", "text", "start"), rlz.cut_blocks, rlz.BLOCKS, min_words, min_words)
     return (
-        _copied_blocks(shared, reference)
+        _copied_blocks(shared, reference, min_words)
         .unionByName(map_texts(groups, rlz.parse_groups, rlz.FACTORS, min_words))
-        .unionByName(_copied_blocks(windows, _distinct_blocks(windows)))
+        .unionByName(_copied_blocks(windows, _distinct_blocks(windows), min_words))
     )
 
 
-def _shared_anchors(blocks: DataFrame) -> DataFrame:
-    return blocks.groupBy("anchor").count().filter("count > 1")
+def _shared_anchors(blocks: DataFrame, count: Column) -> DataFrame:
+    return blocks.groupBy("anchor").agg(count.alias("count")).filter("count > 1")
 
 
 def _distinct_blocks(blocks: DataFrame) -> DataFrame:
     """Each different block once, with its number of ``copies`` and where the ``first`` and the ``last`` one stand."""
     place = F.struct("doc", "start", "length")
     return blocks.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last")
+        F.sum("repeats").alias("copies"), F.min(place).alias("first"), F.max(place).alias("last")
     )
 
 
-def _copied_blocks(blocks: DataFrame, reference: DataFrame) -> DataFrame:
-    """One factor for every block that has a copy. The first copy's source is the last; the others' is the first."""
+def _copied_blocks(blocks: DataFrame, reference: DataFrame, min_words: int) -> DataFrame:
+    """One factor for every block that has a copy. The first copy's source is the last; the others' is the first.
+
+    A run of equal blocks is two factors, each the source of the other: the run less its last block and less its first.
+    """
+
+    def factor(*values: Column) -> Column:
+        return F.struct(*(value.alias(name) for value, name in zip(values, _FACTOR_FIELDS)))
+
+    own_id, start, length = F.col("doc.doc_id"), F.col("start"), F.col("length")
+    source = F.when(F.struct("doc", start, length) == F.col("first"), F.col("last")).otherwise(F.col("first"))
+    single = F.array(factor(start, length, source["doc"]["doc_id"], source["start"]))
+    stride = length - min_words + 1
+    overlap = length + (F.col("repeats") - 2) * stride
+    run = F.array(factor(start, overlap, own_id, start + stride), factor(start + stride, overlap, own_id, start))
     copied = lookup(blocks, reference.filter("copies > 1"), ["anchor", "digest"], "inner")
-    source = F.when(F.struct("doc", "start", "length") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    return copied.select(
-        "doc", "start", "length", source["doc"]["doc_id"].alias("source_id"), source["start"].alias("source_start")
-    )
+    return copied.select("doc", F.inline(F.when(F.col("repeats") > 1, run).otherwise(single)))
 
 
 def _with_words(blocks: DataFrame, texts: DataFrame) -> DataFrame:
