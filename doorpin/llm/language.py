@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.llm.arrays import bounds_of, expand
+from doorpin.llm.arrays import bounds_of, expand, runs
 from doorpin.llm.tasks import map_batches, per_text, text_or_empty, text_slices
 from doorpin.operators.joins import top_per_key
 
@@ -72,7 +72,7 @@ def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     The characters present are numbered from 0 (none) and 1 (space), so that an owner and an n-gram fit one number.
     """
     padded = [f" {text} " for text in texts.to_pylist()]
-    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
+    points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     present = np.flatnonzero(np.bincount(points))
     folded = [ord(character.lower()[0] if character.isalpha() else " ") for character in map(chr, present)]
     alphabet, numbers = np.unique(np.array([0, *folded], np.uint32), return_inverse=True)
@@ -87,7 +87,9 @@ def _count_grams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, np.nd
     two = one[:-1] | symbols[1:] << bits
     three = two[:-1] | symbols[2:]
     keys = np.concatenate([one[letter], two[letter[:-1] | letter[1:]], three[letter[1:-1]]])
-    keys, counts = np.unique(keys, return_counts=True)
+    keys.sort()
+    firsts, counts = runs(keys)
+    keys = keys[firsts]
     grams = np.stack([alphabet[keys >> shift * bits & (1 << bits) - 1] for shift in (2, 1, 0)], axis=1)
     return (keys >> 3 * bits).astype(np.int64), grams, counts
 
