@@ -1,15 +1,18 @@
-"""From raw documents to packed training sequences.
+"""From raw documents to packed training sequences: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All but the last
 return documents with the columns they were given. The operators' docstrings define what happens to odd rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doorpin.llm import decontamination, language, near_dedup, secret_scan
-from doorpin.llm.queries import packing_layout
+from doorpin.llm import decontamination, language, near_dedup, packing, secret_scan
+from doorpin.llm.queries import tokenized_pieces
 from doorpin.llm.tables import read_corpus_table
+from doorpin.session import build_session
 from doorpin.sources.scratch import new_folder
 
 
@@ -36,8 +39,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its sequence and its offset there."""
-    return packing_layout(docs)
+    """Every piece of every document with its token ids, its sequence and its offset there."""
+    return packing.place_pieces(tokenized_pieces(docs))
 
 
 STAGES = [
@@ -62,3 +65,11 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(f"{output}/{name}")
         docs = spark.read.schema(result.schema).parquet(f"{output}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact and pack a corpus.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.tables, options.output)

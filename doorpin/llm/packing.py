@@ -51,24 +51,22 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str | Path, end_id: int, capacit
 def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Add to every piece its ``sequence_id``, from 0, and its ``offset`` there. Offsets leave no gaps.
 
-    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Other columns come along, so leave
-    out the ids if only the layout is wanted. Of pieces equally long, the lower ``doc_id`` and ``piece`` go first.
+    ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Of pieces equally long, the lower
+    ``doc_id`` and ``piece`` go first. Other columns, such as the ids, are stored once and meet their place in a join.
     """
     names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    stored = materialize(pieces.select(*names))
-    counts = np.zeros(capacity + 1, np.int64)
-    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    for length, count in stored.groupBy(fitting_length).count().collect():
-        if length is None:
-            raise ValueError(f"{count} pieces do not have a length from 1 to {capacity}")
-        counts[length] = count
+    stored = materialize(pieces.select(*names)).select(
+        F.struct(*names).alias("row"), F.struct("_metadata.file_name", "_metadata.row_index").alias("address")
+    )
+    order = ["length", "doc_id", "piece", "address"]
+    numbered = number_rows(stored.select("row.length", "row.doc_id", "row.piece", "address"), order, "n")
 
     # The plan has a few rows per possible length, however many pieces there are, so it is safe to broadcast.
-    plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan(counts)))
-    numbered = number_rows(stored.select(F.struct("*").alias("row")), ["row.length", "row.doc_id", "row.piece"], "n")
-    return numbered.join(plan, F.expr("row.length = length AND n - first BETWEEN 0 AND uses * bins - 1")).selectExpr(
-        "row.*", "sequence + (n - first) DIV uses AS sequence_id", "offset + (n - first) % uses * length AS offset"
+    plan = F.broadcast(pieces.sparkSession.createDataFrame(_plan(_count_lengths(numbered, capacity))))
+    places = numbered.join(plan, "length").filter("n - first BETWEEN 0 AND uses * bins - 1").selectExpr(
+        "address", "sequence + (n - first) DIV uses AS sequence_id", "offset + (n - first) % uses * length AS offset"
     )
+    return stored.join(places, "address").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -103,6 +101,15 @@ def _cut(doc_ids: pa.Array, encoded: list[np.ndarray], end_id: int, capacity: in
     }
 
 
+def _count_lengths(pieces: DataFrame, capacity: int) -> np.ndarray:
+    counts = np.zeros(capacity + 1, np.int64)
+    for length, count in pieces.groupBy(F.expr(f"IF(length BETWEEN 1 AND {capacity}, length, 0)")).count().collect():
+        counts[length] = count
+    if counts[0]:
+        raise ValueError(f"{counts[0]} pieces do not have a length from 1 to {capacity}")
+    return counts
+
+
 def _plan(counts: np.ndarray) -> pa.Table:
     """A row for each ``length`` in each filling, which takes the pieces numbered from ``first``.
 

@@ -112,19 +112,19 @@ def scan_documents_for_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids.
+def tokenized_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents in pieces of up to 1,024 token ids, each with a checksum of them.
 
     ``tokenizer_dir`` holds the ``TOKENIZER_FILE``; by default the environment variable ``TOKENIZER_DIR`` names it.
     """
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.cut_pieces(docs, tokenizer, END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    """Where each piece of each document goes in sequences of 1,024 tokens, with its checksum in place of its ids."""
+    pieces = tokenized_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.place_pieces(pieces.drop("ids"))
 
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

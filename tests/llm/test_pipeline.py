@@ -2,13 +2,15 @@
 
 from unittest.mock import patch
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from corpus_pipeline import STAGES, run
 from doorpin.llm import tables
 from doorpin.llm.tables import CORPUS_TABLES, join_ids
-from tests.llm.support import documents, prose, with_clashing_columns
+from tests.llm.support import documents, prose, tokenizer_path, with_clashing_columns
 from tests.support import arrow_table, frame, physical_plan, tuples
 
 ITEM = prose("item", 20)
@@ -35,6 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder):
     redacted = texts[26].replace("hunter2hunter2", "[REDACTED]")
     assert tuples(results[3]) == [*rows[:20], (26, redacted, None, "web", len(redacted))]
     assert packed.select("sequence_id").distinct().count() < 15
+    (ids,) = packed.filter("doc_id = 26").select("ids").first()
+    assert Tokenizer.from_file(str(tokenizer_path())).decode(np.frombuffer(ids, "<u4")[:-1].tolist()) == redacted
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES, ids=dict(STAGES))
