@@ -22,11 +22,12 @@ from doorpin.llm.arrays import bounds_of, mix
 from doorpin.llm.tables import identified_texts, join_ids
 from doorpin.llm.tasks import map_batches, map_texts
 from doorpin.operators.graph import label_components
-from doorpin.operators.joins import lookup, top_per_key
+from doorpin.operators.joins import lookup, never_broadcast, top_per_key
 from doorpin.sources.scratch import materialize
 
 _SIGNED = "doc_id bigint, digest struct<high: bigint, low: bigint>, size bigint, buckets array<bigint>"
 _PRINTS = "text_id bigint, shingles array<int>"
+_CROWDED_BUCKETS_TRIED_FIRST = 4
 _ROUNDING = 1e-9
 
 
@@ -35,7 +36,7 @@ class NearDuplicateSettings:
     """When two texts are linked, and how links are searched for.
 
     A pair of similarity ``s`` shares no bucket with probability ``(1 - s ** band_size) ** bands``. By default that is
-    6 in 100,000 at 0.8 and 3 in 10 million at 0.85. The size of a tile does not affect the result.
+    6 in 100,000 at 0.8 and 3 in 10 million at 0.85. Tiles only bound the work of a task: no size loses a link.
     """
 
     shingle_words: int = 5
@@ -71,7 +72,7 @@ def near_duplicate_classes(docs: DataFrame, settings: NearDuplicateSettings = Ne
     if not mixed.filter("outsider_tiles > 1").isEmpty():
         mixed = _mixed_buckets(_without_loners(mixed, prints, settings.threshold), settings)
     if not mixed.isEmpty():
-        labels = _merge_labels(labels, _outsider_tiles(mixed), prints, settings)
+        labels = _merge_labels(labels, _outsider_tiles(_pooled(mixed, settings)), prints, settings)
 
     classes = lookup(labels, labels.groupBy("label").agg(F.min("text_id").alias("class_id")), "label")
     of_texts = lookup(texts.select("digest", "text_id"), classes, "text_id")
@@ -137,12 +138,18 @@ def _shared_buckets(texts: DataFrame, settings: NearDuplicateSettings) -> DataFr
 
 
 def _central_tiles(members: DataFrame) -> DataFrame:
-    """Deal each bucket into its tiles. Its most central text, the one in the most crowded buckets, joins them all."""
-    crowded = members.filter("tiles > 1").withColumn("crowding", F.sum("tiles").over(Window.partitionBy("text_id")))
-    centres = crowded.groupBy("bucket", "tiles").agg(F.max(F.struct("crowding", "text_id"))["text_id"].alias("text_id"))
-    dealt = members.select("bucket", "text_id", _own_tile("tiles").alias("tile"))
-    seats = dealt.union(centres.select("bucket", "text_id", _every_tile("tiles")))
-    return seats.withColumn("label", F.col("text_id"))
+    """Deal each bucket into its tiles. Its most central text, the one in the most crowded buckets, joins them all.
+
+    A large group of near copies fills a bucket in every band, and a few of these are enough to unite it. So a text
+    is seated in only its most crowded ones here; the second pass still covers them all.
+    """
+    of_text = Window.partitionBy("text_id")
+    crowded = members.filter("tiles > 1").withColumn("crowding", F.sum("tiles").over(of_text))
+    chosen = top_per_key(crowded, ["text_id"], [F.desc("tiles"), "bucket"], _CROWDED_BUCKETS_TRIED_FIRST, "choice")
+    centres = chosen.groupBy("bucket", "tiles").agg(F.max(F.struct("crowding", "text_id"))["text_id"].alias("text_id"))
+    seated = members.filter("tiles = 1").union(chosen.select(*members.columns))
+    seats = seated.select("bucket", "text_id", _own_tile("tiles").alias("tile"))
+    return seats.union(centres.select("bucket", "text_id", _every_tile("tiles"))).withColumn("label", F.col("text_id"))
 
 
 def _mixed_buckets(members: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
@@ -164,28 +171,39 @@ def _without_loners(mixed: DataFrame, prints: DataFrame, threshold: float) -> Da
 
     A link needs an overlap of ``threshold`` times a text's weight, and of ``threshold / (1 + threshold)`` times the
     weight of both. A text that has less in common with all other classes together has it with no single text.
-    That empties, in linear time, a bucket of unrelated documents which merely quote the same passage.
+    That empties, in linear time, a bucket of unrelated documents which merely quote the same passage. Buckets with
+    the same largest class hold much the same texts, and are tested as one.
     """
+    text = ["largest", "text_id"]
     counts = (
-        lookup(mixed.filter("outsider_tiles > 1"), prints, "text_id", "inner")
-        .select("bucket", "text_id", "label", F.hash("shingles").alias("version"), F.explode("shingles"))
-        .groupBy("bucket", "text_id", "label", "version", F.col("col").alias("shingle"))
+        lookup(mixed.filter("outsider_tiles > 1").select(*text, "label").distinct(), prints, "text_id", "inner")
+        .select(*text, "label", F.hash("shingles").alias("version"), F.explode("shingles").alias("shingle"))
+        .groupBy(*text, "label", "version", "shingle")
         .agg((1 + F.ln(F.count("*"))).alias("weight"))
     )
-    in_several = counts.groupBy("bucket", "shingle").agg((F.min("label") != F.max("label")).alias("in_several"))
+    in_several = counts.groupBy("largest", "shingle").agg((F.min("label") != F.max("label")).alias("in_several"))
     weights = materialize(
-        lookup(counts, in_several.filter("in_several"), ["bucket", "shingle"])
-        .groupBy("bucket", "text_id", "version")
+        lookup(never_broadcast(counts), in_several.filter("in_several"), ["largest", "shingle"])
+        .groupBy(*text, "version")
         .agg(F.sum("weight").alias("own"), F.sum(F.when(F.col("in_several"), F.col("weight"))).alias("shared"))
         .filter(F.col("shared") / F.col("own") >= threshold - _ROUNDING)
     )
-    viable = lookup(weights, weights.groupBy("bucket").agg(F.min("own").alias("lightest")), "bucket").filter(
+    viable = lookup(weights, weights.groupBy("largest").agg(F.min("own").alias("lightest")), "largest").filter(
         F.col("shared") / (F.col("own") + F.col("lightest")) >= threshold / (1 + threshold) - _ROUNDING
     )
-    remaining = lookup(mixed, viable.select("bucket", "text_id"), ["bucket", "text_id"], "left_semi")
+    remaining = lookup(mixed.filter("outsider_tiles > 1"), viable.select(*text), text, "left_semi")
     return mixed.filter("outsider_tiles = 1").unionByName(remaining)
 
 
+def _pooled(mixed: DataFrame, settings: NearDuplicateSettings) -> DataFrame:
+    """Merge the buckets around one largest class wherever they overlap so much that this takes fewer seats."""
+    texts = mixed.groupBy("largest", "text_id", "size", "outsider").agg(F.sum("outsider_tiles").alias("seats"))
+    pooled_tiles = _tile_count(F.count_if("outsider"), F.expr("sum(IF(outsider, size, 0))"), settings)
+    choices = texts.groupBy("largest").agg((pooled_tiles * F.count("*") < F.sum("seats")).alias("pool"))
+    pooled = lookup(mixed, choices, "largest").withColumn("bucket", F.expr("IF(pool, largest, bucket)"))
+    return _mixed_buckets(pooled.select("bucket", "text_id", "size", "label").distinct(), settings)
+
+
 def _outsider_tiles(mixed: DataFrame) -> DataFrame:
     """Seat each portion of a bucket's outsiders with each portion of all its members."""
     outsiders = mixed.filter("outsider").select("*", _own_tile("outsider_tiles").alias("row"), _every_tile("tiles"))
