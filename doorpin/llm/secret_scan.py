@@ -25,23 +25,23 @@ KNOWN_SHAPES = {
 RANDOM = "random"
 
 _TOKEN = re.compile("([A-Za-z0-9+/_-]{20,})={0,2}")
-_SPAN_LIST = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPAN = "kind string, start bigint, end bigint, value_start bigint"
+_SPAN_LIST = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(("start", "end", "value_start"), pa.int64())))
 
 
 def find_secrets(text: Column | str, false_discovery_rate: float = 0.05) -> Column:
     """The secrets in a whole text, as an array of ``kind``, ``start`` and exclusive ``end`` in code points.
 
-    The ``KNOWN_SHAPES`` are matched leftmost and without overlap within a kind, and too short a match is dropped;
-    the span of an assignment is its value. Any further token of 20 or more characters that the randomness tests
-    single out has the kind ``random``. Spans are in order of their start, and on a tie in the order of these kinds.
-    A null or empty text has none.
+    The ``KNOWN_SHAPES`` are matched leftmost and without overlap within a kind, and too short a match is dropped.
+    A span is the whole match; the secret itself begins at ``value_start``, which in an assignment is after the name.
+    Any further token of 20 or more characters that the randomness tests single out has the kind ``random``. Spans
+    are in order of their start, and on a tie in the order of these kinds. A null or empty text has none.
     """
-    returns = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return per_text(_scan_texts, returns, text, false_discovery_rate)
+    return per_text(_scan_texts, f"array<struct<{_SPAN}>>", text, false_discovery_rate)
 
 
 def redact_secrets(text: Column | str, mask: str = "[REDACTED]", false_discovery_rate: float = 0.05) -> Column:
-    """A text with ``mask`` in place of each stretch that ``find_secrets`` covers. Null becomes the empty text."""
+    """A text with ``mask`` in place of each secret that ``find_secrets`` finds. Null becomes the empty text."""
     return per_text(_redact_texts, "string", text, mask, false_discovery_rate)
 
 
@@ -60,7 +60,7 @@ def _scan_texts(texts: pa.Array, false_discovery_rate: float) -> pa.ListArray:
 def _redact_texts(texts: pa.Array, mask: str, false_discovery_rate: float) -> pa.Array:
     def redact(text: str) -> str:
         between, covered_to = [], 0
-        for _, start, end in _secret_spans(text, false_discovery_rate):
+        for start, end in sorted((start, end) for *_, end, start in _secret_spans(text, false_discovery_rate)):
             if start >= covered_to:
                 between.append(text[covered_to:start])
             covered_to = max(covered_to, end)
@@ -70,19 +70,17 @@ def _redact_texts(texts: pa.Array, mask: str, false_discovery_rate: float) -> pa
     return pc.replace_with_mask(texts, suspects, pa.array(map(redact, texts.filter(suspects).to_pylist()), texts.type))
 
 
-def _secret_spans(text: str, false_discovery_rate: float) -> list[tuple[str, int, int]]:
-    spans = [
-        (kind, *match.span(1))
-        for kind, (pattern, min_length) in KNOWN_SHAPES.items()
-        for match in pattern.finditer(text)
-        if len(match[1]) >= min_length
-    ]
-    known = np.zeros(len(text), bool)
-    for _, start, end in spans:
-        known[start:end] = True
+def _secret_spans(text: str, false_discovery_rate: float) -> list[tuple[str, int, int, int]]:
+    spans, known = [], np.zeros(len(text), bool)
+    for kind, (pattern, min_length) in KNOWN_SHAPES.items():
+        for match in pattern.finditer(text):
+            if len(match[1]) >= min_length:
+                spans.append((kind, *match.span(), match.start(1)))
+                known[slice(*match.span(1))] = True
+
     tokens = list(_TOKEN.finditer(text))
     keys = discover_keys({token[1] for token in tokens}, false_discovery_rate)
-    spans += [
-        (RANDOM, *token.span()) for token in tokens if token[1] in keys and not known[slice(*token.span(1))].all()
-    ]
+    for token in tokens:
+        if token[1] in keys and not known[slice(*token.span(1))].all():
+            spans.append((RANDOM, *token.span(), token.start()))
     return sorted(spans, key=lambda span: span[1])

@@ -31,19 +31,19 @@ WRITTEN = [
 
 def scan(spark, texts) -> list[list[tuple]]:
     found = documents(spark, enumerate(texts)).select("doc_id", find_secrets("text"))
-    return [list(map(tuple, spans)) for _, spans in tuples(found)]
+    return [[span[:3] for span in spans] for _, spans in tuples(found)]
 
 
 def test_spans_by_hand(spark):
     padding = prose(1, 200_000)
     cases = {
-        f"é🏠 API_Key\" : '{HEX}'": [("assign", 15, 39), ("hex", 15, 39)],
+        f"é🏠 API_Key\" : '{HEX}'": [("assign", 3, 39), ("hex", 15, 39)],
         f"x{ACCESS} {ACCESS[:-1]} {HEX[:-1]}": [("access", 1, 21)],
-        "token=abcde passwd=abcdef": [("assign", 19, 25)],
+        "token=abcde passwd=abcdef": [("assign", 12, 25)],
         "token=token: abcdefgh": [],
         "paſſword=abcdefgh to\u212aen=abcdefgh secret\t=abcdefgh": [],
         f"use {KEY}== or {KEY}": [("random", 4, 38), ("random", 42, 74)],
-        f"secret={KEY}": [("assign", 7, 39)],
+        f"secret={KEY}": [("assign", 0, 39)],
         f"{padding} {HEX}": [("hex", len(padding) + 1, len(padding) + 25)],
         "": [],
         None: [],
@@ -63,7 +63,7 @@ def test_known_shapes_agree_with_plain_regular_expressions(spark):
     ]
     for text, spans in zip(texts, scan(spark, texts), strict=True):
         matches = [
-            (kind, *m.span(1)) for kind, shape, least in shapes for m in re.finditer(shape, text) if len(m[1]) >= least
+            (kind, *m.span()) for kind, shape, least in shapes for m in re.finditer(shape, text) if len(m[1]) >= least
         ]
         assert [span for span in spans if span[0] != "random"] == sorted(matches, key=lambda span: span[1])
 
