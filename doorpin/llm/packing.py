@@ -54,10 +54,9 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     ``pieces`` needs ``doc_id``, ``piece`` and a ``length`` from 1 to ``capacity``. Of pieces equally long, the lower
     ``doc_id`` and ``piece`` go first. Other columns, such as the ids, are stored once and meet their place in a join.
     """
-    names = [name for name in pieces.columns if name.lower() not in ("sequence_id", "offset")]
-    stored = materialize(pieces.select(*names)).select(
-        F.struct(*names).alias("row"), F.struct("_metadata.file_name", "_metadata.row_index").alias("address")
-    )
+    table = materialize(pieces.drop("sequence_id", "offset"))
+    origin = table.metadataColumn("_metadata")
+    stored = table.select(F.struct("*").alias("row"), F.struct(origin.file_name, origin.row_index).alias("address"))
     order = ["length", "doc_id", "piece", "address"]
     numbered = number_rows(stored.select("row.length", "row.doc_id", "row.piece", "address"), order, "n")
 
