@@ -23,44 +23,56 @@ _MOST_LETTERS_SKIPPED = 3
 
 
 def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_signature: int = 3) -> DataFrame:
-    """For each distinct query ``text``, the most similar of its ``candidate_pairs`` among items (``item``, ``text``).
+    """For each distinct query ``text``, the most similar of the items (``item``, ``text``) that it meets.
 
-    Returns ``text``, ``item`` and their true ``similarity``: the share of distinct trigrams, of all in
-    either text, that both have. Pairs below the ``threshold`` are left out, and ties go to the lower item.
-    """
-    pairs = candidate_pairs(queries, items, per_signature)
-    best = (
-        pairs.withColumn("similarity", _similarity()("text", "item_text"))
-        .filter(F.col("similarity") >= threshold)
-        .groupBy("text")
-        .agg(F.min(F.struct(-F.col("similarity"), "item", "similarity")).alias("best"))
-    )
-    return best.select("text", "best.item", "best.similarity")
-
-
-def candidate_pairs(queries: DataFrame, items: DataFrame, per_signature: int = 3) -> DataFrame:
-    """``text``, ``item`` and ``item_text`` of the pairs worth comparing. Texts under three characters have none.
+    Returns ``text``, ``item`` and their true ``similarity``: the share of distinct trigrams, of all in either text,
+    that both have. Pairs below the ``threshold`` and texts under three characters are left out.
 
     Texts that differ in one place, which is what a crowded town is full of, meet on what is left when that place
-    is cut out. Texts that differ in several meet on runs of equal minimum hashes, of several lengths.
+    is cut out. Texts that differ in several meet on runs of equal minimum hashes, of several lengths. Those often
+    lead to the right street but another house, so the best match is last tried with the query's own first word.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
     long_enough = spread(both.filter(F.length("text") >= 3), "text", "item")
     texts = checkpoint(long_enough.withColumn("sketch", _sketcher()("text")).select("text", "item", "sketch.*"))
     queries, items = texts.filter("item IS NULL"), texts.filter("item IS NOT NULL")
 
-    def signatures(side: DataFrame, other_side: DataFrame) -> DataFrame:
-        other_gaps = _gaps(other_side).select("around").distinct()
-        in_both = lookup(never_broadcast(_gaps(side)), other_gaps, "around", "left_semi")
-        hashed = side.select("text", "item", "size", F.explode("hashes").alias("signature"))
-        return hashed.union(_narrowed(in_both).select(*hashed.columns))
+    hashed = "text", "item", "size", F.explode("hashes").alias("signature")
+    item_gaps = checkpoint(_also_in(_gaps(items), _gaps(queries), "around"))
+    asked = checkpoint(queries.select(*hashed).union(_narrowed(_also_in(_gaps(queries), item_gaps, "around"))))
+    best = checkpoint(_best(_meet(asked, items.select(*hashed).union(_narrowed(item_gaps)), per_signature)))
+
+    elsewhere = best.filter("substring_index(text, ' ', 1) <> substring_index(item_text, ' ', 1)")
+    retried = _first_word_gap(elsewhere, "item_text", "text")
+    neighbours = _also_in(_first_word_gap(items, "text", "text", "item", "size"), retried, "around")
+    pairs = _meet(_narrowed(retried), _narrowed(neighbours), per_signature).union(best.drop("similarity"))
+    return _best(pairs).filter(F.col("similarity") >= threshold).drop("item_text")
+
+
+def _also_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    return lookup(never_broadcast(rows), others.select(key).distinct(), key, "left_semi")
+
+
+def _meet(asked: DataFrame, offered: DataFrame, per_signature: int) -> DataFrame:
+    shortest = top_per_key(
+        _also_in(offered, asked, "signature"), ["signature"], ["size", "item"], per_signature, "_rank"
+    )
+    asking = never_broadcast(asked.select("text", "signature"))
+    met = lookup(asking, shortest.withColumnRenamed("text", "item_text"), "signature", "inner")
+    return met.select("text", "item", "item_text")
+
+
+def _best(pairs: DataFrame) -> DataFrame:
+    """Each text's most similar item, the lowest of a tie."""
+    scored = spread(pairs, "text").distinct().withColumn("similarity", _similarity()("text", "item_text"))
+    best = scored.groupBy("text").agg(F.min(F.struct(-F.col("similarity"), "item", "item_text")).alias("best"))
+    return best.selectExpr("text", "best.item", "best.item_text", "-best.col1 AS similarity")
+
 
-    asked = checkpoint(signatures(queries, items).select("text", "signature"))
-    wanted = asked.select("signature").distinct()
-    offered = lookup(never_broadcast(signatures(items, queries)), wanted, "signature", "left_semi")
-    shortest = top_per_key(offered, ["signature"], ["size", "item"], per_signature, "_rank")
-    met = lookup(never_broadcast(asked), shortest.withColumnRenamed("text", "item_text"), "signature", "inner")
-    return spread(met.select("text", "item", "item_text"), "text").distinct()
+def _first_word_gap(rows: DataFrame, surroundings: str, *kept: str) -> DataFrame:
+    """The first word of ``text``, as left out before the other words of the column ``surroundings``."""
+    others = F.regexp_replace(surroundings, "^[^ ]*", "")
+    return rows.select(*kept, F.xxhash64(others).alias("around"), F.substring_index("text", " ", 1).alias("left_out"))
 
 
 def _gaps(texts: DataFrame) -> DataFrame:
@@ -92,6 +104,7 @@ def _narrowed(gaps: DataFrame) -> DataFrame:
         gaps.withColumn("head", F.expr("explode(sequence(0, length(left_out)))"))
         .withColumn("tail", F.expr(f"explode(array_union(array(0), sequence({shortest_tail}, {unused})))"))
         .withColumn("signature", F.expr("xxhash64(around, head, left(left_out, head), right(left_out, tail))"))
+        .drop("around", "left_out", "head", "tail")
     )
 
 
@@ -151,5 +164,4 @@ def _similarity() -> Callable[[str, str], Column]:
         shared = np.bincount(tagged[1:][np.diff(tagged) == 0] >> 32, minlength=len(left))
         return pa.array(shared / (np.bincount(pair, sizes[text]) - shared))
 
-    # Otherwise Spark would compute it once for the filter and once more for the result.
-    return similarity.asNondeterministic()
+    return similarity

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from doorpin.jobs.address_files import geocode_files
 from doorpin.jobs.generation import generate_geocoded_files
-from doorpin.operators import word_sets
+from doorpin.operators import trigrams, word_sets
 from doorpin.operators.joins import top_per_key
-from doorpin.operators.trigrams import candidate_pairs, closest_text
+from doorpin.operators.trigrams import closest_text
 from doorpin.plans.geocoding import geocode
 from doorpin.queries import address_lines, geocoding, lookups, members, pools, reports, tolerant
 from doorpin.sources.scratch import checkpoint
@@ -161,7 +161,13 @@ def test_the_closest_place_is_found_for_every_kind_of_fault_in_a_dense_town(spar
 
 def test_closest_places_do_not_depend_on_partitions_and_their_candidates_grow_linearly(cluster_like):
     small, large = (town_tables(cluster_like, *made_up_town(5 * scale, 200 * scale, 50 * scale**2)) for scale in (2, 4))
-    assert candidate_pairs(*large).count() < 5 * candidate_pairs(*small).count()
+
+    def pairs(town) -> int:
+        with patch.object(trigrams, "_best", wraps=trigrams._best) as scoring:
+            closest_text(*town, 0.7)
+        return sum(call.args[0].distinct().count() for call in scoring.call_args_list)
+
+    assert pairs(large) < 5 * pairs(small)
     expected = tuples(closest_text(*small, 0.7))
     with settings(cluster_like, {"spark.sql.shuffle.partitions": 11}):
         assert tuples(closest_text(*(rows.repartition(3) for rows in small), 0.7)) == expected
