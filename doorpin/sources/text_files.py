@@ -5,6 +5,8 @@ be a folder of parts, as Spark writes them; its parts are then read in order as
 and checksums are passed over, and a byte-order mark at the start of a file.
 """
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from doorpin.operators.joins import lookup
 from doorpin.sources import filesystem
 from doorpin.sources.hidden_files import is_data, is_hidden, read_hidden
 from doorpin.sources.scratch import checkpoint, materialize
+from doorpin.sources.together import run_together
 
 SPLIT = ["_part", "_start"]
 
@@ -23,14 +26,25 @@ class TextFiles:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        root = filesystem.qualified(spark, path)
-        if filesystem.is_folder(spark, path):
-            found = {below: below[len(root) + 1 :].split("/") for below in filesystem.paths_below(spark, path)}
-        else:
-            found = {root: [root.rpartition("/")[2]]}
-        found = {below: names for below, names in found.items() if below == root or is_data(names)}
-        self.names = sorted({names[0] for names in found.values()})
-        self.hidden_paths = [below for below, names in found.items() if is_hidden(names)]
+
+    @cached_property
+    def _listing(self) -> dict[str, list[str]]:
+        """Each path that is input, with its names counted from the location."""
+        root = filesystem.qualified(self.spark, self.path)
+        if not filesystem.is_folder(self.spark, root):
+            return {root: [root.rpartition("/")[2]]}
+        found = {path: path[len(root) + 1 :].split("/") for path in filesystem.paths_below(self.spark, root)}
+        return {path: names for path, names in found.items() if is_data(names)}
+
+    @property
+    def names(self) -> list[str]:
+        """The names of the entries."""
+        return sorted({names[0] for names in self._listing.values()})
+
+    @property
+    def hidden_paths(self) -> list[str]:
+        """The paths that Spark's own readers pass over."""
+        return [path for path, names in self._listing.items() if is_hidden(names)]
 
     def entries(self) -> DataFrame:
         """The ``file_id`` of every file, the empty ones too."""
@@ -64,8 +78,13 @@ class TextFiles:
 
     def _scan(self, only_line_feeds: bool) -> DataFrame:
         path, separator = filesystem.without_wildcards(self.path), "\n" if only_line_feeds else None
-        text = self.spark.read.text(path, lineSep=separator, recursiveFileLookup=True).select("value", *split_of_row())
-        return text.union(read_hidden(self.spark, self.hidden_paths, only_line_feeds)) if self.hidden_paths else text
+        text, hidden = run_together(
+            self.spark,
+            lambda: self.spark.read.text(path, lineSep=separator, recursiveFileLookup=True),
+            lambda: self.hidden_paths,
+        )
+        lines = text.select("value", *split_of_row())
+        return lines.union(read_hidden(self.spark, hidden, only_line_feeds)) if hidden else lines
 
 
 def split_of_row() -> list[Column]:
