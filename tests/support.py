@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import json
 import math
 import os
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, redirect_stdout
@@ -94,15 +96,26 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 
 @contextmanager
-def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the rows that the stages of a block have ``read`` from files and ``shuffled``."""
-    context, totals = spark.sparkContext._jsc.sc(), Counter()
-    first_stage = context.dagScheduler().nextStageId()
-    yield totals
+def work_done(spark: SparkSession, folder: Path) -> Iterator[Counter]:
+    """Count the rows that a block has ``read`` from files and ``shuffled``, by an event log written to ``folder``."""
+    jvm, context, totals, log = spark._jvm, spark.sparkContext._jsc.sc(), Counter(), folder / uuid.uuid4().hex
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        log.name, jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain
+    )
+    listener.start()
     context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        totals.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    context.addSparkListener(listener)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(listener)
+        listener.stop()
+    for event in map(json.loads, log.read_bytes().splitlines()):
+        if task := event.get("Task Metrics"):
+            totals["read"] += task["Input Metrics"]["Records Read"]
+            totals["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
 
 
 def run_sql(statement: str, folder: str) -> pa.Table:

@@ -95,18 +95,18 @@ def gazetteer(spark, tmp_path):
 @pytest.mark.parametrize("on_failure", ["skip", "stop"])
 def test_the_file_job_shuffles_its_lines_three_times(cluster_like, tmp_path, gazetteer, on_failure):
     (tmp_path / "in.csv").write_text("u,1 Elm St,,Aldby,QA,01001,VLD\n" * 19_000 + "short\n" * 1000)
-    with work_done(cluster_like) as work:
+    with work_done(cluster_like, tmp_path) as work:
         geocode_files(cluster_like, f"{tmp_path}/in.csv", gazetteer, f"{tmp_path}/out", on_failure)
     assert 2 * 20_000 < work["shuffled"] <= 3 * 20_000
 
 
 def test_members_are_shuffled_once_per_draw_and_once_for_their_order(cluster_like, tmp_path, gazetteer):
     (tmp_path / "pool").write_text("heading\n1 Elm St,,Aldby,QA,01001,VLD\nshort\n")
-    with work_done(cluster_like) as work:
+    with work_done(cluster_like, tmp_path) as work:
         generate_geocoded_files(
             cluster_like, 20_000, *[f"{tmp_path}/pool"] * 2, gazetteer, f"{tmp_path}/out", 1, "dummy"
         )
-    assert work["shuffled"] < 4.01 * 20_000
+    assert 20_000 < work["shuffled"] < 4.01 * 20_000
 
 
 def made_up_town(streets: int, houses: int, keys_per_kind: int) -> tuple[list[str], dict[str, list[str]]]:
