@@ -70,6 +70,12 @@ def is_empty_file(spark: SparkSession, path: str) -> bool:
     return status.isFile() and status.getLen() == 0
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    filesystem, hadoop_path = _resolve(spark, folder)
+    return filesystem.getContentSummary(hadoop_path).getLength()
+
+
 def uri(spark: SparkSession, path: str) -> str:
     """A path in the percent-encoded form in which Spark reports the file of a row."""
     filesystem, hadoop_path = _resolve(spark, path)

@@ -3,17 +3,18 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, top_per_key
 from doorpin.sources import filesystem
 from doorpin.sources.scratch import checkpoint
 from doorpin.sources.tables import empty_table
 
-_COMMIT_NAME = re.compile(r"v(\d{12})-(full|changes)")
+_COMMIT_NAME = re.compile(r"v(\d{12})-(full|merged|changes)")
 _MARKER = "_COMMITTED"
+_SHARE_WORTH_REWRITING = 0.1
 _PAGE_ROWS = 1_000
 _MOST_VALUES_SOUGHT = 2_000
 
@@ -27,7 +28,8 @@ class KeyedTable:
 
     A commit holds either the full table or only changed rows, and counts once its marker file exists.
     So a stop midway leaves the earlier table readable, and an upsert writes no more than it changes.
-    After ``max_changes`` upserts in a row, the next is written as a full table again.
+    After ``max_changes`` upserts in a row, the next is merged with them. The full table is written again only
+    once the changes are a tenth of its size, so small upserts never cost as much as a large table.
 
     A writer that numbers its own commits, as a stream does by batch, can safely repeat itself:
     writing a ``version`` that the table has reached does nothing.
@@ -101,23 +103,28 @@ class KeyedTable:
         changes = self._conform(rows, is_removed.alias("_removed"), F.lit(version).cast("bigint").alias("_version"))
         if 0 < len(commits) <= self.max_changes:
             self._commit(changes, version, "changes")
+        elif commits and self._bytes(commits[1:]) < _SHARE_WORTH_REWRITING * self._bytes(commits[:1]):
+            self._commit(self._newest(self._changes(commits[1:]).union(changes)), version, "merged")
         else:
             self._commit(self._apply(self._combine(commits), changes), version, "full")
 
     def superseded(self) -> list[str]:
         """Commit folders that the present table no longer needs. The library never deletes them."""
         commits = self._commits()
-        return [f"{self.path}/{name}" for name in self._names() if commits and name < commits[0]]
+        last = max(commits, default="")
+        return [f"{self.path}/{name}" for name in self._names() if name not in commits and name < last]
 
     def _names(self) -> list[str]:
         return [name for name in filesystem.child_names(self.spark, self.path) if _COMMIT_NAME.fullmatch(name)]
 
     def _commits(self, before: int | None = None) -> list[str]:
-        """The latest full commit and the changes after it, oldest first."""
+        """The latest full commit and the changes after it that are not merged into a later one, oldest first."""
         commits = []
         for name in reversed(self._names()):
             if before is not None and _version_of(name) >= before:
                 continue
+            if commits and commits[0].endswith("merged") and not name.endswith("full"):
+                continue
             if filesystem.exists(self.spark, f"{self.path}/{name}/{_MARKER}"):
                 commits.insert(0, name)
                 if name.endswith("full"):
@@ -146,15 +153,21 @@ class KeyedTable:
     def _combine(self, commits: list[str]) -> DataFrame:
         if not commits:
             return empty_table(self.spark, self.schema)
-        full, *later = (f"{self.path}/{name}" for name in commits)
-        rows = self.spark.read.schema(self.schema).parquet(full)
+        full, *later = commits
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{full}")
         if not later:
             return rows
-        changes = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint").parquet(*later)
-        if len(later) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1")
-        return self._apply(rows, changes)
+        return self._apply(rows, self._newest(self._changes(later)) if len(later) > 1 else self._changes(later))
+
+    def _changes(self, commits: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _removed boolean, _version bigint")
+        return reader.parquet(*(f"{self.path}/{name}" for name in commits))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return top_per_key(changes, self.key, [F.desc("_version")], 1, "_age").drop("_age")
+
+    def _bytes(self, commits: list[str]) -> int:
+        return sum(filesystem.total_bytes(self.spark, f"{self.path}/{name}") for name in commits)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         unchanged = rows.join(changes, self.key, "left_anti").select(*rows.columns)

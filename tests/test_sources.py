@@ -218,6 +218,17 @@ def test_keyed_table_upserts_removes_and_compacts(spark, tmp_path):
     assert len(table.superseded()) == 3
 
 
+def test_small_upserts_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], PAIR, max_changes=2)
+    table.replace(spark.range(20_000).selectExpr("id AS key", "md5(string(id)) AS value"))
+    for step in range(1, 7):
+        changes = frame(spark, f"{PAIR}, gone boolean", [(0, f"step {step}", False), (step, None, True)])
+        table.upsert(changes, removed="gone")
+    assert [path.name for path in tmp_path.glob("*-full")] == ["v000000000000-full"]
+    assert tuples(table.read().filter("key < 7")) == [(0, "step 6")] and len(table.superseded()) == 4
+    assert tuples(table.read(before=5).filter("key < 5")) == [(0, "step 4")]
+
+
 @pytest.mark.parametrize("most_sought", [1, 100])
 def test_keyed_table_reads_the_rows_that_match(spark, tmp_path, most_sought):
     table = KeyedTable(spark, str(tmp_path), ["key"], PAIR, sorted_by="key")
