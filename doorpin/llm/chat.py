@@ -1,8 +1,8 @@
 """Conversations as training examples: one for each reply, with all earlier turns as its context."""
 
 import hashlib
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 from operator import itemgetter
 
 from pyspark.sql import DataFrame
@@ -14,9 +14,8 @@ from doorpin.operators.joins import lookup, spread
 from doorpin.sources.scratch import materialize
 
 _EXAMPLES = "conv_id bigint, example int, text string, loss_start int, loss_end int, is_last boolean"
-_AUDIT = (
-    "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
-)
+_TOTALS = "n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
+_PARTLY_AUDITED = f"conv_id bigint, example int, chars int, trainable string, whole string, totals struct<{_TOTALS}>"
 
 
 def expand_replies(turns: DataFrame, replies_per_task: int = 64) -> DataFrame:
@@ -57,7 +56,10 @@ def audit_examples(examples: DataFrame) -> DataFrame:
 
     ``n_turns`` and ``turns_sha256``, over role, line feed, text and line feed of each turn, come from parsing the
     last example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all loss masks, in order, and
-    ``formatted_chars`` all examples. Contexts other than the last are left behind before the shuffle.
+    ``formatted_chars`` all examples. A repeated example counts once.
+
+    A conversation whose examples lie together and in order, as most do, is summed up before the shuffle. Of the
+    others only the replies and the last context move.
     """
     reduced = examples.select(
         "conv_id",
@@ -66,7 +68,9 @@ def audit_examples(examples: DataFrame) -> DataFrame:
         F.expr("substring(text, loss_start + 1, loss_end - loss_start)").alias("trainable"),
         F.when(F.col("is_last"), F.col("text")).otherwise("").alias("whole"),
     )
-    return map_rows(reduced.repartition("conv_id").sortWithinPartitions("conv_id", "example"), _audit, _AUDIT)
+    gathered = map_rows(reduced, _audit_in_place, _PARTLY_AUDITED).repartition("conv_id")
+    in_order = gathered.sortWithinPartitions("conv_id", F.asc_nulls_first("example"))
+    return map_rows(in_order, _audit_gathered, f"conv_id bigint, {_TOTALS}")
 
 
 def _expand_conversations(turns: Iterator[dict]) -> Iterator[dict]:
@@ -91,16 +95,37 @@ def _expand_conversations(turns: Iterator[dict]) -> Iterator[dict]:
             number += is_reply
 
 
-def _audit(examples: Iterator[dict]) -> Iterator[dict]:
-    for conv_id, conversation in groupby(examples, itemgetter("conv_id")):
-        totals = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        for example in conversation:
-            trainable = chat_template.unescape(example["trainable"])
-            of_loss.update(trainable.encode())
-            totals["loss_chars"] += len(trainable)
-            totals["formatted_chars"] += example["chars"]
-            for role, text in chat_template.parse_turns(example["whole"]):
-                of_turns.update(f"{role}\n{text}\n".encode())
-                totals["n_turns"] += 1
-        yield totals | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+def _audit_in_place(examples: Iterator[dict]) -> Iterator[dict]:
+    """The ``totals`` of each run of examples that is a complete conversation, and all other examples as they are."""
+    for conv_id, adjacent in groupby(examples, itemgetter("conv_id")):
+        run = []
+        for example in adjacent:
+            run.append(example)
+            if example["example"] != len(run) - 1:
+                yield from run
+                run = []
+            elif example["whole"]:
+                yield {"conv_id": conv_id, "totals": _totals(run)}
+                run = []
+        yield from run
+
+
+def _audit_gathered(rows: Iterator[dict]) -> Iterator[dict]:
+    for conv_id, conversation in groupby(rows, itemgetter("conv_id")):
+        first = next(conversation)
+        yield {"conv_id": conv_id} | (first["totals"] or _totals(chain([first], conversation)))
+
+
+def _totals(examples: Iterable[dict]) -> dict:
+    totals = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    for _, copies in groupby(examples, itemgetter("example")):
+        example = next(copies)
+        trainable = chat_template.unescape(example["trainable"])
+        of_loss.update(trainable.encode())
+        totals["loss_chars"] += len(trainable)
+        totals["formatted_chars"] += example["chars"]
+        for role, text in chat_template.parse_turns(example["whole"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            totals["n_turns"] += 1
+    return totals | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}

@@ -9,7 +9,7 @@ from doorpin.llm.chat import audit_examples, expand_replies
 from doorpin.llm.chat_template import CONTROL_STRINGS, START, escape, format_turn, parse_turns, unescape
 from doorpin.llm.tables import CORPUS_TABLES
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, tuples, work_done
 
 AWKWARD = [*CONTROL_STRINGS, "\\", "<", "[", "/s>", "INST]", "\n", "é🏠", "ok"]
 
@@ -71,3 +71,17 @@ def test_conversations_read_back_and_a_long_one_is_shared_by_several_tasks(clust
         whole = "".join(f"{role}\n{text}\n" for role, text in said)
         expected.append((conv_id, len(said), sha256(whole), len(replies), sha256(replies)))
     assert tuples(audit_examples(examples).drop("formatted_chars")) == expected
+
+
+def test_whole_conversations_are_audited_before_the_shuffle_and_any_layout_gives_the_same(spark, tmp_path):
+    roles = ["user", "assistant"] * 6
+    rows = [(conv_id, turn, role, prose(turn, 5)) for conv_id in range(40) for turn, role in enumerate(roles)]
+    expand_replies(turns(spark, rows)).write.parquet(str(tmp_path / "examples"))
+    examples = spark.read.parquet(str(tmp_path / "examples"))
+    with work_done(spark, tmp_path) as work:
+        audited = tuples(audit_examples(examples))
+    assert work["shuffled"] == len(audited) == 40
+
+    scattered = examples.repartition(5)
+    for layout in (scattered, scattered.union(scattered), scattered.union(examples), examples.orderBy(F.desc("text"))):
+        assert tuples(audit_examples(layout)) == audited
