@@ -3,6 +3,10 @@
 Both sides are cut into windows, as written and as templates (see ``templates``), and joined on the windows' hashes.
 A Bloom filter of the benchmark's windows, of bounded size, keeps nearly all other windows out of the join. It only
 saves work: what it lets through by mistake finds no partner.
+
+Two exact steps keep a phrase that many documents and many items share from pairing them all. Documents with the same
+*quote*, the same benchmark windows at the same distances, are searched as one. And an item's most quoted windows,
+as long as they are too few for a leak by themselves, are compared only with quotes that hold another of its windows.
 """
 
 from dataclasses import dataclass
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from doorpin.llm import templates
 from doorpin.llm.tables import identified_texts, join_ids
 from doorpin.llm.tasks import map_texts
-from doorpin.operators.joins import lookup
+from doorpin.operators.joins import lookup, never_broadcast, top_per_key
 from doorpin.sources.scratch import materialize
 
 _WINDOWS = "id bigint, key bigint, verbatim boolean, place int, slots array<bigint>, first int, last int, words int"
@@ -50,49 +54,87 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     Documents without an id are left out, while items without one count together as the item null. Repeated rows
     count once. Further columns are ignored, and an empty table on either side gives no rows.
     """
+    holders, leaks = _search(docs, benchmark, settings)
+    return lookup(holders, leaks, "quote", "inner").select("doc_id", "item.*", "matched_words", "verbatim_words")
+
+
+def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """For each document with an id, whether it is ``contaminated``, by how many items, and by how many altered ones.
+
+    The rules are those of ``find_leaks``, but documents and items are never listed in pairs.
+    """
+    holders, leaks = _search(docs, benchmark, settings)
+    counts = leaks.groupBy("quote").agg(
+        F.count("*").alias("n_items"), F.expr("count_if(matched_words > verbatim_words)").alias("n_altered")
+    )
+    counted = lookup(identified_texts(docs).select("doc_id"), lookup(holders, counts, "quote", "inner"), "doc_id")
+    return counted.fillna(0).select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "n_altered")
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have an id and hold no item of the benchmark."""
+    holders, leaks = _search(docs, benchmark, settings)
+    leaking = lookup(holders, leaks.select("quote").distinct(), "quote", "left_semi")
+    return join_ids(docs.filter("doc_id IS NOT NULL"), leaking.select("doc_id"), "left_anti")
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> tuple[DataFrame, DataFrame]:
+    """The ``quote`` of each ``doc_id`` that has one, and each ``item`` that leaks through a quote."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
     item_windows = materialize(map_texts(items, _cut_windows, _WINDOWS, settings.window, None))
     known = _bloom_filter(item_windows)
     doc_windows = map_texts(identified_texts(docs).toDF("id", "text"), _cut_windows, _WINDOWS, settings.window, known)
-    hits = lookup(
-        doc_windows.selectExpr("id AS doc_id", "key", "place AS doc_place", "slots AS doc_slots"),
-        item_windows.withColumnsRenamed({"id": "item_id", "words": "item_words"}),
-        "key",
-        "inner",
-    )
+    quotes = materialize(_quotes(lookup(doc_windows, item_windows.select("key").distinct(), "key", "left_semi")))
+    quoted = materialize(quotes.dropDuplicates(["quote"]).select("quote", F.inline("windows")))
+
+    item = F.struct(F.col("id").alias("item_id"), F.col("words").alias("item_words"))
+    needed = F.least("item.item_words", F.lit(settings.min_words))
     alignments = (
-        hits.groupBy("doc_id", "item_id", "item_words", "verbatim", F.col("doc_place") - F.col("place"))
+        _matching_windows(quoted, item_windows.withColumn("item", item).drop("id", "words"), needed, settings)
+        .groupBy("quote", "item", "verbatim", F.col("doc_place") - F.col("place"))
         .agg(
             _union(F.sequence("first", "last")).alias("covered"),
             _union(F.arrays_zip("slots", "doc_slots")).alias("bindings"),
         )
         .filter(_is_consistent(F.col("bindings")))
     )
-    matches = alignments.groupBy("doc_id", "item_id", "item_words").agg(
+    matches = alignments.groupBy("quote", "item").agg(
         F.size(_union(F.col("covered"))).alias("matched_words"),
         F.size(_union(F.when(F.col("verbatim"), F.col("covered")))).alias("verbatim_words"),
         F.max(F.size("covered")).alias("aligned_words"),
     )
-    needed = F.least("item_words", F.lit(settings.min_words))
-    scattered = F.col("matched_words") >= F.greatest(needed, settings.min_share * F.col("item_words"))
-    return matches.filter((F.col("aligned_words") >= needed) | scattered).drop("aligned_words")
+    scattered = F.col("matched_words") >= F.greatest(needed, settings.min_share * F.col("item.item_words"))
+    return quotes.select("doc_id", "quote"), matches.filter((F.col("aligned_words") >= needed) | scattered)
 
 
-def flag_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """For each document with an id, whether it is ``contaminated``, by how many items, and by how many altered ones."""
-    counts = (
-        find_leaks(docs, benchmark, settings)
-        .groupBy("doc_id")
-        .agg(F.count("*").alias("n_items"), F.expr("count_if(matched_words > verbatim_words)").alias("n_altered"))
+def _quotes(doc_windows: DataFrame) -> DataFrame:
+    """Each document's ``windows``, placed relative to the first, and 96 bits of their hash as its ``quote``."""
+    window = F.struct(F.col("place").alias("doc_place"), "key", F.col("slots").alias("doc_slots"))
+    gathered = doc_windows.groupBy(F.col("id").alias("doc_id")).agg(
+        F.sort_array(F.collect_set(window)).alias("windows"), F.min("place").alias("origin")
     )
-    counted = lookup(identified_texts(docs).select("doc_id"), counts, "doc_id").fillna(0)
-    return counted.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "n_altered")
+    shifted = F.transform("windows", lambda one: one.withField("doc_place", one["doc_place"] - F.col("origin")))
+    digest = F.struct(F.xxhash64("windows").alias("high"), F.hash("windows").alias("low"))
+    return gathered.select("doc_id", shifted.alias("windows")).withColumn("quote", digest)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = LeakSettings()) -> DataFrame:
-    """The rows of ``docs``, unchanged, that have an id and hold no item of the benchmark."""
-    leaks = find_leaks(docs, benchmark, settings)
-    return join_ids(docs.filter("doc_id IS NOT NULL"), leaks.select("doc_id"), "left_anti")
+def _matching_windows(quoted: DataFrame, item_windows: DataFrame, needed: Column, settings: LeakSettings) -> DataFrame:
+    """All equal windows of each quote and each item that could have ``needed`` words in common.
+
+    Rank an item's words by the most quoted window over each. The windows quoted more often than the word of rank
+    ``needed`` cover too few words for a leak, so only the other, ``rare`` ones have to look for partners.
+    """
+    sighted = lookup(item_windows, quoted.groupBy("key").agg(F.count("*").alias("sightings")), "key", "inner")
+    words = sighted.select("item", "sightings", F.explode(F.sequence("first", "last")).alias("word"))
+    words = words.groupBy("item", "word").agg(F.max("sightings").alias("limit"))
+    limits = top_per_key(words, ["item"], [F.desc("limit")], settings.min_words, "rank").filter(F.col("rank") == needed)
+    graded = lookup(sighted, limits.select("item", "limit"), "item", "inner")
+    graded = materialize(graded.select(*item_windows.columns, (F.col("sightings") <= F.col("limit")).alias("rare")))
+
+    seeds = lookup(quoted, graded.filter("rare"), "key", "inner")
+    pairs = never_broadcast(seeds.select("quote", "item").distinct())
+    wanted = never_broadcast(lookup(pairs, graded.filter("NOT rare"), "item", "inner"))
+    return seeds.unionByName(lookup(wanted, quoted, ["quote", "key"], "inner"))
 
 
 def _union(lists: Column) -> Column:

@@ -3,10 +3,12 @@
 import random
 from unittest.mock import patch
 
+import pytest
+
 from doorpin.llm import decontamination
 from doorpin.llm.decontamination import drop_contaminated, find_leaks, flag_contaminated
 from tests.llm.support import documents, prose, windows_of, with_clashing_columns
-from tests.support import frame, tuples
+from tests.support import frame, tuples, work_done
 
 QUESTION = "{} walks {} {} to school and {} rides {} {} to work. How much farther than {} does {} go in {} days?"
 ITEM = QUESTION.format("Tom", 3, "miles", "Ann", 12, "miles", "Tom", "Ann", 5)
@@ -76,3 +78,28 @@ def test_odd_rows_and_empty_tables(spark):
     assert kept.columns == docs.columns and tuples(kept, "doc_id") == [(1,), (2,), (5,)]
     assert tuples(flag_contaminated(docs, benchmark(spark)), "contaminated") == [(False,)] * 6
     assert flag_contaminated(documents(spark, []), items).isEmpty()
+
+
+@pytest.mark.parametrize("stem_words", [10, 20], ids=["too short for a leak", "a leak of every item"])
+def test_a_phrase_in_all_items_and_documents_does_not_pair_them_all(cluster_like, tmp_path, stem_words):
+    stem, is_leak = prose("stem", stem_words), stem_words >= 13
+
+    def shuffled(count: int) -> int:
+        items = [(number, f"{stem} {prose(('item', number), 30)}") for number in range(count)]
+        # A second stem, at a distance of its own, makes each document's quote a different one.
+        texts = [f"{prose(number, number % 9)} {stem} {'x ' * (number + 1)}" for number in range(count)]
+        texts = [items[0][1], *(text if is_leak else text + stem for text in texts)]
+        docs = documents(cluster_like, enumerate(texts))
+        with work_done(cluster_like, tmp_path) as work:
+            found = tuples(flag_contaminated(docs, benchmark(cluster_like, *items)), "doc_id", "n_items")
+        assert found == [(doc_id, count if is_leak else doc_id == 0) for doc_id in range(count + 1)]
+        return work["shuffled"]
+
+    assert shuffled(400) < 4.4 * shuffled(100)
+
+
+def test_common_windows_count_towards_a_leak_that_a_rare_one_reveals(spark):
+    words = prose("item", 40).split()
+    texts = [f"{' '.join(words[:12])} {'x ' * gap}{' '.join(words[:8])}" for gap in range(1, 6)]
+    docs = documents(spark, enumerate([" ".join(words[:13]), *texts]))
+    assert tuples(find_leaks(docs, benchmark(spark, (1, " ".join(words))))) == [(0, 1, 40, 13, 13)]
