@@ -1,12 +1,15 @@
 """Token ids by a tokenizer file of the ``tokenizers`` library.
 
 A plain byte-level BPE vocabulary is run by ``tiktoken``, which gives the same ids about six times as fast. Any other
-tokenizer, and any text on which the two libraries could differ, goes to ``tokenizers`` itself.
+tokenizer, and any part of a text on which the two libraries could differ, goes to ``tokenizers`` itself. That needs
+nearly 200 bytes per character, so a long text is first divided where no token can reach across.
 """
 
 import json
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import chain, islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -22,6 +25,10 @@ _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 # Control and unassigned characters, which regular expression engines class differently, and very long runs.
 _UNUSUAL = r"[^\pL\pM\pN\pP\pS\pZ\p{Cf}\s]|\S{200}|[\s\pZ]{200}"
 
+# Characters at which ``_SPLIT`` always starts anew: white space after a word, and a digit or a stop after a letter.
+_FRESH_START = re.compile(r"(?<=\S)[ \n]|(?<=[A-Za-z一-龥])[0-9,.，。]")
+_PART_CHARS = 1 << 14
+
 
 class TokenizerFile(NamedTuple):
     """A tokenizer as it travels to the tasks. ``ranks`` is empty if ``tiktoken`` cannot run it."""
@@ -41,18 +48,37 @@ def load_tokenizer(path: str | Path) -> TokenizerFile:
 
 def build_encoder(tokenizer: TokenizerFile) -> Callable[[pa.Array], list[np.ndarray]]:
     """A function from texts to the ids of each whole text, with no special tokens added. Build it once per task."""
-    general = tokenizers.Tokenizer.from_str(tokenizer.definition)
-    general.no_truncation()
-    general.no_padding()
     fast = tokenizer.ranks and tiktoken.Encoding("", pat_str=_SPLIT, mergeable_ranks=tokenizer.ranks, special_tokens={})
     unusual = "|".join([_UNUSUAL, *map(re.escape, tokenizer.added_tokens)])
 
-    def encode_one(text: str, is_unusual: bool) -> np.ndarray:
-        if is_unusual or not fast:
-            return np.array(general.encode(text, add_special_tokens=False).ids, np.uint32)
+    @cache
+    def general() -> tokenizers.Tokenizer:
+        built = tokenizers.Tokenizer.from_str(tokenizer.definition)
+        built.no_truncation()
+        built.no_padding()
+        return built
+
+    def encode_one(text: str, is_unusual: bool = True) -> np.ndarray:
+        if is_unusual:
+            return np.array(general().encode(text, add_special_tokens=False).ids, np.uint32)
         return fast.encode_to_numpy(text, disallowed_special=())
 
-    return lambda texts: list(map(encode_one, texts.to_pylist(), pc.match_substring_regex(texts, unusual).to_pylist()))
+    def encode_in_parts(texts: pa.Array) -> list[np.ndarray]:
+        divided = [list(_parts(text)) for text in texts.to_pylist()]
+        parts = list(chain.from_iterable(divided))
+        ids = map(encode_one, parts, pc.match_substring_regex(pa.array(parts, texts.type), unusual).to_pylist())
+        return [np.concatenate(list(islice(ids, len(own)))) for own in divided]
+
+    return encode_in_parts if fast else lambda texts: list(map(encode_one, texts.to_pylist()))
+
+
+def _parts(text: str) -> Iterator[str]:
+    """Stretches of about ``_PART_CHARS`` characters whose ids, end to end, are those of the whole text."""
+    start = 0
+    while cut := _FRESH_START.search(text, start + _PART_CHARS):
+        yield text[start : cut.start()]
+        start = cut.start()
+    yield text[start:]
 
 
 def _is_plain_byte_bpe(parsed: dict) -> bool:
@@ -60,6 +86,7 @@ def _is_plain_byte_bpe(parsed: dict) -> bool:
     model, splitter = parsed["model"], parsed["pre_tokenizer"] or {}
     options = [parsed["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
     options += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+    options += (token["rstrip"] or _FRESH_START.search(token["content"]) for token in parsed["added_tokens"])
     if model.get("type") != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]

@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from doorpin.llm import tokens
 from doorpin.llm.best_two_fit import fill_bin, fillings
 from doorpin.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from doorpin.llm.tokens import build_encoder, load_tokenizer
@@ -104,3 +106,20 @@ def test_places_do_not_depend_on_partitions_and_repeated_rows_get_their_own(clus
 
 def test_no_documents_give_no_sequences(spark):
     assert assemble_sequences(place_pieces(cut_pieces(documents(spark, []), tokenizer_path(), 2))).isEmpty()
+
+
+@pytest.mark.parametrize("part_chars", [1, 7])
+def test_dividing_a_text_does_not_change_its_ids(part_chars):
+    chance = random.Random(part_chars)
+    awkward = [*"  \n\n\t\r\x00\x1c\x85\xa0᠎ 　́a1,.é中，。🏠'", "'s", "'ll", "the", "<|endoftext|>"]
+    texts = ["".join(chance.choices(awkward, k=chance.randint(0, 30))) for _ in range(3000)]
+    whole = Tokenizer.from_file(str(tokenizer_path()))
+    with patch.object(tokens, "_PART_CHARS", part_chars):
+        found = build_encoder(load_tokenizer(tokenizer_path()))(pa.array(texts))
+    assert [ids.tolist() for ids in found] == [whole.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+@pytest.mark.parametrize("unit", ["some words\x01 ", "QUJD0x/+", "中文，"], ids=["words", "base64", "no spaces"])
+def test_a_long_text_is_tokenized_in_small_parts(unit):
+    parts = list(tokens._parts(unit * 100_000))
+    assert "".join(parts) == unit * 100_000 and max(map(len, parts)) <= tokens._PART_CHARS + len(unit)
