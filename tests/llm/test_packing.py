@@ -111,7 +111,7 @@ def test_no_documents_give_no_sequences(spark):
 @pytest.mark.parametrize("part_chars", [1, 7])
 def test_dividing_a_text_does_not_change_its_ids(part_chars):
     chance = random.Random(part_chars)
-    awkward = [*"  \n\n\t\r\x00\x1c\x85\xa0᠎ 　́a1,.é中，。🏠'", "'s", "'ll", "the", "<|endoftext|>"]
+    awkward = [*"  \n\n\t\r\x00\x1c\x85\xa0\u180e\u2028\u3000\u0301a1,.é中，。🏠'", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(awkward, k=chance.randint(0, 30))) for _ in range(3000)]
     whole = Tokenizer.from_file(str(tokenizer_path()))
     with patch.object(tokens, "_PART_CHARS", part_chars):
