@@ -1,12 +1,12 @@
-"""An approximate search for the text that shares the most three-character substrings with a query.
+"""An exact search for the text that shares the most three-character substrings with a query.
 
-Every text has a set of *signatures* that depends on that text alone, and a query is compared with the shortest few
-items under each of its own. Items with one signature have the same part in common with the query, so the shortest
-of them has the least that is not. The candidates of a query are thus bounded by its length, the search is the same
-in a village and in a dense town, and nothing depends on how the rows are partitioned.
+Every text has a set of *signatures* that depends on that text alone, and a query is first compared with the shortest
+few items under each of its own. That gives a score to beat, which is usually the best already. The query then meets
+every item that could still beat it, on the rarest trigram that the two share. The first score only saves work: the
+result depends neither on it nor on how the rows are partitioned.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -14,23 +14,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from doorpin.operators.joins import lookup, never_broadcast, spread, top_per_key
-from doorpin.sources.scratch import checkpoint
+from doorpin.sources.scratch import checkpoint, checkpoint_all
 
 _TREES = 6
 _DEPTHS = (3, 6, 11, 20)
 _MOST_WORDS_LEFT_OUT = 2
 _MOST_LETTERS_SKIPPED = 3
+_COUNTERS = 1_000_003
+_MASKS = [f"mask{number}" for number in range(4)]
+_SHELF = ["gram", "item_size", "item_rest"]
 
 
 def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_signature: int = 3) -> DataFrame:
-    """For each distinct query ``text``, the most similar of the items (``item``, ``text``) that it meets.
+    """For each distinct query ``text``, the most similar of the items (``item``, ``text``), the lowest of a tie.
 
     Returns ``text``, ``item`` and their true ``similarity``: the share of distinct trigrams, of all in either text,
     that both have. Pairs below the ``threshold`` and texts under three characters are left out.
 
-    Texts that differ in one place, which is what a crowded town is full of, meet on what is left when that place
-    is cut out. Texts that differ in several meet on runs of equal minimum hashes, of several lengths. Those often
-    lead to the right street but another house, so the best match is last tried with the query's own first word.
+    For the first score, a query meets ``per_signature`` items on each signature. Texts that differ in one place,
+    which is what a crowded town is full of, meet on what is left when that place is cut out. Texts that differ in
+    several meet on runs of equal minimum hashes, of several lengths. Those often lead to the right street but
+    another house, so the best match is also tried with the query's own first word.
     """
     both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
     long_enough = spread(both.filter(F.length("text") >= 3), "text", "item")
@@ -46,7 +50,52 @@ def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_sig
     retried = _first_word_gap(elsewhere, "item_text", "text")
     neighbours = _also_in(_first_word_gap(items, "text", "text", "item", "size"), retried, "around")
     pairs = _meet(_narrowed(retried), _narrowed(neighbours), per_signature).union(best.drop("similarity"))
-    return _best(pairs).filter(F.col("similarity") >= threshold).drop("item_text")
+    reaches = F.col("similarity") >= threshold
+    so_far = checkpoint(_best(pairs).filter(reaches))
+    rivals = _rivals(queries, items, so_far, threshold)
+    return _best(rivals.union(so_far.drop("similarity"))).filter(reaches).drop("item_text")
+
+
+def _rivals(queries: DataFrame, items: DataFrame, so_far: DataFrame, threshold: float) -> DataFrame:
+    """All pairs that could reach the threshold and displace the query's best item ``so_far``, if it has one.
+
+    With trigrams in order of rarity, two texts share at most the ``rest`` of either from the first common one on.
+    Items lie on shelves by trigram, size and rest, and a query visits the shelves where that ceiling is high enough.
+    There, each bit that only one text's masks have stands for a trigram that is not shared.
+    """
+    profile = _profiler(_trigram_counts(items), threshold)("text").alias("profile")
+    scored = lookup(queries.select("text", "size"), so_far.selectExpr("text", "item AS leader", "similarity"), "text")
+    asking, offered = checkpoint_all(
+        scored.select("*", profile).withColumn("query", F.monotonically_increasing_id()),
+        items.select("item", "size", profile),
+    )
+    size, item_size = F.col("size"), F.col("item_size")
+
+    def may_win(shared: Column, other_size: Column) -> Column:
+        ceiling = shared / (size + other_size - shared)
+        return ceiling >= F.coalesce("similarity", F.lit(threshold))
+
+    def may_displace(shared: Column, item: str) -> Column:
+        only_ties = (shared / (size + item_size - shared)).eqNullSafe(F.col("similarity"))
+        return may_win(shared, item_size) & (~only_ties | (F.col(item) < F.col("leader")))
+
+    sought = _rare_trigrams(asking.drop("text")).filter(may_win(F.col("rest"), F.col("rest")))
+    shelved = _rare_trigrams(offered).withColumnsRenamed({name: f"item_{name}" for name in ("size", "rest", *_MASKS)})
+    shelves = never_broadcast(shelved.groupBy(_SHELF).agg(F.min("item").alias("lowest")))
+    visits = lookup(sought, shelves, "gram", "inner").filter(may_displace(F.least("rest", "item_rest"), "lowest"))
+
+    own = sum(F.expr(f"bit_count({mask} & ~item_{mask})") for mask in _MASKS)
+    item_own = sum(F.expr(f"bit_count(item_{mask} & ~{mask})") for mask in _MASKS)
+    met = lookup(never_broadcast(visits), shelved, _SHELF, "inner")
+    close = met.filter(may_displace(F.least(size - own, item_size - item_own), "item")).select("query", "item")
+    named = lookup(close.distinct(), items.selectExpr("item", "text AS item_text"), "item", "inner")
+    return lookup(named, asking.select("query", "text"), "query", "inner").select("text", "item", "item_text")
+
+
+def _rare_trigrams(texts: DataFrame) -> DataFrame:
+    """Each ``gram`` that could be the rarest which a text shares with a match, and the ``rest`` from it on."""
+    listed = texts.select("*", "profile.*", F.posexplode("profile.rare").alias("rarer", "gram"))
+    return listed.withColumn("rest", F.col("size") - F.col("rarer")).drop("profile", "rare", "rarer")
 
 
 def _also_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -150,6 +199,46 @@ def _sketcher() -> Callable[[str], Column]:
     return sketch
 
 
+def _trigram_counts(texts: DataFrame) -> np.ndarray:
+    """How many texts have each trigram, in a fixed number of counters. Trigrams that share one only seem commoner."""
+    list_trigrams = _trigram_lister()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            grams, numbers, _ = list_trigrams(batch["text"])
+            yield pa.record_batch({"counter": (grams % _COUNTERS).astype(np.int64), "texts": np.bincount(numbers)})
+
+    parts = texts.select("text").mapInArrow(count, "counter bigint, texts bigint")
+    filled = parts.groupBy("counter").sum("texts").toArrow()
+    counts = np.zeros(_COUNTERS, np.float32)
+    counts[filled[0].to_numpy()] = filled[1].to_numpy()
+    return counts
+
+
+def _profiler(counts: np.ndarray, threshold: float) -> Callable[[str], Column]:
+    """A vectorized function giving a text's ``rare`` trigrams, and masks in which each of its trigrams sets a bit.
+
+    The rarest come first, and they end where the rest could not reach the threshold.
+    """
+    list_trigrams = _trigram_lister()
+
+    @F.arrow_udf(", ".join(["rare array<bigint>", *(f"{mask} bigint" for mask in _MASKS)]))
+    def profile(texts: pa.Array) -> pa.Array:
+        grams, numbers, sizes = list_trigrams(texts)
+        owners, by_rarity = np.repeat(np.arange(len(sizes)), sizes), np.lexsort((grams, counts[grams % _COUNTERS]))
+        ordered = grams[by_rarity][np.sort(owners << 32 | np.argsort(by_rarity)[numbers]) & 0xFFFFFFFF]
+        is_rare = (np.cumsum(sizes)[owners] - np.arange(len(owners))) / sizes[owners] >= threshold
+        bounds = np.searchsorted(owners[is_rare], np.arange(len(sizes) + 1)).astype(np.int32)
+        rare = pa.ListArray.from_arrays(bounds, ordered[is_rare].view(np.int64))
+
+        bits = ((ordered ^ ordered >> 31) * np.uint64(0x9E3779B97F4A7C15) >> 48) % (64 * len(_MASKS))
+        masks = np.zeros((len(_MASKS), len(sizes)), np.uint64)
+        np.bitwise_or.at(masks, (bits >> 6, owners), np.uint64(1) << (bits & 63))
+        return pa.StructArray.from_arrays([rare, *masks.view(np.int64)], ["rare", *_MASKS])
+
+    return profile
+
+
 def _similarity() -> Callable[[str, str], Column]:
     """A vectorized function giving the similarity of two texts. Each different text of a batch is split once."""
     list_trigrams = _trigram_lister()

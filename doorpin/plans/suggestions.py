@@ -33,7 +33,7 @@ def rank_by_words(
 def closest_by_spelling(records: DataFrame, gazetteer: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """For each distinct key of the unmatched records, the place spelled most like it, whichever field is wrong.
 
-    The search is approximate: a few keys get a lesser place or none. The ``similarity`` is always exact.
+    The search is exact: every key with a place that reaches the threshold gets its best, the lowest of a tie.
     """
     keys = with_match_key(records).select("match_key").distinct()
     texts = (

@@ -239,7 +239,7 @@ FROM pairs WHERE 10 * shared >= 7 * either QUALIFY candidate_rank <= 3
 
 
 def approx_closest_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place spelled most like each unmatched address, whichever field is wrong; found by hashing."""
+    """The place spelled most like each unmatched address, whichever field is wrong."""
     return suggestions.closest_by_spelling(*read_tables(spark, data_dir, "address_records", "gazetteer"))
 
 

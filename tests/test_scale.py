@@ -159,6 +159,24 @@ def test_the_closest_place_is_found_for_every_kind_of_fault_in_a_dense_town(spar
         assert len(right) > 20 and sum(right) >= 0.95 * len(right), kind
 
 
+def test_keys_with_two_faults_get_the_place_that_comparing_all_pairs_gives(cluster_like):
+    places, asked = made_up_town(streets=100, houses=100, keys_per_kind=300)
+    chance = random.Random(5)
+    # Made up for the test: each misspelled key gets a wrong digit in its ZIP code as well.
+    keys = {key.replace("01001", f"0100{chance.randint(2, 9)}") for key in asked["typing error"]}
+    keys.update(asked["unlisted number"][:50])
+    grams, expected = list(map(brute_force.trigrams, places)), set()
+    for key in keys:
+        own = brute_force.trigrams(key)
+        scores = [brute_force.jaccard(own, other) for other in grams]
+        if (best := max(scores)) >= 0.7:
+            expected.add((key, scores.index(best), best))
+
+    found = tuples(closest_text(*town_tables(cluster_like, places, {"all": sorted(keys)}), 0.7))
+    assert len(expected) > 150
+    assert found == sorted(expected), f"{len(expected.intersection(found))} of {len(expected)} are right"
+
+
 def test_closest_places_do_not_depend_on_partitions_and_their_candidates_grow_linearly(cluster_like):
     small, large = (town_tables(cluster_like, *made_up_town(5 * scale, 200 * scale, 50 * scale**2)) for scale in (2, 4))
 
