@@ -46,9 +46,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
     It has both ids, the ``item_words``, how many of them are ``matched_words``, and how many of those are
     ``verbatim_words``, which match apart from case and punctuation.
 
-    A template window, of which at most half may be placeholders, counts only if the slots are consistent over all
-    windows at its alignment: equal values of the item have become equal values, and different names have stayed
-    different. Each alignment is checked by itself, so one document may hold several versions of a question.
+    A template window counts only if the slots are consistent over all windows at its alignment: equal values of the
+    item have become equal values, and different names have stayed different. Each alignment is checked by itself, so
+    one document may hold several versions of a question. Where placeholders are dense, a window is lengthened until
+    it has half a ``window`` of literal words; an item with fewer in all is found only as written.
 
     Null and empty texts match nothing, and neither do texts shorter than a window; long ones are searched whole.
     Documents without an id are left out, while items without one count together as the item null. Repeated rows
@@ -81,9 +82,11 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, settings: LeakSetti
 def _search(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings) -> tuple[DataFrame, DataFrame]:
     """The ``quote`` of each ``doc_id`` that has one, and each ``item`` that leaks through a quote."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").distinct()
-    item_windows = materialize(map_texts(items, _cut_windows, _WINDOWS, settings.window, None))
+    item_windows = materialize(map_texts(items, _cut_windows, _WINDOWS, settings.window, np.inf, None))
     known = _bloom_filter(item_windows)
-    doc_windows = map_texts(identified_texts(docs).toDF("id", "text"), _cut_windows, _WINDOWS, settings.window, known)
+    longest = item_windows.agg(F.max(F.col("last") - F.col("first") + 1)).first()[0] or settings.window
+    texts = identified_texts(docs).toDF("id", "text")
+    doc_windows = map_texts(texts, _cut_windows, _WINDOWS, settings.window, longest, known)
     quotes = materialize(_quotes(lookup(doc_windows, item_windows.select("key").distinct(), "key", "left_semi")))
     quoted = materialize(quotes.dropDuplicates(["quote"]).select("quote", F.inline("windows")))
 
@@ -171,23 +174,30 @@ def _may_hold(bloom_filter: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return passing
 
 
-def _cut_windows(texts: pa.RecordBatch, width: int, bloom_filter: np.ndarray | None) -> dict:
-    """``place`` counts tokens; ``first`` and ``last`` are the window's words, of the ``words`` in its text."""
+def _cut_windows(texts: pa.RecordBatch, width: int, longest: float, bloom_filter: np.ndarray | None) -> dict:
+    """``place`` counts tokens; ``first`` and ``last`` are the window's words, of the ``words`` in its text.
+
+    Like the filter, the benchmark's ``longest`` window only saves work: a longer one could find no partner.
+    """
     written, template = templates.tokenise(texts["text"])
     parts = []
-    for tokens, slots in ((written, range(1)), (template, range(1, width // 2 + 1))):
-        owners, starts, keys = templates.window_keys(tokens, width, slots)
+    for tokens in (written, template):
+        if tokens is written:
+            owners, starts, ends = templates.written_windows(tokens, width)
+        else:
+            owners, starts, ends = templates.template_windows(tokens, width, longest)
+        keys = templates.window_keys(tokens, starts, ends, width)
         if bloom_filter is not None:
             passing = _may_hold(bloom_filter, keys)
-            owners, starts, keys = owners[passing], starts[passing], keys[passing]
+            owners, starts, ends, keys = owners[passing], starts[passing], ends[passing], keys[passing]
         columns = {
             "id": texts["id"].take(owners),
             "key": keys.view(np.int64),
             "verbatim": np.full(len(keys), tokens is written),
             "place": starts - tokens.bounds[owners],
-            "slots": templates.slot_lists(tokens, starts, width),
+            "slots": templates.slot_lists(tokens, starts, ends),
             "first": tokens.words[starts] - written.bounds[owners],
-            "last": tokens.words[starts + width] - 1 - written.bounds[owners],
+            "last": tokens.words[ends] - 1 - written.bounds[owners],
             "words": np.diff(written.bounds)[owners],
         }
         parts.append(pa.record_batch(columns))

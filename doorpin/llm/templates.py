@@ -85,16 +85,50 @@ def _classify(spellings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hash_strings(pc.if_else(unit, pc.ascii_rtrim(lower, "s"), lower)), kinds.astype(np.uint8)
 
 
-def window_keys(tokens: Tokens, width: int, slots: range) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, flat position and hash of every window whose number of placeholders is in ``slots``."""
+def written_windows(tokens: Tokens, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, flat start and exclusive end of every window of ``width`` tokens."""
     owners, starts = windows_in(tokens.bounds, width)
-    slots_before = bounds_of(tokens.slot_values != 0)
-    count = slots_before[starts + width] - slots_before[starts]
-    wanted = (count >= slots.start) & (count < slots.stop)
-    return owners[wanted], starts[wanted], sliding(tokens.symbols, width)[starts[wanted]]
+    return owners, starts, starts + width
 
 
-def slot_lists(tokens: Tokens, starts: np.ndarray, width: int) -> pa.LargeListArray:
+def template_windows(tokens: Tokens, width: int, longest: float) -> tuple[np.ndarray, ...]:
+    """Like ``written_windows``, for the windows with a placeholder that have at most ``longest`` tokens.
+
+    A window of mostly placeholders would fit too many texts, so it is lengthened until it holds half a ``width`` of
+    literal words. That is done once forwards and once backwards, since a text may end before it has enough.
+    """
+    owners, starts, ends = written_windows(tokens, width)
+    is_literal, least = tokens.slot_values == 0, width - width // 2
+    literals_before = bounds_of(is_literal)
+    count = literals_before[ends] - literals_before[starts]
+    plain, dense = (count >= least) & (count < width), count < least
+
+    literals = np.pad(np.flatnonzero(is_literal), least, constant_values=(-1, len(is_literal)))
+    forwards = owners[dense], starts[dense], literals[literals_before[starts[dense]] + 2 * least - 1] + 1
+    backwards = owners[dense], literals[literals_before[ends[dense]]], ends[dense]
+    owner, start, end = lengthened = np.hstack([forwards, backwards])
+    fits = (start >= tokens.bounds[owner]) & (end <= tokens.bounds[owner + 1]) & (end - start <= longest)
+    return tuple(np.hstack([(owners[plain], starts[plain], ends[plain]), np.unique(lengthened[:, fits], axis=1)]))
+
+
+def window_keys(tokens: Tokens, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each window of ``width`` tokens or more. A longer one is hashed as two overlapping stretches."""
+    stretches = sliding(tokens.symbols, width)
+    keys, pending = stretches[starts], np.flatnonzero(ends - starts > width)
+    while len(pending):
+        is_covered = ends[pending] - starts[pending] <= 2 * width
+        covered, pending = pending[is_covered], pending[~is_covered]
+        start, end = starts[covered], ends[covered]
+        keys[covered] = combine(combine(stretches[start], stretches[end - width]), end - start)
+        stretches, width = combine(stretches[:-width], stretches[width:]), 2 * width
+    return keys
+
+
+def slot_lists(tokens: Tokens, starts: np.ndarray, ends: np.ndarray) -> pa.LargeListArray:
     """The values in the slots of each of these windows, in order."""
-    values = tokens.slot_values[starts[:, None] + np.arange(width)].view(np.int64)
-    return pa.LargeListArray.from_arrays(bounds_of((values != 0).sum(axis=1)), values[values != 0])
+    slots = np.flatnonzero(tokens.slot_values)
+    firsts = np.searchsorted(slots, starts)
+    counts = np.searchsorted(slots, ends) - firsts
+    window, place = expand(counts)
+    values = tokens.slot_values[slots[firsts[window] + place]]
+    return pa.LargeListArray.from_arrays(bounds_of(counts), values.view(np.int64))

@@ -41,6 +41,21 @@ def test_altered_questions_are_found_only_if_their_slots_are_consistent(cluster_
     assert {name: row[2:] for name, row in zip(texts, flagged)} == {name: found for name, (_, found) in texts.items()}
 
 
+def test_altered_questions_dense_in_slots_are_found_whole(spark):
+    loads = "{0} has {4} {8}, {1} {5} {8}, {2} {6} {8} and {3} {7} {8}"
+    questions = [
+        f"{loads}. What is the total?",
+        f"How heavy would it be if {loads}?",
+        "Find all " + "{0} {4} {8}, {1} {5} {8}, {2} {6} {8}, {3} {7} {8}, " * 4 + "in order.",
+    ]
+    items = [question.format("Tom", "Ann", "Bob", "Sue", 3, 5, 7, 9, "kg") for question in questions]
+    altered = [question.format("Bo", "Cy", "Di", "Ed", 2, 4, 6, 8, "lb") for question in questions]
+    inconsistent = [question.format("Bo", "Bo", "Di", "Ed", 2, 4, 6, 8, "lb") for question in questions]
+    docs = documents(spark, enumerate(map(embedded, [*altered, *inconsistent, "Bo 2 lb, Cy 4 lb, " * 20_000])))
+    leaks = find_leaks(docs, benchmark(spark, *enumerate(items)))
+    assert tuples(leaks, "doc_id", "item_id", "matched_words") == [(0, 0, 18), (1, 1, 20), (2, 2, 52)]
+
+
 def test_how_much_of_an_item_must_be_there(spark):
     long, short = prose("long", 40).split(), prose("short", 8)
     parts = [long[5:18], long[5:17], [*long[:10], "x", *long[10:20]], [*long[:10], "x", *long[10:19]], [short]]
