@@ -25,6 +25,8 @@ KNOWN_SHAPES = {
 RANDOM = "random"
 
 _TOKEN = re.compile("([A-Za-z0-9+/_-]{20,})={0,2}")
+_PLAIN_WORDS = re.compile("(?:^|[+/_-])(?:[a-z]{4,}(?:[+/_-]|$))+")
+_PARTS = [re.compile(f"([A-Za-z0-9{signs}]{{20,}})={{0,2}}") for signs in ("", "+/", "_-")]
 _SPAN = "kind string, start bigint, end bigint, value_start bigint"
 _SPAN_LIST = pa.list_(pa.struct({"kind": pa.string()} | dict.fromkeys(("start", "end", "value_start"), pa.int64())))
 
@@ -34,8 +36,9 @@ def find_secrets(text: Column | str, false_discovery_rate: float = 0.05) -> Colu
 
     The ``KNOWN_SHAPES`` are matched leftmost and without overlap within a kind, and too short a match is dropped.
     A span is the whole match; the secret itself begins at ``value_start``, which in an assignment is after the name.
-    Any further token of 20 or more characters that the randomness tests single out has the kind ``random``. Spans
-    are in order of their start, and on a tie in the order of these kinds. A null or empty text has none.
+    Any further token of 20 or more characters that the randomness tests single out has the kind ``random``, and so
+    has such a part of a token that is no key as a whole, like a path. Spans are in order of their start, and on a tie
+    in the order of these kinds. A null or empty text has none.
     """
     return per_text(_scan_texts, f"array<struct<{_SPAN}>>", text, false_discovery_rate)
 
@@ -83,4 +86,24 @@ def _secret_spans(text: str, false_discovery_rate: float) -> list[tuple[str, int
     for token in tokens:
         if token[1] in keys and not known[slice(*token.span(1))].all():
             spans.append((RANDOM, *token.span(), token.start()))
+
+    parts = [part for token in tokens if token[1] not in keys for part in _parts(token)]
+    if parts:
+        keys = discover_keys({token[1] for token in tokens} | {value for *_, value in parts}, false_discovery_rate)
+        inner = np.zeros(len(text), bool)
+        for start, end, value in parts:
+            if value in keys and not known[start : start + len(value)].all():
+                inner[start:end] = True
+        edges = np.flatnonzero(np.diff(inner, prepend=False, append=False))
+        spans += [(RANDOM, start, end, start) for start, end in edges.reshape(-1, 2).tolist()]
     return sorted(spans, key=lambda span: span[1])
+
+
+def _parts(token: re.Match) -> list[tuple[int, int, str]]:
+    """Start, end and unpadded value of each long stretch of a token that keeps to one alphabet, without plain words.
+
+    A separator may belong to a key, so the token is split at all of them and also at each pair alone.
+    """
+    wordless = _PLAIN_WORDS.sub(lambda words: " " * len(words[0]), token[0])
+    found = (part for pattern in _PARTS for part in pattern.finditer(wordless) if part[1] != token[1])
+    return [(token.start() + part.start(), token.start() + part.end(), part[1]) for part in found]

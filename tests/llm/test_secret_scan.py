@@ -52,6 +52,19 @@ def test_spans_by_hand(spark):
     assert scan(spark, []) == []
 
 
+def test_keys_within_urls_and_paths_are_found_and_masked(spark):
+    # The addresses and the keys are made up for the test.
+    places = ["example.com/my-team/hooks/{}", "/srv/my_app/keys/{}/latest", "example.com/services/internal/alerts/{} x"]
+    keys = [KEY, f"{KEY[:10]}-{KEY[10:22]}_{KEY[22:]}", f"{KEY[:5]}/{KEY[5:27]}+{KEY[27:]}"]
+    cases = [(place, key) for place in places for key in keys]
+    texts = [place.format(key) for place, key in cases]
+    assert scan(spark, texts) == [[("random", place.index("{"), place.index("{") + len(key))] for place, key in cases]
+    redacted = documents(spark, enumerate(texts)).select("doc_id", redact_secrets("text"))
+    assert [text for _, text in tuples(redacted)] == [place.format("[REDACTED]") for place, _ in cases]
+    assert "random" not in {span[0] for spans in scan(spark, map(places[0].format, WRITTEN)) for span in spans}
+    assert scan(spark, [places[0].format(HEX)]) == [[("hex", 26, 50)]]
+
+
 def test_known_shapes_agree_with_plain_regular_expressions(spark):
     chance = random.Random(4)
     pieces = ["Token", "apikey", "=", ": ", '"', " ", "é", "AKIA", "A1" * 8, "abc123", "0f" * 9, "."]
