@@ -1,256 +1,269 @@
 """An exact search for the text that shares the most three-character substrings with a query.
 
-Every text has a set of *signatures* that depends on that text alone, and a query is first compared with the shortest
-few items under each of its own. That gives a score to beat, which is usually the best already. The query then meets
-every item that could still beat it, on the rarest trigram that the two share. The first score only saves work: the
-result depends neither on it nor on how the rows are partitioned.
+With trigrams in order of rarity, two texts share at most the rest of either from the first common one on. So items
+lie on the *shelves* of their rarest trigrams, and a query visits the shelves of its own. Pairs exist only within the
+task that has the shelf, and only the best of a visit leaves it: what is shuffled grows with the texts, not the pairs.
+
+Items that differ only in their first word, like the houses of a street, lie there as a *family*: one ``stem``, and a
+short ``head`` for each. One comparison with the stem rules out a whole family. All this only saves work: the result
+depends neither on how families form nor on how the rows are partitioned.
 """
 
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from doorpin.operators.joins import lookup, never_broadcast, spread, top_per_key
-from doorpin.sources.scratch import checkpoint, checkpoint_all
+from doorpin.operators.joins import lookup, spread, task_count
+from doorpin.sources.scratch import checkpoint, checkpoint_all, materialize
 
-_TREES = 6
-_DEPTHS = (3, 6, 11, 20)
-_MOST_WORDS_LEFT_OUT = 2
-_MOST_LETTERS_SKIPPED = 3
 _COUNTERS = 1_000_003
-_MASKS = [f"mask{number}" for number in range(4)]
-_SHELF = ["gram", "item_size", "item_rest"]
+_ITEMS_WORTH_A_SHELF = 200
+_FIRST_VISITS = 2
+_LARGEST_FAMILY = 256
+_QUERIES_AT_ONCE = 256
+_FAMILIES_AT_ONCE = 1024
+_HEAD_TRIGRAMS_AT_ONCE = 2**17
+_TILE = ["shelf", "query_slice", "item_slice"]
 
 
-def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_signature: int = 3) -> DataFrame:
+def closest_text(queries: DataFrame, items: DataFrame, threshold: float, per_tile: int = 200_000) -> DataFrame:
     """For each distinct query ``text``, the most similar of the items (``item``, ``text``), the lowest of a tie.
 
     Returns ``text``, ``item`` and their true ``similarity``: the share of distinct trigrams, of all in either text,
     that both have. Pairs below the ``threshold`` and texts under three characters are left out.
 
-    For the first score, a query meets ``per_signature`` items on each signature. Texts that differ in one place,
-    which is what a crowded town is full of, meet on what is left when that place is cut out. Texts that differ in
-    several meet on runs of equal minimum hashes, of several lengths. Those often lead to the right street but
-    another house, so the best match is also tried with the query's own first word.
-    """
-    both = queries.select("text").unionByName(items.select("item", "text"), allowMissingColumns=True)
-    long_enough = spread(both.filter(F.length("text") >= 3), "text", "item")
-    texts = checkpoint(long_enough.withColumn("sketch", _sketcher()("text")).select("text", "item", "sketch.*"))
-    queries, items = texts.filter("item IS NULL"), texts.filter("item IS NOT NULL")
-
-    hashed = "text", "item", "size", F.explode("hashes").alias("signature")
-    item_gaps = checkpoint(_also_in(_gaps(items), _gaps(queries), "around"))
-    asked = checkpoint(queries.select(*hashed).union(_narrowed(_also_in(_gaps(queries), item_gaps, "around"))))
-    best = checkpoint(_best(_meet(asked, items.select(*hashed).union(_narrowed(item_gaps)), per_signature)))
-
-    elsewhere = best.filter("substring_index(text, ' ', 1) <> substring_index(item_text, ' ', 1)")
-    retried = _first_word_gap(elsewhere, "item_text", "text")
-    neighbours = _also_in(_first_word_gap(items, "text", "text", "item", "size"), retried, "around")
-    pairs = _meet(_narrowed(retried), _narrowed(neighbours), per_signature).union(best.drop("similarity"))
-    reaches = F.col("similarity") >= threshold
-    so_far = checkpoint(_best(pairs).filter(reaches))
-    rivals = _rivals(queries, items, so_far, threshold)
-    return _best(rivals.union(so_far.drop("similarity"))).filter(reaches).drop("item_text")
-
-
-def _rivals(queries: DataFrame, items: DataFrame, so_far: DataFrame, threshold: float) -> DataFrame:
-    """All pairs that could reach the threshold and displace the query's best item ``so_far``, if it has one.
-
-    With trigrams in order of rarity, two texts share at most the ``rest`` of either from the first common one on.
-    Items lie on shelves by trigram, size and rest, and a query visits the shelves where that ceiling is high enough.
-    There, each bit that only one text's masks have stands for a trigram that is not shared.
+    A query's first few shelves give a score to beat, which is usually the best already. It then visits every other
+    shelf where that score could still be reached. A shelf with more than about ``per_tile`` items or visitors is
+    searched in tiles, each slice of the visitors against each slice of the items.
     """
-    profile = _profiler(_trigram_counts(items), threshold)("text").alias("profile")
-    scored = lookup(queries.select("text", "size"), so_far.selectExpr("text", "item AS leader", "similarity"), "text")
-    asking, offered = checkpoint_all(
-        scored.select("*", profile).withColumn("query", F.monotonically_increasing_id()),
-        items.select("item", "size", profile),
+    long_enough = F.length("text") >= 3
+    first_word = F.length(F.substring_index("text", " ", 1))
+    stem, head = F.substr("text", first_word + 1).alias("stem"), F.left("text", first_word + 2).alias("head")
+    queries, items = checkpoint_all(
+        spread(queries.select("text").filter(long_enough), "text").distinct(),
+        items.filter(long_enough & F.col("item").isNotNull()).select("item", stem, head),
     )
-    size, item_size = F.col("size"), F.col("item_size")
-
-    def may_win(shared: Column, other_size: Column) -> Column:
-        ceiling = shared / (size + other_size - shared)
-        return ceiling >= F.coalesce("similarity", F.lit(threshold))
-
-    def may_displace(shared: Column, item: str) -> Column:
-        only_ties = (shared / (size + item_size - shared)).eqNullSafe(F.col("similarity"))
-        return may_win(shared, item_size) & (~only_ties | (F.col(item) < F.col("leader")))
+    list_shelves = _shelf_lister(_trigram_ranks(items), items.count() // _ITEMS_WORTH_A_SHELF + 1, threshold)
+    families = materialize(_shelved(items, list_shelves))
+    routes = checkpoint(queries.withColumn("route", _router(list_shelves)("text")).select("text", "route.*"))
 
-    sought = _rare_trigrams(asking.drop("text")).filter(may_win(F.col("rest"), F.col("rest")))
-    shelved = _rare_trigrams(offered).withColumnsRenamed({name: f"item_{name}" for name in ("size", "rest", *_MASKS)})
-    shelves = never_broadcast(shelved.groupBy(_SHELF).agg(F.min("item").alias("lowest")))
-    visits = lookup(sought, shelves, "gram", "inner").filter(may_displace(F.least("rest", "item_rest"), "lowest"))
+    first = F.slice("shelves", 1, _FIRST_VISITS)
+    starting = routes.withColumns({"bar": F.lit(float(threshold)), "shelves": F.array_distinct(first)})
+    so_far = checkpoint(_best(_visit(starting, families, per_tile)))
 
-    own = sum(F.expr(f"bit_count({mask} & ~item_{mask})") for mask in _MASKS)
-    item_own = sum(F.expr(f"bit_count(item_{mask} & ~{mask})") for mask in _MASKS)
-    met = lookup(never_broadcast(visits), shelved, _SHELF, "inner")
-    close = met.filter(may_displace(F.least(size - own, item_size - item_own), "item")).select("query", "item")
-    named = lookup(close.distinct(), items.selectExpr("item", "text AS item_text"), "item", "inner")
-    return lookup(named, asking.select("query", "text"), "query", "inner").select("text", "item", "item_text")
+    scored = lookup(routes, so_far, "text").withColumn("bar", F.coalesce("similarity", F.lit(threshold)))
+    promising = F.filter("shelves", lambda _, rarer: (F.col("known") - rarer) / F.col("size") >= F.col("bar"))
+    going_on = scored.select("text", "bar", F.array_except(promising, first).alias("shelves"))
+    return _best(_visit(checkpoint(going_on.filter("size(shelves) > 0")), families, per_tile).union(so_far))
 
 
-def _rare_trigrams(texts: DataFrame) -> DataFrame:
-    """Each ``gram`` that could be the rarest which a text shares with a match, and the ``rest`` from it on."""
-    listed = texts.select("*", "profile.*", F.posexplode("profile.rare").alias("rarer", "gram"))
-    return listed.withColumn("rest", F.col("size") - F.col("rarer")).drop("profile", "rare", "rarer")
+def _visit(routes: DataFrame, families: DataFrame, per_tile: int) -> DataFrame:
+    """Each ``text`` with its best item in every tile of its ``shelves``, where one reaches its ``bar``."""
+    visits = routes.select("text", "bar", F.explode("shelves").alias("shelf"))
 
+    def slices(rows: DataFrame, texts: Column, name: str) -> DataFrame:
+        return rows.groupBy("shelf").agg(F.ceil(F.sum(texts) / per_tile).alias(f"{name}s"))
 
-def _also_in(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    return lookup(never_broadcast(rows), others.select(key).distinct(), key, "left_semi")
+    # At most one row per counter.
+    grid = checkpoint(
+        slices(visits, F.lit(1), "query_slice").join(slices(families, F.col("members"), "item_slice"), "shelf")
+    )
 
+    def tiled(rows: DataFrame, own: str, other: str, *kept: str) -> DataFrame:
+        placed = rows.join(F.broadcast(grid), "shelf").withColumn(own, F.pmod(F.xxhash64(*kept), f"{own}s"))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, {other}s - 1))"))
+        return spread(copied.select(*_TILE, *kept), *_TILE)
 
-def _meet(asked: DataFrame, offered: DataFrame, per_signature: int) -> DataFrame:
-    shortest = top_per_key(
-        _also_in(offered, asked, "signature"), ["signature"], ["size", "item"], per_signature, "_rank"
-    )
-    asking = never_broadcast(asked.select("text", "signature"))
-    met = lookup(asking, shortest.withColumnRenamed("text", "item_text"), "signature", "inner")
-    return met.select("text", "item", "item_text")
+    asking = tiled(visits, "query_slice", "item_slice", "text", "bar").groupBy(_TILE)
+    offered = tiled(families, "item_slice", "query_slice", "stem", "heads", "items").groupBy(_TILE)
+    item_type = families.schema["items"].dataType.elementType.simpleString()
+    return asking.cogroup(offered).applyInArrow(_tile_searcher(), f"text string, item {item_type}, similarity double")
 
 
 def _best(pairs: DataFrame) -> DataFrame:
     """Each text's most similar item, the lowest of a tie."""
-    scored = spread(pairs, "text").distinct().withColumn("similarity", _similarity()("text", "item_text"))
-    best = scored.groupBy("text").agg(F.min(F.struct(-F.col("similarity"), "item", "item_text")).alias("best"))
-    return best.selectExpr("text", "best.item", "best.item_text", "-best.col1 AS similarity")
-
-
-def _first_word_gap(rows: DataFrame, surroundings: str, *kept: str) -> DataFrame:
-    """The first word of ``text``, as left out before the other words of the column ``surroundings``."""
-    others = F.regexp_replace(surroundings, "^[^ ]*", "")
-    return rows.select(*kept, F.xxhash64(others).alias("around"), F.substring_index("text", " ", 1).alias("left_out"))
-
-
-def _gaps(texts: DataFrame) -> DataFrame:
-    """A row for each way to leave out up to two adjacent words: a hash of those ``around``, and those ``left_out``.
-
-    The words before the gap are hashed with their places from the start, and those after it from the end.
-    """
-    running = "aggregate({}, array(0L), (hashes, word) -> hashes || array(xxhash64(element_at(hashes, -1), word)))"
-    return (
-        texts.selectExpr("text", "item", "size", "split(text, ' ') AS words")
-        .withColumns({"heads": F.expr(running.format("words")), "tails": F.expr(running.format("reverse(words)"))})
-        .withColumn("before", F.expr("explode(sequence(0, size(words)))"))
-        .withColumn("count", F.expr(f"explode(sequence(0, least({_MOST_WORDS_LEFT_OUT}, size(words) - before)))"))
-        .selectExpr(
-            "text",
-            "item",
-            "size",
-            "xxhash64(heads[before], tails[size(words) - before - count]) AS around",
-            "array_join(slice(words, before + 1, count), ' ') AS left_out",
-        )
-    )
-
-
-def _narrowed(gaps: DataFrame) -> DataFrame:
-    """A ``signature`` for each way to put back the start of what was left out, its end, or both but a few letters."""
-    unused = "length(left_out) - head"
-    shortest_tail = f"IF(head = 0, 0, greatest({unused} - {_MOST_LETTERS_SKIPPED}, 0))"
-    return (
-        gaps.withColumn("head", F.expr("explode(sequence(0, length(left_out)))"))
-        .withColumn("tail", F.expr(f"explode(array_union(array(0), sequence({shortest_tail}, {unused})))"))
-        .withColumn("signature", F.expr("xxhash64(around, head, left(left_out, head), right(left_out, tail))"))
-        .drop("around", "left_out", "head", "tail")
-    )
+    best = pairs.groupBy("text").agg(F.min(F.struct(-F.col("similarity"), "item")).alias("best"))
+    return best.selectExpr("text", "best.item", "-best.col1 AS similarity")
 
 
 def _trigram_lister() -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """A function from texts to the different trigrams, which of these each text has, and how many."""
+    """A function from texts to their different trigrams, and to who has which: trigram numbers and their owners."""
 
     def list_trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        strings = texts.to_pylist()
-        lengths = np.array([len(text) for text in strings])
-        codes = np.frombuffer(("".join(strings) + "  ").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
-        packed = codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:]
-        grams, numbers = np.unique(np.delete(packed, np.cumsum(lengths)[:, None] - [1, 2]), return_inverse=True)
-        tagged = np.sort(np.repeat(np.arange(len(strings)), lengths - 2) << 32 | numbers)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(texts)], texts.cast(pa.string())), "")[0].as_py()
+        codes = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
+        owners = np.repeat(np.arange(len(texts)), pc.utf8_length(texts))
+        within = owners[:-2] == owners[2:]
+        grams = pa.array((codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:])[within]).dictionary_encode()
+        tagged = np.sort(owners[2:][within] << 32 | grams.indices.to_numpy())
         distinct = tagged[np.diff(tagged, prepend=-1) != 0]
-        return grams, distinct & 0xFFFFFFFF, np.bincount(distinct >> 32)
+        return grams.dictionary.to_numpy(), distinct & 0xFFFFFFFF, distinct >> 32
 
     return list_trigrams
 
 
-def _sketcher() -> Callable[[str], Column]:
-    """A vectorized function giving the ``size`` of a text's set of trigrams, and its ``hashes`` by tree and depth."""
-    multipliers = np.random.default_rng(0).integers(0, 2**32, (_TREES, _DEPTHS[-1]), dtype=np.uint32) | np.uint32(1)
-    list_trigrams = _trigram_lister()
+def _trigram_ranks(items: DataFrame) -> np.ndarray:
+    """The rank by rarity, from 1, of a fixed number of trigram counters; 0 where no item has such a trigram.
 
-    def mix(values: np.ndarray) -> np.ndarray:
-        values = (values ^ (values >> 31)) * np.uint64(0x9E3779B97F4A7C15)
-        return values ^ (values >> 32)
-
-    @F.arrow_udf("size bigint, hashes array<bigint>")
-    def sketch(texts: pa.Array) -> pa.Array:
-        grams, numbers, sizes = list_trigrams(texts)
-        values, starts, hashes = mix(mix(grams)).astype(np.uint32)[numbers], np.cumsum(sizes) - sizes, []
-        for tree in range(_TREES):
-            path = np.full(len(sizes), tree << 32, dtype=np.uint64)
-            for depth, multiplier in enumerate(multipliers[tree], start=1):
-                path = mix(path ^ np.minimum.reduceat(values * multiplier, starts))
-                if depth in _DEPTHS:
-                    hashes.append(path.view(np.int64))
-        bounds = np.arange(len(sizes) + 1, dtype=np.int32) * len(hashes)
-        lists = pa.ListArray.from_arrays(bounds, np.column_stack(hashes).ravel())
-        return pa.StructArray.from_arrays([sizes, lists], ["size", "hashes"])
-
-    return sketch
-
-
-def _trigram_counts(texts: DataFrame) -> np.ndarray:
-    """How many texts have each trigram, in a fixed number of counters. Trigrams that share one only seem commoner."""
+    A stem counts once, however many items have it. Trigrams that share a counter only seem commoner.
+    """
     list_trigrams = _trigram_lister()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            grams, numbers, _ = list_trigrams(batch["text"])
-            yield pa.record_batch({"counter": (grams % _COUNTERS).astype(np.int64), "texts": np.bincount(numbers)})
+            grams, numbers, _ = list_trigrams(batch[0])
+            yield pa.record_batch({"counter": grams % _COUNTERS, "texts": np.bincount(numbers)})
 
-    parts = texts.select("text").mapInArrow(count, "counter bigint, texts bigint")
-    filled = parts.groupBy("counter").sum("texts").toArrow()
-    counts = np.zeros(_COUNTERS, np.float32)
-    counts[filled[0].to_numpy()] = filled[1].to_numpy()
-    return counts
+    pieces = items.select("stem").distinct().union(items.select("head"))
+    filled = pieces.mapInArrow(count, "counter bigint, texts bigint").groupBy("counter").sum("texts").toArrow()
+    counters, counts = filled[0].to_numpy(), filled[1].to_numpy()
+    ranks = np.zeros(_COUNTERS, np.int32)
+    ranks[counters[np.lexsort((counters, counts))]] = np.arange(len(counters)) + 1
+    return ranks
 
 
-def _profiler(counts: np.ndarray, threshold: float) -> Callable[[str], Column]:
-    """A vectorized function giving a text's ``rare`` trigrams, and masks in which each of its trigrams sets a bit.
+def _shelf_lister(ranks: np.ndarray, shelves: int, threshold: float) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
+    """A function from texts to their shelves and whose these are, and to their numbers of trigrams: all, and known.
 
-    The rarest come first, and they end where the rest could not reach the threshold.
+    The shelves of a text's rarest trigrams come first, and they end where the rest could not reach the threshold.
+    A trigram that no item has is not known, and has no shelf. Where items are few, several trigrams share one.
     """
     list_trigrams = _trigram_lister()
 
-    @F.arrow_udf(", ".join(["rare array<bigint>", *(f"{mask} bigint" for mask in _MASKS)]))
-    def profile(texts: pa.Array) -> pa.Array:
-        grams, numbers, sizes = list_trigrams(texts)
-        owners, by_rarity = np.repeat(np.arange(len(sizes)), sizes), np.lexsort((grams, counts[grams % _COUNTERS]))
-        ordered = grams[by_rarity][np.sort(owners << 32 | np.argsort(by_rarity)[numbers]) & 0xFFFFFFFF]
-        is_rare = (np.cumsum(sizes)[owners] - np.arange(len(owners))) / sizes[owners] >= threshold
-        bounds = np.searchsorted(owners[is_rare], np.arange(len(sizes) + 1)).astype(np.int32)
-        rare = pa.ListArray.from_arrays(bounds, ordered[is_rare].view(np.int64))
+    def list_shelves(texts: pa.Array) -> tuple[np.ndarray, ...]:
+        grams, numbers, owners = list_trigrams(texts)
+        ordered, sizes = np.sort(owners << 32 | ranks[grams % _COUNTERS][numbers]) & 0xFFFFFFFF, np.bincount(owners)
+        rest, is_known = np.cumsum(sizes)[owners] - np.arange(len(owners)), ordered > 0
+        is_rare = is_known & (rest / sizes[owners] >= threshold)
+        known = np.bincount(owners[is_known], minlength=len(texts))
+        return (ordered[is_rare] % shelves).astype(np.int32), owners[is_rare], sizes, known
+
+    return list_shelves
+
+
+def _router(list_shelves: Callable) -> Callable[[str], Column]:
+    """A vectorized function giving a text's ``shelves``, the ``size`` of its set of trigrams and how many are known."""
+
+    @F.arrow_udf("shelves array<int>, size bigint, known bigint")
+    def route(texts: pa.Array) -> pa.Array:
+        shelves, owners, sizes, known = list_shelves(texts)
+        lists = pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)), shelves)
+        return pa.StructArray.from_arrays([lists, sizes, known], ["shelves", "size", "known"])
+
+    return route
+
 
-        bits = ((ordered ^ ordered >> 31) * np.uint64(0x9E3779B97F4A7C15) >> 48) % (64 * len(_MASKS))
-        masks = np.zeros((len(_MASKS), len(sizes)), np.uint64)
-        np.bitwise_or.at(masks, (bits >> 6, owners), np.uint64(1) << (bits & 63))
-        return pa.StructArray.from_arrays([rare, *masks.view(np.int64)], ["rare", *_MASKS])
+def _shelved(items: DataFrame, list_shelves: Callable) -> DataFrame:
+    """A row per family and ``shelf``: the ``stem``, and the ``heads`` and ``items`` of its ``members`` there."""
 
-    return profile
+    def shelve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            shelves, owners, _, _ = list_shelves(batch["text"])
+            placed = np.sort(shelves.astype(np.int64) << 32 | owners)
+            shelves, rows = np.divmod(placed[np.diff(placed, prepend=-1) != 0], 1 << 32)
+            family = [shelves, batch["stem"].dictionary_encode().indices.to_numpy()[rows], rows // _LARGEST_FAMILY]
+            starts = np.flatnonzero(np.diff(family, prepend=-1).any(axis=0))
+            bounds = np.append(starts, len(rows))
+            columns = {"shelf": shelves[starts].astype(np.int32), "stem": batch["stem"].take(rows[starts])}
+            lists = {f"{name}s": pa.ListArray.from_arrays(bounds, batch[name].take(rows)) for name in ("head", "item")}
+            yield pa.record_batch(columns | lists | {"members": np.diff(bounds)})
+
+    tasks, item_type = task_count(items.sparkSession), items.schema["item"].dataType.simpleString()
+    ordered = items.repartitionByRange(tasks, "stem", "head").sortWithinPartitions("stem", "head")
+    return ordered.withColumn("text", F.concat(F.substring_index("head", " ", 1), "stem")).mapInArrow(
+        shelve, f"shelf int, stem string, heads array<string>, items array<{item_type}>, members bigint"
+    )
+
+
+def _tile_searcher() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A function from visitors and families to each visitor's best item, if one reaches its bar."""
+    score = _family_scorer()
 
+    def search(visitors: pa.Table, families: pa.Table) -> pa.Table:
+        texts, bars = visitors["text"].combine_chunks(), visitors["bar"].to_numpy().copy()
+        items = families["items"].combine_chunks()
+        by_item = pc.sort_indices(items.flatten()).to_numpy()
+        standings, leaders = np.argsort(by_item), np.full(len(texts), len(by_item))
+        for start in range(0, len(families), _FAMILIES_AT_ONCE):
+            for visitor, member, similarity in score(texts, bars, families.slice(start, _FAMILIES_AT_ONCE)):
+                leaders[visitor[similarity > bars[visitor]]] = len(by_item)
+                np.maximum.at(bars, visitor, similarity)
+                leads = similarity == bars[visitor]
+                np.minimum.at(leaders, visitor[leads], standings[items.offsets[start].as_py() + member[leads]])
+        found = np.flatnonzero(leaders < len(by_item))
+        best = items.flatten().take(by_item[leaders[found]])
+        return pa.table({"text": texts.take(found), "item": best, "similarity": bars[found]})
 
-def _similarity() -> Callable[[str, str], Column]:
-    """A vectorized function giving the similarity of two texts. Each different text of a batch is split once."""
+    return search
+
+
+def _family_scorer() -> Callable[[pa.Array, np.ndarray, pa.Table], Iterator[tuple[np.ndarray, ...]]]:
+    """A function giving texts and members, by position, and their similarity, for all pairs that could be the best.
+
+    A family's members are scored only if its stem, with the most that a head could add, reaches both the text's bar
+    and what some other family is sure to give.
+    """
     list_trigrams = _trigram_lister()
 
-    @F.arrow_udf("double")
-    def similarity(left: pa.Array, right: pa.Array) -> pa.Array:
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        _, numbers, sizes = list_trigrams(texts.dictionary)
-        text, pair = texts.indices.to_numpy(), np.tile(np.arange(len(left)), 2)
-        shifts = np.repeat(np.cumsum(sizes)[text] - np.cumsum(sizes[text]), sizes[text])
-        tagged = np.sort(np.repeat(pair, sizes[text]) << 32 | numbers[np.arange(len(shifts)) + shifts])
-        shared = np.bincount(tagged[1:][np.diff(tagged) == 0] >> 32, minlength=len(left))
-        return pa.array(shared / (np.bincount(pair, sizes[text]) - shared))
-
-    return similarity
+    def runs(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.repeat(starts + lengths - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
+
+    def count_held(holders: np.ndarray, numbers: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
+        """For each text and family, how many of the text's trigrams it holds. The last row is held by none."""
+        places = np.arange(len(owners)) - np.searchsorted(owners, np.arange(texts))[owners]
+        steps = np.full((places.max(initial=0) + 1, texts), -1)
+        steps[places, owners] = numbers
+        held = np.zeros((texts, holders.shape[1]), np.min_scalar_type(len(steps)))
+        for step in steps:
+            held += holders.take(step, axis=0)
+        return held
+
+    def score(texts: pa.Array, bars: np.ndarray, families: pa.Table) -> Iterator[tuple[np.ndarray, ...]]:
+        stems, heads = families["stem"].combine_chunks(), families["heads"].combine_chunks()
+        members = heads.value_lengths().to_numpy()
+        firsts, family_of = np.cumsum(members) - members, np.repeat(np.arange(len(stems)), members)
+        grams, numbers, owners = list_trigrams(pa.concat_arrays([stems, heads.flatten()]))
+        split = np.searchsorted(owners, len(stems))
+        in_stem, in_heads = np.zeros((2, len(grams) + 1, len(stems)), np.uint8)
+        in_stem[numbers[:split], owners[:split]] = 1
+        stem_sizes = np.bincount(owners[:split], minlength=len(stems)).astype(np.float32)
+
+        numbers, owners = numbers[split:], owners[split:] - len(stems)
+        is_added = in_stem[numbers, family_of[owners]] == 0
+        added, adders = numbers[is_added], owners[is_added]
+        in_heads[added, family_of[adders]] = 1
+        in_a_head = np.bincount(added, minlength=len(in_heads)) > 0
+        head_sizes = np.bincount(adders, minlength=len(family_of))
+        fewest, most = (pick.reduceat(head_sizes, firsts).astype(np.float32) for pick in (np.minimum, np.maximum))
+        first_added, all_added = np.searchsorted(adders, firsts), np.add.reduceat(head_sizes, firsts)
+
+        for start in range(0, len(texts), _QUERIES_AT_ONCE):
+            own, numbers, owners = list_trigrams(texts.slice(start, _QUERIES_AT_ONCE))
+            sizes, numbers = np.bincount(owners), pc.index_in(own, pa.array(grams)).fill_null(-1).to_numpy()[numbers]
+            numbers, owners = numbers[numbers >= 0], owners[numbers >= 0]
+            shared = count_held(in_stem, numbers, owners, len(sizes)).astype(np.float32)
+            either = sizes.astype(np.float32)[:, None] + stem_sizes - shared
+            sure = (shared / (either + fewest)).max(axis=1)
+            bar = np.maximum(sure, bars[start : start + len(sizes)].astype(np.float32))
+
+            numbers, owners = numbers[in_a_head[numbers]], owners[in_a_head[numbers]]
+            ceiling = (shared + np.minimum(count_held(in_heads, numbers, owners, len(sizes)), most)) / either
+            open_pairs = np.array(np.divmod(np.flatnonzero(ceiling >= bar[:, None]), len(stems)))
+            has = np.zeros((len(sizes), len(grams)), bool)
+            has[owners, numbers] = True
+            portions = np.cumsum(all_added[open_pairs[1]] + members[open_pairs[1]]) // _HEAD_TRIGRAMS_AT_ONCE
+            for text, family in np.split(open_pairs, np.flatnonzero(np.diff(portions)) + 1, axis=1):
+                pair, member = np.repeat(np.arange(len(text)), members[family]), runs(firsts[family], members[family])
+                hits = has[np.repeat(text, all_added[family]), added[runs(first_added[family], all_added[family])]]
+                hitters = np.searchsorted(np.cumsum(head_sizes[member]), np.flatnonzero(hits), "right")
+                gain = np.bincount(hitters, minlength=len(member))
+                union = either[text, family][pair] + (head_sizes[member] - gain)
+                similarity = (shared[text, family][pair] + gain) / union
+                close = np.flatnonzero(similarity >= bars[start + text][pair])
+                yield start + text[pair[close]], member[close], similarity[close]
+
+    return score

@@ -191,6 +191,39 @@ def test_closest_places_do_not_depend_on_partitions_and_their_candidates_grow_li
         assert tuples(closest_text(*(rows.repartition(3) for rows in small), 0.7)) == expected
 
 
+def test_the_closest_place_search_shuffles_few_rows_per_text(cluster_like, tmp_path):
+    places, asked = made_up_town(streets=50, houses=100, keys_per_kind=250)
+    with work_done(cluster_like, tmp_path) as work:
+        assert closest_text(*town_tables(cluster_like, places, asked), 0.7).count() > 500
+    assert work["shuffled"] < 10 * (len(places) + sum(map(len, asked.values())))
+
+
+@pytest.mark.parametrize(("threshold", "per_tile"), [(0.7, 200_000), (0.4, 150)])
+def test_closest_texts_of_any_form_are_those_of_all_pairs_in_one_tile_or_many(cluster_like, threshold, per_tile):
+    chance = random.Random(7)
+    # Made up for the test: texts of few letters, so with many ties, and with spaces anywhere or nowhere.
+    texts = ["".join(chance.choices("AABB𝒜 ", k=chance.randint(0, 14))) for _ in range(2000)]
+    long = "".join(chance.choices(string.ascii_uppercase + " ", k=900))
+    items, queries = [*texts[:1000], long, long[3:]], [*texts[1000:], long[:800]]
+    grams, expected = list(map(brute_force.trigrams, items)), set()
+    for query in queries:
+        if own := brute_force.trigrams(query):
+            scores = [brute_force.jaccard(own, other) for other in grams]
+            if (best := max(scores)) >= threshold:
+                expected.add((query, scores.index(best), best))
+
+    tables = town_tables(cluster_like, items, {"all": [*queries, None]})
+    with patch.multiple(trigrams, _FAMILIES_AT_ONCE=100, _HEAD_TRIGRAMS_AT_ONCE=5000):
+        assert tuples(closest_text(*tables, threshold, per_tile)) == sorted(expected)
+    assert len(expected) > 100
+
+
+def test_no_text_is_closest_without_queries_or_without_items(spark):
+    queries, items = town_tables(spark, ["1 ELM ST"], {"all": ["1 ELM ST"]})
+    assert tuples(closest_text(queries.limit(0), items, 0.7)) == []
+    assert tuples(closest_text(queries, items.limit(0), 0.7)) == []
+
+
 @pytest.mark.parametrize(("own_words", "common_words"), [(1, 15), (2, 14), (4, 36)])
 def test_pairs_of_long_texts_grow_linearly(spark, own_words, common_words):
     def pairs(count: int) -> int:
