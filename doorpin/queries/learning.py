@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from doorpin.learning import location_tagger, lookup_misses, match_scorer
 from doorpin.plans.lookups import NOT_FOUND, latest_answers
 from doorpin.schemas import LOCATION_FIELDS
-from doorpin.sources.scratch import checkpoint, new_folder
+from doorpin.sources.scratch import checkpoint, materialize, new_folder
 from doorpin.sources.tables import read_table, read_tables
 
 
@@ -42,7 +42,7 @@ def learn_location_tagger(spark: SparkSession, data_dir: str, output: str | None
     records = read_table(spark, data_dir, "address_records").select(
         "record_id", _held_out("record_id"), *LOCATION_FIELDS
     )
-    examples = checkpoint(location_tagger.examples_from(records))
+    examples = materialize(location_tagger.examples_from(records))
     model = location_tagger.model_table(spark, output or new_folder(spark, "model"))
     model.replace(location_tagger.train(examples.filter("NOT held_out")))
     true_field = location_tagger.field_name(F.element_at("fields", F.col("word_no"))).alias("true_field")

@@ -1,6 +1,7 @@
 """The models, by their accuracy on rows that they did not learn from. All addresses here are made up."""
 
 import random
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from doorpin.learning import classifier, location_tagger, lookup_misses, match_s
 from doorpin.queries import learning
 from doorpin.sources.tables import read_table, read_tables
 from tests import brute_force
-from tests.support import data_dir, frame, tuples
+from tests.support import data_dir, frame, tuples, work_done
 
 
 def test_the_match_scorer_tells_a_typing_error_from_another_house(spark, tmp_path):
@@ -101,3 +102,29 @@ def test_the_tagger_gives_every_word_of_awkward_records_a_field(spark, awkward_d
     tagged = tuples(learning.learn_location_tagger(spark, awkward_dir))
     assert [row[:-1] for row in tagged] == sorted(expected)
     assert {row[-1] for row in tagged} == set(fields)
+
+
+def test_the_tagger_does_not_shuffle_the_words_that_common_rules_settle(cluster_like, tmp_path):
+    locality = {"city": "Aldby", "state": "QA", "zip": "01001", "country": "VLD"}
+    records = [{"record_id": number, "address1": f"{number % 21} Elm Street"} | locality for number in range(5000)]
+    frame(cluster_like, "address_records", records).coalesce(2).write.parquet(f"{tmp_path}/address_records.parquet")
+    with work_done(cluster_like, tmp_path) as work:
+        tagged = tuples(learning.learn_location_tagger(cluster_like, str(tmp_path)), "true_field", "predicted_field")
+    assert len(tagged) == 7 * 5000 and all(true == predicted for true, predicted in tagged)
+    assert work["shuffled"] < 1000
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 20, 1000])
+def test_a_rare_rule_decides_whether_or_not_it_is_broadcast(cluster_like, tmp_path, most_broadcast):
+    usual, rare = ("1 ELM WEST ALDBY QA".split(), [0, 0, 1, 1, 2]), ("1 ELM MEWS ALDBY QA".split(), [0, 0, 0, 1, 2])
+    model = location_tagger.model_table(cluster_like, str(tmp_path))
+    examples = frame(cluster_like, "words array<string>, fields array<int>", [usual] * 3 + [rare])
+    model.replace(location_tagger.train(examples))
+    locations = frame(cluster_like, "id int, words array<string>", [(1, rare[0]), (1, rare[0]), (2, ["?"]), (3, None)])
+    fields = ["address1", "address1", "address1", "city", "state"]
+    expected = sorted([(1, *word) for word in enumerate(fields, start=1)] * 2 + [(2, 1, "address1")])
+
+    without_counts = model.read().withColumn("seen", F.lit(None).cast("bigint"))
+    with patch.object(location_tagger, "_MOST_RULES_BROADCAST", most_broadcast):
+        for rules in (model.read(), without_counts):
+            assert tuples(location_tagger.tag(locations, rules), "id", "word_no", "predicted_field") == expected
